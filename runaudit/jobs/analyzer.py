@@ -16,11 +16,11 @@ from runaudit.jobs.asking import REVIEW_REPLIES, ask
 from runaudit.operators import patches, quality, queue, reports, reviews, snapshots
 from runaudit.operators.models import Model
 from runaudit.operators.policies import Policy
-from runaudit.operators.runs import with_sources
+from runaudit.operators.runs import finished_runs, with_sources
 from runaudit.session import Stage, staging
-from runaudit.sources.lake import Lake
+from runaudit.sources import tables
 from runaudit.sources.store import Store
-from runaudit.sources.tables import ANALYSIS_REQUESTS, INVOCATION_LOG, QUALITY_METRICS, RUN_REPORTS, SOURCE_SNAPSHOTS, Table
+from runaudit.sources.tables import Table
 
 RUN_FACTS = ("run_id", "end_date", "duration_ms", "result_state", "succeeded", "sources", "has_sources")
 
@@ -29,60 +29,66 @@ def _keys(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("run_id").alias("source_run_id"))
 
 
-def store_snapshots(store: Store, runs: DataFrame, files: DataFrame, now: datetime) -> DataFrame:
+def store_snapshots(store: Store, runs: DataFrame, now: datetime) -> DataFrame:
     """Replace the snapshots of ``runs``, also of those that no longer have a source. Returns the new ones."""
-    captured = snapshots.capture(runs, files).withColumn("captured_at", instant(now))
-    return store.replace_by_key(SOURCE_SNAPSHOTS, captured, _keys(runs))
+    captured = snapshots.capture(runs, store.read(tables.WORKSPACE_FILES)).withColumn("captured_at", instant(now))
+    return store.replace_by_key(tables.SOURCE_SNAPSHOTS, captured, _keys(runs))
 
 
-def store_metrics(store: Store, assessed: DataFrame, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def store_metrics(
+    store: Store, assessed: DataFrame, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Replace the metric rows of measured and reviewed runs. Returns the new ones."""
-    return store.replace_by_key(QUALITY_METRICS, quality.metric_rows(assessed, now, thresholds), _keys(assessed))
+    metrics = quality.metric_rows(assessed, now, thresholds)
+    return store.replace_by_key(tables.QUALITY_METRICS, metrics, _keys(assessed))
 
 
 @dataclass(frozen=True)
 class Analyzer:
-    """Judges runs by a policy, with a model for the code and the tables in ``lake`` for the facts."""
+    """Judges runs: their output by the thresholds, and their code by a model that is given the policy."""
 
-    lake: Lake
     policy: Policy
     model: Model
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
-    def analyze(self, store: Store, runs: DataFrame, now: datetime) -> list[Table]:
-        """Report on each PENDING or RUNNING request for one of the finished ``runs``, and complete it.
+    def analyze(self, store: Store, now: datetime, runs: DataFrame | None = None) -> list[Table]:
+        """Report on each PENDING or RUNNING request whose run is finished, and complete it.
 
-        Returns the tables written, whose number does not grow with the runs.
+        ``runs`` takes the place of the store's finished runs. Returns the tables written, whose number
+        does not grow with the runs.
         """
-        return list(self.analyze_in_steps(store, runs, now))
+        return list(self.analyze_in_steps(store, now, runs))
 
-    def analyze_in_steps(self, store: Store, runs: DataFrame, now: datetime) -> Iterator[Table]:
+    def analyze_in_steps(self, store: Store, now: datetime, runs: DataFrame | None = None) -> Iterator[Table]:
         """The same as ``analyze``, yielding each table as soon as it is written.
 
         Requests are completed last and every earlier write can be repeated, so a pass may stop anywhere.
         A request whose own report is already stored is completed without being analysed again.
         """
+        if runs is None:
+            runs = finished_runs(store.read(tables.JOB_RUNS))
         with staging(store.spark) as stage:
             work = stage(self._open_requests(store, runs))
             unreported = work.where(~F.col("reported")).drop("source_run_id")
             if not unreported.isEmpty():
                 yield from self._report(store, unreported, now, stage)
-            store.upsert(ANALYSIS_REQUESTS, queue.moved_to(work, queue.COMPLETED, now))
-            yield ANALYSIS_REQUESTS
+            store.upsert(tables.ANALYSIS_REQUESTS, queue.moved_to(work, queue.COMPLETED, now))
+            yield tables.ANALYSIS_REQUESTS
 
     def _open_requests(self, store: Store, runs: DataFrame) -> DataFrame:
-        waiting = store.read(ANALYSIS_REQUESTS).where(queue.has_status(queue.PENDING, queue.RUNNING))
-        reported = holds(F.col("report_id") == reports.report_id("source_run_id", self.policy)).alias("reported")
-        checked = waiting.join(store.read(RUN_REPORTS).select("source_run_id", "report_id"), "source_run_id", "left")
+        waiting = store.read(tables.ANALYSIS_REQUESTS).where(queue.has_status(queue.PENDING, queue.RUNNING))
+        stored_ids = store.read(tables.RUN_REPORTS).select("source_run_id", "report_id")
+        reported = holds(F.col("report_id") == reports.report_id("source_run_id", self.policy))
+        checked = waiting.join(stored_ids, "source_run_id", "left").withColumn("reported", reported)
         matched = checked.join(runs.drop("scenario"), F.col("source_run_id") == F.col("run_id"))
-        return with_sources(matched, self.lake.job_catalog).select(*ANALYSIS_REQUESTS.columns, *RUN_FACTS, reported)
+        return with_sources(matched, store.read(tables.JOB_CATALOG)).select(*waiting.columns, *RUN_FACTS, "reported")
 
     def _report(self, store: Store, runs: DataFrame, now: datetime, stage: Stage) -> Iterator[Table]:
-        captured = store_snapshots(store, runs, self.lake.workspace_files, now)
-        yield SOURCE_SNAPSHOTS
+        captured = store_snapshots(store, runs, now)
+        yield tables.SOURCE_SNAPSHOTS
 
-        successes = runs.where("succeeded")
-        events, outputs = (quality.of_runs(rows, successes) for rows in (self.lake.customer_events, self.lake.customer_ltv))
+        events = quality.of_runs(store.read(tables.CUSTOMER_EVENTS), runs.where("succeeded"))
+        outputs = quality.of_runs(store.read(tables.CUSTOMER_LTV), runs.where("succeeded"))
         measured = stage(quality.with_measurements(runs.drop("sources"), events, outputs))
         prompt = reviews.review_prompt(self.policy, F.col("report_locale"), self.thresholds)
         prompts = reviews.with_task_sources(measured, captured).select(*named(source_run_id="run_id", prompt=prompt))
@@ -91,13 +97,14 @@ class Analyzer:
 
         texts = captured.where("captured").select("source_run_id", "source_path", "source_text")
         verified = stage(patches.verify(reviews.with_sections(replies), runs, texts))
-        store.insert_missing(INVOCATION_LOG, patches.invocation_log(verified))
-        yield INVOCATION_LOG
+        store.insert_missing(tables.INVOCATION_LOG, patches.invocation_log(verified))
+        yield tables.INVOCATION_LOG
 
         review = named(run_id="source_run_id", semantic_failed=reviews.is_breach("verdict"))
-        assessed = measured.join(verified.select(*review, "finding", "call_error", "suggested_diff", "endpoint"), "run_id")
+        reviewed = verified.select(*review, "finding", "call_error", "suggested_diff", "endpoint")
+        assessed = measured.join(reviewed, "run_id")
         store_metrics(store, assessed, now, self.thresholds)
-        yield QUALITY_METRICS
+        yield tables.QUALITY_METRICS
 
-        store.upsert(RUN_REPORTS, reports.assemble(assessed, self.policy, now, self.thresholds))
-        yield RUN_REPORTS
+        store.upsert(tables.RUN_REPORTS, reports.assemble(assessed, self.policy, now, self.thresholds))
+        yield tables.RUN_REPORTS

@@ -10,7 +10,7 @@ from runaudit.operators import questions, reviews, snapshots
 from runaudit.operators.models import REPLY_DDL, Model
 from runaudit.operators.policies import Policy
 from runaudit.sources.store import Store
-from runaudit.sources.tables import BY_REQUEST, BY_RUN, Table
+from runaudit.sources.tables import BY_REQUEST, BY_RUN, CONSOLE_REQUESTS, RUN_REPORTS, WORKSPACE_FILES, Table
 
 REVIEW_REPLIES = Table("review_replies", f"source_run_id bigint, call_id bigint, {REPLY_DDL}", BY_RUN)
 QUESTION_REPLIES = Table("question_replies", f"request_id bigint, call_id bigint, {REPLY_DDL}", BY_REQUEST)
@@ -29,17 +29,17 @@ def ask(store: Store, table: Table, prompts: DataFrame, model: Model, max_tokens
     return store.matching(table, prompts)
 
 
-def review_sources(store: Store, runs: DataFrame, files: DataFrame, policy: Policy, model: Model) -> DataFrame:
+def review_sources(store: Store, runs: DataFrame, policy: Policy, model: Model) -> DataFrame:
     """The model's reply for each run, given the business rules and the run's readable sources."""
-    readable = snapshots.capture(runs, files).where("captured")
+    readable = snapshots.capture(runs, store.read(WORKSPACE_FILES)).where("captured")
     prompts = reviews.with_task_sources(runs.select("run_id"), readable).select(
         *named(source_run_id="run_id", prompt=reviews.source_prompt(policy))
     )
     return ask(store, REVIEW_REPLIES, prompts, model, reviews.MAX_REVIEW_TOKENS)
 
 
-def answer_questions(store: Store, console: DataFrame, reports: DataFrame, model: Model) -> DataFrame:
+def answer_questions(store: Store, model: Model) -> DataFrame:
     """The answer to each question from the console, or why there is none. Only fit ones are sent."""
-    asked = questions.asked(console)
-    replies = ask(store, QUESTION_REPLIES, questions.prompts(asked, reports), model, questions.MAX_ANSWER_TOKENS)
-    return questions.outcomes(asked, replies)
+    asked = questions.asked(store.read(CONSOLE_REQUESTS))
+    prompts = questions.prompts(asked, store.read(RUN_REPORTS))
+    return questions.outcomes(asked, ask(store, QUESTION_REPLIES, prompts, model, questions.MAX_ANSWER_TOKENS))

@@ -6,23 +6,13 @@ from collections.abc import Iterator
 from contextlib import closing
 from datetime import datetime
 
-from pyspark.sql import Column
-
-from runaudit.functions.messages import DEFAULT_LOCALE
 from runaudit.jobs import watcher
 from runaudit.jobs.analyzer import Analyzer
-from runaudit.operators.runs import finished_runs
 from runaudit.sources.store import Store
 from runaudit.sources.tables import Table
 
 
-def run_cycle(
-    store: Store,
-    analyzer: Analyzer,
-    now: datetime,
-    locale: Column | str = DEFAULT_LOCALE,
-    stop_after: Table | None = None,
-) -> list[Table]:
+def run_cycle(store: Store, analyzer: Analyzer, now: datetime, stop_after: Table | None = None) -> list[Table]:
     """Queue the new runs and report on all open requests. Returns the tables written, in order.
 
     ``stop_after`` ends the cycle once that table has been written. All progress lies in the stored
@@ -30,9 +20,8 @@ def run_cycle(
     """
 
     def steps() -> Iterator[Table]:
-        job_runs = analyzer.lake.job_runs
-        yield from watcher.tick_in_steps(store, job_runs, now, locale)
-        yield from analyzer.analyze_in_steps(store, finished_runs(job_runs), now)
+        yield from watcher.tick_in_steps(store, now)
+        yield from analyzer.analyze_in_steps(store, now)
 
     written = []
     with closing(steps()) as writes:

@@ -28,7 +28,7 @@ def ingest_runs(store: Store, export_folder: str) -> None:
 def stored_runs(store: Store) -> DataFrame:
     """An overview of the loaded runs, with the sizes of their lists in place of the lists."""
     return store.read(JOB_RUNS).select(
-        *("run_id", "job_id", "start_ms", "end_ms", "life_cycle_state", "result_state", "state_message", "listed_at"),
+        "run_id", "job_id", "start_ms", "end_ms", "life_cycle_state", "result_state", "state_message", "listed_at",
         *named(
             parameter_count=F.size(present("parameters")),
             task_count=F.size(present("tasks")),

@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import instant
-from runaudit.functions.columns import named, record
+from runaudit.functions.columns import named
 from runaudit.functions.messages import DEFAULT_LOCALE, LOCALES
 from runaudit.operators import policies
 from runaudit.operators.registry import catalog_name
 from runaudit.operators.relational import top_per_key
+from runaudit.sources import tables
+from runaudit.sources.lake import Lake
 from runaudit.sources.store import Store
-from runaudit.sources.tables import APP_SETTINGS, CUSTOMER_TABLES, POLICY_VERSIONS, SERVICE_TABLES, WATCHED_JOBS, Table
+from runaudit.sources.tables import APP_SETTINGS, POLICY_VERSIONS
 
 # How a starter job is marked in the catalog, and how it is first entered in the registry.
 STARTER_TAG = "starter"
 STARTER_VERSION = "1.0.0"
 INSTALLER = "installer"
 
+DEFAULT_SCHEMA = "run_audit"
 LOCALE_SETTING = "default_report_locale"
 
 
-def open_schema(spark: SparkSession, warehouse: str, schema: str, base: Mapping[Table, DataFrame] | None = None) -> Store:
-    """The store of one installation, a folder in the warehouse that is named after its schema."""
+def open_schema(lake: Lake, warehouse: str, schema: str = DEFAULT_SCHEMA) -> Store:
+    """The store of one installation: a folder in the warehouse, on top of the delivered tables."""
     if not re.fullmatch(r"[A-Za-z0-9_]+", schema):
         raise ValueError(f"A schema name takes only ASCII letters, digits and underscores: {schema!r}")
-    return Store(spark, f"{warehouse}/{schema}", base or {})
+    return Store(lake.spark, f"{warehouse}/{schema}", lake, lake.delivered())
 
 
 def starter_jobs(catalog: DataFrame) -> DataFrame:
@@ -38,7 +40,32 @@ def starter_jobs(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.array_contains("tags", STARTER_TAG))
 
 
-def install(store: Store, starters: DataFrame, catalog: DataFrame, now: datetime, locale: str = DEFAULT_LOCALE) -> None:
+def _registry_entries(starters: DataFrame, now: datetime) -> DataFrame:
+    return starters.select(
+        *named(
+            job_id="job_id",
+            job_name=catalog_name(),
+            enabled=F.lit(True),
+            status=F.lit("ACTIVE"),
+            policy_version=F.lit(STARTER_VERSION),
+            output_table_overrides=F.lit(None),
+            added_by=F.lit(INSTALLER),
+            added_at=instant(now),
+            updated_at=instant(now),
+        )
+    )
+
+
+def _settings(catalog: DataFrame, locale: str, now: datetime) -> DataFrame:
+    def own_job(workload: str) -> Column:
+        return F.min(F.when(F.col("workload") == workload, F.col("job_id"))).cast("string")
+
+    own_jobs = catalog.agg(*named(watcher_job_id=own_job("watcher"), analysis_job_id=own_job("analyzer")))
+    settings = own_jobs.withColumn(LOCALE_SETTING, F.lit(locale)).unpivot([], None, "setting_key", "setting_value")
+    return settings.withColumn("updated_at", instant(now))
+
+
+def install(store: Store, starters: DataFrame, now: datetime, locale: str = DEFAULT_LOCALE) -> None:
     """Create the tables that are absent, activate the starters and store the settings.
 
     Existing tables keep their rows, and a starter that is already watched keeps its policy, its
@@ -46,40 +73,25 @@ def install(store: Store, starters: DataFrame, catalog: DataFrame, now: datetime
     """
     if locale not in LOCALES:
         raise ValueError(f"The locale must be one of {', '.join(LOCALES)}: {locale!r}")
-    for table in (*SERVICE_TABLES, *CUSTOMER_TABLES):
+    for table in (*tables.SERVICE_TABLES, *tables.CUSTOMER_TABLES):
         store.create(table)
-
-    entries = named(
-        job_id="job_id",
-        job_name=catalog_name(),
-        enabled=F.lit(True),
-        status=F.lit("ACTIVE"),
-        policy_version=F.lit(STARTER_VERSION),
-        output_table_overrides=F.lit(None),
-        added_by=F.lit(INSTALLER),
-        added_at=instant(now),
-        updated_at=instant(now),
-    )
-    store.upsert_columns(WATCHED_JOBS, starters.select(*entries), ["job_name", "enabled", "status", "updated_at"])
-
-    def own_job(workload: str) -> Column:
-        return F.min(F.when(F.col("workload") == workload, F.col("job_id"))).cast("string")
-
-    values = {LOCALE_SETTING: F.lit(locale), "watcher_job_id": own_job("watcher"), "analysis_job_id": own_job("analyzer")}
-    rows = [record(setting_key=F.lit(key), setting_value=value, updated_at=instant(now)) for key, value in values.items()]
-    store.upsert(APP_SETTINGS, catalog.agg(F.array(*rows).alias("settings")).select(F.inline("settings")))
+    refreshed = ["job_name", "enabled", "status", "updated_at"]
+    store.upsert_columns(tables.WATCHED_JOBS, _registry_entries(starters, now), refreshed)
+    store.upsert(APP_SETTINGS, _settings(store.read(tables.JOB_CATALOG), locale, now))
 
 
 def installed_locale(store: Store) -> str:
     """The report language chosen at installation."""
+    if not store.exists(APP_SETTINGS):
+        return DEFAULT_LOCALE
     setting = store.read(APP_SETTINGS).where(F.col("setting_key") == LOCALE_SETTING).first()
     return setting.setting_value if setting else DEFAULT_LOCALE
 
 
-def store_policies(store: Store, checked: DataFrame, now: datetime) -> None:
+def store_policies(store: Store, parsed: DataFrame, now: datetime) -> None:
     """Keep every valid policy text once under its hash, and mark the one in force as ``active``."""
-    valid = checked.where(F.isnull("problem")).select(
-        *("policy_version", "policy_hash", "policy_snapshot"),
+    valid = parsed.where(F.isnull("problem")).select(
+        "policy_version", "policy_hash", "policy_snapshot",
         *named(active=F.col("policy_name") == policies.CURRENT, created_at=instant(now)),
     )
     retired = store.read(POLICY_VERSIONS).where("active").withColumn("active", F.lit(False))

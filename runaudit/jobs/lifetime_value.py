@@ -9,9 +9,10 @@ from runaudit.functions.columns import named
 from runaudit.functions.messages import SCENARIOS
 from runaudit.operators.relational import lookup
 from runaudit.operators.revenue import RUN_CUSTOMER, lifetime_value
+from runaudit.operators.runs import unsuccessful_runs
 from runaudit.session import staging
 from runaudit.sources.store import Store
-from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV
+from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS
 
 
 def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal") -> DataFrame:
@@ -19,13 +20,14 @@ def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal"
     if scenario not in SCENARIOS:
         raise ValueError(f"The scenario must be one of {', '.join(SCENARIOS)}: {scenario!r}")
     run = F.lit(run_id).cast("bigint").alias("source_run_id")
-    values = lifetime_value(store.overwrite(CUSTOMER_EVENTS, events)).select("*", F.lit(scenario).alias("scenario"), run)
-    return store.replace_by_key(CUSTOMER_LTV, values, store.spark.range(1, numPartitions=1).select(run))
+    values = lifetime_value(store.overwrite(CUSTOMER_EVENTS, events))
+    tagged = values.select("*", F.lit(scenario).alias("scenario"), run)
+    return store.replace_by_key(CUSTOMER_LTV, tagged, store.spark.range(1, numPartitions=1).select(run))
 
 
-def rerun(store: Store, runs: DataFrame, events: DataFrame) -> None:
-    """Recompute the output of ``runs`` from what each read. A run without input loses its rows."""
+def rerun_unsuccessful(store: Store) -> None:
+    """Recompute the output of each unsuccessful run from what it read. One without input loses its rows."""
     with staging(store.spark) as stage:
-        redone = stage(runs.select(*named(source_run_id="run_id"), "scenario"))
-        values = lifetime_value(lookup(events, redone, "source_run_id", "inner"), [*RUN_CUSTOMER, "scenario"])
-        store.replace_by_key(CUSTOMER_LTV, values, redone)
+        failed = stage(unsuccessful_runs(store.read(JOB_RUNS)).select(*named(source_run_id="run_id"), "scenario"))
+        events = lookup(store.read(CUSTOMER_EVENTS), failed, "source_run_id", "inner")
+        store.replace_by_key(CUSTOMER_LTV, lifetime_value(events, [*RUN_CUSTOMER, "scenario"]), failed)

@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.operators.outputs import repeated_customers, trusted_values, with_rule_flags
 from runaudit.operators.quality import with_measurements
+from runaudit.operators.runs import successful_runs
 from runaudit.session import staging
 from runaudit.sources.store import Store
-from runaudit.sources.tables import CUSTOMER_LTV, Table
+from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS, Table
 
 CLEAN_LTV = Table("clean_ltv", CUSTOMER_LTV.ddl)
-QUARANTINED_LTV = Table("quarantined_ltv", f"{CUSTOMER_LTV.ddl}, null_id boolean, duplicate_id boolean, negative_ltv boolean")
-TRUSTED_LTV = Table("trusted_ltv", "job_id bigint, customer_id bigint, source_run_id bigint, ltv double, as_of_date date")
+QUARANTINED_LTV = Table(
+    "quarantined_ltv", f"{CUSTOMER_LTV.ddl}, null_id boolean, duplicate_id boolean, negative_ltv boolean"
+)
+TRUSTED_LTV = Table(
+    "trusted_ltv", "job_id bigint, customer_id bigint, source_run_id bigint, ltv double, as_of_date date"
+)
 
 
-def quarantine(store: Store, outputs: DataFrame) -> None:
-    """Split output rows into the clean ones and those that break a key or value rule. None is lost."""
+def quarantine(store: Store) -> DataFrame:
+    """Split the output rows into the clean ones and those that break a rule. Returns the latter."""
+    outputs = store.read(CUSTOMER_LTV)
     with staging(store.spark) as stage:
         flagged = with_rule_flags(outputs, stage(repeated_customers(outputs)))
         store.overwrite(CLEAN_LTV, flagged.where(~F.col("quarantined")))
-        store.overwrite(QUARANTINED_LTV, flagged.where("quarantined"))
+        return store.overwrite(QUARANTINED_LTV, flagged.where("quarantined"))
 
 
-def publish_trusted(
-    store: Store, runs: DataFrame, events: DataFrame, outputs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> None:
-    """Publish each job's latest customer values from among the runs that passed every check."""
-    store.overwrite(TRUSTED_LTV, trusted_values(with_measurements(runs, events, outputs), outputs, thresholds))
+def publish_trusted(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Publish and return each job's latest customer values from among the runs that passed every check."""
+    outputs = store.read(CUSTOMER_LTV)
+    measured = with_measurements(successful_runs(store.read(JOB_RUNS)), store.read(CUSTOMER_EVENTS), outputs)
+    return store.overwrite(TRUSTED_LTV, trusted_values(measured, outputs, thresholds))

@@ -8,19 +8,19 @@ from runaudit.operators import edits
 from runaudit.operators.relational import union_all
 from runaudit.session import staging
 from runaudit.sources.store import Store
-from runaudit.sources.tables import AUDIT_LOG, BY_REQUEST, WATCHED_JOBS, Table
+from runaudit.sources.tables import AUDIT_LOG, BY_REQUEST, JOB_CATALOG, WATCHED_JOBS, Table
 
 REJECTED_EDITS = Table("rejected_edits", "request_id bigint, kind string, job_id bigint, reason string", BY_REQUEST)
 
 
-def apply_edits(store: Store, console: DataFrame, catalog: DataFrame) -> None:
+def apply_edits(store: Store, console: DataFrame) -> None:
     """Judge the edits not seen before, merge the accepted ones into the registry and log each outcome.
 
     Pass ``store.once(step)`` if the call may be repeated after a crash between its three writes.
     """
     requested = edits.requested(console)
     seen = union_all(store.matching(table, requested).select("request_id") for table in (AUDIT_LOG, REJECTED_EDITS))
-    watched = store.read(WATCHED_JOBS)
+    watched, catalog = store.read(WATCHED_JOBS), store.read(JOB_CATALOG)
     with staging(store.spark) as stage:
         judged = stage(edits.judge(requested.join(seen, "request_id", "left_anti"), watched, catalog))
         store.append(REJECTED_EDITS, edits.rejected(judged))

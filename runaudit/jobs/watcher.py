@@ -6,15 +6,15 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from runaudit.functions.clock import EPOCH, instant, micros
-from runaudit.functions.messages import DEFAULT_LOCALE
+from runaudit.jobs.installer import installed_locale
 from runaudit.operators import cursors, queue
 from runaudit.operators.runs import finished_runs, unsuccessful_runs
 from runaudit.session import staging
+from runaudit.sources import tables
 from runaudit.sources.store import Store
-from runaudit.sources.tables import ANALYSIS_REQUESTS, RUN_REPORTS, WATCHED_JOBS, WATCHER_STATE, Table
+from runaudit.sources.tables import ANALYSIS_REQUESTS, WATCHER_STATE, Table
 
 
 def own_analyzer_id(now: datetime) -> int:
@@ -22,25 +22,25 @@ def own_analyzer_id(now: datetime) -> int:
     return -micros(now - EPOCH)
 
 
-def tick_in_steps(
-    store: Store,
-    job_runs: DataFrame,
-    now: datetime,
-    locale: Column | str = DEFAULT_LOCALE,
-    analyzer_run_id: int | None = None,
-) -> Iterator[Table]:
+def report_locale(store: Store, now: datetime) -> Column:
+    """The language of new reports: the last one chosen in the console, or else at installation."""
+    return queue.locale_at(store.read(tables.CONSOLE_REQUESTS), now, installed_locale(store))
+
+
+def tick_in_steps(store: Store, now: datetime, analyzer_run_id: int | None = None) -> Iterator[Table]:
     """One pass of the watcher, which yields each table as soon as it is written.
 
     Requests are stored before cursors. After a crash between the two, the next pass finds the same runs
     again and sees that they are queued already.
     """
+    job_runs, stored = store.read(tables.JOB_RUNS), store.read(ANALYSIS_REQUESTS)
+    places = cursors.active_cursors(store.read(tables.WATCHED_JOBS), store.read(WATCHER_STATE))
     with staging(store.spark) as stage:
-        places = cursors.active_cursors(store.read(WATCHED_JOBS), store.read(WATCHER_STATE))
-        found = stage(cursors.new_runs(finished_runs(job_runs), places).select("run_id", "job_id", "end_time", "scenario"))
+        unseen = cursors.new_runs(finished_runs(job_runs), places)
+        found = stage(unseen.select("run_id", "job_id", "end_time", "scenario"))
 
-        stored = store.read(ANALYSIS_REQUESTS)
-        wanted = queue.requests_for(found, F.lit(locale), instant(now))
-        added = wanted.join(store.matching(ANALYSIS_REQUESTS, wanted), "source_run_id", "left_anti")
+        wanted = queue.requests_for(found, instant(now), report_locale=report_locale(store, now))
+        added = store.missing(ANALYSIS_REQUESTS, wanted)
         launched = queue.launch(stored.unionByName(added), analyzer_run_id or own_analyzer_id(now), now)
         abandoned = queue.fail_abandoned(stored, unsuccessful_runs(job_runs), now)
         store.upsert(ANALYSIS_REQUESTS, abandoned.unionByName(launched))
@@ -50,22 +50,16 @@ def tick_in_steps(
         yield WATCHER_STATE
 
 
-def tick(
-    store: Store,
-    job_runs: DataFrame,
-    now: datetime,
-    locale: Column | str = DEFAULT_LOCALE,
-    analyzer_run_id: int | None = None,
-) -> list[Table]:
+def tick(store: Store, now: datetime, analyzer_run_id: int | None = None) -> list[Table]:
     """Fail the requests of dead analyzers, queue and launch new runs, and save the cursors.
 
     ``analyzer_run_id`` is the platform run that will analyse the batch, if there is one. Returns the
     tables written, whose number does not grow with the runs.
     """
-    return list(tick_in_steps(store, job_runs, now, locale, analyzer_run_id))
+    return list(tick_in_steps(store, now, analyzer_run_id))
 
 
 def repair_queue(store: Store, now: datetime) -> DataFrame:
     """Complete the requests that a crash left open although their report exists. Returns those."""
-    completed = queue.complete_reported(store.read(ANALYSIS_REQUESTS), store.read(RUN_REPORTS), now)
+    completed = queue.complete_reported(store.read(ANALYSIS_REQUESTS), store.read(tables.RUN_REPORTS), now)
     return store.upsert(ANALYSIS_REQUESTS, completed)

@@ -13,14 +13,14 @@ from runaudit.operators.relational import lookup, union_all
 from runaudit.operators.runs import run_place
 
 
-def is_active() -> Column:
-    """Whether a row of the registry is being watched right now."""
-    return F.col("enabled") & (F.col("status") == "ACTIVE")
-
-
 def active_jobs(watched: DataFrame) -> DataFrame:
     """The ids of the jobs that are being watched right now."""
-    return watched.where(is_active()).select("job_id")
+    return watched.where(F.col("enabled") & (F.col("status") == "ACTIVE")).select("job_id")
+
+
+def of_active_jobs(rows: DataFrame, watched: DataFrame) -> DataFrame:
+    """The rows whose job is being watched right now."""
+    return lookup(rows, active_jobs(watched), "job_id", "left_semi")
 
 
 def stored_cursor() -> Column:

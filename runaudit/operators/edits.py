@@ -38,7 +38,7 @@ def requested(console: DataFrame) -> DataFrame:
     registers = _is_registration()
     actor = F.coalesce(non_empty("email"), non_empty("user_name"), F.lit(ANONYMOUS_ACTOR))
     edits = console.where(F.col("kind").isin("register", "update")).select(
-        *("request_id", "received_at", "kind", "job_id"),
+        "request_id", "received_at", "kind", "job_id",
         *named(
             set_enabled=F.when(registers, True).otherwise(F.col("enabled")),
             set_version=F.coalesce(trimmed("policy_version"), F.when(registers, DEFAULT_VERSION)),
@@ -90,12 +90,15 @@ def with_states(edits: DataFrame) -> DataFrame:
     earlier = with_preceding(
         edits, ["job_id"], EDIT_ORDER, was_enabled=latest("set_enabled"), old_version=latest("set_version")
     )
-    before = earlier.withColumns(
-        {"was_enabled": F.coalesce("was_enabled", "stored_enabled"), "old_version": F.coalesce("old_version", "stored_version")}
-    )
-    return before.withColumns(
-        {"enabled": F.coalesce("set_enabled", "was_enabled"), "policy_version": F.coalesce("set_version", "old_version")}
-    )
+    before = {
+        "was_enabled": F.coalesce("was_enabled", "stored_enabled"),
+        "old_version": F.coalesce("old_version", "stored_version"),
+    }
+    after = {
+        "enabled": F.coalesce("set_enabled", before["was_enabled"]),
+        "policy_version": F.coalesce("set_version", before["old_version"]),
+    }
+    return earlier.withColumns(before | after)
 
 
 def audit_events(edits: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def audit_events(edits: DataFrame) -> DataFrame:
         enabled=F.when(~registers, enabled),
     )
     return with_states(edits).select(
-        *("request_id", "job_id", "actor"),
+        "request_id", "job_id", "actor",
         *named(
             event_id=stable_id(F.lit("registry edit"), "request_id"),
             action=action.otherwise("POLICY_UPDATED"),
@@ -171,8 +174,8 @@ def changed_jobs(edits: DataFrame, watched: DataFrame) -> DataFrame:
 def assignment_history(edits: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per stretch of time in which a job kept both its ``enabled`` flag and its policy."""
     state = ["job_id", "enabled", "policy_version"]
-    differs = ~F.struct("enabled", "policy_version").eqNullSafe(record(enabled="was_enabled", policy_version="old_version"))
-    changes = with_states(edits).where(differs)
+    idle = (F.col("enabled") == F.col("was_enabled")) & (F.col("policy_version") == F.col("old_version"))
+    changes = with_states(edits).where(~holds(idle))
     starts = union_all(
         [
             watched.select(*state, F.col("updated_at").alias("valid_from"), F.lit(False).alias("edited")),

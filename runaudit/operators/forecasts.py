@@ -116,6 +116,7 @@ def execution_estimates(runs: DataFrame, catalog: DataFrame, events: DataFrame,
     )
     own = (F.zeroifnull(factor(x, y)) + WORKLOAD_WEIGHT * usual) / (F.zeroifnull(count) + WORKLOAD_WEIGHT)
     known = workloads.join(jobs.drop("workload"), "job_id", "full")
-    asked = lookup(lookup(timed.where(~F.col("is_training")), known, "job_id"), jobs.groupBy("workload").agg(*job_means), "workload")
+    asked = lookup(timed.where(~F.col("is_training")), known, "job_id")
+    asked = lookup(asked, jobs.groupBy("workload").agg(*job_means), "workload")
     predicted = F.exp(own + overall.exponent * size).alias("predicted_ms")
     return asked.select("run_id", "job_id", "input_rows", "execution_ms", predicted)

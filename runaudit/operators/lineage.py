@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import DAY, micros, micros_between
-from runaudit.functions.columns import holds, named, present
+from runaudit.functions.columns import named, present
 from runaudit.operators.cursors import active_jobs
 from runaudit.operators.ordered import latest, with_preceding
-from runaudit.operators.relational import lookup, union_all
+from runaudit.operators.relational import lookup, union_all, with_flag
 from runaudit.operators.reports import AGE_ORDER
 from runaudit.session import checkpointed, checkpointed_with_count
 
@@ -58,9 +58,8 @@ def impact_of_failures(catalog: DataFrame, reports: DataFrame, watched: DataFram
     jobs = job_tables(catalog)
     failing = jobs.join(verdicts.where(F.col("verdict") == "FAIL"), "job_id", "left_semi")
     reached = downstream(failing.withColumnRenamed("job_id", "origin"), jobs).where(F.col("origin") != F.col("job_id"))
-    return lookup(reached, active_jobs(watched).withColumn("active", F.lit(True)), "job_id").select(
-        *named(failing_job_id="origin", affected_job_id="job_id", hops="hops", affected_is_active=holds("active"))
-    )
+    affected = with_flag(reached, active_jobs(watched), "job_id", "affected_is_active")
+    return affected.withColumnsRenamed({"origin": "failing_job_id", "job_id": "affected_job_id"})
 
 
 def blind_spots(catalog: DataFrame, watched: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.columns import holds, named, record
-from runaudit.functions.numbers import is_finite
+from runaudit.functions.numbers import finite, is_finite, money_sum
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.operators import quality
 from runaudit.operators.ordered import latest, with_preceding
-from runaudit.operators.relational import lookup, top_per_key
+from runaudit.operators.relational import lookup, top_per_key, with_flag
 from runaudit.operators.revenue import RUN_CUSTOMER
 from runaudit.operators.runs import RUN_ORDER
 from runaudit.session import checkpointed
@@ -50,6 +50,12 @@ def sample(outputs: DataFrame, rows_per_run: int = 20) -> DataFrame:
     return chosen.join(sizes, "source_run_id").select("source_run_id", "sample_no", "run_rows", *ROW_COLUMNS[1:])
 
 
+def run_totals(outputs: DataFrame) -> DataFrame:
+    """Per run, the number of its rows, the sum of its finite values and its newest date."""
+    totals = named(row_count=F.count("*"), total_ltv=money_sum(finite("ltv")), newest_date=F.max("as_of_date"))
+    return outputs.groupBy("source_run_id").agg(*totals)
+
+
 def repeated_customers(outputs: DataFrame) -> DataFrame:
     """The customers that a run wrote more than once."""
     counted = outputs.where(F.isnotnull("customer_id")).groupBy(*RUN_CUSTOMER).count()
@@ -58,13 +64,8 @@ def repeated_customers(outputs: DataFrame) -> DataFrame:
 
 def with_rule_flags(outputs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add one flag per broken rule, and ``quarantined`` for any. All rows of a repeated customer break one."""
-    marked = lookup(outputs, repeated.withColumn("duplicate_id", F.lit(True)), RUN_CUSTOMER)
-    flagged = marked.withColumns(
-        {
-            "null_id": F.isnull("customer_id"),
-            "duplicate_id": holds("duplicate_id"),
-            "negative_ltv": holds(F.col("ltv") < 0),
-        }
+    flagged = with_flag(outputs, repeated, RUN_CUSTOMER, "duplicate_id").withColumns(
+        {"null_id": F.isnull("customer_id"), "negative_ltv": holds(F.col("ltv") < 0)}
     )
     return flagged.withColumn("quarantined", F.greatest(*RULE_FLAGS))
 

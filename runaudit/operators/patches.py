@@ -43,7 +43,8 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
         }
     ).drop("patch_lines")
 
-    named_paths = F.filter("sources.source_path", lambda path: F.col("header").contains(F.substring_index(path, "/", -1)))
+    header = F.col("header")
+    named_paths = F.filter("sources.source_path", lambda path: header.contains(F.substring_index(path, "/", -1)))
     matched = lookup(parsed, of_run, "source_run_id", "inner").withColumn("named_paths", named_paths)
     well_formed = (
         diff.startswith("--- ")
@@ -132,4 +133,5 @@ def apply(calls: DataFrame, texts: DataFrame) -> DataFrame:
 
     kept = F.col("first_line") - 1
     patched = F.concat(F.slice(file_lines, 1, kept), "new", _after(file_lines, kept + F.size(old)))
-    return placed.select("call_id", "source_path", "outcome", "first_line", F.array_join(patched, "\n").alias("patched_text"))
+    patched_text = F.array_join(patched, "\n").alias("patched_text")
+    return placed.select("call_id", "source_path", "outcome", "first_line", patched_text)

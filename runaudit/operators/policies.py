@@ -32,38 +32,36 @@ class Policy:
     text: str | None = None
     instructions: tuple[str, ...] = ()
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    problem: str | None = "unreadable"
 
 
-def parse(files: DataFrame) -> DataFrame:
-    """One row per policy file with its text, hash, settings and instructions, all null if unreadable."""
-    name = F.regexp_extract("source_path", rf"\A{POLICY_FOLDER}([^/]+)\.yml\z", 1)
-    found = files.where(F.col("source_path").startswith(POLICY_FOLDER) & (name != ""))
-    decoded = computed_once(found, policy_snapshot=F.when(is_readable(), base64_text("content_base64")))
-    text = F.col("policy_snapshot")
-    return decoded.select(
-        *named(
-            policy_name=name,
-            policy_snapshot=text,
-            policy_hash=fingerprint(text),
-            policy_version=settings.text_setting(text, "version"),
-            instructions=settings.instructions(text),
-            **{name: settings.number_setting(text, name) for name in THRESHOLD_SETTINGS},
-            **{f"match_{route}": settings.text_setting(text, f"match_{route}") for route in ROUTES[1:]},
-        )
-    )
-
-
-def with_problem(policies: DataFrame) -> DataFrame:
-    """Add the first ``problem`` that makes a parsed policy unfit for use, or null."""
+def _problem() -> Column:
     critical, high, medium = F.col("critical"), F.col("high"), F.col("medium")
-    problem = first_case(
+    return first_case(
         unreadable=F.isnull("policy_snapshot"),
         bad_version=~holds(settings.is_version("policy_version")),
         bad_threshold=~holds(F.col("min_completeness") <= 1) | F.isnull("max_freshness_days"),
         bad_boundaries=~holds((critical > high) & (high > medium)),
         no_instructions=F.size("instructions") == 0,
     )
-    return policies.withColumn("problem", problem)
+
+
+def parse(files: DataFrame) -> DataFrame:
+    """One row per policy file: text, hash, settings, instructions and the first ``problem`` with them."""
+    name = F.regexp_extract("source_path", rf"\A{POLICY_FOLDER}([^/]+)\.yml\z", 1)
+    found = files.where(F.col("source_path").startswith(POLICY_FOLDER) & (name != ""))
+    decoded = computed_once(found, policy_snapshot=F.when(is_readable(), base64_text("content_base64")))
+    text = F.col("policy_snapshot")
+    contents = named(
+        policy_name=name,
+        policy_snapshot=text,
+        policy_hash=fingerprint(text),
+        policy_version=settings.text_setting(text, "version"),
+        instructions=settings.instructions(text),
+        **{limit: settings.number_setting(text, limit) for limit in THRESHOLD_SETTINGS},
+        **{f"match_{route}": settings.text_setting(text, f"match_{route}") for route in ROUTES[1:]},
+    )
+    return decoded.select(*contents).withColumn("problem", _problem())
 
 
 def load(files: DataFrame, name: str = CURRENT) -> Policy:
@@ -71,8 +69,14 @@ def load(files: DataFrame, name: str = CURRENT) -> Policy:
     row = parse(files.where((F.col("source_path") == f"{POLICY_FOLDER}{name}.yml") & is_readable())).first()
     if row is None:
         return Policy()
-    thresholds = Thresholds(**{name: row[name] for name in THRESHOLD_SETTINGS if row[name] is not None})
-    return Policy(row.policy_version, row.policy_hash, row.policy_snapshot, tuple(row.instructions), thresholds)
+    return Policy(
+        version=row.policy_version,
+        hash=row.policy_hash,
+        text=row.policy_snapshot,
+        instructions=tuple(row.instructions),
+        thresholds=Thresholds(**{limit: row[limit] for limit in THRESHOLD_SETTINGS if row[limit] is not None}),
+        problem=row.problem,
+    )
 
 
 def with_job_thresholds(runs: DataFrame, watched: DataFrame, policies: DataFrame) -> tuple[DataFrame, Thresholds]:
@@ -117,22 +121,23 @@ def route(catalog: DataFrame, watched: DataFrame, policies: DataFrame) -> DataFr
     levels = matches.groupBy("job_id", "level").agg(
         *named(policy_name=F.min("policy_name"), candidates=F.sum("candidates"))
     )
-    strongest = top_per_key(levels, ["job_id"], [F.asc("level")]).withColumn("route", F.get(F.lit(list(ROUTES)), "level"))
-    routed = catalog.join(strongest, "job_id", "left").select("job_id", "route", "policy_name", "candidates")
+    strongest = top_per_key(levels, ["job_id"], [F.asc("level")])
+    route_name = F.get(F.lit(list(ROUTES)), "level").alias("route")
+    routed = catalog.join(strongest, "job_id", "left").select("job_id", route_name, "policy_name", "candidates")
     return routed.fillna({"route": "fallback", "policy_name": CURRENT, "candidates": 0})
 
 
 def drift(reports: DataFrame, policy: Policy) -> DataFrame:
     """The reports judged under another text than ``policy``, with the lines added and removed since."""
 
-    def content(text: Column) -> Column:
+    def content(text: Column | str) -> Column:
         return F.array_remove(F.transform(present(lines(text)), trimmed), "")
 
     def only_in(these: str, those: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, those)), "\n")
 
     outdated = reports.where(F.col("policy_hash") != F.lit(policy.hash))
-    compared = outdated.withColumns({"now": content(F.lit(policy.text or "")), "then": content(F.col("policy_snapshot"))})
+    compared = outdated.select("*", *named(now=content(F.lit(policy.text or "")), then=content("policy_snapshot")))
     return compared.select(
         "source_run_id",
         "policy_version",

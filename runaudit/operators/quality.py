@@ -123,7 +123,10 @@ def metric_rows(assessed: DataFrame, now: datetime, thresholds: Thresholds = DEF
 
     def row(check: Check) -> Column:
         return record(
-            metric_key=F.lit(check.metric), metric_value=check.value, threshold_value=check.threshold, passed=check.passed
+            metric_key=F.lit(check.metric),
+            metric_value=check.value,
+            threshold_value=check.threshold,
+            passed=check.passed,
         )
 
     rows = F.array(*map(row, checks(thresholds)), F.when(F.col("semantic_failed"), row(_breach())))

@@ -23,8 +23,8 @@ ANSWER_SCOPE = "run_evidence_only"
 EMPTY_ANSWER = "Model returned an empty response"
 
 REPORT_FIELDS = (
-    *("source_run_id", "source_job_id", "scenario", "verdict", "severity", "score", "summary"),
-    *("policy_version", "policy_hash", "policy_snapshot", "suggested_diff", "checks", "evidence"),
+    "source_run_id", "source_job_id", "scenario", "verdict", "severity", "score", "summary",
+    "policy_version", "policy_hash", "policy_snapshot", "suggested_diff", "checks", "evidence",
 )
 PROMPT = (
     "You help an engineer understand the audit report of one job run. Reply in %s, briefly and with a next "
@@ -66,7 +66,7 @@ def prompts(questions: DataFrame, reports: DataFrame) -> DataFrame:
     about = details(lookup(questions.where(F.isnull("refusal")), reports, "source_run_id", "inner"))
     history = F.array_join("turns", "\n")
     return about.select(
-        *("request_id", "source_run_id", "language", "question"),
+        "request_id", "source_run_id", "language", "question",
         *named(
             history_turns=F.size("turns"),
             history_text=history,

@@ -34,19 +34,19 @@ def moved_to(requests: DataFrame, status: str, now: datetime, **others: Column)
     return requests.withColumns({"status": F.lit(status), "updated_at": instant(now), **others})
 
 
-def requests_for(runs: DataFrame, locale: Column, requested_at: Column) -> DataFrame:
-    """A PENDING request for each run. The locale is frozen in it, so later changes leave it alone."""
+def requests_for(runs: DataFrame, requested_at: Column, **others: Column) -> DataFrame:
+    """A PENDING request for each run. Give ``report_locale`` here, or add it with ``with_locale``."""
     return runs.select(
         *named(
             source_run_id="run_id",
             source_job_id="job_id",
             scenario="scenario",
-            report_locale=locale,
             status=F.lit(PENDING),
             analyzer_run_id=F.lit(None).cast("bigint"),
             requested_at=requested_at,
             updated_at=requested_at,
             error=F.lit(None).cast("string"),
+            **others,
         )
     )
 
@@ -98,8 +98,9 @@ def locale_at(console: DataFrame, moment: datetime, initial: str = DEFAULT_LOCAL
     return F.coalesce(chosen.scalar(), F.lit(initial))
 
 
-def with_locale_when_listed(runs: DataFrame, console: DataFrame, initial: str = DEFAULT_LOCALE) -> DataFrame:
-    """Add ``locale``: the language of new reports at the moment each run was listed."""
+def with_locale(requests: DataFrame, console: DataFrame, initial: str = DEFAULT_LOCALE) -> DataFrame:
+    """Add ``report_locale``: the language of new reports at the moment of each request."""
     changes = _locale_changes(console).distinct()
-    found = as_of(runs, changes, [], ("listed_at", "run_id"), ("received_at", "request_id"), locale=latest("locale"))
-    return found.fillna({"locale": initial})
+    asked_at, changed_at = ("requested_at", "source_run_id"), ("received_at", "request_id")
+    found = as_of(requests, changes, [], asked_at, changed_at, report_locale=latest("locale"))
+    return found.fillna({"report_locale": initial})

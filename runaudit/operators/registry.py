@@ -12,7 +12,7 @@ from runaudit.functions.columns import first_case, holds, named, present
 from runaudit.functions.settings import DEFAULT_VERSION
 from runaudit.functions.text import non_empty, trimmed
 from runaudit.operators.ordered import with_position
-from runaudit.operators.relational import list_length, lookup, top_per_key
+from runaudit.operators.relational import list_length, lookup, top_per_key, with_flag
 from runaudit.operators.reports import newest_policy_version
 from runaudit.operators.runs import source_tasks
 from runaudit.operators.snapshots import distinct_paths, is_readable
@@ -46,8 +46,8 @@ def status(watched: DataFrame, state: DataFrame, catalog: DataFrame) -> DataFram
     listed = with_position(watched, [~F.col("enabled"), newest_first("updated_at"), "job_id"])
     progress = state.select("job_id", "last_run_id", "last_checked_at", F.col("status").alias("watcher_status"))
     return with_access(listed, catalog).join(progress, "job_id", "left").select(
-        *("job_id", "position", "job_name", "enabled", "status", "policy_version"),
-        *("last_run_id", "last_checked_at", "watcher_status", "permission_ready", "permission_message"),
+        "job_id", "position", "job_name", "enabled", "status", "policy_version",
+        "last_run_id", "last_checked_at", "watcher_status", "permission_ready", "permission_message",
     )
 
 
@@ -77,8 +77,7 @@ def search(catalog: DataFrame, terms: Sequence[str], limit: int = 40) -> DataFra
 def with_registration(hits: DataFrame, watched: DataFrame, reports: DataFrame) -> DataFrame:
     """Add whether each job is ``registered`` already, and the policy version to propose for it."""
     in_use = reports.agg(F.coalesce(non_empty(newest_policy_version()), F.lit(DEFAULT_VERSION))).scalar()
-    marked = hits.join(watched.select("job_id", F.lit(True).alias("registered")), "job_id", "left")
-    return marked.select(*hits.columns, *named(registered=holds("registered"), proposed_version=in_use))
+    return with_flag(hits, watched, "job_id", "registered").withColumn("proposed_version", in_use)
 
 
 def preflight(watched: DataFrame, console: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def with_flag(rows: DataFrame, members: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
+    """Add a flag for whether a row's key is among the distinct keys of ``members``."""
+    marked = members.select(on).withColumn(name, F.lit(True))
+    return lookup(rows, marked, on).fillna({name: False})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

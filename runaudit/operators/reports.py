@@ -29,7 +29,9 @@ def report_id(run_id: str, policy: Policy) -> Column:
     return stable_id(run_id, F.unix_micros("requested_at"), F.lit(policy.hash or ""))
 
 
-def assemble(assessed: DataFrame, policy: Policy, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def assemble(
+    assessed: DataFrame, policy: Policy, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """A full report for each measured and reviewed run, carrying the policy text it was judged under."""
     return quality.with_score(assessed, thresholds).select(
         *named(
@@ -43,7 +45,7 @@ def assemble(assessed: DataFrame, policy: Policy, now: datetime, thresholds: Thr
             model_endpoint="endpoint",
             created_at=instant(now),
         ),
-        *("source_job_id", "scenario", "report_locale", "verdict", "severity", "score", "suggested_diff"),
+        "source_job_id", "scenario", "report_locale", "verdict", "severity", "score", "suggested_diff",
     )
 
 
@@ -102,7 +104,7 @@ def localize(reports: DataFrame) -> DataFrame:
             summary=messages.summary("scenario", "language"),
             recommendation=messages.recommendation("verdict"),
         ),
-        *("verdict", "severity", "score"),
+        "verdict", "severity", "score",
     )
 
 
@@ -145,13 +147,14 @@ def verify(reports: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> D
     """Whether each report's hash, score and labels follow from its own policy text and evidence."""
     score = F.col("score")
     expected = F.when(F.size("items") > 0, _score_from_items(lambda entry: ~entry["passed"]))
-    labels_ok = (F.col("verdict") == verdict_of(score, thresholds)) & (F.col("severity") == severity_of(score, thresholds))
+    verdict_ok = F.col("verdict") == verdict_of(score, thresholds)
+    severity_ok = F.col("severity") == severity_of(score, thresholds)
     return with_items(reports).withColumn("expected_score", expected).select(
         "source_run_id",
         holds(fingerprint("policy_snapshot") == F.col("policy_hash")).alias("hash_ok"),
         "expected_score",
         holds(F.col("expected_score") == score).alias("score_ok"),
-        holds(labels_ok).alias("labels_ok"),
+        holds(verdict_ok & severity_ok).alias("labels_ok"),
     )
 
 

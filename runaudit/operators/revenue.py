@@ -124,4 +124,5 @@ def detect_sign_loss(events: DataFrame, outputs: DataFrame) -> DataFrame:
 
     every, net, gross = F.count("*"), rows_matching("net"), rows_matching("gross")
     formula = first_case(net=net == every, gross=gross == every).otherwise("other")
-    return telling.groupBy("source_run_id").agg(*named(telling_rows=every, net_rows=net, gross_rows=gross, formula=formula))
+    counts = named(telling_rows=every, net_rows=net, gross_rows=gross, formula=formula)
+    return telling.groupBy("source_run_id").agg(*counts)

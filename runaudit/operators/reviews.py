@@ -127,7 +127,8 @@ def fix_backlog(reviewed: DataFrame) -> DataFrame:
             last=F.max(F.when(flagged, F.struct(*RUN_ORDER, "finding"))),
         )
     )
-    ranked = with_position(checkpointed(files.where(F.col("flagged_runs") > 0)), [-F.col("flagged_runs"), "source_path"])
+    to_fix = checkpointed(files.where(F.col("flagged_runs") > 0))
+    ranked = with_position(to_fix, [-F.col("flagged_runs"), "source_path"])
     last = named(last_run_id="last.run_id", last_finding="last.finding")
     return ranked.select("source_path", "position", "runs", "flagged_runs", "flagged_jobs", *last)
 

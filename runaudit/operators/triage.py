@@ -55,9 +55,9 @@ def source_risk(labels: DataFrame, catalog: DataFrame, texts: DataFrame, held_ou
     used = lookup(training, in_files, "source_path", "inner").select("phrase", "job_id", "flagged").distinct()
     weights = used.groupBy("phrase").agg((odds - base_odds).alias("weight"))
 
-    extremes = named(highest=F.max("highest"), lowest=F.min("lowest"))
-    weighed = lookup(in_files, weights, "phrase", "inner").withColumns({"highest": F.col("weight"), "lowest": F.col("weight")})
-    by_file = weighed.groupBy("source_path").agg(*extremes)
-    by_job = lookup(asked, by_file, "source_path").groupBy("job_id", "flagged").agg(*extremes).fillna(0.0)
+    weighed = lookup(in_files, weights, "phrase", "inner")
+    by_file = weighed.groupBy("source_path").agg(*named(highest=F.max("weight"), lowest=F.min("weight")))
+    files_of_job = lookup(asked, by_file, "source_path").groupBy("job_id", "flagged")
+    by_job = files_of_job.agg(*named(highest=F.max("highest"), lowest=F.min("lowest"))).fillna(0.0)
     risk = 1 / (1 + F.exp(-(base_odds + F.col("highest") + F.col("lowest"))))
     return by_job.select("job_id", "flagged", risk.alias("risk"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ from runaudit.sources.tables import Table
 AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
-def scratch_store(lake: Lake, *tables: Table) -> Store:
-    """A new store in the shared folder, in which ``tables`` start as they were delivered."""
-    return Store(lake.spark, scratch_folder(lake.spark, "store"), {table: lake.read(table) for table in tables})
+def scratch_store(lake: Lake, without: Collection[Table] = ()) -> Store:
+    """A new store in the shared folder on top of the delivered tables; those in ``without`` start empty."""
+    return Store(lake.spark, scratch_folder(lake.spark, "store"), lake, lake.delivered().difference(without))
 
 
 def sourced_runs(lake: Lake) -> DataFrame:
@@ -39,4 +40,4 @@ def assessed_runs(lake: Lake) -> DataFrame:
 
 def replaying_analyzer(lake: Lake) -> Analyzer:
     """An analyzer under the policy in force, whose model replays the recorded calls."""
-    return Analyzer(lake, policies.load(lake.workspace_files), RecordedModel(lake.model_calls))
+    return Analyzer(policies.load(lake.workspace_files), RecordedModel(lake.model_calls))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import holds, named
-from runaudit.functions.numbers import finite, money_sum
 from runaudit.jobs import lifetime_value, publishing
 from runaudit.operators import outputs, revenue, sketches
+from runaudit.operators.relational import with_flag
 from runaudit.operators.runs import finished_runs, successful_runs, unsuccessful_runs
 from runaudit.plans.common import scratch_store
 from runaudit.sources.lake import Lake
@@ -18,7 +17,7 @@ from runaudit.sources.tables import CUSTOMER_LTV
 def build_customer_ltv(spark: SparkSession, data_dir: str, run_id: int = 1, scenario: str = "normal") -> DataFrame:
     """Each customer's lifetime value over all transactions, as stored under one run's id."""
     lake = Lake(spark, data_dir)
-    return lifetime_value.build(scratch_store(lake, CUSTOMER_LTV), lake.customer_events, run_id, scenario)
+    return lifetime_value.build(scratch_store(lake), lake.customer_events, run_id, scenario)
 
 
 def customer_gross_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,30 +62,23 @@ def output_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output rows set aside for a null or repeated customer or a negative value."""
-    lake = Lake(spark, data_dir)
-    store = scratch_store(lake)
-    publishing.quarantine(store, lake.customer_ltv)
-    return store.read(publishing.QUARANTINED_LTV).select(*outputs.ROW_COLUMNS, *outputs.RULE_FLAGS)
+    quarantined = publishing.quarantine(scratch_store(Lake(spark, data_dir)))
+    return quarantined.select(*outputs.ROW_COLUMNS, *outputs.RULE_FLAGS)
 
 
 def publish_trusted_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's latest customer values, published only from runs that passed every check."""
-    lake = Lake(spark, data_dir)
-    store = scratch_store(lake)
-    publishing.publish_trusted(store, successful_runs(lake.job_runs), lake.customer_events, lake.customer_ltv)
-    return store.read(publishing.TRUSTED_LTV)
+    return publishing.publish_trusted(scratch_store(Lake(spark, data_dir)))
 
 
 def rewrite_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each run's stored output after all unsuccessful runs were recomputed in place."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, CUSTOMER_LTV)
-    failed = unsuccessful_runs(lake.job_runs)
-    lifetime_value.rerun(store, failed, lake.customer_events)
-    totals = {"row_count": F.count("*"), "total_ltv": money_sum(finite("ltv")), "newest_date": F.max("as_of_date")}
-    stored = store.read(CUSTOMER_LTV).groupBy("source_run_id").agg(*named(**totals))
-    redone = failed.select(*named(source_run_id="run_id", rewritten=F.lit(True)))
-    return stored.join(redone, "source_run_id", "left").select("source_run_id", holds("rewritten").alias("rewritten"), *totals)
+    store = scratch_store(lake)
+    lifetime_value.rerun_unsuccessful(store)
+    redone = unsuccessful_runs(lake.job_runs).select(F.col("run_id").alias("source_run_id"))
+    totals = with_flag(outputs.run_totals(store.read(CUSTOMER_LTV)), redone, "source_run_id", "rewritten")
+    return totals.select("source_run_id", "rewritten", "row_count", "total_ltv", "newest_date")
 
 
 def approx_customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

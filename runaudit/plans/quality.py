@@ -28,7 +28,8 @@ def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_by_job_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of watched jobs, each scored by the thresholds of the policy registered for its job."""
     lake = Lake(spark, data_dir)
-    runs, thresholds = policies.with_job_thresholds(assessed_runs(lake), lake.watched_jobs, policies.parse(lake.workspace_files))
+    known_policies = policies.parse(lake.workspace_files)
+    runs, thresholds = policies.with_job_thresholds(assessed_runs(lake), lake.watched_jobs, known_policies)
     scored = quality.with_score(runs, thresholds)
     return scored.select("run_id", "job_id", "policy_version", "failed_checks", "score", "verdict")
 
@@ -37,8 +38,8 @@ def profile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run wrote: rows, customers, null keys, negative values and age."""
     lake = Lake(spark, data_dir)
     return quality.profile_with_age(lake.customer_ltv, finished_runs(lake.job_runs)).select(
-        *("source_run_id", "row_count", "distinct_customers", "null_ids"),
-        *("negative_rows", "newest_date", "freshness_days", "stale_rows"),
+        "source_run_id", "row_count", "distinct_customers", "null_ids",
+        "negative_rows", "newest_date", "freshness_days", "stale_rows",
     )
 
 

@@ -35,8 +35,8 @@ def _stored_audit_log(lake: Lake) -> DataFrame:
 def apply_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry after the console's registrations, pauses and policy changes."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, WATCHED_JOBS)
-    registration.apply_edits(store, lake.console_requests, lake.job_catalog)
+    store = scratch_store(lake)
+    registration.apply_edits(store, lake.console_requests)
     return store.read(WATCHED_JOBS)
 
 
@@ -82,10 +82,13 @@ def registry_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.kpis(lake.watched_jobs, lake.job_catalog)
 
 
-def search_jobs(spark: SparkSession, data_dir: str, terms: Sequence[str] = SAVED_SEARCHES, limit: int = 40) -> DataFrame:
+def search_jobs(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = SAVED_SEARCHES, limit: int = 40
+) -> DataFrame:
     """The visible jobs that match each search by name, id or owner, marking those already registered."""
     lake = Lake(spark, data_dir)
-    return registry.with_registration(registry.search(lake.job_catalog, terms, limit), lake.watched_jobs, lake.run_reports)
+    hits = registry.search(lake.job_catalog, terms, limit)
+    return registry.with_registration(hits, lake.watched_jobs, lake.run_reports)
 
 
 def preflight_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +106,10 @@ def resolve_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_policies(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every policy file with its hash, its main settings and what is wrong with it. Valid ones are stored."""
     lake = Lake(spark, data_dir)
-    checked = policies.with_problem(checkpointed(policies.parse(lake.workspace_files)))
-    installer.store_policies(scratch_store(lake), checked, now)
-    return checked.select(
-        *("policy_name", "policy_hash", "policy_version", "min_completeness", "max_freshness_days"),
+    parsed = checkpointed(policies.parse(lake.workspace_files))
+    installer.store_policies(scratch_store(lake), parsed, now)
+    return parsed.select(
+        "policy_name", "policy_hash", "policy_version", "min_completeness", "max_freshness_days",
         F.array_size("instructions").alias("instruction_count"),
         "problem",
     )

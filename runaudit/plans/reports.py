@@ -64,7 +64,7 @@ def export_report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     documents.publish(Lake(spark, data_dir).run_reports)
     failed = F.filter("checks", lambda check: ~check["passed"])
     return documents.read().select(
-        *("source_run_id", "source_job_id", "verdict", "severity", "score", "suggested_diff"),
+        "source_run_id", "source_job_id", "verdict", "severity", "score", "suggested_diff",
         *named(
             evidence_count=F.size("evidence"),
             checks=F.array_join("checks.metric", ","),

@@ -38,7 +38,8 @@ def build_review_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     policy, runs = policies.load(lake.workspace_files), sourced_runs(lake)
     measured = quality.with_measurements(runs, lake.customer_events, lake.customer_ltv)
     locales = lake.analysis_requests.select(F.col("source_run_id").alias("run_id"), "report_locale")
-    ready = reviews.with_task_sources(measured.join(locales, "run_id", "left"), snapshots.capture(runs, lake.workspace_files))
+    captured = snapshots.capture(runs, lake.workspace_files)
+    ready = reviews.with_task_sources(measured.join(locales, "run_id", "left"), captured)
     language = F.coalesce("report_locale", F.lit(DEFAULT_LOCALE))
     return ready.select(
         *named(
@@ -83,7 +84,8 @@ def log_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of review calls: successful, failed, or rejected for a fix that doesn't fit."""
     lake = Lake(spark, data_dir)
     calls, texts = reviews.review_calls(lake.model_calls), snapshots.snapshot_texts(lake.workspace_files)
-    logged = scratch_store(lake).append(INVOCATION_LOG, patches.invocation_log(patches.verify(calls, sourced_runs(lake), texts)))
+    entries = patches.invocation_log(patches.verify(calls, sourced_runs(lake), texts))
+    logged = scratch_store(lake).append(INVOCATION_LOG, entries)
     call_error = F.when(F.col("status") == "FAILED", F.col("error")).alias("call_error")
     return logged.select("call_id", "source_run_id", "endpoint", "latency_ms", "semantic_failed", "status", call_error)
 

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import holds, named
+from runaudit.functions.columns import named
 from runaudit.functions.messages import DEFAULT_LOCALE
 from runaudit.jobs import installer, watcher
 from runaudit.jobs.cycle import run_cycle
 from runaudit.operators import cursors, queue
+from runaudit.operators.relational import with_flag
 from runaudit.operators.runs import finished_runs
 from runaudit.plans.common import AS_OF, replaying_analyzer, scratch_store
 from runaudit.session import checkpointed, scratch_folder
@@ -21,20 +22,23 @@ from runaudit.sources.tables import ANALYSIS_REQUESTS, RUN_REPORTS, WATCHED_JOBS
 
 
 def bootstrap_tables(
-    spark: SparkSession, data_dir: str, schema: str = "run_audit", locale: str = DEFAULT_LOCALE, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = installer.DEFAULT_SCHEMA,
+    locale: str = DEFAULT_LOCALE,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """The registry after an installation that creates the missing tables and activates the starter jobs."""
     lake = Lake(spark, data_dir)
-    store = installer.open_schema(spark, scratch_folder(spark, "warehouse"), schema, {WATCHED_JOBS: lake.watched_jobs})
-    installer.install(store, installer.starter_jobs(lake.job_catalog), lake.job_catalog, now, locale)
+    store = installer.open_schema(lake, scratch_folder(spark, "warehouse"), schema)
+    installer.install(store, installer.starter_jobs(lake.job_catalog), now, locale)
     return store.read(WATCHED_JOBS)
 
 
 def watcher_tick(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The request queue after one pass of the watcher."""
-    lake = Lake(spark, data_dir)
-    store = scratch_store(lake, WATCHED_JOBS, WATCHER_STATE, ANALYSIS_REQUESTS)
-    watcher.tick(store, lake.job_runs, now, queue.locale_at(lake.console_requests, now))
+    store = scratch_store(Lake(spark, data_dir))
+    watcher.tick(store, now)
     return store.read(ANALYSIS_REQUESTS).drop("analyzer_run_id")
 
 
@@ -45,8 +49,8 @@ def _new_reports(store: Store, lake: Lake) -> DataFrame:
 def analyze_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The reports that one pass of the analyzer stores for the open requests, replaying recorded reviews."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, ANALYSIS_REQUESTS, RUN_REPORTS)
-    replaying_analyzer(lake).analyze(store, finished_runs(lake.job_runs), now)
+    store = scratch_store(lake)
+    replaying_analyzer(lake).analyze(store, now)
     return _new_reports(store, lake).select(
         "source_run_id", "source_job_id", "scenario", "report_locale", "score", "verdict", "severity", "policy_hash"
     )
@@ -58,41 +62,35 @@ def audit_cycle_with_restart(spark: SparkSession, data_dir: str, now: datetime =
     It stops once with requests stored but not cursors, and once with reports stored but not completed.
     """
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, WATCHED_JOBS, WATCHER_STATE, ANALYSIS_REQUESTS, RUN_REPORTS)
+    store = scratch_store(lake)
     analyzer = replaying_analyzer(lake)
     for stop_after in (ANALYSIS_REQUESTS, RUN_REPORTS, None):
         run_cycle(store, analyzer, now, stop_after=stop_after)
 
-    def marked(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.select("source_run_id", F.lit(True).alias(flag))
-
-    return (
-        store.read(ANALYSIS_REQUESTS)
-        .join(marked(lake.analysis_requests, "was_queued"), "source_run_id", "left")
-        .join(store.read(RUN_REPORTS).groupBy("source_run_id").count(), "source_run_id", "left")
-        .join(marked(_new_reports(store, lake), "analyzed"), "source_run_id", "left")
-        .select(
-            *("source_run_id", "source_job_id", "status"),
-            *named(is_new=F.isnull("was_queued"), report_count=F.zeroifnull("count"), analyzed=holds("analyzed")),
-        )
-    )
+    requests = with_flag(store.read(ANALYSIS_REQUESTS), lake.analysis_requests, "source_run_id", "was_queued")
+    requests = with_flag(requests, _new_reports(store, lake), "source_run_id", "analyzed")
+    counted = requests.join(store.read(RUN_REPORTS).groupBy("source_run_id").count(), "source_run_id", "left")
+    fate = named(is_new=~F.col("was_queued"), report_count=F.zeroifnull("count"))
+    return counted.select("source_run_id", "source_job_id", "status", *fate, "analyzed")
 
 
 def new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished runs of active jobs that the watcher's next pass will take."""
     lake = Lake(spark, data_dir)
-    found = cursors.new_runs(finished_runs(lake.job_runs), cursors.active_cursors(lake.watched_jobs, lake.watcher_state))
+    places = cursors.active_cursors(lake.watched_jobs, lake.watcher_state)
+    found = cursors.new_runs(finished_runs(lake.job_runs), places)
     return found.select("run_id", "job_id", "end_time", "result_state", "scenario")
 
 
 def advance_cursors(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The watcher's state after each active job's cursor has moved past its new runs."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, WATCHER_STATE)
+    store = scratch_store(lake)
     places = cursors.active_cursors(lake.watched_jobs, store.read(WATCHER_STATE))
     advanced = checkpointed(cursors.advance(places, cursors.new_runs(finished_runs(lake.job_runs), places), now))
     store.upsert(WATCHER_STATE, advanced)
-    return store.read(WATCHER_STATE).join(advanced.select("job_id", "new_runs"), "job_id", "left").fillna({"new_runs": 0})
+    counts = advanced.select("job_id", "new_runs")
+    return store.read(WATCHER_STATE).join(counts, "job_id", "left").fillna({"new_runs": 0})
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +108,10 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_reported_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The queue after completing the requests whose report was written but whose status was not."""
-    store = scratch_store(Lake(spark, data_dir), ANALYSIS_REQUESTS, RUN_REPORTS)
-    repaired = watcher.repair_queue(store, now).select("source_run_id", F.lit(True).alias("repaired"))
-    requests = store.read(ANALYSIS_REQUESTS).join(repaired, "source_run_id", "left")
-    return requests.select("source_run_id", "status", "updated_at", "error", holds("repaired").alias("repaired"))
+    store = scratch_store(Lake(spark, data_dir))
+    repaired = watcher.repair_queue(store, now)
+    requests = with_flag(store.read(ANALYSIS_REQUESTS), repaired, "source_run_id", "repaired")
+    return requests.select("source_run_id", "status", "updated_at", "error", "repaired")
 
 
 def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def names() -> list[str]:
     return sorted(stem for stem in stems if stem != _DEFINITIONS)
 
 
+def with_definitions(select: str) -> str:
+    """A complete statement from a SELECT that may use the shared definitions."""
+    return f"{_text(_DEFINITIONS)}\nSELECT * FROM (\n{select})"
+
+
 def statement(name: str) -> str:
-    """A query's statement together with the shared definitions, over views named like the tables."""
-    return f"{_text(_DEFINITIONS)}\nSELECT * FROM (\n{_text(name)})"
+    """The statement of a query, over views that are named like the tables."""
+    return with_definitions(_text(name))

@@ -13,7 +13,7 @@ from runaudit.streaming import alerts, console, feed, totals
 def stream_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scored report for each new run of a watched job, made as the run comes in on the feed."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, tables.WATCHED_JOBS, tables.WATCHER_STATE)
+    store = scratch_store(lake, without=[tables.ANALYSIS_REQUESTS, tables.RUN_REPORTS])
     feed.start_audit(lake.stream(tables.JOB_RUNS), store, replaying_analyzer(lake)).awaitTermination()
     return store.read(tables.RUN_REPORTS).select("source_run_id", "source_job_id", "score", "verdict", "severity")
 
@@ -21,7 +21,7 @@ def stream_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished run with its job's cursor when it was listed, and whether it came behind it."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, tables.WATCHER_STATE)
+    store = scratch_store(lake)
     feed.start_lateness(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return store.read(feed.RUN_LATENESS)
 
@@ -29,8 +29,8 @@ def stream_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue with exactly one request per run, each in the report language of its moment."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, tables.WATCHED_JOBS, tables.ANALYSIS_REQUESTS)
-    feed.start_requests(lake.stream(tables.JOB_RUNS), store, lambda: lake.console_requests).awaitTermination()
+    store = scratch_store(lake)
+    feed.start_requests(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return store.read(tables.ANALYSIS_REQUESTS).drop("analyzer_run_id", "updated_at", "error")
 
 
@@ -53,7 +53,7 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of a watched job with its first review within half an hour, or marked as overdue."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, tables.WATCHED_JOBS)
+    store = scratch_store(lake)
     alerts.start_review_delays(lake.stream(tables.JOB_RUNS), lake.stream(tables.MODEL_CALLS), store).awaitTermination()
     return store.read(alerts.REVIEW_DELAYS).drop("listed_at")
 
@@ -85,6 +85,6 @@ def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as kept current from the console's edits, with each job's accepted and rejected ones."""
     lake = Lake(spark, data_dir)
-    store = scratch_store(lake, tables.WATCHED_JOBS)
-    console.start_registry_edits(lake.stream(tables.CONSOLE_REQUESTS), store, lambda: lake.job_catalog).awaitTermination()
+    store = scratch_store(lake)
+    console.start_registry_edits(lake.stream(tables.CONSOLE_REQUESTS), store).awaitTermination()
     return console.registry_with_edit_counts(store)

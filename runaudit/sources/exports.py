@@ -53,7 +53,8 @@ class ReportDocuments:
     def find(self, run_id: int) -> DataFrame:
         """The document of one run, or no row."""
         wanted = F.lit(run_id).cast("bigint")
-        return self._scan().where((F.col("shard") == self._shard(wanted)) & (F.col("source_run_id") == wanted)).drop("shard")
+        shard = self._scan().where(F.col("shard") == self._shard(wanted))
+        return shard.where(F.col("source_run_id") == wanted).drop("shard")
 
     def _shard(self, run_id: Column) -> Column:
         return F.pmod(F.hash(run_id), F.lit(self.shards))

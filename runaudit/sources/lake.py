@@ -39,10 +39,11 @@ class Lake:
         """Where the table lies."""
         return f"{self.folder}/{table.name}.parquet"
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was delivered."""
-        file_system, location = hadoop_path(self.spark, self.path(table))
-        return file_system.exists(location)
+    def delivered(self) -> set[Table]:
+        """The tables that the folder holds."""
+        file_system, folder = hadoop_path(self.spark, self.folder)
+        names = {entry.getPath().getName() for entry in file_system.listStatus(folder)}
+        return {table for table in tables.DELIVERED_TABLES if f"{table.name}.parquet" in names}
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table with its declared schema."""

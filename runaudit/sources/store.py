@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runaudit.operators.relational import lookup, union_all
 from runaudit.session import hadoop_path
+from runaudit.sources.lake import Lake
 from runaudit.sources.tables import Table
 
 # A folder holds the whole table, rows to add, or rows that take the place of others.
@@ -38,13 +39,15 @@ class _Folder(NamedTuple):
 class Store:
     """The tables under ``root``.
 
-    A table listed in ``base`` starts from those rows without copying them; any other starts empty.
-    After ``max_folders`` writes a table is rewritten as one folder, which keeps reads short.
+    An ``inherited`` table shows the rows in the ``lake`` beneath the changes written here, without a copy,
+    until it is overwritten or compacted. Any other table starts empty. After ``max_folders`` writes a table
+    is compacted, which keeps reads short.
     """
 
     spark: SparkSession
     root: str
-    base: Mapping[Table, DataFrame] = field(default_factory=dict)
+    lake: Lake | None = None
+    inherited: Collection[Table] = ()
     max_folders: int = 64
     step: str = ""
 
@@ -60,7 +63,7 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return table in self.base or bool(self._folders(table))
+        return table in self.inherited or bool(self._folders(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds."""
@@ -69,8 +72,8 @@ class Store:
         settled = folders.index(merges[-1]) if merges else 0
 
         older = self._scan(table, folders[:settled])
-        if table in self.base and not (folders and folders[0].kind == FULL):
-            older = older.unionByName(self._tagged(table, self.base[table], INSERT, 0))
+        if table in self.inherited and not (folders and folders[0].kind == FULL):
+            older = older.unionByName(self._tagged(table, self.lake.read(table), INSERT, 0))
         if merges:
             newer = self._scan(table, merges).where(F.col("_change") != INSERT)
             newer = newer.select(*table.key, F.col("_write").alias("_rewrite"))
@@ -81,6 +84,10 @@ class Store:
         """The stored rows of the distinct ``keys``. For a small batch the table is scanned but not shuffled."""
         return lookup(self.read(table), keys.select(*table.key), table.key, "left_semi")
 
+    def missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, one per key, whose key is not stored."""
+        return rows.join(self.matching(table, rows), list(table.key), "left_anti")
+
     def create(self, table: Table) -> None:
         """Create an empty table with its declared columns, unless it exists."""
         if not self.exists(table):
@@ -96,7 +103,7 @@ class Store:
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows, one per key, whose key is not stored yet."""
-        return self.append(table, rows.join(self.matching(table, rows), list(table.key), "left_anti"))
+        return self.append(table, self.missing(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store whole rows, one per key, in place of any with the same key."""

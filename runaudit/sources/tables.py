@@ -158,3 +158,6 @@ SERVICE_TABLES = (
     APP_SETTINGS,
     AUDIT_LOG,
 )
+INPUT_TABLES = (JOB_RUNS, JOB_CATALOG, RUN_TIMELINE, WORKSPACE_FILES, MODEL_CALLS, CONSOLE_REQUESTS, *CUSTOMER_TABLES)
+# A delivery may also hold the state of an earlier installation: its registry, cursors, queue and reports.
+DELIVERED_TABLES = (*INPUT_TABLES, WATCHED_JOBS, WATCHER_STATE, ANALYSIS_REQUESTS, RUN_REPORTS)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runaudit.functions.clock import micros, micros_between, millis_between, period_number
 from runaudit.functions.columns import holds, named
 from runaudit.operators import durations
-from runaudit.operators.cursors import active_jobs
+from runaudit.operators.cursors import of_active_jobs
 from runaudit.operators.durations import DEFAULT_RULE, BaselineRule
 from runaudit.operators.relational import lookup, top_per_key, union_all
 from runaudit.operators.runs import RUN_ORDER, finished_runs, is_finished, unsuccessful_runs
@@ -35,7 +35,9 @@ DURATION_ALERTS = Table(
     BY_RUN_ID,
 )
 FAILED_RUNS = Table("failed_runs", "run_id bigint, job_id bigint, end_time timestamp", BY_RUN_ID)
-FAILURE_BURSTS = Table("failure_bursts", "job_id bigint, first_end timestamp, last_end timestamp, failed_runs bigint", BY_JOB)
+FAILURE_BURSTS = Table(
+    "failure_bursts", "job_id bigint, first_end timestamp, last_end timestamp, failed_runs bigint", BY_JOB
+)
 ANSWERED_CALLS = Table("answered_calls", "run_id bigint, call_id bigint, invoked_at timestamp", BY_RUN_ID)
 REVIEW_DELAYS = Table(
     "review_delays",
@@ -81,7 +83,8 @@ def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
     reach = F.max("last_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("starts", ~holds(micros_between(reach, "first_end") <= micros(gap)))
     bursts = marked.withColumn("burst", F.count_if("starts").over(in_order)).groupBy("job_id", "burst")
-    return bursts.agg(*named(first_end=F.min("first_end"), last_end=F.max("last_end"), failed_runs=F.sum("failed_runs")))
+    extent = named(first_end=F.min("first_end"), last_end=F.max("last_end"), failed_runs=F.sum("failed_runs"))
+    return bursts.agg(*extent)
 
 
 def start_failure_bursts(
@@ -115,7 +118,8 @@ def _first_timely_call(runs: DataFrame, calls: DataFrame, deadline: timedelta) -
     first = lookup(calls, runs, "run_id", "inner", timely).groupBy("run_id").agg(
         F.min(F.struct("invoked_at", "call_id")).alias("first")
     )
-    outcome = named(call_id="first.call_id", delay_ms=millis_between("listed_at", "first.invoked_at"), overdue=F.isnull("first"))
+    delay = millis_between("listed_at", "first.invoked_at")
+    outcome = named(call_id="first.call_id", delay_ms=delay, overdue=F.isnull("first"))
     return runs.join(first, "run_id", "left").select(*runs.columns, *outcome)
 
 
@@ -139,7 +143,7 @@ def start_review_delays(
         arrived = stage(batch)
         touched = arrived.select("run_id").distinct()
         new_calls = step.append(ANSWERED_CALLS, arrived.where(F.isnotnull("call_id")))
-        new_runs = lookup(arrived.where(F.isnull("call_id")), active_jobs(step.read(WATCHED_JOBS)), "job_id", "left_semi")
+        new_runs = of_active_jobs(arrived.where(F.isnull("call_id")), step.read(WATCHED_JOBS))
         runs = union_all(rows.select(*run_columns) for rows in (new_runs, step.matching(REVIEW_DELAYS, touched)))
         known_calls = new_calls.unionByName(step.matching(ANSWERED_CALLS, touched))
         step.upsert(REVIEW_DELAYS, _first_timely_call(runs.distinct(), known_calls, deadline))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,17 +15,15 @@ from runaudit.sources.tables import AUDIT_LOG, WATCHED_JOBS
 from runaudit.streaming.runner import for_each_batch
 
 
-def start_registry_edits(
-    console: DataFrame, store: Store, catalog: Callable[[], DataFrame], every: timedelta | None = None
-) -> StreamingQuery:
+def start_registry_edits(console: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Apply and log each edit once, however often it is delivered.
 
     A logged edit is final, so the edits of one job must not overtake each other between batches; within
-    a batch their order is free. ``catalog`` is called for every batch, to see the rights granted since.
+    a batch their order is free.
     """
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        apply_edits(step, batch, catalog())
+        apply_edits(step, batch)
 
     return for_each_batch(console, store, "registry-edits", handle, every)
 

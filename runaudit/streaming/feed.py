@@ -6,7 +6,6 @@ several batches and repeat any run at any time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -15,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runaudit.functions.clock import instant
 from runaudit.functions.columns import named
-from runaudit.functions.messages import DEFAULT_LOCALE
 from runaudit.jobs.analyzer import Analyzer
-from runaudit.jobs.watcher import own_analyzer_id
+from runaudit.jobs.installer import installed_locale
+from runaudit.jobs.watcher import own_analyzer_id, report_locale
 from runaudit.operators import cursors, queue
 from runaudit.operators.ordered import maximum, with_preceding
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import finished_runs, run_place
 from runaudit.session import Stage
 from runaudit.sources.store import Store
-from runaudit.sources.tables import ANALYSIS_REQUESTS, BY_JOB, WATCHED_JOBS, WATCHER_STATE, Table
+from runaudit.sources.tables import ANALYSIS_REQUESTS, BY_JOB, CONSOLE_REQUESTS, WATCHED_JOBS, WATCHER_STATE, Table
 from runaudit.streaming.runner import for_each_batch
 
 _PLACE = "struct<end_time: timestamp, run_id: bigint>"
@@ -34,7 +33,9 @@ _PROGRESS = f"job_id bigint, polled_at timestamp, before {_PLACE}, after {_PLACE
 LATENESS_PROGRESS = Table("lateness_progress", _PROGRESS, BY_JOB)
 AUDIT_PROGRESS = Table("audit_progress", _PROGRESS, BY_JOB)
 RUN_LATENESS = Table(
-    "run_lateness", "run_id bigint, job_id bigint, cursor_end_time timestamp, cursor_run_id bigint, is_late boolean", ("run_id",)
+    "run_lateness",
+    "run_id bigint, job_id bigint, cursor_end_time timestamp, cursor_run_id bigint, is_late boolean",
+    ("run_id",),
 )
 
 
@@ -65,8 +66,8 @@ def _progress(polls: DataFrame) -> DataFrame:
     return polls.groupBy("job_id").agg(*(F.max(name).alias(name) for name in ("polled_at", "before", "after")))
 
 
-def _of_active_jobs(batch: DataFrame, store: Store) -> DataFrame:
-    return lookup(finished_runs(batch), cursors.active_jobs(store.read(WATCHED_JOBS)), "job_id", "left_semi")
+def _watched_runs(batch: DataFrame, store: Store) -> DataFrame:
+    return cursors.of_active_jobs(finished_runs(batch), store.read(WATCHED_JOBS))
 
 
 def start_lateness(feed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -82,35 +83,29 @@ def start_lateness(feed: DataFrame, store: Store, every: timedelta | None = None
     return for_each_batch(feed, store, "lateness", handle, every)
 
 
-def start_requests(
-    feed: DataFrame, store: Store, console: Callable[[], DataFrame], every: timedelta | None = None
-) -> StreamingQuery:
-    """Queue one request per run of an active job, however late or often it is delivered.
-
-    ``console`` is called for every batch, so that it sees the language changes made in the meantime.
-    """
+def start_requests(feed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Queue one request per run of an active job, however late or often it is delivered."""
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        runs = stage(_of_active_jobs(batch, step).select("run_id", "job_id", "scenario", "listed_at"))
-        localized = queue.with_locale_when_listed(runs, console())
-        step.insert_missing(ANALYSIS_REQUESTS, stage(queue.requests_for(localized, F.col("locale"), F.col("listed_at"))))
+        wanted = queue.requests_for(_watched_runs(batch, step), F.col("listed_at"))
+        unseen = stage(step.missing(ANALYSIS_REQUESTS, wanted))
+        step.append(ANALYSIS_REQUESTS, queue.with_locale(unseen, step.read(CONSOLE_REQUESTS), installed_locale(step)))
 
     return for_each_batch(feed, store, "requests", handle, every)
 
 
-def start_audit(
-    feed: DataFrame, store: Store, analyzer: Analyzer, locale: str = DEFAULT_LOCALE, every: timedelta | None = None
-) -> StreamingQuery:
+def start_audit(feed: DataFrame, store: Store, analyzer: Analyzer, every: timedelta | None = None) -> StreamingQuery:
     """Store a scored report for each run of an active job that arrives ahead of the job's cursor."""
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
         now = datetime.now(timezone.utc)
-        runs = stage(_of_active_jobs(batch, step))
+        runs = stage(_watched_runs(batch, step))
         polls = stage(_polls(runs, step, AUDIT_PROGRESS))
-        wanted = queue.requests_for(_with_lateness(runs, polls).where(~F.col("is_late")), F.lit(locale), instant(now))
+        on_time = _with_lateness(runs, polls).where(~F.col("is_late"))
+        wanted = queue.requests_for(on_time, instant(now), report_locale=report_locale(step, now))
         step.insert_missing(ANALYSIS_REQUESTS, queue.launch(wanted, own_analyzer_id(now), now))
         # The analyzer is safe to repeat by itself, and has to see the requests that this step added.
-        analyzer.analyze(store, runs, now)
+        analyzer.analyze(store, now, runs)
         progress = step.upsert(AUDIT_PROGRESS, _progress(polls))
         step.upsert(WATCHER_STATE, progress.select(*cursors.state_row(F.col("after"), instant(now))))
 

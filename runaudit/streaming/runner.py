@@ -25,7 +25,9 @@ def _start(writer: DataStreamWriter, store: Store, name: str, every: timedelta |
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
-def for_each_batch(stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: timedelta | None) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: timedelta | None
+) -> StreamingQuery:
     """Call ``handle`` with each batch, the store as that batch's own step, and a staging function.
 
     A batch that Spark replays after a crash starts from the same state and skips its finished writes.
