@@ -103,6 +103,11 @@ def cycle(options: Namespace) -> None:
     run_cycle(store, _analyzer(store, options), options.now)
 
 
+def catch_up(options: Namespace) -> None:
+    """Queue the runs that the watcher missed and those that the console asked to backfill."""
+    watcher.catch_up(_store(options), options.now)
+
+
 def repair(options: Namespace) -> None:
     """Complete the requests whose report exists already."""
     watcher.repair_queue(_store(options), options.now)
@@ -188,6 +193,7 @@ def _parser() -> ArgumentParser:
     add(watch, stored).add_argument("--analyzer-run-id", type=int, help="platform run that will do the analysis")
     add(analyze, stored, model)
     add(cycle, stored, model)
+    add(catch_up, stored)
     add(repair, stored)
     add(answer, stored, model, output)
     add(export, stored).add_argument("folder")

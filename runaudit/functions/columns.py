@@ -41,7 +41,7 @@ def present(items: Column | str) -> Column:
 
 def last_items(items: Column, count: int) -> Column:
     """The last ``count`` items, or all of a shorter list, where a negative ``slice`` gives none."""
-    return F.reverse(F.slice(F.reverse(items), 1, count))
+    return F.slice(items, F.greatest(F.size(items) - count, F.lit(0)) + 1, count)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -22,7 +22,10 @@ _FIELD_TYPES = {
     "passed": "boolean",
     "finding": "string",
 }
-_UNTYPED_ITEMS = f"array<struct<{', '.join(f'{name}: variant' for name in _FIELD_TYPES)}>>"
+# Spark reads a wrongly typed number or flag as null, but would turn anything into text.
+_STORED_ITEMS = """array<struct<
+    source: variant, metric: variant, value: variant, threshold: double, passed: boolean, finding: variant
+>>"""
 
 
 def item(**fields: Column | str | float | bool) -> Column:
@@ -30,17 +33,12 @@ def item(**fields: Column | str | float | bool) -> Column:
     return record(**{name: F.lit(fields.get(name)).cast(kind) for name, kind in _FIELD_TYPES.items()})
 
 
-def _typed(value: Column, json_types: str, kind: str) -> Column:
-    matches = F.schema_of_variant(value).rlike(rf"\A(?:{json_types})")
-    return F.when(matches, F.try_variant_get(value, "$", kind))
-
-
 def _text(value: Column) -> Column:
-    return _typed(value, "STRING", "string")
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def _number(value: Column) -> Column:
-    return _typed(value, "BIGINT|DECIMAL|DOUBLE", "double")
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def _read_item(raw: Column, index: Column) -> Column:
@@ -50,8 +48,8 @@ def _read_item(raw: Column, index: Column) -> Column:
         metric=_text(raw["metric"]),
         number_value=_number(raw["value"]),
         text_value=_text(raw["value"]),
-        threshold=_number(raw["threshold"]),
-        passed=_typed(raw["passed"], "BOOLEAN", "boolean"),
+        threshold=raw["threshold"],
+        passed=raw["passed"],
         finding=_text(raw["finding"]),
     )
 
@@ -67,7 +65,7 @@ def parse_items(evidence_json: Column | str) -> Column:
         valid = document["whole"] & F.forall(document["value"], F.isnotnull)
         return F.when(valid, F.transform(document["value"], _read_item))
 
-    return F.coalesce(let(parse_document(evidence_json, _UNTYPED_ITEMS), read), F.array())
+    return F.coalesce(let(parse_document(evidence_json, _STORED_ITEMS), read), F.array())
 
 
 def is_check(entry: Column) -> Column:

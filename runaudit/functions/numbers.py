@@ -29,6 +29,11 @@ def money_sum(amount: Column | str) -> Column:
     return F.round(F.sum(cents)) / 100
 
 
+def probability(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def array_median(values: Column) -> Column:
     """The median of a list; an even count averages the middle two, and an empty list gives null."""
 

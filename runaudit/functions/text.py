@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def fully_matches(text: Column | str, pattern: str) -> Column:
 
 def is_base64(content: Column | str) -> Column:
     """Whether the content is padded base64. Spark's decoder alone would also accept cut content."""
-    return (F.octet_length(content) % 4 == 0) & fully_matches(content, "[A-Za-z0-9+/]*+={0,2}")
+    # Java tests a class of listed characters with one table lookup, but a class of ranges range by range.
+    alphabet = f"[{string.ascii_letters}{string.digits}+/]"
+    return (F.octet_length(content) % 4 == 0) & fully_matches(content, alphabet + "*={0,2}")
 
 
 def base64_text(content: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runaudit.functions.clock import instant
 from runaudit.functions.columns import holds, named
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
-from runaudit.jobs.asking import REVIEW_REPLIES, ask
+from runaudit.jobs.asking import REVIEW_REPLIES, ask_for_reviews
 from runaudit.operators import patches, quality, queue, reports, reviews, snapshots
 from runaudit.operators.models import Model
 from runaudit.operators.policies import Policy
@@ -29,9 +29,9 @@ def _keys(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("run_id").alias("source_run_id"))
 
 
-def store_snapshots(store: Store, runs: DataFrame, now: datetime) -> DataFrame:
+def store_snapshots(store: Store, runs: DataFrame, files: DataFrame, now: datetime) -> DataFrame:
     """Replace the snapshots of ``runs``, also of those that no longer have a source. Returns the new ones."""
-    captured = snapshots.capture(runs, store.read(tables.WORKSPACE_FILES)).withColumn("captured_at", instant(now))
+    captured = snapshots.capture(runs, files).withColumn("captured_at", instant(now))
     return store.replace_by_key(tables.SOURCE_SNAPSHOTS, captured, _keys(runs))
 
 
@@ -84,19 +84,19 @@ class Analyzer:
         return with_sources(matched, store.read(tables.JOB_CATALOG)).select(*waiting.columns, *RUN_FACTS, "reported")
 
     def _report(self, store: Store, runs: DataFrame, now: datetime, stage: Stage) -> Iterator[Table]:
-        captured = store_snapshots(store, runs, now)
+        # One reading of the files serves the snapshots, the prompts and the check of the patches.
+        files = store.read(tables.WORKSPACE_FILES)
+        store_snapshots(store, runs, files, now)
         yield tables.SOURCE_SNAPSHOTS
 
         events = quality.of_runs(store.read(tables.CUSTOMER_EVENTS), runs.where("succeeded"))
         outputs = quality.of_runs(store.read(tables.CUSTOMER_LTV), runs.where("succeeded"))
-        measured = stage(quality.with_measurements(runs.drop("sources"), events, outputs))
+        measured = stage(quality.with_measurements(runs, events, outputs))
         prompt = reviews.review_prompt(self.policy, F.col("report_locale"), self.thresholds)
-        prompts = reviews.with_task_sources(measured, captured).select(*named(source_run_id="run_id", prompt=prompt))
-        replies = ask(store, REVIEW_REPLIES, prompts, self.model, reviews.MAX_REVIEW_TOKENS)
+        replies = ask_for_reviews(store, runs, snapshots.with_task_sources(measured, files), prompt, self.model)
         yield REVIEW_REPLIES
 
-        texts = captured.where("captured").select("source_run_id", "source_path", "source_text")
-        verified = stage(patches.verify(reviews.with_sections(replies), runs, texts))
+        verified = stage(patches.verify(reviews.with_sections(replies), runs, snapshots.snapshot_texts(files)))
         store.insert_missing(tables.INVOCATION_LOG, patches.invocation_log(verified))
         yield tables.INVOCATION_LOG
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import named
 from runaudit.operators import questions, reviews, snapshots
 from runaudit.operators.models import REPLY_DDL, Model
 from runaudit.operators.policies import Policy
+from runaudit.session import checkpointed
 from runaudit.sources.store import Store
 from runaudit.sources.tables import BY_REQUEST, BY_RUN, CONSOLE_REQUESTS, RUN_REPORTS, WORKSPACE_FILES, Table
 
@@ -16,30 +16,36 @@ REVIEW_REPLIES = Table("review_replies", f"source_run_id bigint, call_id bigint,
 QUESTION_REPLIES = Table("question_replies", f"request_id bigint, call_id bigint, {REPLY_DDL}", BY_REQUEST)
 
 
-def ask(store: Store, table: Table, prompts: DataFrame, model: Model, max_tokens: int) -> DataFrame:
-    """The stored reply to each prompt, calling the model only for those that it has not seen.
+def ask(
+    store: Store, table: Table, subjects: DataFrame, prompts: DataFrame, model: Model, max_tokens: int
+) -> DataFrame:
+    """The stored replies about ``subjects``, after calling the model for the prompts it has not seen.
 
-    A call is identified by its key, the model's name and the prompt. A changed prompt is asked anew,
-    while a failed call is not retried. Only the calls of an unfinished write can be made twice.
+    A call is identified by its subject's key, the model's name and the prompt. A changed prompt is asked
+    anew, while a failed call is not retried. Only the calls of an unfinished write can be made twice.
     """
     (key,) = table.key
     calls = prompts.select(key, "prompt", F.xxhash64(key, F.lit(model.name), "prompt").alias("call_id"))
-    unseen = calls.join(store.matching(table, prompts), [key, "call_id"], "left_anti")
+    unseen = calls.join(store.matching(table, subjects), [key, "call_id"], "left_anti")
     store.upsert(table, model.respond(unseen, key, max_tokens))
-    return store.matching(table, prompts)
+    return store.matching(table, subjects)
+
+
+def ask_for_reviews(store: Store, runs: DataFrame, shown: DataFrame, prompt: Column, model: Model) -> DataFrame:
+    """The stored review of each of ``runs``, asked for with ``prompt`` on that run's row in ``shown``."""
+    key = F.col("run_id").alias("source_run_id")
+    prompts = shown.select(key, prompt.alias("prompt"))
+    return ask(store, REVIEW_REPLIES, runs.select(key), prompts, model, reviews.MAX_REVIEW_TOKENS)
 
 
 def review_sources(store: Store, runs: DataFrame, policy: Policy, model: Model) -> DataFrame:
-    """The model's reply for each run, given the business rules and the run's readable sources."""
-    readable = snapshots.capture(runs, store.read(WORKSPACE_FILES)).where("captured")
-    prompts = reviews.with_task_sources(runs.select("run_id"), readable).select(
-        *named(source_run_id="run_id", prompt=reviews.source_prompt(policy))
-    )
-    return ask(store, REVIEW_REPLIES, prompts, model, reviews.MAX_REVIEW_TOKENS)
+    """The model's reply for each run, given only the business rules and the run's readable sources."""
+    shown = snapshots.with_task_sources(runs, store.read(WORKSPACE_FILES), keep_notes=False)
+    return ask_for_reviews(store, runs, shown, reviews.source_prompt(policy), model)
 
 
 def answer_questions(store: Store, model: Model) -> DataFrame:
     """The answer to each question from the console, or why there is none. Only fit ones are sent."""
-    asked = questions.asked(store.read(CONSOLE_REQUESTS))
+    asked = checkpointed(questions.asked(store.read(CONSOLE_REQUESTS)))
     prompts = questions.prompts(asked, store.read(RUN_REPORTS))
-    return questions.outcomes(asked, ask(store, QUESTION_REPLIES, prompts, model, questions.MAX_ANSWER_TOKENS))
+    return questions.outcomes(asked, ask(store, QUESTION_REPLIES, asked, prompts, model, questions.MAX_ANSWER_TOKENS))

@@ -15,14 +15,14 @@ from runaudit.sources.store import Store
 from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS
 
 
-def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal") -> DataFrame:
-    """Keep a copy of the transactions and replace the run's values with their sums. Returns the values."""
+def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal") -> None:
+    """Keep a copy of the transactions and replace the run's values with their sums. Other runs stay."""
     if scenario not in SCENARIOS:
         raise ValueError(f"The scenario must be one of {', '.join(SCENARIOS)}: {scenario!r}")
     run = F.lit(run_id).cast("bigint").alias("source_run_id")
     values = lifetime_value(store.overwrite(CUSTOMER_EVENTS, events))
     tagged = values.select("*", F.lit(scenario).alias("scenario"), run)
-    return store.replace_by_key(CUSTOMER_LTV, tagged, store.spark.range(1, numPartitions=1).select(run))
+    store.replace_by_key(CUSTOMER_LTV, tagged, store.spark.range(1, numPartitions=1).select(run))
 
 
 def rerun_unsuccessful(store: Store) -> None:

@@ -59,6 +59,17 @@ def tick(store: Store, now: datetime, analyzer_run_id: int | None = None) -> lis
     return list(tick_in_steps(store, now, analyzer_run_id))
 
 
+def catch_up(store: Store, now: datetime) -> DataFrame:
+    """Queue the runs that the cursors missed and those to be backfilled. Returns the new requests."""
+    runs, requests = finished_runs(store.read(tables.JOB_RUNS)), store.read(ANALYSIS_REQUESTS)
+    places = cursors.active_cursors(store.read(tables.WATCHED_JOBS), store.read(WATCHER_STATE))
+    missed = cursors.missed_runs(runs, places, requests, store.read(tables.RUN_REPORTS))
+    asked_for = cursors.backfill_runs(runs, store.read(tables.CONSOLE_REQUESTS), requests)
+    due = runs.join(missed.select("run_id").union(asked_for.select("run_id")), "run_id", "left_semi")
+    wanted = queue.requests_for(due, instant(now), report_locale=report_locale(store, now))
+    return store.append(ANALYSIS_REQUESTS, wanted)
+
+
 def repair_queue(store: Store, now: datetime) -> DataFrame:
     """Complete the requests that a crash left open although their report exists. Returns those."""
     completed = queue.complete_reported(store.read(ANALYSIS_REQUESTS), store.read(tables.RUN_REPORTS), now)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.clock import instant
 from runaudit.functions.columns import holds, named
+from runaudit.functions.numbers import probability
 from runaudit.operators.ordered import as_of, latest, total
 from runaudit.operators.relational import lookup
-from runaudit.session import checkpointed, checkpointed_with_count
+from runaudit.session import checkpointed
 
 FAILURE_FEATURES = ("last_failed", "failure_odds")
 
@@ -55,25 +56,28 @@ def failure_features(runs: DataFrame) -> DataFrame:
     return history.withColumns({"last_failed": holds("last_failed").cast("double"), "failure_odds": F.round(odds, 1)})
 
 
-def failure_probabilities(runs: DataFrame, cutoff: datetime) -> DataFrame:
-    """The chance of failure of each run that started from ``cutoff`` on, by logistic regression.
+def _fitted_log_odds(training: DataFrame) -> Column:
+    """The log-odds of failure by logistic regression, or the job's own odds if there is nothing to learn.
 
-    The features take a few hundred values at most, so training needs one pass over the runs to count
-    them, and then iterates over the counts alone.
+    The features take a few hundred values at most. One pass over the runs counts them, and the
+    regression iterates over those counts alone.
     """
-    is_training = F.col("known_at") < instant(cutoff)
-    featured, training_runs = checkpointed_with_count(failure_features(runs), is_training)
-    log_odds = F.col("failure_odds")
-    if training_runs:
-        counts = featured.where(is_training).groupBy(*FAILURE_FEATURES, "failed").count()
-        examples = counts.repartition(1).sortWithinPartitions(*counts.columns).select(
-            *named(features=array_to_vector(F.array(*FAILURE_FEATURES)), label=F.col("failed").cast("double")), "count"
-        )
-        model = LogisticRegression(weightCol="count", regParam=1e-3, family="binomial").fit(checkpointed(examples))
-        terms = (F.col(name) * float(weight) for name, weight in zip(FAILURE_FEATURES, model.coefficients))
-        log_odds = sum(terms, F.lit(model.intercept))
-    probability = (1 / (1 + F.exp(-log_odds))).alias("failure_probability")
-    return featured.where(F.col("started_at") >= instant(cutoff)).select("run_id", "job_id", "failed", probability)
+    counts = training.groupBy(*FAILURE_FEATURES, "failed").count()
+    counts = checkpointed(counts.repartition(1).sortWithinPartitions(*counts.columns))
+    if counts.select("failed").distinct().count() < 2:
+        return F.col("failure_odds")
+    example = named(features=array_to_vector(F.array(*FAILURE_FEATURES)), label=F.col("failed").cast("double"))
+    model = LogisticRegression(weightCol="count", regParam=1e-3).fit(counts.select(*example, "count"))
+    terms = (F.col(name) * float(weight) for name, weight in zip(FAILURE_FEATURES, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
+def failure_probabilities(runs: DataFrame, cutoff: datetime) -> DataFrame:
+    """The chance of failure of each run that started from ``cutoff`` on, learnt from those over by then."""
+    featured = checkpointed(failure_features(runs))
+    log_odds = _fitted_log_odds(featured.where(F.col("known_at") < instant(cutoff)))
+    asked = featured.where(F.col("started_at") >= instant(cutoff))
+    return asked.select("run_id", "job_id", "failed", probability(log_odds).alias("failure_probability"))
 
 
 def _exact_sum(value: Column) -> Column:

@@ -18,7 +18,7 @@ from runaudit.operators.cursors import active_jobs
 from runaudit.operators.ordered import latest, with_preceding
 from runaudit.operators.relational import lookup, union_all, with_flag
 from runaudit.operators.reports import AGE_ORDER
-from runaudit.session import checkpointed, checkpointed_with_count
+from runaudit.session import checkpointed
 
 
 def _table_names(column: str) -> Column:
@@ -42,10 +42,9 @@ def downstream(origins: DataFrame, jobs: DataFrame) -> DataFrame:
         tables = frontier.select("origin", F.explode("writes").alias("table")).distinct()
         step = lookup(tables, readers, "table", "inner").select("origin", "job_id", "writes", F.lit(hops).alias("hops"))
         shortest = union_all([step, *found]).groupBy("origin", "job_id")
-        merged = shortest.agg(*named(hops=F.min("hops"), writes=F.first("writes", ignorenulls=True)))
-        reached, newly_reached = checkpointed_with_count(merged, F.col("hops") == hops)
+        reached = checkpointed(shortest.agg(*named(hops=F.min("hops"), writes=F.first("writes", ignorenulls=True))))
         frontier, found = reached.where(F.col("hops") == hops), [reached.drop("writes")]
-        if not newly_reached:
+        if frontier.isEmpty():
             break
     return found[0]
 
@@ -114,8 +113,8 @@ def root_causes(failed_runs: DataFrame, catalog: DataFrame, within: timedelta =
             climbing=caused,
         ),
     )
-    chains, climbing = checkpointed_with_count(chains, F.col("climbing"))
-    while climbing:
+    chains = checkpointed(chains)
+    while not chains.where("climbing").isEmpty():
         above = F.struct("root_run_id", "root_job_id", "depth", "climbing").alias("above")
         jumped = lookup(chains, chains.select(F.col("run_id").alias("root_run_id"), above), "root_run_id").withColumns(
             {
@@ -125,5 +124,5 @@ def root_causes(failed_runs: DataFrame, catalog: DataFrame, within: timedelta =
                 "climbing": F.col("above.climbing"),
             }
         )
-        chains, climbing = checkpointed_with_count(jumped.drop("above"), F.col("climbing"))
+        chains = checkpointed(jumped.drop("above"))
     return chains.drop("climbing")

@@ -58,6 +58,18 @@ def latest(value: Column | str) -> Fold:
     )
 
 
+def _cut_points(rows: DataFrame, keys: list[str], place: Column, count: int) -> DataFrame:
+    """At most ``count`` places in all, as a sorted list per key: one row from each class of hash values.
+
+    The hash covers the whole row, so this pass needs the same columns as the others and shares any
+    shuffle beneath them.
+    """
+    draw = F.xxhash64(*rows.columns)
+    classes = rows.groupBy(F.pmod(draw, F.lit(count)))
+    sample = classes.agg(F.min(F.struct(draw, *keys, place.alias("_place"))).alias("row")).select("row.*")
+    return sample.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+
+
 class _Slices:
     """The rows of each key, cut into consecutive slices of similar size."""
 
@@ -71,14 +83,12 @@ class _Slices:
             rows = rows.withColumn("_everything", F.pmod(F.hash(self.order[0]), F.lit(1)))
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        budget = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-        identity, place = [*self.keys, *self.order], F.struct(*self.order)
-        sample = rows.select(F.xxhash64(*identity).alias("_draw"), *identity).orderBy("_draw", *identity)
-        cuts = sample.limit(budget).groupBy(*self.keys).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        count, place = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS), F.struct(*self.order)
+        cuts = F.broadcast(_cut_points(rows, self.keys, place, count))
 
         # A binary search for the number of cuts at or before each row, unrolled to stay in generated code.
-        located = lookup(rows, F.broadcast(cuts), self.keys).withColumn("_slice", F.lit(0))
-        for stride in (1 << bit for bit in reversed(range(budget.bit_length()))):
+        located = lookup(rows, cuts, self.keys).withColumn("_slice", F.lit(0))
+        for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
             passed = f"get(_cuts, _slice + {stride - 1}) <= struct({', '.join(self.order)})"
             located = located.withColumn("_slice", F.expr(f"if({passed}, _slice + {stride}, _slice)"))
         self.rows = located.drop("_cuts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import first_case, holds, named, record
 from runaudit.functions.text import clipped, lines, trimmed, without_first
-from runaudit.operators.relational import computed_once, lookup, top_per_key
+from runaudit.operators.relational import lookup, top_per_key
 from runaudit.operators.reviews import is_breach
 
 # What a patch needs to be believed, and how much of it and of its rejection is stored.
@@ -29,7 +29,7 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
 
     A patch must have the shape of a unified diff, name one of the run's sources, and remove only text
     which that source contains. This guards against invented code; it does not prove that the patch
-    applies. ``texts`` holds ``source_text`` by ``source_path``, or by run and path if it was captured.
+    applies. ``texts`` holds each file's ``source_text`` as it was captured.
     """
     of_run = runs.select(F.col("run_id").alias("source_run_id"), "sources", "has_sources", "succeeded")
     diff, patch_lines = F.col("diff"), F.col("patch_lines")
@@ -54,7 +54,7 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
         & (F.size("removed") > 0)
     )
     trials = matched.withColumn("source_path", F.explode_outer(F.when(well_formed, F.array_distinct("named_paths"))))
-    tried = lookup(trials, texts, [name for name in texts.columns if name != "source_text"]).withColumn(
+    tried = lookup(trials, texts, "source_path").withColumn(
         "accepted", well_formed & holds(F.forall("removed", lambda line: F.col("source_text").contains(line)))
     )
     tried = tried.drop("source_text", "source_path", "sources")
@@ -93,45 +93,40 @@ def invocation_log(verified: DataFrame) -> DataFrame:
     )
 
 
-def _after(items: Column, count: Column) -> Column:
-    return F.slice(items, count + 1, F.size(items))
+def _hunks(calls: DataFrame) -> DataFrame:
+    """For each patch, its file, its number of ``hunks`` and its ``old`` and ``new`` lines, each ending in LF."""
+    patches = calls.where(F.col("diff").startswith("--- ")).select("call_id", lines("diff").alias("patch_lines"))
+    patch_lines = F.col("patch_lines")
+    hunk_marks = F.transform(patch_lines, lambda line: line.startswith("@@"))
+    body = F.slice(patch_lines, F.array_position(hunk_marks, True).cast("int") + 1, F.size(patch_lines))
 
+    def block(marker: str) -> Column:
+        return F.array_join(F.array_append(_unmarked(body, marker), ""), "\n")
 
-def _framed(text_lines: Column) -> Column:
-    """Lines with an LF before and after each, so that a substring search matches only whole lines."""
-    return F.concat(F.lit("\n"), F.array_join(text_lines, "\n"), F.lit("\n"))
+    path = trimmed(without_first(patch_lines[0], len("--- ")))
+    hunks = F.size(F.array_remove(hunk_marks, False))
+    return patches.select("call_id", *named(source_path=path, hunks=hunks, old=block("[ -]"), new=block("[ +]")))
 
 
 def apply(calls: DataFrame, texts: DataFrame) -> DataFrame:
     """Try each single-hunk patch on the whole current file, wherever its old lines occur exactly once."""
-    patch_lines = F.col("patch_lines")
-    patches = calls.where(F.col("diff").startswith("--- ")).select("call_id", lines("diff").alias("patch_lines"))
-    hunk_marks = F.transform(patch_lines, lambda line: line.startswith("@@"))
-    body = _after(patch_lines, F.array_position(hunk_marks, True).cast("int"))
-    hunks = patches.select(
-        "call_id",
-        *named(
-            source_path=trimmed(without_first(patch_lines[0], len("--- "))),
-            hunks=F.size(F.array_remove(hunk_marks, False)),
-            old=_unmarked(body, "[ -]"),
-            new=_unmarked(body, "[ +]"),
-        ),
-    )
-
-    old, file_lines, found_at = F.col("old"), F.col("file_lines"), F.col("found_at")
-    files = texts.select("source_path", lines("source_text").alias("file_lines"))
-    file_text, old_text = _framed(file_lines), _framed(old)
-    searched = computed_once(lookup(hunks, files, "source_path"), found_at=F.position(old_text, file_text))
+    # With an LF before and after every line, a search for a substring can match only whole lines.
+    line_end = F.lit("\n")
+    framed = F.concat(line_end, F.array_join(lines("source_text"), "\n"), line_end)
+    text, wanted, found_at = F.col("text"), F.concat(line_end, "old"), F.col("found_at")
+    searched = lookup(_hunks(calls), texts, "source_path").withColumn("text", framed)
     outcome = first_case(
-        unsupported=(F.col("hunks") != 1) | (F.size(old) == 0),
-        no_file=file_lines.isNull(),
+        unsupported=(F.col("hunks") != 1) | (F.col("old") == ""),
+        no_file=text.isNull(),
         conflict=found_at == 0,
-        ambiguous=F.position(old_text, file_text, found_at + 1) > 0,
+        ambiguous=F.position(wanted, text, found_at + 1) > 0,
     ).otherwise("applied")
-    first_line = F.when(F.col("outcome") == "applied", F.regexp_count(F.left(file_text, found_at), F.lit("\n")))
-    placed = searched.withColumn("outcome", outcome).withColumn("first_line", first_line)
+    tried = searched.withColumn("found_at", F.position(wanted, text)).withColumn("outcome", outcome)
 
-    kept = F.col("first_line") - 1
-    patched = F.concat(F.slice(file_lines, 1, kept), "new", _after(file_lines, kept + F.size(old)))
-    patched_text = F.array_join(patched, "\n").alias("patched_text")
-    return placed.select("call_id", "source_path", "outcome", "first_line", patched_text)
+    applied = F.col("outcome") == "applied"
+    patched = F.overlay(text, "new", found_at + 1, F.length("old"))
+    result = named(
+        first_line=F.when(applied, F.regexp_count(F.left(text, found_at), line_end)),
+        patched_text=F.when(applied, F.substr(patched, F.lit(2), F.length(patched) - 2)),
+    )
+    return tried.select("call_id", "source_path", "outcome", *result)

@@ -63,7 +63,8 @@ def asked(console: DataFrame) -> DataFrame:
 
 def prompts(questions: DataFrame, reports: DataFrame) -> DataFrame:
     """The prompt of each fit question whose run has a report."""
-    about = details(lookup(questions.where(F.isnull("refusal")), reports, "source_run_id", "inner"))
+    # Reports are many times larger in memory than on disk, where Spark would size them up for a broadcast.
+    about = details(lookup(questions.where(F.isnull("refusal")), reports.hint("merge"), "source_run_id", "inner"))
     history = F.array_join("turns", "\n")
     return about.select(
         "request_id", "source_run_id", "language", "question",

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import instant, millis_between
-from runaudit.functions.columns import named
+from runaudit.functions.columns import first_case, holds, named
 from runaudit.functions.messages import DEFAULT_LOCALE, LOCALES
 from runaudit.functions.text import clipped, non_empty
 from runaudit.operators.ordered import as_of, exact_percentiles, latest
 from runaudit.operators.relational import lookup
+from runaudit.operators.runs import SUCCESS, is_finished
 
 PENDING, RUNNING, COMPLETED, FAILED = STATUSES = ("PENDING", "RUNNING", "COMPLETED", "FAILED")
 
@@ -66,11 +67,31 @@ def fail_abandoned(requests: DataFrame, failed_runs: DataFrame, now: datetime) -
     return moved_to(abandoned, FAILED, now, error=F.col("last_words")).drop("last_words")
 
 
+def _written(reports: DataFrame) -> DataFrame:
+    return reports.select("source_run_id", "created_at")
+
+
+def _is_answered() -> Column:
+    return F.col("created_at") >= F.col("requested_at")
+
+
 def complete_reported(requests: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
     """Complete, from any status, the requests whose run got a report after it was requested."""
-    written = reports.select("source_run_id", "created_at")
-    answered = requests.where(~has_status(COMPLETED)).join(written, "source_run_id")
-    return moved_to(answered.where(F.col("created_at") >= F.col("requested_at")).drop("created_at"), COMPLETED, now)
+    unfinished = requests.where(~has_status(COMPLETED)).join(_written(reports), "source_run_id")
+    return moved_to(unfinished.where(_is_answered()).drop("created_at"), COMPLETED, now)
+
+
+def stalled(requests: DataFrame, job_runs: DataFrame, reports: DataFrame) -> DataFrame:
+    """The RUNNING requests without a report whose analyzer run is unknown or has succeeded.
+
+    The watcher notices only analyzers that fail, so nothing else would ever move these on.
+    """
+    succeeded = holds(is_finished() & (F.col("result_state") == SUCCESS))
+    analyzers = job_runs.select(*named(analyzer_run_id="run_id", succeeded=succeeded)).distinct()
+    running = requests.where(has_status(RUNNING)).join(_written(reports), "source_run_id", "left")
+    reason = first_case(unknown_analyzer=F.isnull("succeeded"), left_behind=F.col("succeeded")).alias("reason")
+    waiting = lookup(running.where(~holds(_is_answered())), analyzers, "analyzer_run_id")
+    return waiting.select("source_run_id", "source_job_id", "updated_at", reason).where(F.isnotnull("reason"))
 
 
 def backlog(requests: DataFrame) -> DataFrame:

@@ -108,9 +108,8 @@ def localize(reports: DataFrame) -> DataFrame:
     )
 
 
-def with_items(reports: DataFrame) -> DataFrame:
-    """Add the parsed evidence as ``items``."""
-    return computed_once(reports, items=evidence.parse_items("evidence_json"))
+def _with_items(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("items", evidence.parse_items("evidence_json"))
 
 
 def evidence_rows(reports: DataFrame, hide_model_errors: bool = True) -> DataFrame:
@@ -132,7 +131,7 @@ def details(reports: DataFrame) -> DataFrame:
         "checks": F.sort_array(F.transform(F.filter("items", evidence.is_check), as_check)),
         "recommendation": messages.recommendation("verdict"),
     }
-    return with_items(reports).withColumns(nested).drop("evidence_json", "items")
+    return _with_items(reports).withColumns(nested).drop("evidence_json", "items")
 
 
 def _score_from_items(fails: Callable[[Column], Column]) -> Column:
@@ -149,7 +148,7 @@ def verify(reports: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> D
     expected = F.when(F.size("items") > 0, _score_from_items(lambda entry: ~entry["passed"]))
     verdict_ok = F.col("verdict") == verdict_of(score, thresholds)
     severity_ok = F.col("severity") == severity_of(score, thresholds)
-    return with_items(reports).withColumn("expected_score", expected).select(
+    return _with_items(reports).withColumn("expected_score", expected).select(
         "source_run_id",
         holds(fingerprint("policy_snapshot") == F.col("policy_hash")).alias("hash_ok"),
         "expected_score",
@@ -169,7 +168,8 @@ def rescore(reports: DataFrame, thresholds: Thresholds) -> DataFrame:
             .otherwise(~entry["passed"])
         )
 
-    measured = with_items(reports).where(F.exists("items", evidence.is_check))
+    parsed = computed_once(reports, items=evidence.parse_items("evidence_json"))
+    measured = parsed.where(F.exists("items", evidence.is_check))
     return measured.withColumn("new_score", _score_from_items(fails)).select(
         "source_run_id",
         F.col("score").alias("old_score"),

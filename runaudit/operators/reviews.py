@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions import replies
 from runaudit.functions.clock import utc_date
-from runaudit.functions.columns import holds, named, present, record
+from runaudit.functions.columns import first_case, holds, named, record
 from runaudit.functions.documents import json_text
 from runaudit.functions.replies import DIFF_TAG, FINDING_TAG, VERDICT_TAG
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
@@ -34,21 +34,6 @@ REVIEW_TASK = (
 )
 
 
-def with_task_sources(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add each run's snapshots as the list ``task_sources``, and the ``source_chars`` that were captured.
-
-    A list is no longer than the task list in the run's own record.
-    """
-    entry = F.struct("position", record(task_key="task_key", path="source_path", source="source_text").alias("task"))
-    listed = snapshots.groupBy(F.col("source_run_id").alias("run_id")).agg(
-        F.sort_array(F.collect_list(entry))["task"].alias("task_sources"),
-        F.sum(F.when(F.col("captured"), F.length("source_text"))).alias("source_chars"),
-    )
-    return runs.join(listed, "run_id", "left").withColumns(
-        {"task_sources": present("task_sources"), "source_chars": F.zeroifnull("source_chars")}
-    )
-
-
 def _code_and_rules(policy: Policy) -> dict[str, Column]:
     return {
         "semantic_instructions": F.lit(list(policy.instructions)).cast("array<string>"),
@@ -108,13 +93,41 @@ def is_breach(verdict: str) -> Column:
 
 
 def with_latest_review(runs: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add ``semantic_failed``, ``finding`` and ``call_error`` from each run's last call, if it has one."""
+    """Add ``model_verdict``, ``finding`` and ``call_error`` from each run's last call, and ``semantic_failed``."""
     reviews = latest_calls(with_sections(calls), "source_run_id").select(
         *named(run_id="source_run_id", model_verdict="verdict"), "finding", "call_error"
     )
     return runs.join(reviews, "run_id", "left").withColumn("semantic_failed", is_breach("model_verdict"))
 
 
+def review_gap() -> Column:
+    """Why the code of a run with its latest review was never really judged, or null if it was."""
+    return first_case(
+        no_sources=~F.col("has_sources"),
+        no_call=F.isnull("model_verdict"),
+        call_failed=F.isnotnull("call_error"),
+        no_verdict=~F.col("model_verdict").isin("PASS", "FAIL"),
+    )
+
+
+def agreement(formulas: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per endpoint, its last verdicts against the runs whose data shows a ``net`` or a ``gross`` formula."""
+    verdicts = latest_calls(with_sections(calls), "source_run_id").where(F.col("verdict").isin("PASS", "FAIL"))
+    compared = formulas.where(F.col("formula") != "other").join(verdicts, "source_run_id")
+    faulty, accused = F.col("formula") == "gross", F.col("verdict") == "FAIL"
+    caught = F.count_if(faulty & accused)
+    return compared.groupBy("endpoint").agg(
+        *named(
+            runs=F.count("*"),
+            caught=caught,
+            missed=F.count_if(faulty & ~accused),
+            false_alarms=F.count_if(accused & ~faulty),
+            precision=F.try_divide(caught, F.count_if(accused)),
+            recall=F.try_divide(caught, F.count_if(faulty)),
+        )
+    )
+
+
 def fix_backlog(reviewed: DataFrame) -> DataFrame:
     """Rank source files by how many of the reviewed runs that use them break the business rules."""
     flagged = F.col("semantic_failed")

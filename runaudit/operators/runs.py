@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.clock import millis_between, utc_date
+from runaudit.functions.clock import instant, millis_between, utc_date
 from runaudit.functions.columns import named, present, record
-from runaudit.operators.ordered import latest, with_preceding
+from runaudit.operators.ordered import exact_percentiles, latest, with_preceding
 from runaudit.operators.relational import lookup, top_per_key
 
 # The life cycle states in which a run is over, and the only result that counts as a success.
@@ -124,3 +126,13 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
             recovery_ms=millis_between("first.end_time", "recovered_at"),
         ),
     )
+
+
+def silent_jobs(runs: DataFrame, now: datetime, tolerance: float = 3.0, min_gaps: int = 5) -> DataFrame:
+    """The jobs that have finished no run for more than ``tolerance`` times their median gap between runs."""
+    dated = runs.where(F.col("end_ms") > 0).select("job_id", *RUN_ORDER)
+    chained = with_preceding(dated, ["job_id"], RUN_ORDER, previous_end=latest("end_time"))
+    usual = exact_percentiles(chained, ["job_id"], millis_between("previous_end", "end_time"), usual_gap_ms=0.5)
+    jobs = dated.groupBy("job_id").agg(*named(runs=F.count("*"), last_end=F.max("end_time")))
+    timed = jobs.where(F.col("runs") > min_gaps).withColumn("silent_ms", millis_between("last_end", instant(now)))
+    return timed.join(usual, "job_id").where(F.col("silent_ms") > tolerance * F.col("usual_gap_ms"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import millis_between
-from runaudit.functions.columns import holds, named
-from runaudit.functions.text import base64_text, clipped, is_base64
+from runaudit.functions.columns import holds, named, record
+from runaudit.functions.text import base64_text, clipped, fingerprint, is_base64
 from runaudit.operators.relational import lookup
 
 # The widths of a stored snapshot and of the reason in a note about a failed capture.
@@ -35,8 +35,8 @@ def distinct_paths(sources: str = "sources") -> Column:
     return F.explode(F.array_distinct(F.col(sources)["source_path"])).alias("source_path")
 
 
-def capture(runs: DataFrame, files: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:
-    """One snapshot per source of each run. Where a file can't be read, the text says why.
+def _captured(holders: DataFrame, key: str, files: DataFrame, max_chars: int) -> DataFrame:
+    """One row per entry of each holder's ``sources``. Where a file can't be read, the text says why.
 
     Files are decoded before the join, so one that many runs share is decoded once.
     """
@@ -45,17 +45,42 @@ def capture(runs: DataFrame, files: DataFrame, max_chars: int = MAX_SOURCE_CHARS
         F.when(is_readable(), clipped(base64_text("content_base64"), max_chars)).alias("text"),
         F.coalesce(clipped("error", MAX_REASON_CHARS), F.lit("bad content")).alias("reason"),
     )
-    tasks = runs.select("run_id", F.posexplode("sources")).select("run_id", "pos", "col.*")
+    tasks = holders.select(key, F.posexplode("sources")).select(key, "pos", "col.*")
     note = F.format_string("Unable to capture %s: %s", "source_path", F.coalesce("reason", F.lit("not found")))
     return lookup(tasks, exported, "source_path").select(
+        key,
         *named(
-            source_run_id="run_id",
             position=F.col("pos") + 1,
             task_key=F.coalesce("task_key", F.lit("unknown")),
             source_path="source_path",
             captured=F.isnotnull("text"),
             source_text=F.coalesce("text", note),
-        )
+        ),
+    )
+
+
+def capture(runs: DataFrame, files: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:
+    """One snapshot per source of each run: the file's text, or a note on why it wasn't ``captured``."""
+    return _captured(runs, "run_id", files, max_chars).withColumnRenamed("run_id", "source_run_id")
+
+
+def with_task_sources(
+    runs: DataFrame, files: DataFrame, keep_notes: bool = True, max_chars: int = MAX_SOURCE_CHARS
+) -> DataFrame:
+    """Add each run's snapshots as the list ``task_sources``, and the ``source_chars`` that were captured.
+
+    The runs of a job mostly list the same sources. Texts are gathered once per distinct list, so the
+    shuffled text grows with the jobs and not with their runs.
+    """
+    keyed = runs.withColumn("list_id", fingerprint(F.to_json("sources")))
+    snapshots = _captured(keyed.select("list_id", "sources").distinct(), "list_id", files, max_chars)
+    entry = F.struct("position", record(task_key="task_key", path="source_path", source="source_text").alias("task"))
+    listed = (snapshots if keep_notes else snapshots.where("captured")).groupBy("list_id").agg(
+        F.sort_array(F.collect_list(entry))["task"].alias("task_sources"),
+        F.sum(F.when(F.col("captured"), F.length("source_text"))).alias("source_chars"),
+    )
+    return lookup(keyed, listed, "list_id").drop("list_id").withColumns(
+        {"task_sources": F.coalesce("task_sources", F.array()), "source_chars": F.zeroifnull("source_chars")}
     )
 
 

@@ -6,10 +6,13 @@ is rated by its most suspicious and its most reassuring phrase alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import named
+from runaudit.functions.columns import let, named
+from runaudit.functions.numbers import probability
 from runaudit.operators.relational import lookup
 from runaudit.operators.reviews import latest_calls, with_sections
 from runaudit.operators.runs import source_tasks
@@ -31,33 +34,36 @@ def majority_verdicts(runs: DataFrame, calls: DataFrame) -> DataFrame:
     return votes.where(F.col("lead") != 0).select("job_id", (F.col("lead") > 0).alias("flagged"))
 
 
-def phrases(texts: DataFrame) -> DataFrame:
+def _file_phrases(texts: DataFrame) -> DataFrame:
     """The distinct runs of three tokens in each file's code, as hashes. Comments and case are ignored."""
+
+    def hashed(tokens: Column) -> Column:
+        return F.transform(tokens, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1), F.get(tokens, at + 2)))
+
     code = F.lower(F.regexp_replace("source_text", _LINE_COMMENT, " "))
-    tokens = F.col("tokens")
-    hashes = F.transform(tokens, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1), F.get(tokens, at + 2)))
-    split = texts.select("source_path", F.regexp_extract_all(code, F.lit(_TOKEN), 0).alias("tokens"))
-    return split.select("source_path", F.explode(F.array_distinct(hashes)).alias("phrase"))
+    phrases = F.array_distinct(let(F.regexp_extract_all(code, F.lit(_TOKEN), 0), hashed))
+    # Code compresses so well that a scan would leave all this work to very few tasks.
+    return texts.hint("rebalance").select("source_path", phrases.alias("phrases"))
+
+
+def _examples(labels: DataFrame, catalog: DataFrame, texts: DataFrame) -> DataFrame:
+    """The labelled jobs that have readable code, each with the ``phrases`` of all its files."""
+    paths = catalog.join(labels, "job_id").withColumn("sources", source_tasks("tasks"))
+    files = _file_phrases(texts).hint("merge")
+    used = lookup(paths.select("job_id", "flagged", distinct_paths()), files, "source_path", "inner")
+    phrases = F.array_distinct(F.flatten(F.collect_list("phrases")))
+    return used.groupBy("job_id", "flagged").agg(phrases.alias("phrases"))
 
 
 def source_risk(labels: DataFrame, catalog: DataFrame, texts: DataFrame, held_out: Column) -> DataFrame:
     """The ``risk`` of the ``held_out`` labelled jobs with readable code, learnt from the other ones."""
-    paths = catalog.withColumn("sources", source_tasks("tasks")).select("job_id", distinct_paths())
-    readable = lookup(paths, texts.select("source_path"), "source_path", "left_semi")
-    examples = checkpointed(readable.join(labels, "job_id"))
-    training, asked = examples.where(~held_out), examples.where(held_out)
-    in_files = checkpointed(phrases(texts))
-
+    examples = checkpointed(_examples(labels, catalog, texts))
     jobs, flagged = F.count("*"), F.count_if("flagged")
-    base_rate = training.select("job_id", "flagged").distinct().agg((flagged + 1) / (jobs + 2)).first()[0]
-    base_odds = F.log(F.lit(base_rate / (1 - base_rate)))
+    (base_rate,) = examples.where(~held_out).agg((flagged + 1) / (jobs + 2)).first()
+    base_odds = math.log(base_rate / (1 - base_rate))
+
+    uses = examples.select("job_id", "flagged", F.explode_outer("phrases").alias("phrase"))
     odds = F.log((flagged + PRIOR_JOBS * base_rate) / (jobs - flagged + PRIOR_JOBS * (1 - base_rate)))
-    used = lookup(training, in_files, "source_path", "inner").select("phrase", "job_id", "flagged").distinct()
-    weights = used.groupBy("phrase").agg((odds - base_odds).alias("weight"))
-
-    weighed = lookup(in_files, weights, "phrase", "inner")
-    by_file = weighed.groupBy("source_path").agg(*named(highest=F.max("weight"), lowest=F.min("weight")))
-    files_of_job = lookup(asked, by_file, "source_path").groupBy("job_id", "flagged")
-    by_job = files_of_job.agg(*named(highest=F.max("highest"), lowest=F.min("lowest"))).fillna(0.0)
-    risk = 1 / (1 + F.exp(-(base_odds + F.col("highest") + F.col("lowest"))))
-    return by_job.select("job_id", "flagged", risk.alias("risk"))
+    weights = uses.where(~held_out).groupBy("phrase").agg((odds - base_odds).alias("weight"))
+    risk = probability(base_odds + F.zeroifnull(F.max("weight") + F.min("weight")))
+    return lookup(uses.where(held_out), weights, "phrase").groupBy("job_id", "flagged").agg(risk.alias("risk"))

@@ -16,7 +16,7 @@ from runaudit.operators.runs import finished_runs, with_sources
 from runaudit.session import scratch_folder
 from runaudit.sources.lake import Lake
 from runaudit.sources.store import Store
-from runaudit.sources.tables import Table
+from runaudit.sources.tables import MODEL_CALLS, WORKSPACE_FILES, Table
 
 # The time that a query stamps on rows unless it is given another, so that its result is reproducible.
 AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -38,6 +38,6 @@ def assessed_runs(lake: Lake) -> DataFrame:
     return with_latest_review(measured, lake.model_calls)
 
 
-def replaying_analyzer(lake: Lake) -> Analyzer:
+def replaying_analyzer(store: Store) -> Analyzer:
     """An analyzer under the policy in force, whose model replays the recorded calls."""
-    return Analyzer(policies.load(lake.workspace_files), RecordedModel(lake.model_calls))
+    return Analyzer(policies.load(store.read(WORKSPACE_FILES)), RecordedModel(store.read(MODEL_CALLS)))

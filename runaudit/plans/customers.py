@@ -17,7 +17,9 @@ from runaudit.sources.tables import CUSTOMER_LTV
 def build_customer_ltv(spark: SparkSession, data_dir: str, run_id: int = 1, scenario: str = "normal") -> DataFrame:
     """Each customer's lifetime value over all transactions, as stored under one run's id."""
     lake = Lake(spark, data_dir)
-    return lifetime_value.build(scratch_store(lake), lake.customer_events, run_id, scenario)
+    store = scratch_store(lake)
+    lifetime_value.build(store, lake.customer_events, run_id, scenario)
+    return store.read(CUSTOMER_LTV).where(F.col("source_run_id") == run_id)
 
 
 def customer_gross_volume(spark: SparkSession, data_dir: str) -> DataFrame:

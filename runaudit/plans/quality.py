@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import named
 from runaudit.jobs.analyzer import store_metrics
-from runaudit.operators import policies, quality, reports
+from runaudit.operators import policies, quality, reports, reviews
 from runaudit.operators.runs import finished_runs
 from runaudit.plans.common import AS_OF, assessed_runs, scratch_store
 from runaudit.session import checkpointed
@@ -34,6 +34,12 @@ def score_by_job_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("run_id", "job_id", "policy_version", "failed_checks", "score", "verdict")
 
 
+def unreviewed_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that pass although their code was never judged, since a missing review adds no risk."""
+    passed = quality.with_score(assessed_runs(Lake(spark, data_dir))).where(F.col("verdict") == "PASS")
+    return passed.select("run_id", "job_id", reviews.review_gap().alias("reason")).where(F.isnotnull("reason"))
+
+
 def profile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run wrote: rows, customers, null keys, negative values and age."""
     lake = Lake(spark, data_dir)

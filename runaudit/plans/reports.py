@@ -100,5 +100,4 @@ def build_question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """The answer to each follow-up question, or why it has none. The default model replays recorded calls."""
     lake = Lake(spark, data_dir)
-    model = model or RecordedModel(lake.model_calls)
-    return asking.answer_questions(scratch_store(lake), lake.console_requests, lake.run_reports, model)
+    return asking.answer_questions(scratch_store(lake), model or RecordedModel(lake.model_calls))

@@ -11,7 +11,7 @@ from runaudit.functions.columns import named
 from runaudit.functions.messages import DEFAULT_LOCALE
 from runaudit.jobs.analyzer import store_snapshots
 from runaudit.jobs.asking import review_sources
-from runaudit.operators import patches, policies, quality, reviews, snapshots
+from runaudit.operators import patches, policies, quality, revenue, reviews, snapshots
 from runaudit.operators.models import LiveModel, Model
 from runaudit.operators.runs import successful_runs, with_sources
 from runaudit.plans.common import AS_OF, scratch_store, sourced_runs
@@ -38,8 +38,7 @@ def build_review_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     policy, runs = policies.load(lake.workspace_files), sourced_runs(lake)
     measured = quality.with_measurements(runs, lake.customer_events, lake.customer_ltv)
     locales = lake.analysis_requests.select(F.col("source_run_id").alias("run_id"), "report_locale")
-    captured = snapshots.capture(runs, lake.workspace_files)
-    ready = reviews.with_task_sources(measured.join(locales, "run_id", "left"), captured)
+    ready = snapshots.with_task_sources(measured.join(locales, "run_id", "left"), lake.workspace_files)
     language = F.coalesce("report_locale", F.lit(DEFAULT_LOCALE))
     return ready.select(
         *named(
@@ -60,8 +59,7 @@ def invoke_review_model(spark: SparkSession, data_dir: str, model: Model | None
     """One model call per finished run, its errors turned into rows. The default model works offline."""
     lake = Lake(spark, data_dir)
     model = model or LiveModel(keyword_model(), "keyword")
-    files = lake.workspace_files
-    replies = review_sources(scratch_store(lake), sourced_runs(lake), files, policies.load(files), model)
+    replies = review_sources(scratch_store(lake), sourced_runs(lake), policies.load(lake.workspace_files), model)
     return replies.select("source_run_id", reviews.call_status().alias("status"), "reply", "error")
 
 
@@ -103,6 +101,12 @@ def fix_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.fix_backlog(reviews.with_latest_review(runs, lake.model_calls))
 
 
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each endpoint can be trusted: its verdicts against what the runs' data proves about the sign."""
+    lake = Lake(spark, data_dir)
+    return reviews.agreement(revenue.detect_sign_loss(lake.customer_events, lake.customer_ltv), lake.model_calls)
+
+
 def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, tokens and latency of the model by day, endpoint, purpose and status."""
     return reviews.usage(Lake(spark, data_dir).model_calls)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runaudit.operators import causes, critical_path, durations, runs, sketches, timeline
+from runaudit.operators.cursors import of_active_jobs
 from runaudit.operators.runs import finished_runs, successful_runs
+from runaudit.plans.common import AS_OF
 from runaudit.sources.lake import Lake
 
 
@@ -68,6 +72,12 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failure_incidents(finished_runs(Lake(spark, data_dir).job_runs))
 
 
+def silent_jobs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The watched jobs that seem to have stopped running, which no audit of a run could reveal."""
+    lake = Lake(spark, data_dir)
+    return runs.silent_jobs(finished_runs(of_active_jobs(lake.job_runs, lake.watched_jobs)), now)
+
+
 def label_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure message and failing review finding with the recurring cause behind it."""
     lake = Lake(spark, data_dir)

@@ -50,7 +50,7 @@ def analyze_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """The reports that one pass of the analyzer stores for the open requests, replaying recorded reviews."""
     lake = Lake(spark, data_dir)
     store = scratch_store(lake)
-    replaying_analyzer(lake).analyze(store, now)
+    replaying_analyzer(store).analyze(store, now)
     return _new_reports(store, lake).select(
         "source_run_id", "source_job_id", "scenario", "report_locale", "score", "verdict", "severity", "policy_hash"
     )
@@ -63,7 +63,7 @@ def audit_cycle_with_restart(spark: SparkSession, data_dir: str, now: datetime =
     """
     lake = Lake(spark, data_dir)
     store = scratch_store(lake)
-    analyzer = replaying_analyzer(lake)
+    analyzer = replaying_analyzer(store)
     for stop_after in (ANALYSIS_REQUESTS, RUN_REPORTS, None):
         run_cycle(store, analyzer, now, stop_after=stop_after)
 
@@ -106,6 +106,17 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.backfill_runs(finished_runs(lake.job_runs), lake.console_requests, lake.analysis_requests)
 
 
+def catch_up_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The requests that are added to the queue for the missed runs and those to be backfilled."""
+    return watcher.catch_up(scratch_store(Lake(spark, data_dir)), now).drop("analyzer_run_id", "updated_at", "error")
+
+
+def stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would stay RUNNING for ever, because their analyzer is gone without having failed."""
+    lake = Lake(spark, data_dir)
+    return queue.stalled(lake.analysis_requests, lake.job_runs, lake.run_reports)
+
+
 def complete_reported_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The queue after completing the requests whose report was written but whose status was not."""
     store = scratch_store(Lake(spark, data_dir))

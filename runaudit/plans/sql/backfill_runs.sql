@@ -1,16 +1 @@
-WITH asks AS (FROM console_requests WHERE kind = 'backfill'),
-activations AS (
-    SELECT job_id, max(received_at) AS activated_at FROM console_requests
-    WHERE kind = 'register' OR (kind = 'update' AND enabled) GROUP BY job_id
-)
-FROM (
-    SELECT run_id, job_id, activated_at,
-           CASE WHEN end_time > activated_at THEN 'after_activation'
-                WHEN EXISTS (FROM asks a WHERE a.job_id = runs.job_id AND a.source_run_id = run_id) THEN 'named'
-                WHEN EXISTS (FROM asks a WHERE a.job_id = runs.job_id AND a.source_run_id IS NULL
-                             AND a.received_at BETWEEN end_time AND end_time + INTERVAL 24 HOUR) THEN 'last_24h'
-           END AS reason
-    FROM runs JOIN activations USING (job_id)
-    WHERE run_id NOT IN (SELECT source_run_id FROM analysis_requests)
-)
-WHERE reason IS NOT NULL
+SELECT * FROM backfills

@@ -45,6 +45,10 @@ polled_runs AS (
 locale_changes AS (
     SELECT * FROM console_requests WHERE kind = 'locale' AND locale IN ('ko', 'en')
 ),
+locale_now AS (
+    SELECT coalesce(arg_max(locale, (received_at, request_id)), 'ko') AS current_locale
+    FROM locale_changes, constants WHERE received_at <= as_of
+),
 ticked_requests AS (
     SELECT q.source_run_id, q.source_job_id, q.scenario, q.report_locale,
            CASE WHEN dead.run_id IS NOT NULL THEN 'FAILED'
@@ -56,11 +60,8 @@ ticked_requests AS (
     FROM analysis_requests q
     LEFT JOIN runs dead ON dead.run_id = q.analyzer_run_id AND NOT dead.succeeded AND q.status = 'RUNNING', constants
     UNION ALL
-    SELECT run_id, job_id, scenario,
-           coalesce((SELECT arg_max(locale, (received_at, request_id)) FROM locale_changes
-                     WHERE received_at <= as_of), 'ko'),
-           'RUNNING', as_of, as_of, NULL
-    FROM unseen_runs ANTI JOIN analysis_requests ON run_id = source_run_id, constants
+    SELECT run_id, job_id, scenario, current_locale, 'RUNNING', as_of, as_of, NULL
+    FROM unseen_runs ANTI JOIN analysis_requests ON run_id = source_run_id, locale_now, constants
 ),
 
 -- Text is decoded by cutting its bytes into whole and broken UTF-8 sequences and replacing the broken ones.
@@ -144,7 +145,7 @@ calls AS (
     LEFT JOIN (FROM sections WHERE tag = 'DIFF') d USING (call_id), constants
 ),
 reviews AS (
-    SELECT source_run_id AS run_id, verdict AS model_verdict, finding, error FROM calls
+    SELECT source_run_id AS run_id, verdict AS model_verdict, finding, error, endpoint FROM calls
     WHERE source_run_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY source_run_id ORDER BY invoked_at DESC, call_id DESC) = 1
 ),
@@ -293,4 +294,42 @@ chains(upstream, downstream, hops) USING KEY (upstream, downstream) AS (
     FROM chains c JOIN feeds f ON f.upstream = c.downstream
     ANTI JOIN recurring.chains known ON known.upstream = c.upstream AND known.downstream = f.downstream
     WHERE c.upstream <> f.downstream
+),
+
+formulas AS (
+    SELECT source_run_id, count(*) AS telling_rows, count(*) FILTER (abs(ltv - net) <= 0.005) AS net_rows,
+           count(*) FILTER (abs(ltv - gross) <= 0.005) AS gross_rows,
+           CASE telling_rows WHEN net_rows THEN 'net' WHEN gross_rows THEN 'gross' ELSE 'other' END AS formula
+    FROM customer_ltv
+    JOIN (SELECT source_run_id, customer_id, sum(amount) AS net, sum(abs(amount)) AS gross
+          FROM customer_events WHERE isfinite(amount) GROUP BY ALL) USING (source_run_id, customer_id)
+    WHERE isfinite(ltv) AND gross - net > 0.01
+    GROUP BY source_run_id
+),
+
+missed AS (
+    SELECT run_id, job_id, end_time, (epoch_us(stored_cursor.t) - epoch_us(end_time)) // 1000 AS behind_ms,
+           (epoch_us(listed_at) - epoch_us(end_time)) // 1000 AS listing_delay_ms
+    FROM placed_runs SEMI JOIN active USING (job_id)
+    WHERE place <= stored_cursor
+      AND run_id NOT IN (SELECT source_run_id FROM analysis_requests UNION SELECT source_run_id FROM run_reports)
+),
+
+backfills AS (
+    WITH asks AS (FROM console_requests WHERE kind = 'backfill'),
+    activations AS (
+        SELECT job_id, max(received_at) AS activated_at FROM console_requests
+        WHERE kind = 'register' OR (kind = 'update' AND enabled) GROUP BY job_id
+    )
+    FROM (
+        SELECT run_id, job_id, activated_at,
+               CASE WHEN end_time > activated_at THEN 'after_activation'
+                    WHEN EXISTS (FROM asks a WHERE a.job_id = runs.job_id AND a.source_run_id = run_id) THEN 'named'
+                    WHEN EXISTS (FROM asks a WHERE a.job_id = runs.job_id AND a.source_run_id IS NULL
+                                 AND a.received_at BETWEEN end_time AND end_time + INTERVAL 24 HOUR) THEN 'last_24h'
+               END AS reason
+        FROM runs JOIN activations USING (job_id)
+        WHERE run_id NOT IN (SELECT source_run_id FROM analysis_requests)
+    )
+    WHERE reason IS NOT NULL
 )

@@ -1,8 +1 @@
-SELECT source_run_id, count(*) AS telling_rows, count(*) FILTER (abs(ltv - net) <= 0.005) AS net_rows,
-       count(*) FILTER (abs(ltv - gross) <= 0.005) AS gross_rows,
-       CASE telling_rows WHEN net_rows THEN 'net' WHEN gross_rows THEN 'gross' ELSE 'other' END AS formula
-FROM customer_ltv
-JOIN (SELECT source_run_id, customer_id, sum(amount) AS net, sum(abs(amount)) AS gross
-      FROM customer_events WHERE isfinite(amount) GROUP BY ALL) USING (source_run_id, customer_id)
-WHERE isfinite(ltv) AND gross - net > 0.01
-GROUP BY source_run_id
+SELECT * FROM formulas

@@ -1,5 +1 @@
-SELECT run_id, job_id, end_time, (epoch_us(stored_cursor.t) - epoch_us(end_time)) // 1000 AS behind_ms,
-       (epoch_us(listed_at) - epoch_us(end_time)) // 1000 AS listing_delay_ms
-FROM placed_runs SEMI JOIN active USING (job_id)
-WHERE place <= stored_cursor
-  AND run_id NOT IN (SELECT source_run_id FROM analysis_requests UNION SELECT source_run_id FROM run_reports)
+SELECT * FROM missed

@@ -14,7 +14,7 @@ def stream_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scored report for each new run of a watched job, made as the run comes in on the feed."""
     lake = Lake(spark, data_dir)
     store = scratch_store(lake, without=[tables.ANALYSIS_REQUESTS, tables.RUN_REPORTS])
-    feed.start_audit(lake.stream(tables.JOB_RUNS), store, replaying_analyzer(lake)).awaitTermination()
+    feed.start_audit(lake.stream(tables.JOB_RUNS), store, replaying_analyzer(store)).awaitTermination()
     return store.read(tables.RUN_REPORTS).select("source_run_id", "source_job_id", "score", "verdict", "severity")
 
 

@@ -68,17 +68,21 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds."""
         folders = self._current(self._folders(table))
-        merges = [folder for folder in folders if folder.kind == MERGE]
-        settled = folders.index(merges[-1]) if merges else 0
+        inherits = table in self.inherited and not (folders and folders[0].kind == FULL)
+        if inherits and not folders:
+            return self.lake.read(table)
 
-        older = self._scan(table, folders[:settled])
-        if table in self.inherited and not (folders and folders[0].kind == FULL):
+        # Nothing supersedes the rows from the last merge onwards, so only those before it are checked.
+        merges = [folder for folder in folders if folder.kind == MERGE]
+        last_merge = folders.index(merges[-1]) if merges else 0
+        older = self._scan(table, folders[:last_merge])
+        if inherits:
             older = older.unionByName(self._tagged(table, self.lake.read(table), INSERT, 0))
         if merges:
-            newer = self._scan(table, merges).where(F.col("_change") != INSERT)
-            newer = newer.select(*table.key, F.col("_write").alias("_rewrite"))
-            older = lookup(older, newer, table.key, "left_anti", F.col("_write") < F.col("_rewrite"))
-        return self._rows(table, older.unionByName(self._scan(table, folders[settled:])))
+            rewrites = self._scan(table, merges).where(F.col("_change") != INSERT)
+            rewrites = rewrites.select(*table.key, F.col("_write").alias("_rewrite"))
+            older = lookup(older, rewrites, table.key, "left_anti", F.col("_write") < F.col("_rewrite"))
+        return self._rows(table, older.unionByName(self._scan(table, folders[last_merge:])))
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows of the distinct ``keys``. For a small batch the table is scanned but not shuffled."""
@@ -86,7 +90,9 @@ class Store:
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, one per key, whose key is not stored."""
-        return rows.join(self.matching(table, rows), list(table.key), "left_anti")
+        if not self.exists(table):
+            return rows
+        return lookup(rows, self.matching(table, rows), table.key, "left_anti")
 
     def create(self, table: Table) -> None:
         """Create an empty table with its declared columns, unless it exists."""

@@ -11,8 +11,9 @@ from runaudit.sources.endpoints import chat_endpoint
 from tests import builders as b
 
 
-def prompts_of(spark, *texts: str):
-    return spark.createDataFrame(list(enumerate(texts)), "source_run_id bigint, prompt string")
+def ask(store, model, *texts: str):
+    prompts = store.spark.createDataFrame(list(enumerate(texts)), "source_run_id bigint, prompt string").repartition(8)
+    return asking.ask(store, asking.REVIEW_REPLIES, prompts, prompts, model, max_tokens=9)
 
 
 def logging_model(path, **options) -> LiveModel:
@@ -35,7 +36,7 @@ def calls_in(path) -> list[list]:
 def test_outcomes_become_rows_and_only_changed_prompts_are_asked_again(store, tmp_path):
     model, texts = logging_model(tmp_path / "calls"), ["count", "nothing", "garble", "explode"]
     for last in ("first wording", "first wording", "second wording"):
-        replies = asking.ask(store, asking.REVIEW_REPLIES, prompts_of(store.spark, *texts, last), model, 9)
+        replies = ask(store, model, *texts, last)
         assert b.rows(replies, "source_run_id", "reply", "error", "input_tokens") == [
             (0, "counted", None, 11),
             (1, None, None, None),
@@ -49,8 +50,7 @@ def test_outcomes_become_rows_and_only_changed_prompts_are_asked_again(store, tm
 
 
 def test_calls_in_flight_stay_within_the_bound(store, tmp_path):
-    prompts = prompts_of(store.spark, *["hello"] * 24).repartition(8)
-    asking.ask(store, asking.REVIEW_REPLIES, prompts, logging_model(tmp_path / "calls", concurrency=2), 9)
+    ask(store, logging_model(tmp_path / "calls", concurrency=2), *["hello"] * 24)
     spans = [call[2:] for call in calls_in(tmp_path / "calls")]
     assert len(spans) == 24
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
