@@ -63,7 +63,7 @@ def _model(store: Store, options: Namespace) -> Model:
 def _analyzer(store: Store, options: Namespace) -> Analyzer:
     policy = policies.load(store.read(tables.WORKSPACE_FILES), options.policy)
     if policy.problem:
-        raise SystemExit(f"The policy {options.policy!r} can't be used: {policy.problem}")
+        raise ValueError(f"The policy {options.policy!r} can't be used: {policy.problem}")
     return Analyzer(policy, _model(store, options), policy.thresholds)
 
 
@@ -212,5 +212,9 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
-    options.action(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.action(options)
+    except ValueError as refusal:
+        raise SystemExit(f"{parser.prog}: {refusal}") from refusal

@@ -60,5 +60,5 @@ class ReportDocuments:
         return F.pmod(F.hash(run_id), F.lit(self.shards))
 
     def _scan(self) -> DataFrame:
-        layout = reports.details(self.spark.read.schema(RUN_REPORTS.ddl).parquet()).withColumn("shard", F.lit(0))
+        layout = reports.details(RUN_REPORTS.empty(self.spark)).withColumn("shard", F.lit(0))
         return self.spark.read.schema(layout.schema).json(self.folder)

@@ -42,6 +42,8 @@ class Lake:
     def delivered(self) -> set[Table]:
         """The tables that the folder holds."""
         file_system, folder = hadoop_path(self.spark, self.folder)
+        if not file_system.exists(folder):
+            raise ValueError(f"There is no folder of tables at {self.folder!r}")
         names = {entry.getPath().getName() for entry in file_system.listStatus(folder)}
         return {table for table in tables.DELIVERED_TABLES if f"{table.name}.parquet" in names}
 

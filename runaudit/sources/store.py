@@ -69,8 +69,8 @@ class Store:
         """The table as it is now. Later writes do not change what the result holds."""
         folders = self._current(self._folders(table))
         inherits = table in self.inherited and not (folders and folders[0].kind == FULL)
-        if inherits and not folders:
-            return self.lake.read(table)
+        if not folders:
+            return self.lake.read(table) if inherits else table.empty(self.spark)
 
         # Nothing supersedes the rows from the last merge onwards, so only those before it are checked.
         merges = [folder for folder in folders if folder.kind == MERGE]
@@ -97,7 +97,7 @@ class Store:
     def create(self, table: Table) -> None:
         """Create an empty table with its declared columns, unless it exists."""
         if not self.exists(table):
-            self.overwrite(table, self._scan(table, []))
+            self.overwrite(table, table.empty(self.spark))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Like every write, this returns the rows it stored, read back."""
@@ -172,10 +172,10 @@ class Store:
         return visible[start:]
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, _change string, _write int")
-        rows = reader.parquet(*(folder.path for folder in folders))
-        # The limit tells the optimizer that there is nothing to scan or to join.
-        return rows if folders else rows.limit(0)
+        layout = replace(table, ddl=f"{table.ddl}, _change string, _write int")
+        if not folders:
+            return layout.empty(self.spark)
+        return self.spark.read.schema(layout.ddl).parquet(*(folder.path for folder in folders))
 
     @staticmethod
     def _tagged(table: Table, rows: DataFrame, change: str, number: int) -> DataFrame:

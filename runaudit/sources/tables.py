@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -24,6 +25,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The declared columns without rows, in a form that the optimizer drops from joins and unions."""
+        return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{self.ddl}>) AS row) LIMIT 0")
+
 
 BY_RUN = ("source_run_id",)
 BY_JOB = ("job_id",)

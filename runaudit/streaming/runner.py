@@ -44,6 +44,8 @@ def keep_current(aggregated: DataFrame, store: Store, table: Table, every: timed
     """Upsert the changed groups of a streaming aggregation. They carry totals, so a replay is harmless."""
 
     def process(changed: DataFrame, number: int) -> None:
-        store.upsert(table, changed)
+        # A stateful stream's session lacks adaptive execution and would write one file per state partition.
+        # The union moves the batch into the store's session, which can size the files.
+        store.upsert(table, table.empty(store.spark).union(changed.select(table.columns)).hint("rebalance"))
 
     return _start(aggregated.writeStream.outputMode("update").foreachBatch(process), store, table.name, every)
