@@ -60,10 +60,15 @@ def _model(store: Store, options: Namespace) -> Model:
     return LiveModel(complete, options.model_name, options.concurrency)
 
 
-def _analyzer(store: Store, options: Namespace) -> Analyzer:
+def _policy(store: Store, options: Namespace) -> policies.Policy:
     policy = policies.load(store.read(tables.WORKSPACE_FILES), options.policy)
     if policy.problem:
         raise ValueError(f"The policy {options.policy!r} can't be used: {policy.problem}")
+    return policy
+
+
+def _analyzer(store: Store, options: Namespace) -> Analyzer:
+    policy = _policy(store, options)
     return Analyzer(policy, _model(store, options), policy.thresholds)
 
 
@@ -86,6 +91,11 @@ def ingest(options: Namespace) -> None:
     ingestion.ingest_runs(_store(options), options.folder)
 
 
+def ingest_code(options: Namespace) -> None:
+    """Load task sources and policies from a folder of plain files, such as a checkout."""
+    ingestion.ingest_code(_store(options), options.folder)
+
+
 def watch(options: Namespace) -> None:
     """Queue the new runs of watched jobs."""
     watcher.tick(_store(options), options.now, options.analyzer_run_id)
@@ -147,9 +157,12 @@ def stream(options: Namespace) -> None:
     """Run a streaming job over what has arrived since it last ran."""
     store = _store(options)
     start, *followed = STREAMS[options.name]
-    extras = [_analyzer(store, options)] if start is feed.start_audit else []
-    every = POLL_INTERVAL if options.follow else None
-    start(*map(store.lake.stream, followed), store, *extras, every=every).awaitTermination()
+    arguments = {"every": POLL_INTERVAL if options.follow else None}
+    if start is feed.start_audit:
+        arguments["analyzer"] = _analyzer(store, options)
+    elif start is alerts.start_duration_alerts:
+        arguments["rule"] = _policy(store, options).baseline
+    start(*map(store.lake.stream, followed), store, **arguments).awaitTermination()
 
 
 def show(options: Namespace) -> None:
@@ -190,6 +203,7 @@ def _parser() -> ArgumentParser:
 
     add(install, stored).add_argument("--locale", choices=LOCALES, default=DEFAULT_LOCALE)
     add(ingest, stored).add_argument("folder")
+    add(ingest_code, stored).add_argument("folder")
     add(watch, stored).add_argument("--analyzer-run-id", type=int, help="platform run that will do the analysis")
     add(analyze, stored, model)
     add(cycle, stored, model)

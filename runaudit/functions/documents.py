@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's default would cut timestamps to milliseconds.
+# Writer options. Spark's defaults would cut timestamps to milliseconds and leave null fields out.
 LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def json_text(value: Column) -> Column:
-    """A struct or array as JSON that keeps its null fields."""
-    return F.to_json(value, LOSSLESS)
+def written_if_null(value: Column) -> Column:
+    """A field that ``to_json`` writes even when it is null, while it leaves other null fields out."""
+    return F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
 
 
 def parse_document(text: Column | str, ddl_type: str) -> Column:

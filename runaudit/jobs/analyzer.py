@@ -89,8 +89,8 @@ class Analyzer:
         store_snapshots(store, runs, files, now)
         yield tables.SOURCE_SNAPSHOTS
 
-        events = quality.of_runs(store.read(tables.CUSTOMER_EVENTS), runs.where("succeeded"))
-        outputs = quality.of_runs(store.read(tables.CUSTOMER_LTV), runs.where("succeeded"))
+        events = quality.of_successes(store.read(tables.CUSTOMER_EVENTS), runs)
+        outputs = quality.of_successes(store.read(tables.CUSTOMER_LTV), runs)
         measured = stage(quality.with_measurements(runs, events, outputs))
         prompt = reviews.review_prompt(self.policy, F.col("report_locale"), self.thresholds)
         replies = ask_for_reviews(store, runs, snapshots.with_task_sources(measured, files), prompt, self.model)

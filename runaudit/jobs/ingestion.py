@@ -1,4 +1,4 @@
-"""Load exported run records into the stored run table."""
+"""Load exported run records and source files into the store."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from runaudit.functions.columns import named, present
 from runaudit.functions.text import fingerprint
 from runaudit.operators.runs import scenario_of
 from runaudit.session import staging
-from runaudit.sources.exports import read_run_exports
+from runaudit.sources.exports import read_code_folder, read_run_exports
 from runaudit.sources.store import Store
-from runaudit.sources.tables import JOB_RUNS, Table
+from runaudit.sources.tables import JOB_RUNS, WORKSPACE_FILES, Table
 
 BROKEN_LINES = Table("broken_export_lines", "line_hash string, broken_line string", ("line_hash",))
 
@@ -25,6 +25,11 @@ def ingest_runs(store: Store, export_folder: str) -> None:
         store.insert_missing(JOB_RUNS, parsed.where(F.isnotnull("run")).select("run.*").dropDuplicates(["run_id"]))
 
 
+def ingest_code(store: Store, folder: str) -> None:
+    """Replace the stored task sources and policies by the files that are now in a folder."""
+    store.overwrite(WORKSPACE_FILES, read_code_folder(store.spark, folder))
+
+
 def stored_runs(store: Store) -> DataFrame:
     """An overview of the loaded runs, with the sizes of their lists in place of the lists."""
     return store.read(JOB_RUNS).select(

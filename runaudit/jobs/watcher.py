@@ -73,4 +73,4 @@ def catch_up(store: Store, now: datetime) -> DataFrame:
 def repair_queue(store: Store, now: datetime) -> DataFrame:
     """Complete the requests that a crash left open although their report exists. Returns those."""
     completed = queue.complete_reported(store.read(ANALYSIS_REQUESTS), store.read(tables.RUN_REPORTS), now)
-    return store.upsert(ANALYSIS_REQUESTS, completed)
+    return store.update(ANALYSIS_REQUESTS, completed.select("source_run_id", "status", "updated_at"))

@@ -87,10 +87,11 @@ class _Slices:
         cuts = F.broadcast(_cut_points(rows, self.keys, place, count))
 
         # A binary search for the number of cuts at or before each row, unrolled to stay in generated code.
+        # Each further mention of the previous step would multiply the optimizer's work at every step.
         located = lookup(rows, cuts, self.keys).withColumn("_slice", F.lit(0))
         for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
             passed = f"get(_cuts, _slice + {stride - 1}) <= struct({', '.join(self.order)})"
-            located = located.withColumn("_slice", F.expr(f"if({passed}, _slice + {stride}, _slice)"))
+            located = located.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
         self.rows = located.drop("_cuts")
         self.of_cut_keys = located.where(F.col("_cuts").isNotNull()).withColumn("_place", place).drop("_cuts")
 

@@ -11,6 +11,7 @@ from runaudit.functions import settings
 from runaudit.functions.columns import first_case, holds, named, present, record
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.functions.text import base64_text, fingerprint, lines, trimmed
+from runaudit.operators.durations import DEFAULT_RULE, BaselineRule
 from runaudit.operators.relational import computed_once, lookup, top_per_key
 from runaudit.operators.snapshots import is_readable
 
@@ -21,6 +22,7 @@ CURRENT = "current"
 ROUTES = ("explicit", "name", "tag", "owner", "workload")
 
 THRESHOLD_SETTINGS = tuple(field.name for field in fields(Thresholds))
+BASELINE_SETTINGS = ("baseline_runs", "min_history")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class Policy:
     text: str | None = None
     instructions: tuple[str, ...] = ()
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    baseline: BaselineRule = DEFAULT_RULE
     problem: str | None = "unreadable"
 
 
@@ -58,14 +61,14 @@ def parse(files: DataFrame) -> DataFrame:
         policy_hash=fingerprint(text),
         policy_version=settings.text_setting(text, "version"),
         instructions=settings.instructions(text),
-        **{limit: settings.number_setting(text, limit) for limit in THRESHOLD_SETTINGS},
+        **{limit: settings.number_setting(text, limit) for limit in THRESHOLD_SETTINGS + BASELINE_SETTINGS},
         **{f"match_{route}": settings.text_setting(text, f"match_{route}") for route in ROUTES[1:]},
     )
     return decoded.select(*contents).withColumn("problem", _problem())
 
 
 def load(files: DataFrame, name: str = CURRENT) -> Policy:
-    """Fetch the single policy file of that name. Each threshold that it lacks takes its default."""
+    """Fetch the single policy file of that name. Each number that it lacks takes its default."""
     row = parse(files.where((F.col("source_path") == f"{POLICY_FOLDER}{name}.yml") & is_readable())).first()
     if row is None:
         return Policy()
@@ -75,6 +78,7 @@ def load(files: DataFrame, name: str = CURRENT) -> Policy:
         text=row.policy_snapshot,
         instructions=tuple(row.instructions),
         thresholds=Thresholds(**{limit: row[limit] for limit in THRESHOLD_SETTINGS if row[limit] is not None}),
+        baseline=BaselineRule(**{count: int(row[count]) for count in BASELINE_SETTINGS if (row[count] or 0) >= 1}),
         problem=row.problem,
     )
 

@@ -13,6 +13,7 @@ from runaudit.functions.clock import instant
 from runaudit.functions.columns import holds, named, record
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds, risk_score, severity_of, verdict_of
 from runaudit.operators.relational import lookup
+from runaudit.operators.runs import SUCCESS
 
 # The age reported for output without any date, and the metric that records a breach of the business rules.
 UNDATED_AGE_DAYS = 999
@@ -54,9 +55,11 @@ def profile_with_age(outputs: DataFrame, runs: DataFrame, max_age_days: int = 1)
     return profile(lookup(outputs, ends, "source_run_id"), *named(freshness_days=F.min(age), stale_rows=stale_rows))
 
 
-def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The transactions, output rows or model calls that belong to the given runs."""
-    return lookup(rows, runs.select(F.col("run_id").alias("source_run_id")), "source_run_id", "left_semi")
+def of_successes(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of those ``runs`` that succeeded. Of a table partitioned by run, only their folders are read."""
+    # Spark prunes partitions through a join only on a plain equality, to a side filtered by a comparison.
+    ids = runs.where(F.col("result_state") == SUCCESS).select("run_id", F.col("run_id").alias("source_run_id"))
+    return lookup(rows, ids, "source_run_id", "left_semi", F.col("source_run_id") == F.col("run_id"))
 
 
 def with_measurements(runs: DataFrame, events: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.columns import first_case, last_items, named, present
-from runaudit.functions.documents import json_text
 from runaudit.functions.text import clipped, non_empty, trimmed
 from runaudit.operators.relational import lookup
 from runaudit.operators.reports import details
@@ -72,7 +71,7 @@ def prompts(questions: DataFrame, reports: DataFrame) -> DataFrame:
             history_turns=F.size("turns"),
             history_text=history,
             evidence_count=F.size("evidence"),
-            prompt=F.format_string(PROMPT, "language", json_text(F.struct(*REPORT_FIELDS)), history, "question"),
+            prompt=F.format_string(PROMPT, "language", F.to_json(F.struct(*REPORT_FIELDS)), history, "question"),
         ),
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from runaudit.functions.columns import first_case, holds, named
 from runaudit.functions.numbers import finite, is_finite, money_sum
 from runaudit.functions.text import trimmed
-from runaudit.operators.quality import of_runs
 from runaudit.operators.relational import lookup, union_all
 
 RUN_CUSTOMER = ["source_run_id", "customer_id"]
@@ -106,7 +105,8 @@ def reconcile(events: DataFrame, outputs: DataFrame, runs: DataFrame) -> DataFra
         F.when(rows == 1, finite(reported)).alias("reported_ltv"),
         "output_rows",
     )
-    return of_runs(compared.where(F.isnotnull("customer_id") & F.isnotnull("problem")), runs)
+    problems = compared.where(F.isnotnull("customer_id") & F.isnotnull("problem"))
+    return lookup(problems, runs.select(F.col("run_id").alias("source_run_id")), "source_run_id", "left_semi")
 
 
 def detect_sign_loss(events: DataFrame, outputs: DataFrame) -> DataFrame:

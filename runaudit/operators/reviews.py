@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runaudit.functions import replies
 from runaudit.functions.clock import utc_date
 from runaudit.functions.columns import first_case, holds, named, record
-from runaudit.functions.documents import json_text
+from runaudit.functions.documents import written_if_null
 from runaudit.functions.replies import DIFF_TAG, FINDING_TAG, VERDICT_TAG
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.functions.text import clipped
@@ -44,19 +44,19 @@ def _code_and_rules(policy: Policy) -> dict[str, Column]:
 
 def source_prompt(policy: Policy) -> Column:
     """A JSON prompt that holds only the business rules and a run's ``task_sources``."""
-    return json_text(record(**_code_and_rules(policy)))
+    return F.to_json(record(**_code_and_rules(policy)))
 
 
 def review_prompt(policy: Policy, language: Column, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """A JSON prompt with the rules, the code and the measurements of one run, but none of its data rows."""
     about_run = {
         "output_language": language,
-        "scenario": "scenario",
+        "scenario": written_if_null(F.col("scenario")),
         "result_state": "result_state",
-        "policy_hash": F.lit(policy.hash).cast("string"),
+        "policy_hash": written_if_null(F.lit(policy.hash)),
         "evidence": quality.measured_evidence(thresholds),
     }
-    return json_text(record(**about_run, **_code_and_rules(policy)))
+    return F.to_json(record(**about_run, **_code_and_rules(policy)))
 
 
 def call_status() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runaudit.operators import causes, critical_path, durations, runs, sketches, timeline
 from runaudit.operators.cursors import of_active_jobs
+from runaudit.operators.durations import DEFAULT_RULE, BaselineRule
 from runaudit.operators.runs import finished_runs, successful_runs
 from runaudit.plans.common import AS_OF
 from runaudit.sources.lake import Lake
@@ -41,14 +42,14 @@ def merge_run_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.merge_with_history(finished_runs(lake.job_runs), lake.run_timeline)
 
 
-def duration_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_baselines(spark: SparkSession, data_dir: str, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
     """Each run's setup, queue, execution and total time beside what was usual for its job until then."""
-    return durations.phase_baselines(finished_runs(Lake(spark, data_dir).job_runs))
+    return durations.phase_baselines(finished_runs(Lake(spark, data_dir).job_runs), rule)
 
 
-def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_anomalies(spark: SparkSession, data_dir: str, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
     """The phases of runs that were abnormally slow or fast for their job."""
-    return durations.anomalies(duration_baselines(spark, data_dir), "value_ms").drop("history_runs")
+    return durations.anomalies(duration_baselines(spark, data_dir, rule), "value_ms", rule).drop("history_runs")
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""JSON at the edges: run records exported by the job platform, and report documents for readers."""
+"""Files at the edges: exported run records and source code come in, and report documents go out."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import let
+from runaudit.functions.columns import let, named
 from runaudit.functions.documents import LOSSLESS, parse_document
-from runaudit.functions.text import trimmed
+from runaudit.functions.text import trimmed, without_first
 from runaudit.operators import reports
+from runaudit.session import hadoop_path
 from runaudit.sources.tables import JOB_RUNS, RUN_REPORTS
 
 REQUIRED_RUN_FIELDS = ("run_id", "job_id", "listed_at")
@@ -33,6 +34,23 @@ def read_run_exports(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("run", F.when(F.isnull("run"), F.col("value")).alias("broken_line"))
 
 
+def read_code_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder as a row of the workspace table, its path counted from that folder.
+
+    Spark passes over empty files and names that begin with a dot or an underscore.
+    """
+    file_system, location = hadoop_path(spark, folder)
+    root = file_system.makeQualified(location).toString().rstrip("/")
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        *named(
+            source_path=without_first(F.col("path"), len(root)),
+            content_base64=F.replace(F.base64("content"), F.lit("\r\n")),
+            error=F.lit(None).cast("string"),
+            modified_at="modificationTime",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ReportDocuments:
     """A folder of JSON lines, one document per report, sharded so that a lookup reads a single shard."""

@@ -19,14 +19,18 @@ from tests.builders import write_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, whose time goes into compiling code rather than running it.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # No result may depend on the session's zone, so tests run in one with an odd offset and summer time.
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session("local[*]", {**SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+def spark() -> Iterator[SparkSession]:
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

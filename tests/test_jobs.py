@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from runaudit.jobs import ingestion, installer, lifetime_value, publishing, registration, watcher
-from runaudit.operators import edits, policies
+from runaudit.operators import edits, policies, snapshots
 from runaudit.sources import tables
 from runaudit.sources.exports import ReportDocuments
 from tests import builders as b
@@ -106,6 +106,23 @@ def test_ingestion_sets_broken_lines_aside_and_loads_each_run_once(store, tmp_pa
     assert b.rows(store.read(ingestion.BROKEN_LINES), "broken_line") == sorted(broken)
 
 
+def test_files_loaded_from_a_folder_decode_to_their_text(store, tmp_path):
+    texts = {"/policies/current.yml": b.POLICY, "/teams/a b/사본 100%.sql": b.GOOD_CODE * 5}
+    for path, text in texts.items():
+        file = tmp_path / "checkout" / path.lstrip("/")
+        file.parent.mkdir(parents=True)
+        file.write_text(text)
+    ingestion.ingest_code(store, f"{tmp_path}/checkout/")
+    assert dict(b.rows(snapshots.file_texts(store.read(tables.WORKSPACE_FILES)))) == texts
+
+
+def test_a_policy_gives_its_own_numbers_and_defaults_for_the_rest(lake_of):
+    text = b.POLICY.replace("high: 60", "high: 45.5").replace("0.99", "high") + "durations:\n  baseline_runs: 7\n"
+    policy = policies.load(lake_of(workspace_files=[b.file("/policies/next.yml", text)]).workspace_files, "next")
+    assert (policy.thresholds.high, policy.thresholds.min_completeness, policy.problem) == (45.5, 0.99, "bad_threshold")
+    assert (policy.baseline.baseline_runs, policy.baseline.min_history) == (7, 5)
+
+
 def test_building_a_run_twice_leaves_one_copy_and_other_runs_alone(store_of):
     store = store_of(
         customer_events=[b.event(7, 1, 0.1), b.event(8, 1, 0.2), b.event(8, 2, 5.0), b.event(8, 2, -7.5)],

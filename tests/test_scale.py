@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.operators import ordered
+from runaudit.operators import ordered, quality
 from runaudit.operators.relational import lookup
 from runaudit.plans import reports, runs
 from runaudit.plans.catalog import queries
@@ -97,6 +97,13 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key_where_a_plain_join_does_not(s
     assert largest_task_share(skewed.join(counts, "key", "left")) >= 0.5
 
 
+def test_a_large_run_is_spread_out_when_its_customers_are_counted(spark, skewed):
+    audited = spark.range(1_000).select(F.col("id").alias("run_id"), F.lit("SUCCESS").alias("result_state"))
+    selected = quality.of_successes(skewed.withColumnRenamed("key", "source_run_id"), audited)
+    assert largest_task_share(selected) < 0.15
+    assert largest_task_share(selected.groupBy("source_run_id", "id").count()) < 0.15
+
+
 def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": 2_000})
     listing = plan_of(reports.latest_reports(spark, sample_dir))
@@ -106,11 +113,21 @@ def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, settings)
     assert re.search(r"WindowGroupLimit .* Partial", recent)
 
 
+def test_only_the_audited_runs_are_read_from_a_table_partitioned_by_run(spark, tmp_path):
+    written = spark.range(40).withColumn("source_run_id", F.col("id") % 4)
+    written.write.partitionBy("source_run_id").parquet(f"{tmp_path}/t")
+    outputs = spark.read.schema("id bigint, source_run_id bigint").parquet(f"{tmp_path}/t")
+    with staging(spark) as stage:
+        audited = stage(spark.createDataFrame([(1, "SUCCESS"), (2, "FAILED")], "run_id bigint, result_state string"))
+        selected = quality.of_successes(outputs, audited)
+        assert "dynamicpruning" in plan_of(selected) and selected.count() == 10
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_job_ends(spark):
     with staging(spark) as stage:
         (file,) = stage(spark.range(3, numPartitions=1)).inputFiles()
         path = Path(urlparse(file).path)
-        assert path.exists() and path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert path.exists() and path.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not path.parents[1].exists()
 
 
