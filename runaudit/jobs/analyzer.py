@@ -16,7 +16,8 @@ from runaudit.jobs.asking import REVIEW_REPLIES, ask_for_reviews
 from runaudit.operators import patches, quality, queue, reports, reviews, snapshots
 from runaudit.operators.models import Model
 from runaudit.operators.policies import Policy
-from runaudit.operators.runs import finished_runs, with_sources
+from runaudit.operators.relational import lookup
+from runaudit.operators.runs import finished_records, one_per_run, with_sources
 from runaudit.session import Stage, staging
 from runaudit.sources import tables
 from runaudit.sources.store import Store
@@ -51,37 +52,40 @@ class Analyzer:
     model: Model
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
-    def analyze(self, store: Store, now: datetime, runs: DataFrame | None = None) -> list[Table]:
+    def analyze(self, store: Store, now: datetime, records: DataFrame | None = None) -> list[Table]:
         """Report on each PENDING or RUNNING request whose run is finished, and complete it.
 
-        ``runs`` takes the place of the store's finished runs. Returns the tables written, whose number
-        does not grow with the runs.
+        ``records`` takes the place of the store's records of finished runs. Returns the tables written,
+        whose number does not grow with the runs.
         """
-        return list(self.analyze_in_steps(store, now, runs))
+        return list(self.analyze_in_steps(store, now, records))
 
-    def analyze_in_steps(self, store: Store, now: datetime, runs: DataFrame | None = None) -> Iterator[Table]:
+    def analyze_in_steps(self, store: Store, now: datetime, records: DataFrame | None = None) -> Iterator[Table]:
         """The same as ``analyze``, yielding each table as soon as it is written.
 
         Requests are completed last and every earlier write can be repeated, so a pass may stop anywhere.
         A request whose own report is already stored is completed without being analysed again.
         """
-        if runs is None:
-            runs = finished_runs(store.read(tables.JOB_RUNS))
+        if records is None:
+            records = finished_records(store.read(tables.JOB_RUNS))
         with staging(store.spark) as stage:
-            work = stage(self._open_requests(store, runs))
+            work = stage(self._open_requests(store, records, stage))
             unreported = work.where(~F.col("reported")).drop("source_run_id")
             if not unreported.isEmpty():
                 yield from self._report(store, unreported, now, stage)
             store.upsert(tables.ANALYSIS_REQUESTS, queue.moved_to(work, queue.COMPLETED, now))
             yield tables.ANALYSIS_REQUESTS
 
-    def _open_requests(self, store: Store, runs: DataFrame) -> DataFrame:
-        waiting = store.read(tables.ANALYSIS_REQUESTS).where(queue.has_status(queue.PENDING, queue.RUNNING))
-        stored_ids = store.read(tables.RUN_REPORTS).select("source_run_id", "report_id")
-        reported = holds(F.col("report_id") == reports.report_id("source_run_id", self.policy))
-        checked = waiting.join(stored_ids, "source_run_id", "left").withColumn("reported", reported)
-        matched = checked.join(runs.drop("scenario"), F.col("source_run_id") == F.col("run_id"))
-        return with_sources(matched, store.read(tables.JOB_CATALOG)).select(*waiting.columns, *RUN_FACTS, "reported")
+    def _open_requests(self, store: Store, records: DataFrame, stage: Stage) -> DataFrame:
+        """The open requests with their runs. They are staged first, so that the history is only scanned."""
+        waiting = stage(store.read(tables.ANALYSIS_REQUESTS).where(queue.has_status(queue.PENDING, queue.RUNNING)))
+        stored_ids = store.matching(tables.RUN_REPORTS, waiting).select("source_run_id", "report_id")
+        reported = holds(F.col("report_id") == reports.report_id("source_run_id", self.policy)).alias("reported")
+
+        requests = waiting.withColumn("run_id", F.col("source_run_id"))
+        runs = one_per_run(lookup(records.drop("scenario"), requests, "run_id", "left_semi"))
+        matched = requests.join(stored_ids, "source_run_id", "left").join(runs, "run_id")
+        return with_sources(matched, store.read(tables.JOB_CATALOG)).select(*waiting.columns, *RUN_FACTS, reported)
 
     def _report(self, store: Store, runs: DataFrame, now: datetime, stage: Stage) -> Iterator[Table]:
         # One reading of the files serves the snapshots, the prompts and the check of the patches.

@@ -36,8 +36,7 @@ def tick_in_steps(store: Store, now: datetime, analyzer_run_id: int | None = Non
     job_runs, stored = store.read(tables.JOB_RUNS), store.read(ANALYSIS_REQUESTS)
     places = cursors.active_cursors(store.read(tables.WATCHED_JOBS), store.read(WATCHER_STATE))
     with staging(store.spark) as stage:
-        unseen = cursors.new_runs(finished_runs(job_runs), places)
-        found = stage(unseen.select("run_id", "job_id", "end_time", "scenario"))
+        found = stage(cursors.new_runs(job_runs, places).select("run_id", "job_id", "end_time", "scenario"))
 
         wanted = queue.requests_for(found, instant(now), report_locale=report_locale(store, now))
         added = store.missing(ANALYSIS_REQUESTS, wanted)

@@ -30,7 +30,7 @@ GLOSSARY = {
     "malformed_value": r"as a (?:number|date)|(?:could not|cannot) (?:parse|cast)|malformed|변환|형식",
     "refunds_not_subtracted": r"minus sign|absolute value|returned money|refund|돌려준 금액|환불|부호|절댓값",
 }
-# Templates that differ in one word are the same message once that many different words fill the place.
+# Templates that differ in one word are the same message if that many words, or a mask, fill the place.
 MIN_SLOT_FILLERS = 3
 
 _QUOTED = r"""(?<!\w)(?:'[^'\n]*'|"[^"\n]*")"""
@@ -41,7 +41,7 @@ _STACK_FRAME = r"\R[ \t]++(?:at|in|file) .*"
 def template(message: Column | str) -> Column:
     """A message in lower case without stack frames, and with ``*`` for quotes, numbers, paths and names."""
     text = F.regexp_replace(F.lower(trimmed(message)), _STACK_FRAME, "")
-    return F.regexp_replace(F.regexp_replace(text, f"{_QUOTED}|{_NAME_OR_NUMBER}", "*"), r"(?U)\s+", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, f"{_QUOTED}|{_NAME_OR_NUMBER}", "*"), r"(?U)\s+", " "))
 
 
 def complaints(runs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -71,27 +71,29 @@ def _families(templates: DataFrame) -> DataFrame:
     words, slot = F.split("template", " "), F.col("slot")
     others = let(F.transform(words, lambda word, place: F.xxhash64(place, word)), without_each)
     slots = templates.where(F.size(words) > 2).select("template", F.posexplode(others).alias("slot", "others"))
-    shared = slots.groupBy("slot", "others").count().where(F.col("count") >= MIN_SLOT_FILLERS)
+    varies = (F.count("*") >= MIN_SLOT_FILLERS) | F.bool_or(F.get(words, slot) == "*")
+    shared = slots.groupBy("slot", "others").agg(*named(count=F.count("*"), varies=varies)).where("varies")
     best = top_per_key(lookup(slots, shared, ["slot", "others"], "inner"), ["template"], [F.desc("count"), slot.asc()])
     family = F.transform(words, lambda word, place: F.when(place == slot, "*").otherwise(word))
     return best.select("template", F.array_join(family, " ").alias("family"))
 
 
 def with_cause(messages: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
-    """Add each message's ``template``, ``language`` and ``cause``. An empty message is ``unexplained``."""
-    text = F.lower("message")
+    """Add each message's ``wording``, ``language`` and ``cause``. An empty message is ``unexplained``."""
+    text = F.col("template")
+    described = checkpointed(messages.withColumn("template", template("message")))
+    templates = described.select("template").distinct()
+    general = F.coalesce("family", text)
     cues = {cause: text.rlike(pattern) for cause, pattern in glossary.items()}
-    described = messages.withColumns(
-        {
-            "template": template("message"),
-            "language": first_case(ko=text.rlike(r"\p{IsHangul}"), en=text.rlike("[a-z]")),
-            "cause": first_case(unexplained=trimmed(text) == "", **cues),
-        }
+    meanings = templates.join(_families(templates), "template", "left").select(
+        "template",
+        *named(
+            wording=general,
+            language=first_case(ko=general.rlike(r"\p{IsHangul}"), en=general.rlike("[a-z]")),
+            cause=first_case(unexplained=text == "", **cues).otherwise(general),
+        ),
     )
-    described = checkpointed(described)
-    grouped = lookup(described, _families(described.select("template").distinct()), "template")
-    general = F.coalesce("family", "template")
-    return grouped.withColumns({"template": general, "cause": F.coalesce("cause", general)}).drop("family")
+    return lookup(described, meanings, "template").drop("template")
 
 
 def summarize(labelled: DataFrame) -> DataFrame:
@@ -105,11 +107,11 @@ def summarize(labelled: DataFrame) -> DataFrame:
             last_seen=F.max("end_time"),
         )
     )
-    wordings = labelled.groupBy("cause", "template", "language").count().groupBy("cause").agg(
+    wordings = labelled.groupBy("cause", "wording", "language").count().groupBy("cause").agg(
         *named(
             wordings=F.count("*"),
             languages=F.array_join(F.sort_array(F.collect_set("language")), ","),
-            typical_wording=F.max_by("template", F.struct("count", "template")),
+            typical_wording=F.max_by("wording", F.struct("count", "wording")),
         )
     )
     return totals.join(wordings, "cause")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runaudit.functions.clock import DAY, EPOCH, instant, micros, micros_between, millis_between, period_number
 from runaudit.functions.columns import first_case, named, record
 from runaudit.operators.relational import lookup, union_all
-from runaudit.operators.runs import run_place
+from runaudit.operators.runs import finished_records, one_per_run, run_place
 
 
 def active_jobs(watched: DataFrame) -> DataFrame:
@@ -44,9 +44,10 @@ def active_cursors(watched: DataFrame, state: DataFrame) -> DataFrame:
     return active_jobs(watched).join(state, "job_id", "left").select("job_id", stored_cursor().alias("cursor"))
 
 
-def new_runs(runs: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The runs that lie strictly after their job's cursor."""
-    return lookup(runs, cursors, "job_id", "left_semi", run_place() > F.col("cursor"))
+def new_runs(job_runs: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The finished runs strictly after their job's cursor. Copies are merged last, when few rows are left."""
+    ahead = run_place() > F.col("cursor")
+    return one_per_run(lookup(finished_records(job_runs), cursors, "job_id", "left_semi", ahead))
 
 
 def advance(cursors: DataFrame, taken: DataFrame, now: datetime) -> DataFrame:

@@ -45,12 +45,8 @@ def _succeeded() -> Column:
     return F.col("result_state").eqNullSafe(SUCCESS)
 
 
-def finished_runs(job_runs: DataFrame) -> DataFrame:
-    """One row per finished run, however often it was listed.
-
-    An unknown end is the epoch and an unknown result is UNKNOWN. Columns are derived before the copies
-    are merged, so Spark shuffles only those that the caller goes on to use.
-    """
+def finished_records(job_runs: DataFrame) -> DataFrame:
+    """The records of finished runs, copies included. An unknown end is the epoch, an unknown result UNKNOWN."""
     end_ms = F.zeroifnull("end_ms")
     end_time = F.timestamp_millis(end_ms)
     own_sources = F.when(F.exists("tasks", F.isnotnull), source_tasks("tasks"))
@@ -66,7 +62,17 @@ def finished_runs(job_runs: DataFrame) -> DataFrame:
             "has_own_sources": F.array_size(own_sources) > 0,
         }
     )
-    return runs.drop("life_cycle_state", "parameters", "tasks").dropDuplicates(["run_id"])
+    return runs.drop("life_cycle_state", "parameters", "tasks")
+
+
+def one_per_run(records: DataFrame) -> DataFrame:
+    """Merge the copies that overlapping listings leave. Only the columns used afterwards are shuffled."""
+    return records.dropDuplicates(["run_id"])
+
+
+def finished_runs(job_runs: DataFrame) -> DataFrame:
+    """One row per finished run, however often it was listed."""
+    return one_per_run(finished_records(job_runs))
 
 
 def successful_runs(job_runs: DataFrame) -> DataFrame:

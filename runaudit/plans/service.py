@@ -78,7 +78,7 @@ def new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished runs of active jobs that the watcher's next pass will take."""
     lake = Lake(spark, data_dir)
     places = cursors.active_cursors(lake.watched_jobs, lake.watcher_state)
-    found = cursors.new_runs(finished_runs(lake.job_runs), places)
+    found = cursors.new_runs(lake.job_runs, places)
     return found.select("run_id", "job_id", "end_time", "result_state", "scenario")
 
 
@@ -87,7 +87,7 @@ def advance_cursors(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     lake = Lake(spark, data_dir)
     store = scratch_store(lake)
     places = cursors.active_cursors(lake.watched_jobs, store.read(WATCHER_STATE))
-    advanced = checkpointed(cursors.advance(places, cursors.new_runs(finished_runs(lake.job_runs), places), now))
+    advanced = checkpointed(cursors.advance(places, cursors.new_runs(lake.job_runs, places), now))
     store.upsert(WATCHER_STATE, advanced)
     counts = advanced.select("job_id", "new_runs")
     return store.read(WATCHER_STATE).join(counts, "job_id", "left").fillna({"new_runs": 0})

@@ -20,7 +20,7 @@ from runaudit.jobs.watcher import own_analyzer_id, report_locale
 from runaudit.operators import cursors, queue
 from runaudit.operators.ordered import maximum, with_preceding
 from runaudit.operators.relational import lookup
-from runaudit.operators.runs import finished_runs, run_place
+from runaudit.operators.runs import finished_records, finished_runs, one_per_run, run_place
 from runaudit.session import Stage
 from runaudit.sources.store import Store
 from runaudit.sources.tables import ANALYSIS_REQUESTS, BY_JOB, CONSOLE_REQUESTS, WATCHED_JOBS, WATCHER_STATE, Table
@@ -66,8 +66,8 @@ def _progress(polls: DataFrame) -> DataFrame:
     return polls.groupBy("job_id").agg(*(F.max(name).alias(name) for name in ("polled_at", "before", "after")))
 
 
-def _watched_runs(batch: DataFrame, store: Store) -> DataFrame:
-    return cursors.of_active_jobs(finished_runs(batch), store.read(WATCHED_JOBS))
+def _watched_records(batch: DataFrame, store: Store) -> DataFrame:
+    return cursors.of_active_jobs(finished_records(batch), store.read(WATCHED_JOBS))
 
 
 def start_lateness(feed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -87,7 +87,7 @@ def start_requests(feed: DataFrame, store: Store, every: timedelta | None = None
     """Queue one request per run of an active job, however late or often it is delivered."""
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        wanted = queue.requests_for(_watched_runs(batch, step), F.col("listed_at"))
+        wanted = queue.requests_for(one_per_run(_watched_records(batch, step)), F.col("listed_at"))
         unseen = stage(step.missing(ANALYSIS_REQUESTS, wanted))
         step.append(ANALYSIS_REQUESTS, queue.with_locale(unseen, step.read(CONSOLE_REQUESTS), installed_locale(step)))
 
@@ -99,13 +99,13 @@ def start_audit(feed: DataFrame, store: Store, analyzer: Analyzer, every: timede
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
         now = datetime.now(timezone.utc)
-        runs = stage(_watched_runs(batch, step))
-        polls = stage(_polls(runs, step, AUDIT_PROGRESS))
-        on_time = _with_lateness(runs, polls).where(~F.col("is_late"))
+        records = stage(_watched_records(batch, step))
+        polls = stage(_polls(records, step, AUDIT_PROGRESS))
+        on_time = one_per_run(_with_lateness(records, polls).where(~F.col("is_late")))
         wanted = queue.requests_for(on_time, instant(now), report_locale=report_locale(step, now))
         step.insert_missing(ANALYSIS_REQUESTS, queue.launch(wanted, own_analyzer_id(now), now))
         # The analyzer is safe to repeat by itself, and has to see the requests that this step added.
-        analyzer.analyze(store, now, runs)
+        analyzer.analyze(store, now, records)
         progress = step.upsert(AUDIT_PROGRESS, _progress(polls))
         step.upsert(WATCHER_STATE, progress.select(*cursors.state_row(F.col("after"), instant(now))))
 
