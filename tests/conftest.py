@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,13 +20,12 @@ from tests.builders import write_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
-    # The tests run thousands of tiny jobs, whose time goes into compiling code rather than running it.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.retainedExecutions": "20",
     # No result may depend on the session's zone, so tests run in one with an odd offset and summer time.
     "spark.sql.session.timeZone": "America/St_Johns",
 }
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def side_by_side(request) -> Callable[[Callable], None]:
+    """Run a check for all selected cases of a parametrized test at once, and report this case's outcome.
+
+    Tiny Spark jobs spend their time planning on one core, so several of them fit next to each other.
+    """
+
+    def run(check: Callable) -> None:
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of realistic tables."""

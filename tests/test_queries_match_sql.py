@@ -7,10 +7,13 @@ from runaudit.plans.catalog import queries
 from tests.comparison import assert_same_rows, duckdb_result
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = duckdb_result(data_dir, sql.statement(name))
-    assert expected.num_rows > 0
-    assert_same_rows(queries()[name](spark, data_dir), expected)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, side_by_side, name, tables):
+    def check(name: str, tables: str) -> None:
+        data_dir = sample_dir if tables == "sample" else awkward_dir
+        expected = duckdb_result(data_dir, sql.statement(name))
+        assert expected.num_rows > 0
+        assert_same_rows(queries()[name](spark, data_dir), expected)
+
+    side_by_side(check)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.operators import ordered, quality
@@ -40,28 +40,38 @@ def settings(spark):
 
 
 @pytest.fixture
-def stored_plans(spark, monkeypatch) -> list[str]:
-    """The plans of everything that is written or checkpointed during a test."""
-    plans, frame = [], type(spark.range(0))
+def inspected_plans(spark, monkeypatch) -> None:
+    """Inspect the plan of everything that is written, checkpointed or collected during a test."""
 
-    def recorded(action):
-        def record(rows):
-            plans.append(plan_of(rows))
+    def inspected(action):
+        def inspect(rows):
+            plan = plan_of(rows)
+            assert not re.search(f"{ALL_PAIRS_OR_ROW_UDF}|{UNPARTITIONED_WINDOW}", plan), plan
             return action(rows)
 
-        return record
+        return inspect
 
-    monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint))
-    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
-    return plans
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "collect", inspected(frame.collect))
+    monkeypatch.setattr(frame, "checkpoint", inspected(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(inspected(frame.write.fget)))
 
 
 @pytest.mark.parametrize("name", queries())
-def test_every_query_has_scalable_plans_and_takes_empty_tables(spark, lake_of, stored_plans, name):
-    result = queries()[name](spark, lake_of().folder)
-    for plan in (*stored_plans, plan_of(result)):
-        assert not re.search(f"{ALL_PAIRS_OR_ROW_UDF}|{UNPARTITIONED_WINDOW}", plan), plan
-    assert len(result.collect()) == ALWAYS_PRESENT_ROWS.get(name, 0)
+def test_every_query_has_scalable_plans_and_takes_empty_tables(spark, lake_of, inspected_plans, side_by_side, name):
+    empty = lake_of()
+
+    def check(name: str) -> None:
+        assert len(queries()[name](spark, empty.folder).collect()) == ALWAYS_PRESENT_ROWS.get(name, 0)
+
+    side_by_side(check)
+
+
+def test_the_inspection_notices_bad_plans(spark, inspected_plans):
+    rows = spark.range(9, numPartitions=3)
+    for bad in (rows.join(rows.toDF("other")), rows.select(F.row_number().over(Window.orderBy("id")))):
+        with pytest.raises(AssertionError):
+            bad.collect()
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from pathlib import Path
 from random import Random
 
@@ -51,44 +52,63 @@ def deliver_in_batches(source: Path, target: Path, table: tables.Table, order: l
         os.utime(target / f"{number}.parquet", (number + 1, number + 1))
 
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_result_survives_batches_repeats_and_crashes(spark, awkward_dir, tmp_path, monkeypatch, name):
-    for table in tables.DELIVERED_TABLES:
-        source, target = (Path(folder) / f"{table.name}.parquet" for folder in (awkward_dir, tmp_path))
-        if table in FEEDS[name]:
-            deliver_in_batches(source, target, table, FEEDS[name][table])
-        else:
-            target.write_bytes(source.read_bytes())
-
-    stores, crashed_after = {}, []
-    whole_feed, write = Lake.stream, Store._write
-
-    def lasting_store(lake, **options):
-        return stores.setdefault(name, scratch_store(lake, **options))
-
-    def crashing_write(store, table, *arguments):
-        """In the second batch, crash once after the first write to each of two tables."""
+def committed_batches(store: Store) -> int:
+    return len(list(Path(store.root).glob("_streams/*/commits/[0-9]")))
+
+
+@pytest.fixture
+def stores(monkeypatch) -> dict[str, Store]:
+    """Make the ready-made streams take one file per batch and keep one store per folder across restarts."""
+    by_folder, whole_feed = {}, Lake.stream
+
+    def lasting_store(lake: Lake, **options) -> Store:
+        return by_folder.setdefault(lake.folder, scratch_store(lake, **options))
+
+    monkeypatch.setattr(streams, "scratch_store", lasting_store)
+    monkeypatch.setattr(Lake, "stream", lambda lake, table: whole_feed(lake, table, files_per_batch=1))
+    return by_folder
+
+
+@pytest.fixture
+def crashes(monkeypatch) -> dict[str, set]:
+    """Make the second batch of a stream crash once after its first write to each table."""
+    by_store, write = defaultdict(set), Store._write
+
+    def crashing_write(store: Store, table: tables.Table, *arguments):
         written = write(store, table, *arguments)
-        in_second_batch = [path.name for path in Path(store.root).glob("_streams/*/commits/[0-9]")] == ["0"]
-        if in_second_batch and table not in crashed_after and len(crashed_after) < 2:
-            crashed_after.append(table)
+        if committed_batches(store) == 1 and table not in by_store[store.root]:
+            by_store[store.root].add(table)
             raise RuntimeError("simulated crash")
         return written
 
     monkeypatch.setattr(Store, "_write", crashing_write)
-    monkeypatch.setattr(Lake, "stream", lambda lake, table: whole_feed(lake, table, files_per_batch=1))
-    monkeypatch.setattr(streams, "scratch_store", lasting_store)
+    return by_store
 
-    result = None
-    while result is None:
-        try:
-            result = getattr(streams, name)(spark, str(tmp_path))
-        except StreamingQueryException as failure:
-            assert "simulated crash" in str(failure)
 
-    assert crashed_after
-    assert len(list(Path(stores[name].root).glob("_streams/*/commits/[0-9]"))) == BATCHES
-    assert_same_rows(result, duckdb_result(awkward_dir, sql.statement(name)))
+@pytest.mark.parametrize("name", FEEDS)
+def test_result_survives_batches_repeats_and_crashes(spark, awkward_dir, tmp_path, stores, crashes, side_by_side, name):
+    def check(name: str) -> None:
+        folder = tmp_path / name
+        folder.mkdir()
+        for table in tables.DELIVERED_TABLES:
+            source, target = (Path(parent) / f"{table.name}.parquet" for parent in (awkward_dir, folder))
+            if table in FEEDS[name]:
+                deliver_in_batches(source, target, table, FEEDS[name][table])
+            else:
+                target.write_bytes(source.read_bytes())
+
+        result = None
+        while result is None:
+            try:
+                result = getattr(streams, name)(spark, str(folder))
+            except StreamingQueryException as failure:
+                assert "simulated crash" in str(failure)
+
+        store = stores[str(folder)]
+        assert crashes[store.root] and committed_batches(store) == BATCHES
+        assert_same_rows(result, duckdb_result(awkward_dir, sql.statement(name)))
+
+    side_by_side(check)
 
 
 def test_a_following_stream_keeps_running_after_its_first_batch(store_of):
