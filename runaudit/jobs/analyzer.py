@@ -18,7 +18,7 @@ from runaudit.operators.models import Model
 from runaudit.operators.policies import Policy
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import finished_records, one_per_run, with_sources
-from runaudit.session import Stage, staging
+from runaudit.session import Stage, concurrently, staging
 from runaudit.sources import tables
 from runaudit.sources.store import Store
 from runaudit.sources.tables import Table
@@ -30,6 +30,12 @@ def _keys(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("run_id").alias("source_run_id"))
 
 
+def _measured(store: Store, runs: DataFrame) -> DataFrame:
+    events = quality.of_successes(store.read(tables.CUSTOMER_EVENTS), runs)
+    outputs = quality.of_successes(store.read(tables.CUSTOMER_LTV), runs)
+    return quality.with_measurements(runs, events, outputs)
+
+
 def store_snapshots(store: Store, runs: DataFrame, files: DataFrame, now: datetime) -> DataFrame:
     """Replace the snapshots of ``runs``, also of those that no longer have a source. Returns the new ones."""
     captured = snapshots.capture(runs, files).withColumn("captured_at", instant(now))
@@ -90,25 +96,25 @@ class Analyzer:
     def _report(self, store: Store, runs: DataFrame, now: datetime, stage: Stage) -> Iterator[Table]:
         # One reading of the files serves the snapshots, the prompts and the check of the patches.
         files = store.read(tables.WORKSPACE_FILES)
-        store_snapshots(store, runs, files, now)
+        measured, _ = concurrently(
+            store.spark, lambda: stage(_measured(store, runs)), lambda: store_snapshots(store, runs, files, now)
+        )
         yield tables.SOURCE_SNAPSHOTS
 
-        events = quality.of_successes(store.read(tables.CUSTOMER_EVENTS), runs)
-        outputs = quality.of_successes(store.read(tables.CUSTOMER_LTV), runs)
-        measured = stage(quality.with_measurements(runs, events, outputs))
         prompt = reviews.review_prompt(self.policy, F.col("report_locale"), self.thresholds)
         replies = ask_for_reviews(store, runs, snapshots.with_task_sources(measured, files), prompt, self.model)
         yield REVIEW_REPLIES
 
         verified = stage(patches.verify(reviews.with_sections(replies), runs, snapshots.snapshot_texts(files)))
-        store.insert_missing(tables.INVOCATION_LOG, patches.invocation_log(verified))
-        yield tables.INVOCATION_LOG
-
         review = named(run_id="source_run_id", semantic_failed=reviews.is_breach("verdict"))
         reviewed = verified.select(*review, "finding", "call_error", "suggested_diff", "endpoint")
         assessed = measured.join(reviewed, "run_id")
-        store_metrics(store, assessed, now, self.thresholds)
-        yield tables.QUALITY_METRICS
+        concurrently(
+            store.spark,
+            lambda: store.insert_missing(tables.INVOCATION_LOG, patches.invocation_log(verified)),
+            lambda: store_metrics(store, assessed, now, self.thresholds),
+        )
+        yield from (tables.INVOCATION_LOG, tables.QUALITY_METRICS)
 
         store.upsert(tables.RUN_REPORTS, reports.assemble(assessed, self.policy, now, self.thresholds))
         yield tables.RUN_REPORTS

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import named, present
 from runaudit.functions.text import fingerprint
-from runaudit.operators.runs import scenario_of
-from runaudit.session import staging
+from runaudit.operators.runs import one_per_run, scenario_of
+from runaudit.session import concurrently, staging
 from runaudit.sources.exports import read_code_folder, read_run_exports
 from runaudit.sources.store import Store
 from runaudit.sources.tables import JOB_RUNS, WORKSPACE_FILES, Table
@@ -21,8 +21,11 @@ def ingest_runs(store: Store, export_folder: str) -> None:
     with staging(store.spark) as stage:
         parsed = stage(read_run_exports(store.spark, export_folder))
         broken = parsed.where(F.isnotnull("broken_line")).select("broken_line").distinct()
-        store.insert_missing(BROKEN_LINES, broken.withColumn("line_hash", fingerprint("broken_line")))
-        store.insert_missing(JOB_RUNS, parsed.where(F.isnotnull("run")).select("run.*").dropDuplicates(["run_id"]))
+        concurrently(
+            store.spark,
+            lambda: store.insert_missing(BROKEN_LINES, broken.withColumn("line_hash", fingerprint("broken_line"))),
+            lambda: store.insert_missing(JOB_RUNS, one_per_run(parsed.where(F.isnotnull("run")).select("run.*"))),
+        )
 
 
 def ingest_code(store: Store, folder: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from runaudit.functions.messages import DEFAULT_LOCALE, LOCALES
 from runaudit.operators import policies
 from runaudit.operators.registry import catalog_name
 from runaudit.operators.relational import top_per_key
+from runaudit.session import concurrently
 from runaudit.sources import tables
 from runaudit.sources.lake import Lake
 from runaudit.sources.store import Store
@@ -73,8 +75,8 @@ def install(store: Store, starters: DataFrame, now: datetime, locale: str = DEFA
     """
     if locale not in LOCALES:
         raise ValueError(f"The locale must be one of {', '.join(LOCALES)}: {locale!r}")
-    for table in (*tables.SERVICE_TABLES, *tables.CUSTOMER_TABLES):
-        store.create(table)
+    needed = (*tables.SERVICE_TABLES, *tables.CUSTOMER_TABLES)
+    concurrently(store.spark, *(partial(store.create, table) for table in needed))
     refreshed = ["job_name", "enabled", "status", "updated_at"]
     store.upsert_columns(tables.WATCHED_JOBS, _registry_entries(starters, now), refreshed)
     store.upsert(APP_SETTINGS, _settings(store.read(tables.JOB_CATALOG), locale, now))

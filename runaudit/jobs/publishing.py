@@ -9,7 +9,7 @@ from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.operators.outputs import repeated_customers, trusted_values, with_rule_flags
 from runaudit.operators.quality import with_measurements
 from runaudit.operators.runs import successful_runs
-from runaudit.session import staging
+from runaudit.session import concurrently, staging
 from runaudit.sources.store import Store
 from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS, Table
 
@@ -27,8 +27,12 @@ def quarantine(store: Store) -> DataFrame:
     outputs = store.read(CUSTOMER_LTV)
     with staging(store.spark) as stage:
         flagged = with_rule_flags(outputs, stage(repeated_customers(outputs)))
-        store.overwrite(CLEAN_LTV, flagged.where(~F.col("quarantined")))
-        return store.overwrite(QUARANTINED_LTV, flagged.where("quarantined"))
+        concurrently(
+            store.spark,
+            lambda: store.overwrite(CLEAN_LTV, flagged.where(~F.col("quarantined"))),
+            lambda: store.overwrite(QUARANTINED_LTV, flagged.where("quarantined")),
+        )
+    return store.read(QUARANTINED_LTV)
 
 
 def publish_trusted(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from runaudit.operators import edits
-from runaudit.operators.relational import union_all
-from runaudit.session import staging
+from runaudit.session import concurrently, staging
 from runaudit.sources.store import Store
 from runaudit.sources.tables import AUDIT_LOG, BY_REQUEST, JOB_CATALOG, WATCHED_JOBS, Table
 
 REJECTED_EDITS = Table("rejected_edits", "request_id bigint, kind string, job_id bigint, reason string", BY_REQUEST)
 
 
-def apply_edits(store: Store, console: DataFrame) -> None:
+def apply_edits(step: Store, console: DataFrame) -> None:
     """Judge the edits not seen before, merge the accepted ones into the registry and log each outcome.
 
-    Pass ``store.once(step)`` if the call may be repeated after a crash between its three writes.
+    The three writes belong together. ``step`` must therefore come from ``Store.once``, and after a crash
+    the same step with the same requests makes those that are missing.
     """
+    if not step.step:
+        raise ValueError("Registry edits must be applied in a named step; see Store.once")
     requested = edits.requested(console)
-    seen = union_all(store.matching(table, requested).select("request_id") for table in (AUDIT_LOG, REJECTED_EDITS))
-    watched, catalog = store.read(WATCHED_JOBS), store.read(JOB_CATALOG)
-    with staging(store.spark) as stage:
-        judged = stage(edits.judge(requested.join(seen, "request_id", "left_anti"), watched, catalog))
-        store.append(REJECTED_EDITS, edits.rejected(judged))
-        store.upsert(WATCHED_JOBS, edits.changed_jobs(edits.accepted(judged), watched))
-        store.append(AUDIT_LOG, edits.audit_events(edits.accepted(judged)))
+    unseen = step.missing(REJECTED_EDITS, step.missing(AUDIT_LOG, requested))
+    watched = step.read(WATCHED_JOBS)
+    with staging(step.spark) as stage:
+        judged = stage(edits.judge(unseen, watched, step.read(JOB_CATALOG)))
+        concurrently(
+            step.spark,
+            lambda: step.append(REJECTED_EDITS, edits.rejected(judged)),
+            lambda: step.upsert(WATCHED_JOBS, edits.changed_jobs(edits.accepted(judged), watched)),
+            lambda: step.append(AUDIT_LOG, edits.audit_events(edits.accepted(judged))),
+        )

@@ -36,7 +36,7 @@ def apply_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry after the console's registrations, pauses and policy changes."""
     lake = Lake(spark, data_dir)
     store = scratch_store(lake)
-    registration.apply_edits(store, lake.console_requests)
+    registration.apply_edits(store.once("edits"), lake.console_requests)
     return store.read(WATCHED_JOBS)
 
 

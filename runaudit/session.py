@@ -1,4 +1,4 @@
-"""Spark sessions and the shared scratch space in which jobs cut their lineage."""
+"""Spark sessions, the shared scratch space in which jobs cut their lineage, and concurrent writes."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -83,3 +85,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     finally:
         file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once and return their results. One's idle executors serve the others.
+
+    All have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -15,7 +15,7 @@ from runaudit.operators.cursors import of_active_jobs
 from runaudit.operators.durations import DEFAULT_RULE, BaselineRule
 from runaudit.operators.relational import lookup, top_per_key, union_all
 from runaudit.operators.runs import RUN_ORDER, finished_runs, is_finished, unsuccessful_runs
-from runaudit.session import Stage
+from runaudit.session import Stage, concurrently
 from runaudit.sources.store import Store
 from runaudit.sources.tables import BY_JOB, WATCHED_JOBS, Table
 from runaudit.streaming.runner import for_each_batch
@@ -71,8 +71,11 @@ def start_duration_alerts(
         runs = remembered.unionByName(arrived.withColumn("in_open_poll", F.lit(True)))
         judged = durations.with_baseline(runs, ["job_id"], ARRIVAL_ORDER, "execution_ms", rule).where("in_open_poll")
         alerts = durations.anomalies(judged, "execution_ms", rule)
-        step.replace_by_key(DURATION_ALERTS, alerts, remembered.where("in_open_poll"))
-        step.replace_by_key(RECENT_RUNS, _worth_remembering(runs, rule), jobs)
+        concurrently(
+            store.spark,
+            lambda: step.replace_by_key(DURATION_ALERTS, alerts, remembered.where("in_open_poll")),
+            lambda: step.replace_by_key(RECENT_RUNS, _worth_remembering(runs, rule), jobs),
+        )
 
     return for_each_batch(feed, store, "duration-alerts", handle, every)
 

@@ -21,7 +21,7 @@ from runaudit.operators import cursors, queue
 from runaudit.operators.ordered import maximum, with_preceding
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import finished_records, finished_runs, one_per_run, run_place
-from runaudit.session import Stage
+from runaudit.session import Stage, concurrently
 from runaudit.sources.store import Store
 from runaudit.sources.tables import ANALYSIS_REQUESTS, BY_JOB, CONSOLE_REQUESTS, WATCHED_JOBS, WATCHER_STATE, Table
 from runaudit.streaming.runner import for_each_batch
@@ -77,8 +77,11 @@ def start_lateness(feed: DataFrame, store: Store, every: timedelta | None = None
         runs = stage(finished_runs(batch).select("run_id", "job_id", "end_time", "listed_at"))
         polls = stage(_polls(runs, step, LATENESS_PROGRESS))
         cursor = named(cursor_end_time="before.end_time", cursor_run_id="before.run_id")
-        step.insert_missing(RUN_LATENESS, _with_lateness(runs, polls).select("*", *cursor))
-        step.upsert(LATENESS_PROGRESS, _progress(polls))
+        concurrently(
+            store.spark,
+            lambda: step.insert_missing(RUN_LATENESS, _with_lateness(runs, polls).select("*", *cursor)),
+            lambda: step.upsert(LATENESS_PROGRESS, _progress(polls)),
+        )
 
     return for_each_batch(feed, store, "lateness", handle, every)
 

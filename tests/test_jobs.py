@@ -170,7 +170,9 @@ def test_edits_are_judged_in_order_logged_with_details_and_applied_once(store_of
     ]
     catalog = [b.job(202, job_name="Ledger")]
     store = store_of(console_requests=requests, job_catalog=catalog, watched_jobs=[b.watched(7)])
-    for _ in range(2):
+    for step in ("monday", "tuesday"):
+        registration.apply_edits(store.once(step), store.lake.console_requests)
+    with pytest.raises(ValueError, match="named step"):
         registration.apply_edits(store, store.lake.console_requests)
 
     registry = b.rows(store.read(tables.WATCHED_JOBS), "job_id", "job_name", "status", "policy_version")
