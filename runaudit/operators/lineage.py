@@ -20,6 +20,9 @@ from runaudit.operators.relational import lookup, union_all, with_flag
 from runaudit.operators.reports import AGE_ORDER
 from runaudit.session import checkpointed
 
+# Each checkpoint rewrites all that a walk has found, so it is worth taking a few hops between two.
+HOPS_PER_CHECKPOINT = 4
+
 
 def _table_names(column: str) -> Column:
     return F.array_distinct(F.transform(present(column), lambda name: F.lower(name)))
@@ -30,23 +33,28 @@ def job_tables(catalog: DataFrame) -> DataFrame:
     return catalog.select("job_id", *named(reads=_table_names("input_tables"), writes=_table_names("output_tables")))
 
 
+def _next_readers(frontier: DataFrame, readers: DataFrame, hops: int) -> DataFrame:
+    tables = frontier.select("origin", F.explode("writes").alias("table")).distinct()
+    return lookup(tables, readers, "table", "inner").select("origin", "job_id", "writes", F.lit(hops).alias("hops"))
+
+
 def downstream(origins: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every job that the tables in an ``origin``'s ``writes`` flow into, with the fewest ``hops``.
 
-    A breadth-first walk from all origins at once. It stops when a pass reaches no new job, so cycles
-    and chains of any length are fine.
+    A breadth-first walk from all origins at once. It stops when a hop reaches no new job, so cycles and
+    chains of any length are fine.
     """
     readers = checkpointed(jobs.select(F.explode("reads").alias("table"), "job_id", "writes"))
     frontier, found = origins, []
     for hops in count(1):
-        tables = frontier.select("origin", F.explode("writes").alias("table")).distinct()
-        step = lookup(tables, readers, "table", "inner").select("origin", "job_id", "writes", F.lit(hops).alias("hops"))
-        shortest = union_all([step, *found]).groupBy("origin", "job_id")
-        reached = checkpointed(shortest.agg(*named(hops=F.min("hops"), writes=F.first("writes", ignorenulls=True))))
-        frontier, found = reached.where(F.col("hops") == hops), [reached.drop("writes")]
-        if frontier.isEmpty():
-            break
-    return found[0]
+        frontier = _next_readers(frontier, readers, hops)
+        found.append(frontier)
+        if hops % HOPS_PER_CHECKPOINT == 0:
+            shortest = named(hops=F.min("hops"), writes=F.first("writes", ignorenulls=True))
+            reached = checkpointed(union_all(found).groupBy("origin", "job_id").agg(*shortest))
+            frontier, found = reached.where(F.col("hops") == hops), [reached.drop("writes")]
+            if frontier.isEmpty():
+                return reached.drop("writes")
 
 
 def impact_of_failures(catalog: DataFrame, reports: DataFrame, watched: DataFrame) -> DataFrame:
