@@ -162,7 +162,8 @@ def stream(options: Namespace) -> None:
         arguments["analyzer"] = _analyzer(store, options)
     elif start is alerts.start_duration_alerts:
         arguments["rule"] = _policy(store, options).baseline
-    start(*map(store.lake.stream, followed), store, **arguments).awaitTermination()
+    feeds = [store.lake.stream(table, options.files_per_batch) for table in followed]
+    start(*feeds, store, **arguments).awaitTermination()
 
 
 def show(options: Namespace) -> None:
@@ -219,6 +220,7 @@ def _parser() -> ArgumentParser:
     streaming = add(stream, stored, model)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--follow", action="store_true", help="keep running, with a batch every two minutes")
+    streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     add(show, stored, output).add_argument("table", choices=sorted(STORED_TABLES))
     add(query, output).add_argument("name", choices=sorted(queries()))
     return parser

@@ -84,43 +84,47 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(28,10)")).cast("double")
 
 
-def execution_estimates(runs: DataFrame, catalog: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The expected execution time of each run that ended from ``cutoff`` on.
-
-    Time grows as a power of the input size, with one exponent for all jobs and a factor for each. The
-    exponent is fitted within jobs, so slow jobs with large inputs do not inflate it. A job without
-    history takes the factor of its workload, or of all jobs.
-    """
+def _with_input_size(runs: DataFrame, events: DataFrame) -> DataFrame:
     sizes = events.groupBy(F.col("source_run_id").alias("run_id")).agg(F.count("*").alias("input_rows"))
     timed = runs.where((F.col("end_ms") > 0) & (F.col("execution_ms") > 0)).join(sizes, "run_id", "left")
-    is_training = (F.col("end_time") < instant(cutoff)).alias("is_training")
-    timed = checkpointed(timed.select("run_id", "job_id", "input_rows", "execution_ms", is_training).fillna(0))
+    return timed.select("run_id", "job_id", "end_time", "input_rows", "execution_ms").fillna({"input_rows": 0})
+
 
-    size, time, count = F.log1p("input_rows"), F.log("execution_ms"), F.col("count")
-    sums = {"x": size, "y": time, "xx": size * size, "xy": size * time}
-    jobs = timed.where("is_training").groupBy("job_id").agg(
-        F.count("*").alias("count"), *(_exact_sum(value).alias(name) for name, value in sums.items())
+def _job_moments(training: DataFrame) -> DataFrame:
+    """Per job, the means of log size and log time, and the sums of squares and products around them."""
+    size, time, runs = F.log1p("input_rows"), F.log("execution_ms"), F.count("*")
+    sizes, times = _exact_sum(size), _exact_sum(time)
+    return training.groupBy("job_id").agg(
+        *named(
+            runs=runs,
+            mean_size=sizes / runs,
+            mean_time=times / runs,
+            squares=_exact_sum(size * size) - sizes * sizes / runs,
+            products=_exact_sum(size * time) - sizes * times / runs,
+        )
     )
-    workloads = catalog.select("job_id", "workload")
-    jobs = checkpointed(jobs.join(workloads, "job_id", "left"))
 
-    x, y, xx, xy = map(F.col, sums)
-    job_means = named(mean_x=_exact_sum(x / count) / F.count("*"), mean_y=_exact_sum(y / count) / F.count("*"))
-    # The added 1 pulls the exponent to 0 where input sizes hardly vary.
-    fitted = _exact_sum(xy - x * y / count) / (_exact_sum(xx - x * x / count) + 1)
-    overall = jobs.agg(F.zeroifnull(fitted).alias("exponent"), *job_means).first()
 
-    def factor(mean_x: Column, mean_y: Column) -> Column:
-        return mean_y - overall.exponent * mean_x
+def execution_estimates(runs: DataFrame, catalog: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The expected execution time of each run that ended from ``cutoff`` on.
 
-    usual = F.coalesce(
-        factor(F.col("mean_x"), F.col("mean_y")),
-        factor(F.lit(overall.mean_x), F.lit(overall.mean_y)),
-        F.log(F.lit(PRIOR_EXECUTION_MS)),
-    )
-    own = (F.zeroifnull(factor(x, y)) + WORKLOAD_WEIGHT * usual) / (F.zeroifnull(count) + WORKLOAD_WEIGHT)
-    known = workloads.join(jobs.drop("workload"), "job_id", "full")
-    asked = lookup(timed.where(~F.col("is_training")), known, "job_id")
-    asked = lookup(asked, jobs.groupBy("workload").agg(*job_means), "workload")
-    predicted = F.exp(own + overall.exponent * size).alias("predicted_ms")
+    Time grows as a power of the input size, with one exponent for all jobs and a level for each. The
+    exponent is fitted within jobs, so slow jobs with large inputs do not inflate it. A job without
+    history takes the level of its workload, or of all jobs.
+    """
+    sized, is_training = checkpointed(_with_input_size(runs, events)), F.col("end_time") < instant(cutoff)
+    moments = _job_moments(sized.where(is_training))
+    jobs = checkpointed(moments.join(catalog.select("job_id", "workload"), "job_id", "full"))
+
+    # The added 1 pulls the exponent to 0 where input sizes hardly vary.
+    (exponent,) = jobs.agg(F.zeroifnull(_exact_sum(F.col("products")) / (_exact_sum(F.col("squares")) + 1))).first()
+    job_level = F.col("mean_time") - exponent * F.col("mean_size")
+    mean_level = F.try_divide(_exact_sum(job_level), F.count(job_level))
+    workloads = jobs.groupBy("workload").agg(mean_level.alias("workload_level"))
+
+    usual_level = F.coalesce("workload_level", jobs.agg(mean_level).scalar(), F.log(F.lit(PRIOR_EXECUTION_MS)))
+    trust = F.col("runs") / (F.col("runs") + WORKLOAD_WEIGHT)
+    level = usual_level + F.zeroifnull(trust * (job_level - usual_level))
+    predicted = F.exp(level + exponent * F.log1p("input_rows")).alias("predicted_ms")
+    asked = lookup(lookup(sized.where(~is_training), jobs, "job_id"), workloads, "workload")
     return asked.select("run_id", "job_id", "input_rows", "execution_ms", predicted)

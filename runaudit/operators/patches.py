@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import first_case, holds, named, record
+from runaudit.functions.columns import first_case, named, record
 from runaudit.functions.text import clipped, lines, trimmed, without_first
 from runaudit.operators.relational import lookup, top_per_key
 from runaudit.operators.reviews import is_breach
@@ -24,6 +24,26 @@ def _unmarked(patch_lines: Column, marker: str) -> Column:
     return F.transform(F.filter(patch_lines, lambda line: line.rlike(rf"\A{marker}")), lambda line: without_first(line))
 
 
+def _with_patch_parts(calls: DataFrame) -> DataFrame:
+    """Add what can be told from a call's patch alone, down to whether it is ``well_formed``."""
+    diff, patch_lines = F.col("diff"), F.col("patch_lines")
+    parts = {
+        "header": F.array_join(F.slice(patch_lines, 1, 2), "\n"),
+        "removed": _unmarked(patch_lines, "-(?!--)"),
+        "context_lines": F.size(F.filter(patch_lines, lambda line: line.startswith(" "))),
+        "has_hunk": diff.contains("\n@@"),
+    }
+    well_formed = (
+        diff.startswith("--- ")
+        & diff.contains("\n+++ ")
+        & F.col("has_hunk")
+        & (F.col("context_lines") >= MIN_CONTEXT_LINES)
+        & (F.size("removed") > 0)
+    )
+    parsed = calls.withColumn("patch_lines", lines(diff)).withColumns(parts).drop("patch_lines")
+    return parsed.withColumn("well_formed", well_formed)
+
+
 def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to each parsed call of one of ``runs`` whether its patch is ``accepted``.
 
@@ -32,38 +52,20 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
     applies. ``texts`` holds each file's ``source_text`` as it was captured.
     """
     of_run = runs.select(F.col("run_id").alias("source_run_id"), "sources", "has_sources", "succeeded")
-    diff, patch_lines = F.col("diff"), F.col("patch_lines")
-    parsed = calls.drop("reply").withColumn("patch_lines", lines(diff))
-    parsed = parsed.withColumns(
-        {
-            "header": F.array_join(F.slice(patch_lines, 1, 2), "\n"),
-            "removed": _unmarked(patch_lines, "-(?!--)"),
-            "context_lines": F.size(F.filter(patch_lines, lambda line: line.startswith(" "))),
-            "has_hunk": diff.contains("\n@@"),
-        }
-    ).drop("patch_lines")
-
-    header = F.col("header")
+    patches = lookup(_with_patch_parts(calls.drop("reply")), of_run, "source_run_id", "inner")
+    header, text = F.col("header"), F.col("source_text")
     named_paths = F.filter("sources.source_path", lambda path: header.contains(F.substring_index(path, "/", -1)))
-    matched = lookup(parsed, of_run, "source_run_id", "inner").withColumn("named_paths", named_paths)
-    well_formed = (
-        diff.startswith("--- ")
-        & diff.contains("\n+++ ")
-        & F.col("has_hunk")
-        & (F.col("context_lines") >= MIN_CONTEXT_LINES)
-        & (F.size("removed") > 0)
-    )
-    trials = matched.withColumn("source_path", F.explode_outer(F.when(well_formed, F.array_distinct("named_paths"))))
-    tried = lookup(trials, texts, "source_path").withColumn(
-        "accepted", well_formed & holds(F.forall("removed", lambda line: F.col("source_text").contains(line)))
-    )
-    tried = tried.drop("source_text", "source_path", "sources")
-    best = top_per_key(tried, ["source_run_id", "call_id"], [F.desc("accepted")])
-    return best.withColumns(
+
+    # One trial per named file. A patch with none worth trying keeps one row, which finds no text.
+    candidates = F.explode_outer(F.when(F.col("well_formed"), F.array_distinct("named_paths")))
+    trials = patches.withColumn("named_paths", named_paths).withColumn("source_path", candidates)
+    accepted = text.isNotNull() & F.forall("removed", lambda line: text.contains(line))
+    tried = lookup(trials, texts, "source_path").withColumn("accepted", accepted).drop("source_text", "sources")
+    return top_per_key(tried, ["source_run_id", "call_id"], [F.desc("accepted")]).withColumns(
         {
             "removed_lines": F.size("removed"),
             "matching_sources": F.size("named_paths"),
-            "suggested_diff": F.when(F.col("accepted"), clipped(diff, MAX_DIFF_CHARS)).otherwise(""),
+            "suggested_diff": F.when(F.col("accepted"), clipped("diff", MAX_DIFF_CHARS)).otherwise(""),
         }
     )
 

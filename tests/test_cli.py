@@ -25,7 +25,7 @@ def test_an_ingested_run_of_a_starter_job_ends_as_a_published_report(spark, lake
     command("ingest", tmp_path / "exports")
     command("cycle", "--now", "2025-04-01")
     command("export", tmp_path / "documents")
-    command("stream", "customer-values")
+    command("stream", "customer-values", "--files-per-batch", 1)
     command("show", "customer_values", "--output", tmp_path / "values")
 
     (document,) = (json.loads(path.read_text()) for path in (tmp_path / "documents").glob("*/*.json"))

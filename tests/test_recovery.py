@@ -1,11 +1,14 @@
-"""A cycle that is stopped after any of its writes ends like one that was never stopped."""
+"""Results are the same after a stop between any two writes, and after losing what executors held."""
 
 import json
 
+import pytest
+
 from runaudit.jobs.analyzer import Analyzer
 from runaudit.jobs.cycle import run_cycle
 from runaudit.operators.models import LiveModel
 from runaudit.operators.policies import Policy
+from runaudit.plans.catalog import queries
 from runaudit.sources import tables
 from tests import builders as b
 
@@ -50,3 +53,12 @@ def test_stopping_after_every_write_loses_nothing_and_repeats_no_call(store_of,
     scores = b.rows(interrupted.read(tables.RUN_REPORTS), "source_run_id", "score")
     assert scores == [(1, 50), (2, 80), (3, 55), (4, 80)]
     assert sorted((tmp_path / "interrupted").read_text().splitlines()) == ["FAILED 1600", *["SUCCESS 1600"] * 3]
+
+
+@pytest.mark.parametrize("name", ["duration_baselines", "filter_reports", "sample_outputs", "downstream_impact"])
+def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, sample_dir, name):
+    result = queries()[name](spark, sample_dir)
+    before = sorted(map(repr, result.collect()))
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and sorted(map(repr, result.collect())) == before
