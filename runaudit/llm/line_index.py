@@ -26,18 +26,18 @@ from pyspark.sql import functions as F
 from runaudit.llm import frames
 from runaudit.llm.frames import DOCUMENT, attach, corpus, let, stored
 from runaudit.llm.hashing import slices
-from runaudit.operators.relational import lookup, union_all
+from runaudit.operators.relational import lookup
 from runaudit.session import hadoop_path, scratch_folder, staging
 
 
 class Run(NamedTuple):
-    """The counts of the batches from ``first`` to ``last``. All of this is in the name of its folder."""
+    """The counts of the batches from ``first`` to ``last``. All of this is in its ``name``."""
 
     first: int
     last: int
     level: int
     buckets: int
-    path: str
+    name: str
 
 
 @dataclass(frozen=True)
@@ -76,13 +76,13 @@ class LineIndex:
         if all(run.last < batch for run in runs):
             buckets = runs[0].buckets if runs else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             counts = lines.select("hash", *DOCUMENT).distinct().groupBy("hash").agg(F.count("*").alias("documents"))
-            unsettled = counts.join(self._boilerplate(runs).hint("merge"), "hash", "left_anti")
+            unsettled = counts.join(self._boilerplate().hint("merge"), "hash", "left_anti")
             self._write(unsettled, batch, batch, 0, buckets)
         self._compact()
 
     def clean_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """As ``clean``, given the ``line_hashes`` of the documents."""
-        dropped = lookup(lines, self._boilerplate(self.runs()), "hash", "left_semi")
+        dropped = lookup(lines, self._boilerplate(), "hash", "left_semi")
         numbers = stored(dropped.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
 
         def kept(parts: Column) -> Column:
@@ -97,6 +97,10 @@ class LineIndex:
         }
         return attach(docs, numbers).withColumns(results)
 
+    def counts(self) -> DataFrame:
+        """The number of ``documents`` recorded for each line ``hash``, exact below ``min_documents``."""
+        return self._merged(self.runs())
+
     def runs(self) -> list[Run]:
         """The runs in use, oldest first."""
         written = self._written()
@@ -114,34 +118,38 @@ class LineIndex:
                 self._write(self._merged(full), full[0].first, full[-1].last, level + 1, full[0].buckets)
             level += 1
 
-    def _boilerplate(self, runs: list[Run]) -> DataFrame:
-        if not runs:
-            return self.spark.range(0).select(F.lit(b"").alias("hash"))
-        return self._merged(runs).where(F.col("documents") >= self.min_documents).select("hash")
+    def _boilerplate(self) -> DataFrame:
+        return self.counts().where(F.col("documents") >= self.min_documents).select("hash")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        return union_all(map(self._read, runs)).groupBy("hash").agg(F.sum("documents").alias("documents"))
+        """The summed counts of the runs. As partitions of one table they are merged bucket by bucket.
+
+        A union would not do: Spark 4.1 takes one of bucketed scans to be bucketed, but does not read it so.
+        """
+        if not runs:
+            return self.spark.range(0).select(F.lit(b"").alias("hash"), F.col("id").alias("documents"))
+        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        with self._table_name() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} (hash binary, documents long, run string) USING parquet PARTITIONED BY (run) "
+                f"CLUSTERED BY (hash) SORTED BY (hash) INTO {runs[0].buckets} BUCKETS LOCATION '{location}'"
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION (run = '{run.name}')" for run in runs))
+            return self.spark.table(table).groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def _written(self) -> list[Run]:
-        file_system, markers = hadoop_path(self.spark, f"{self.folder}/run_*/_SUCCESS")
-        names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-        return sorted(Run(*map(int, name.split("_")[1:5]), f"{self.folder}/{name}") for name in names)
+        file_system, markers = hadoop_path(self.spark, f"{self.folder}/run=*/_SUCCESS")
+        folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+        names = [folder.removeprefix("run=") for folder in folders]
+        return sorted(Run(*map(int, name.split("_")[:4]), name) for name in names)
 
     def _write(self, counts: DataFrame, first: int, last: int, level: int, buckets: int) -> None:
         # The random ending keeps a retry clear of what a failed attempt left behind.
-        path = f"{self.folder}/run_{first}_{last}_{level}_{buckets}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/run={first}_{last}_{level}_{buckets}_{uuid.uuid4().hex[:8]}"
         writer = counts.repartition(buckets, "hash").write.bucketBy(buckets, "hash").sortBy("hash")
-        with self._table_name() as name:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).saveAsTable(name, "parquet", path=path)
-
-    def _read(self, run: Run) -> DataFrame:
-        location = run.path.replace("\\", "\\\\").replace("'", "\\'")
-        with self._table_name() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} (hash binary, documents long) USING parquet "
-                f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self.spark.table(name)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with self._table_name() as table:
+            writer.saveAsTable(table, "parquet", path=path)
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
