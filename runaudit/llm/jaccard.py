@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.llm.components import smallest_reachable
@@ -103,7 +103,8 @@ def links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
         matrix = _Matrix(docs, similarity, stage)
         classes = stage(matrix.members.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("class_id")))
         found = matrix.multiply(matrix.tile_pairs(matrix.blocks.withColumn("settled", F.lit(False))), spanning=False)
-        named = lookup(found.distinct(), classes.toDF("a", "size", "one"), "a")
+        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "overlap").distinct()
+        named = lookup(found, classes.toDF("a", "size", "one"), "a")
         named = lookup(named, classes.toDF("b", "other_size", "other"), "b")
         pairs = named.select(
             F.least("one", "other").alias("class_id"),
