@@ -49,7 +49,7 @@ def train(
     docs: DataFrame,
     ratings: DataFrame,
     n_grades: int,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     bounds: SampleBounds = SampleBounds(examples=10_000),
 ) -> LinearModel:
     """Fit the model to a sample, within ``bounds``, of ``ratings`` (``doc_id``, and ``grade`` from 0, the worst).

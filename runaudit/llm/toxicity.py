@@ -19,7 +19,7 @@ from runaudit.llm.hashing import distinct
 from runaudit.llm.linear import Features, LinearModel, SampleBounds
 from runaudit.session import staging
 
-GRAM_SIZES = (3, 4, 5)
+GRAM_SIZES = (4, 5, 6)
 HASH_BITS = 21
 BUCKETS = 1 << HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -58,9 +58,9 @@ def gram_buckets(text: str) -> np.ndarray:
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    smoothing: float = 10.0,
-    min_evidence: float = 15.0,
-    penalty: float = 10.0,
+    smoothing: float = 5.0,
+    min_evidence: float = 10.0,
+    penalty: float = 1.0,
     bounds: SampleBounds = SampleBounds(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
