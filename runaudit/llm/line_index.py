@@ -76,14 +76,16 @@ class LineIndex:
         if all(run.last < batch for run in runs):
             buckets = runs[0].buckets if runs else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             counts = lines.select("hash", *DOCUMENT).distinct().groupBy("hash").agg(F.count("*").alias("documents"))
-            unsettled = counts.join(self._boilerplate().hint("merge"), "hash", "left_anti")
-            self._write(unsettled, batch, batch, 0, buckets)
+            with self.merged(runs) as known:
+                unsettled = counts.join(self._boilerplate(known).hint("merge"), "hash", "left_anti")
+                self._write(unsettled, batch, batch, 0, buckets)
         self._compact()
 
     def clean_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """As ``clean``, given the ``line_hashes`` of the documents."""
-        dropped = lookup(lines, self._boilerplate(), "hash", "left_semi")
-        numbers = stored(dropped.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
+        with self.merged(self.runs()) as known:
+            dropped = lookup(lines, self._boilerplate(known), "hash", "left_semi").groupBy(*DOCUMENT)
+            numbers = stored(dropped.agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
 
         def kept(parts: Column) -> Column:
             staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "dropped_lines")
@@ -97,9 +99,24 @@ class LineIndex:
         }
         return attach(docs, numbers).withColumns(results)
 
-    def counts(self) -> DataFrame:
-        """The number of ``documents`` recorded for each line ``hash``, exact below ``min_documents``."""
-        return self._merged(self.runs())
+    @contextmanager
+    def merged(self, runs: list[Run]) -> Iterator[DataFrame]:
+        """The ``documents`` that the runs count for each line ``hash``, readable until the block ends.
+
+        As partitions of one table the runs are merged bucket by bucket. A union would not do: Spark 4.1 takes one
+        of bucketed scans to be bucketed, but does not read it so.
+        """
+        if not runs:
+            yield self.spark.range(0).select(F.lit(b"").alias("hash"), F.col("id").alias("documents"))
+            return
+        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        with self._table_name() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} (hash binary, documents long, run string) USING parquet PARTITIONED BY (run) "
+                f"CLUSTERED BY (hash) SORTED BY (hash) INTO {runs[0].buckets} BUCKETS LOCATION '{location}'"
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION (run = '{run.name}')" for run in runs))
+            yield self.spark.table(table).groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def runs(self) -> list[Run]:
         """The runs in use, oldest first."""
@@ -115,27 +132,12 @@ class LineIndex:
         while any(run.level >= level for run in self.runs()):
             full = [run for run in self.runs() if run.level == level]
             if len(full) >= self.fanout:
-                self._write(self._merged(full), full[0].first, full[-1].last, level + 1, full[0].buckets)
+                with self.merged(full) as counts:
+                    self._write(counts, full[0].first, full[-1].last, level + 1, full[0].buckets)
             level += 1
 
-    def _boilerplate(self) -> DataFrame:
-        return self.counts().where(F.col("documents") >= self.min_documents).select("hash")
-
-    def _merged(self, runs: list[Run]) -> DataFrame:
-        """The summed counts of the runs. As partitions of one table they are merged bucket by bucket.
-
-        A union would not do: Spark 4.1 takes one of bucketed scans to be bucketed, but does not read it so.
-        """
-        if not runs:
-            return self.spark.range(0).select(F.lit(b"").alias("hash"), F.col("id").alias("documents"))
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        with self._table_name() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} (hash binary, documents long, run string) USING parquet PARTITIONED BY (run) "
-                f"CLUSTERED BY (hash) SORTED BY (hash) INTO {runs[0].buckets} BUCKETS LOCATION '{location}'"
-            )
-            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION (run = '{run.name}')" for run in runs))
-            return self.spark.table(table).groupBy("hash").agg(F.sum("documents").alias("documents"))
+    def _boilerplate(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("documents") >= self.min_documents).select("hash")
 
     def _written(self) -> list[Run]:
         file_system, markers = hadoop_path(self.spark, f"{self.folder}/run=*/_SUCCESS")

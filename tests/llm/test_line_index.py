@@ -56,9 +56,9 @@ def test_runs_are_merged_without_a_shuffle(spark, docs_of, tmp_path):
     assert results(index.clean(docs_of([(1, "a")]))) == [(1, "a", 1, [])]
     for batch in range(2):
         index.add(docs_of([(batch, "a")]), batch)
-    merged = index.counts()
-    assert [row.documents for row in merged.collect()] == [2]
-    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    with index.merged(index.runs()) as merged:
+        assert [row.documents for row in merged.collect()] == [2]
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_query_equals_plain_counting(spark, sample_dir, sample_rows):
