@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 import inspect
+import json
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from runaudit.functions.messages import DEFAULT_LOCALE, LOCALES, SCENARIOS
-from runaudit.jobs import asking, ingestion, installer, lifetime_value, publishing, registration, watcher
+from runaudit.functions.scoring import Thresholds
+from runaudit.jobs import (
+    analyzer,
+    asking,
+    ingestion,
+    installer,
+    lifetime_value,
+    publishing,
+    registration,
+    table_audit,
+    watcher,
+)
 from runaudit.jobs.analyzer import Analyzer
+from runaudit.jobs.console import find_reports, job_overview
 from runaudit.jobs.cycle import run_cycle
 from runaudit.operators import policies
 from runaudit.operators.models import LiveModel, Model, RecordedModel
+from runaudit.operators.targets import LIFETIME_VALUES, Target
 from runaudit.plans.catalog import queries
 from runaudit.session import build_session
 from runaudit.sources import tables
@@ -43,7 +57,10 @@ STREAMS = {
 }
 STORED_TABLES = {
     member.name: member
-    for module in (tables, asking, ingestion, publishing, registration, alerts, feed, totals)
+    for module in (
+        *(tables, alerts, feed, totals),
+        *(analyzer, asking, ingestion, lifetime_value, publishing, registration, table_audit),
+    )
     for member in vars(module).values()
     if isinstance(member, tables.Table)
 }
@@ -68,8 +85,10 @@ def _policy(store: Store, options: Namespace) -> policies.Policy:
 
 
 def _analyzer(store: Store, options: Namespace) -> Analyzer:
+    if options.routed:
+        return Analyzer(None, _model(store, options), target=options.target)
     policy = _policy(store, options)
-    return Analyzer(policy, _model(store, options), policy.thresholds)
+    return Analyzer(policy, _model(store, options), policy.thresholds, options.target)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -159,10 +178,14 @@ def stream(options: Namespace) -> None:
     start, *followed = STREAMS[options.name]
     arguments = {"every": POLL_INTERVAL if options.follow else None}
     if start is feed.start_audit:
-        arguments["analyzer"] = _analyzer(store, options)
+        arguments["current_analyzer"] = lambda: _analyzer(store, options)
     elif start is alerts.start_duration_alerts:
         arguments["rule"] = _policy(store, options).baseline
-    feeds = [store.lake.stream(table, options.files_per_batch) for table in followed]
+    size = options.files_per_batch
+    feeds = [
+        ingestion.run_feed(store, size) if table == tables.JOB_RUNS else store.lake.stream(table, size)
+        for table in followed
+    ]
     start(*feeds, store, **arguments).awaitTermination()
 
 
@@ -171,9 +194,42 @@ def show(options: Namespace) -> None:
     _deliver(_store(options).read(STORED_TABLES[options.table]), options)
 
 
+def jobs(options: Namespace) -> None:
+    """Show each watched job's watcher state, queue and reports."""
+    _deliver(job_overview(_store(options)), options)
+
+
+def report(options: Namespace) -> None:
+    """Print the reports of some runs as JSON lines, each with its evidence and stored metrics."""
+    for line in find_reports(_store(options), options.run_ids).toJSON().toLocalIterator():
+        print(line)
+
+
+def audit_tables(options: Namespace) -> None:
+    """Hold any tables against the quality checks and store their metrics."""
+    _deliver(table_audit.audit_tables(_store(options), options.targets, options.now), options)
+
+
 def query(options: Namespace) -> None:
-    """Show or save the result of a ready-made query on the delivered tables."""
-    _deliver(queries()[options.name](build_session(), options.data), options)
+    """Show or save the result of a ready-made query on the delivered tables, or on an installation's."""
+    function, arguments = queries()[options.name], dict(options.set)
+    _, _, *accepted = inspect.signature(function).parameters
+    if unknown := sorted(arguments.keys() - set(accepted)):
+        raise ValueError(f"{options.name} takes {', '.join(accepted) or 'no arguments'}, not {', '.join(unknown)}")
+    if "now" in accepted:
+        arguments["now"] = options.now
+    data = _store(options).as_lake() if options.warehouse else options.data
+    _deliver(function(build_session(), data, **arguments), options)
+
+
+def _argument(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
+def _target(text: str) -> Target:
+    readers = {"key": tuple, "input_key": tuple, "audit_day": date.fromisoformat, "thresholds": lambda own: Thresholds(**own)}
+    return Target(**{name: readers.get(name, str)(value) for name, value in json.loads(text).items()})
 
 
 def _moment(text: str) -> datetime:
@@ -183,11 +239,13 @@ def _moment(text: str) -> datetime:
 
 def _parser() -> ArgumentParser:
     data, stored, model, output = (ArgumentParser(add_help=False) for _ in range(4))
-    data.add_argument("--data", required=True, help="folder of the delivered tables")
+    data.add_argument("--data", required=True, help="folder of the delivered tables, or catalog:<schema>")
     stored.add_argument("--warehouse", required=True, help="folder in which the service keeps its tables")
-    stored.add_argument("--schema", default=installer.DEFAULT_SCHEMA, help="name of the installation")
-    stored.add_argument("--now", type=_moment, default=datetime.now(timezone.utc), help="time to stamp on rows")
+    data.add_argument("--schema", default=installer.DEFAULT_SCHEMA, help="name of the installation")
+    data.add_argument("--now", type=_moment, default=datetime.now(timezone.utc), help="time to stamp on rows")
     model.add_argument("--policy", default=policies.CURRENT, help="name of the policy file to judge by")
+    model.add_argument("--routed", action="store_true", help="judge each run by the policy routed to its job")
+    model.add_argument("--target", type=_target, default=LIFETIME_VALUES, help="table to measure, as JSON")
     model.add_argument("--model-url", help=f"chat-completions URL (token in ${TOKEN_VARIABLE}); else replay calls")
     model.add_argument("--model-name", default="default", help="model to ask for at that URL")
     model.add_argument("--concurrency", type=int, default=LiveModel.concurrency, help="model calls in flight")
@@ -222,7 +280,13 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--follow", action="store_true", help="keep running, with a batch every two minutes")
     streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     add(show, stored, output).add_argument("table", choices=sorted(STORED_TABLES))
-    add(query, output).add_argument("name", choices=sorted(queries()))
+    add(jobs, stored, output)
+    add(report, stored).add_argument("run_ids", type=int, nargs="+")
+    add(audit_tables, stored, output).add_argument("targets", type=_target, nargs="+", help="each table as JSON")
+    asking_for = add(query, output)
+    asking_for.add_argument("name", choices=sorted(queries()))
+    asking_for.add_argument("--warehouse", help="read the tables as the installation in this folder has them")
+    asking_for.add_argument("--set", type=_argument, action="append", default=[], metavar="NAME=JSON")
     return parser
 
 

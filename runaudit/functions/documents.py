@@ -21,7 +21,8 @@ def parse_document(text: Column | str, ddl_type: str) -> Column:
 
     ``damaged`` is not null if some part had the wrong type; ``value`` then holds the other parts.
     """
-    # Spark's parser ignores whatever follows a value. A field placed after the text is reached only if
-    # nothing but that one value came before it.
+    # Spark's parser ignores whatever follows a value. So the text must read as one value both inside an object
+    # and inside an array: no continuation of a value is valid in the two at once.
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"value {ddl_type}, whole boolean, damaged string", _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.from_json(F.when(alone, wrapped), f"value {ddl_type}, whole boolean, damaged string", _STRICT)

@@ -20,11 +20,11 @@ MAX_SCORE = 100.0
 class Thresholds:
     """The limits of the checks and the lowest score of each severity.
 
-    Give a column instead of a number to judge each row by its own policy.
+    Give a column instead of a number to judge each row by its own policy, and None to leave a check out.
     """
 
-    min_completeness: float | Column = 0.99
-    max_freshness_days: float | Column = 1.0
+    min_completeness: float | Column | None = 0.99
+    max_freshness_days: float | Column | None = 1.0
     critical: float | Column = 80.0
     high: float | Column = 60.0
     medium: float | Column = 30.0

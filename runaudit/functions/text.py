@@ -29,9 +29,9 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clipped(text: Column | str, characters: int) -> Column:
-    """The text cut to the width of the field that will hold it."""
-    return F.substring(text, 1, characters)
+def clipped(text: Column | str, characters: int | None) -> Column:
+    """The text cut to the width of the field that will hold it, if that has one."""
+    return as_column(text) if characters is None else F.substring(text, 1, characters)
 
 
 def without_first(text: Column, characters: int = 1) -> Column:

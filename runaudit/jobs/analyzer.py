@@ -3,42 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import instant
-from runaudit.functions.columns import holds, named
+from runaudit.functions.columns import named
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds
 from runaudit.jobs.asking import REVIEW_REPLIES, ask_for_reviews
-from runaudit.operators import patches, quality, queue, reports, reviews, snapshots
+from runaudit.operators import patches, policies, quality, queue, reports, reviews, snapshots
 from runaudit.operators.models import Model
 from runaudit.operators.policies import Policy
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import finished_records, one_per_run, with_sources
+from runaudit.operators.targets import LIFETIME_VALUES, Target
 from runaudit.session import Stage, concurrently, staging
 from runaudit.sources import tables
 from runaudit.sources.store import Store
-from runaudit.sources.tables import Table
+from runaudit.sources.tables import BY_RUN, END_DATE, Table
 
 RUN_FACTS = ("run_id", "end_date", "duration_ms", "result_state", "succeeded", "sources", "has_sources")
+REPORT_POLICIES = Table("report_policies", "source_run_id bigint, report_id string, policy_name string", BY_RUN, END_DATE)
 
 
 def _keys(runs: DataFrame) -> DataFrame:
-    return runs.select(F.col("run_id").alias("source_run_id"))
+    return runs.select(F.col("run_id").alias("source_run_id"), END_DATE)
 
 
-def _measured(store: Store, runs: DataFrame) -> DataFrame:
-    events = quality.of_successes(store.read(tables.CUSTOMER_EVENTS), runs)
-    outputs = quality.of_successes(store.read(tables.CUSTOMER_LTV), runs)
-    return quality.with_measurements(runs, events, outputs)
+def target_tables(store: Store, target: Target) -> tuple[DataFrame | None, DataFrame]:
+    """A target's input, if it has one, and its output. The customer tables include what jobs wrote here."""
+    own = {table.name: table for table in tables.CUSTOMER_TABLES}
 
+    def read(name: str) -> DataFrame:
+        return store.read(own[name]) if name in own else store.lake.named(name)
 
-def store_snapshots(store: Store, runs: DataFrame, files: DataFrame, now: datetime) -> DataFrame:
+    return read(target.input_table) if target.input_table else None, read(target.table)
+
+
+def store_snapshots(
+    store: Store, runs: DataFrame, files: DataFrame, now: datetime, max_chars: int | None = None
+) -> DataFrame:
     """Replace the snapshots of ``runs``, also of those that no longer have a source. Returns the new ones."""
-    captured = snapshots.capture(runs, files).withColumn("captured_at", instant(now))
+    captured = snapshots.capture(runs, files, max_chars).withColumn("captured_at", instant(now))
     return store.replace_by_key(tables.SOURCE_SNAPSHOTS, captured, _keys(runs))
 
 
@@ -52,11 +60,16 @@ def store_metrics(
 
 @dataclass(frozen=True)
 class Analyzer:
-    """Judges runs: their output by the thresholds, and their code by a model that is given the policy."""
+    """Judges runs: the ``target`` they wrote by the thresholds, and their whole code by a model given the policy.
+
+    Without a ``policy``, each run is judged by the rules and thresholds of the one routed to its job. The policy
+    files are then read anew in every pass.
+    """
 
-    policy: Policy
+    policy: Policy | None
     model: Model
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    target: Target = LIFETIME_VALUES
 
     def analyze(self, store: Store, now: datetime, records: DataFrame | None = None) -> list[Table]:
         """Report on each PENDING or RUNNING request whose run is finished, and complete it.
@@ -75,29 +88,38 @@ class Analyzer:
         if records is None:
             records = finished_records(store.read(tables.JOB_RUNS))
         with staging(store.spark) as stage:
-            work = stage(self._open_requests(store, records, stage))
-            unreported = work.where(~F.col("reported")).drop("source_run_id")
+            work = stage(_open_requests(store, records, stage))
+            judged, analyzer = self._with_policy(store, work, stage)
+            stored = store.matching(tables.RUN_REPORTS, _keys(work)).select(*named(answer_id="report_id"))
+            answered = reports.report_id("run_id", analyzer.policy) == F.col("answer_id")
+            unreported = stage(judged.join(stored, answered, "left_anti").drop("source_run_id"))
             if not unreported.isEmpty():
-                yield from self._report(store, unreported, now, stage)
+                yield from analyzer._report(store, unreported, now, stage)
             store.upsert(tables.ANALYSIS_REQUESTS, queue.moved_to(work, queue.COMPLETED, now))
             yield tables.ANALYSIS_REQUESTS
 
-    def _open_requests(self, store: Store, records: DataFrame, stage: Stage) -> DataFrame:
-        """The open requests with their runs. They are staged first, so that the history is only scanned."""
-        waiting = stage(store.read(tables.ANALYSIS_REQUESTS).where(queue.has_status(queue.PENDING, queue.RUNNING)))
-        stored_ids = store.matching(tables.RUN_REPORTS, waiting).select("source_run_id", "report_id")
-        reported = holds(F.col("report_id") == reports.report_id("source_run_id", self.policy)).alias("reported")
-
-        requests = waiting.withColumn("run_id", F.col("source_run_id"))
-        runs = one_per_run(lookup(records.drop("scenario"), requests, "run_id", "left_semi"))
-        matched = requests.join(stored_ids, "source_run_id", "left").join(runs, "run_id")
-        return with_sources(matched, store.read(tables.JOB_CATALOG)).select(*waiting.columns, *RUN_FACTS, reported)
+    def _with_policy(self, store: Store, work: DataFrame, stage: Stage) -> tuple[DataFrame, Analyzer]:
+        """The work and the analyzer for it, which has a policy and only the thresholds that apply."""
+        policy, thresholds = self.policy, self.thresholds
+        if policy is None:
+            known = stage(policies.parse(store.read(tables.WORKSPACE_FILES)))
+            catalog, watched = store.read(tables.JOB_CATALOG), store.read(tables.WATCHED_JOBS)
+            work, policy = policies.with_routed_policy(work, catalog, watched, known)
+            thresholds = policy.thresholds
+        return work, replace(self, policy=policy, thresholds=self.target.applicable(thresholds))
+
+    def _measured(self, store: Store, runs: DataFrame) -> DataFrame:
+        inputs, outputs = (
+            None if rows is None else quality.of_successes(rows, runs, self.target.run)
+            for rows in target_tables(store, self.target)
+        )
+        return quality.with_measurements(runs, inputs, outputs, self.target)
 
     def _report(self, store: Store, runs: DataFrame, now: datetime, stage: Stage) -> Iterator[Table]:
         # One reading of the files serves the snapshots, the prompts and the check of the patches.
         files = store.read(tables.WORKSPACE_FILES)
         measured, _ = concurrently(
-            store.spark, lambda: stage(_measured(store, runs)), lambda: store_snapshots(store, runs, files, now)
+            store.spark, lambda: stage(self._measured(store, runs)), lambda: store_snapshots(store, runs, files, now)
         )
         yield tables.SOURCE_SNAPSHOTS
 
@@ -105,16 +127,30 @@ class Analyzer:
         replies = ask_for_reviews(store, runs, snapshots.with_task_sources(measured, files), prompt, self.model)
         yield REVIEW_REPLIES
 
-        verified = stage(patches.verify(reviews.with_sections(replies), runs, snapshots.snapshot_texts(files)))
+        verified = stage(patches.verify(reviews.with_sections(replies), runs, snapshots.file_texts(files)))
         review = named(run_id="source_run_id", semantic_failed=reviews.is_breach("verdict"))
         reviewed = verified.select(*review, "finding", "call_error", "suggested_diff", "endpoint")
         assessed = measured.join(reviewed, "run_id")
+        calls_made = verified.where(F.isnotnull("invoked_at"))
         concurrently(
             store.spark,
-            lambda: store.insert_missing(tables.INVOCATION_LOG, patches.invocation_log(verified)),
+            lambda: store.upsert(tables.INVOCATION_LOG, patches.invocation_log(calls_made)),
             lambda: store_metrics(store, assessed, now, self.thresholds),
         )
         yield from (tables.INVOCATION_LOG, tables.QUALITY_METRICS)
 
+        if "policy_name" in runs.columns:
+            names = runs.withColumns({"source_run_id": F.col("run_id"), "report_id": reports.report_id("run_id", self.policy)})
+            store.upsert(REPORT_POLICIES, names)
+            yield REPORT_POLICIES
         store.upsert(tables.RUN_REPORTS, reports.assemble(assessed, self.policy, now, self.thresholds))
         yield tables.RUN_REPORTS
+
+
+def _open_requests(store: Store, records: DataFrame, stage: Stage) -> DataFrame:
+    """The open requests with their runs. They are staged first, so that the run records are only scanned."""
+    waiting = stage(store.open_rows(tables.ANALYSIS_REQUESTS))
+    requests = waiting.withColumn("run_id", F.col("source_run_id"))
+    runs = one_per_run(lookup(records.drop("scenario"), requests, "run_id", "left_semi"))
+    matched = with_sources(requests.join(runs, "run_id"), store.read(tables.JOB_CATALOG))
+    return matched.select(*waiting.columns, *RUN_FACTS)

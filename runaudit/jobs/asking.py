@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.functions.clock import utc_date
 from runaudit.operators import questions, reviews, snapshots
 from runaudit.operators.models import REPLY_DDL, Model
 from runaudit.operators.policies import Policy
-from runaudit.session import checkpointed
+from runaudit.session import Stage, checkpointed, staging
+from runaudit.sources import tables
 from runaudit.sources.store import Store
-from runaudit.sources.tables import BY_REQUEST, BY_RUN, CONSOLE_REQUESTS, RUN_REPORTS, WORKSPACE_FILES, Table
+from runaudit.sources.tables import BY_REQUEST, BY_RUN, DAY, END_DATE, Table
+
+REVIEW_REPLIES = Table("review_replies", f"source_run_id bigint, call_id bigint, {REPLY_DDL}", BY_RUN, END_DATE)
+QUESTION_REPLIES = Table("question_replies", f"request_id bigint, call_id bigint, {REPLY_DDL}", BY_REQUEST, DAY)
 
-REVIEW_REPLIES = Table("review_replies", f"source_run_id bigint, call_id bigint, {REPLY_DDL}", BY_RUN)
-QUESTION_REPLIES = Table("question_replies", f"request_id bigint, call_id bigint, {REPLY_DDL}", BY_REQUEST)
+
+def _portions(calls: DataFrame, size: int | None, stage: Stage) -> Iterator[DataFrame]:
+    """The calls in portions of about ``size``. Their ids are hashes, so equal ranges hold equal shares."""
+    if size is None:
+        yield calls
+        return
+    waiting = stage(calls.repartition("call_id").sortWithinPartitions("call_id"))
+    portions = math.ceil(waiting.count() / size)
+    for number in range(portions):
+        first, end = ((edge << 64) // portions - (1 << 63) for edge in (number, number + 1))
+        yield waiting.where(F.col("call_id").between(first, end - 1))
 
 
 def ask(
@@ -22,30 +39,38 @@ def ask(
     """The stored replies about ``subjects``, after calling the model for the prompts it has not seen.
 
     A call is identified by its subject's key, the model's name and the prompt. A changed prompt is asked
-    anew, while a failed call is not retried. Only the calls of an unfinished write can be made twice.
+    anew, while a failed call is not retried. Replies are stored portion by portion, so a crash repeats only
+    the calls of one portion.
     """
     (key,) = table.key
-    calls = prompts.select(key, "prompt", F.xxhash64(key, F.lit(model.name), "prompt").alias("call_id"))
+    calls = prompts.withColumn("call_id", F.xxhash64(key, F.lit(model.name), "prompt"))
     unseen = calls.join(store.matching(table, subjects), [key, "call_id"], "left_anti")
-    store.upsert(table, model.respond(unseen, key, max_tokens))
+    with staging(store.spark) as stage:
+        for portion in _portions(unseen, model.calls_per_write, stage):
+            store.upsert(table, model.respond(portion, key, max_tokens))
     return store.matching(table, subjects)
 
 
 def ask_for_reviews(store: Store, runs: DataFrame, shown: DataFrame, prompt: Column, model: Model) -> DataFrame:
     """The stored review of each of ``runs``, asked for with ``prompt`` on that run's row in ``shown``."""
-    key = F.col("run_id").alias("source_run_id")
-    prompts = shown.select(key, prompt.alias("prompt"))
-    return ask(store, REVIEW_REPLIES, runs.select(key), prompts, model, reviews.MAX_REVIEW_TOKENS)
+    run = F.col("run_id").alias("source_run_id"), END_DATE
+    prompts = shown.select(*run, prompt.alias("prompt"))
+    return ask(store, REVIEW_REPLIES, runs.select(*run), prompts, model, reviews.MAX_REVIEW_TOKENS)
 
 
-def review_sources(store: Store, runs: DataFrame, policy: Policy, model: Model) -> DataFrame:
+def review_sources(
+    store: Store, runs: DataFrame, policy: Policy, model: Model, max_chars: int | None = None
+) -> DataFrame:
     """The model's reply for each run, given only the business rules and the run's readable sources."""
-    shown = snapshots.with_task_sources(runs, store.read(WORKSPACE_FILES), keep_notes=False)
+    files = store.read(tables.WORKSPACE_FILES)
+    shown = snapshots.with_task_sources(runs, files, keep_notes=False, max_chars=max_chars)
     return ask_for_reviews(store, runs, shown, reviews.source_prompt(policy), model)
 
 
 def answer_questions(store: Store, model: Model) -> DataFrame:
     """The answer to each question from the console, or why there is none. Only fit ones are sent."""
-    asked = checkpointed(questions.asked(store.read(CONSOLE_REQUESTS)))
-    prompts = questions.prompts(asked, store.read(RUN_REPORTS))
-    return questions.outcomes(asked, ask(store, QUESTION_REPLIES, asked, prompts, model, questions.MAX_ANSWER_TOKENS))
+    asked = checkpointed(questions.asked(store.read(tables.CONSOLE_REQUESTS)))
+    days = asked.select("request_id", utc_date("received_at").alias(DAY))
+    prompts = questions.prompts(asked, store.read(tables.RUN_REPORTS)).select("request_id", "prompt")
+    replies = ask(store, QUESTION_REPLIES, days, prompts.join(days, "request_id"), model, questions.MAX_ANSWER_TOKENS)
+    return questions.outcomes(asked, replies)

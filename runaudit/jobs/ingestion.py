@@ -5,31 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.functions.clock import utc_date
 from runaudit.functions.columns import named, present
 from runaudit.functions.text import fingerprint
 from runaudit.operators.runs import one_per_run, scenario_of
-from runaudit.session import concurrently, staging
+from runaudit.session import concurrently, hadoop_path, staging
 from runaudit.sources.exports import read_code_folder, read_run_exports
 from runaudit.sources.store import Store
-from runaudit.sources.tables import JOB_RUNS, WORKSPACE_FILES, Table
+from runaudit.sources.tables import END_DATE, JOB_RUNS, SHARDS, WORKSPACE_FILES, Table
 
-BROKEN_LINES = Table("broken_export_lines", "line_hash string, broken_line string", ("line_hash",))
+BROKEN_LINES = Table("broken_export_lines", "line_hash string, broken_line string", ("line_hash",), "line_hash", SHARDS)
+
+
+def _arrivals(store: Store) -> str:
+    return f"{store.root}/ingested_runs"
 
 
 def ingest_runs(store: Store, export_folder: str) -> None:
-    """Store the runs not seen before and set broken lines aside. Loading a file twice adds nothing."""
+    """Store the runs not seen before and set broken lines aside. Loading a file twice adds nothing.
+
+    New runs are put on the run feed before they are stored. A crash can so repeat one there, but not lose it.
+    """
+
+    def load(runs: DataFrame) -> None:
+        unseen = stage(store.missing(JOB_RUNS, runs.withColumn(END_DATE, utc_date(F.timestamp_millis("end_ms")))))
+        unseen.write.parquet(_arrivals(store), "append")
+        store.append(JOB_RUNS, unseen)
+
     with staging(store.spark) as stage:
         parsed = stage(read_run_exports(store.spark, export_folder))
         broken = parsed.where(F.isnotnull("broken_line")).select("broken_line").distinct()
         concurrently(
             store.spark,
             lambda: store.insert_missing(BROKEN_LINES, broken.withColumn("line_hash", fingerprint("broken_line"))),
-            lambda: store.insert_missing(JOB_RUNS, one_per_run(parsed.where(F.isnotnull("run")).select("run.*"))),
+            lambda: load(one_per_run(parsed.where(F.isnotnull("run")).select("run.*"))),
         )
 
 
+def run_feed(store: Store, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of run records, both those delivered to the lake and those that ``ingest_runs`` loads."""
+    file_system, folder = hadoop_path(store.spark, _arrivals(store))
+    file_system.mkdirs(folder)
+    ingested = store.spark.readStream.schema(JOB_RUNS.ddl).parquet(_arrivals(store))
+    return store.lake.stream(JOB_RUNS, files_per_batch).unionByName(ingested)
+
+
 def ingest_code(store: Store, folder: str) -> None:
-    """Replace the stored task sources and policies by the files that are now in a folder."""
+    """Replace the loaded task sources and policies by the files that are now in a folder.
+
+    Delivered files stay visible. Where both have a path, the one that was modified later counts.
+    """
     store.overwrite(WORKSPACE_FILES, read_code_folder(store.spark, folder))
 
 

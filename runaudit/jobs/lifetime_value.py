@@ -12,7 +12,10 @@ from runaudit.operators.revenue import RUN_CUSTOMER, lifetime_value
 from runaudit.operators.runs import unsuccessful_runs
 from runaudit.session import staging
 from runaudit.sources.store import Store
-from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS
+from runaudit.sources.tables import CUSTOMER_EVENTS, CUSTOMER_LTV, JOB_RUNS, Table
+
+# The job's own copy of what it last read. Audits never use it: they read the delivered transactions.
+LTV_TRANSACTIONS = Table("ltv_transactions", CUSTOMER_EVENTS.ddl)
 
 
 def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal") -> None:
@@ -20,7 +23,7 @@ def build(store: Store, events: DataFrame, run_id: int, scenario: str = "normal"
     if scenario not in SCENARIOS:
         raise ValueError(f"The scenario must be one of {', '.join(SCENARIOS)}: {scenario!r}")
     run = F.lit(run_id).cast("bigint").alias("source_run_id")
-    values = lifetime_value(store.overwrite(CUSTOMER_EVENTS, events))
+    values = lifetime_value(store.overwrite(LTV_TRANSACTIONS, events))
     tagged = values.select("*", F.lit(scenario).alias("scenario"), run)
     store.replace_by_key(CUSTOMER_LTV, tagged, store.spark.range(1, numPartitions=1).select(run))
 

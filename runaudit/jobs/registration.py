@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from runaudit.operators import edits
+from runaudit.operators.relational import union_all
 from runaudit.session import concurrently, staging
 from runaudit.sources.store import Store
-from runaudit.sources.tables import AUDIT_LOG, BY_REQUEST, JOB_CATALOG, WATCHED_JOBS, Table
+from runaudit.sources.tables import AUDIT_LOG, BY_REQUEST, DAY, JOB_CATALOG, WATCHED_JOBS, Table
 
-REJECTED_EDITS = Table("rejected_edits", "request_id bigint, kind string, job_id bigint, reason string", BY_REQUEST)
+REJECTED_EDITS = Table(
+    "rejected_edits", "request_id bigint, kind string, job_id bigint, reason string", BY_REQUEST, DAY
+)
+
+
+def unseen_edits(step: Store, console: DataFrame) -> DataFrame:
+    """The registrations and updates that have been neither logged nor rejected."""
+    requested = edits.requested(console)
+    seen = union_all(step.matching(table, requested).select("request_id") for table in (AUDIT_LOG, REJECTED_EDITS))
+    return requested.join(seen, "request_id", "left_anti")
+
+
+def record_outcomes(step: Store, judged: DataFrame, watched: DataFrame) -> None:
+    """Store the registry rows that the judged edits make of ``watched``, and each edit's latest outcome."""
+    concurrently(
+        step.spark,
+        lambda: step.replace_by_key(REJECTED_EDITS, edits.rejected(judged), judged),
+        lambda: step.upsert(WATCHED_JOBS, edits.changed_jobs(edits.accepted(judged), watched)),
+        lambda: step.upsert(AUDIT_LOG, edits.audit_events(edits.accepted(judged))),
+    )
 
 
 def apply_edits(step: Store, console: DataFrame) -> None:
@@ -20,14 +40,6 @@ def apply_edits(step: Store, console: DataFrame) -> None:
     """
     if not step.step:
         raise ValueError("Registry edits must be applied in a named step; see Store.once")
-    requested = edits.requested(console)
-    unseen = step.missing(REJECTED_EDITS, step.missing(AUDIT_LOG, requested))
     watched = step.read(WATCHED_JOBS)
     with staging(step.spark) as stage:
-        judged = stage(edits.judge(unseen, watched, step.read(JOB_CATALOG)))
-        concurrently(
-            step.spark,
-            lambda: step.append(REJECTED_EDITS, edits.rejected(judged)),
-            lambda: step.upsert(WATCHED_JOBS, edits.changed_jobs(edits.accepted(judged), watched)),
-            lambda: step.append(AUDIT_LOG, edits.audit_events(edits.accepted(judged))),
-        )
+        record_outcomes(step, stage(edits.judge(unseen_edits(step, console), watched, step.read(JOB_CATALOG))), watched)

@@ -6,12 +6,15 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runaudit.functions.clock import EPOCH, instant, micros
 from runaudit.jobs.installer import installed_locale
-from runaudit.operators import cursors, queue
+from runaudit.jobs.registration import REJECTED_EDITS
+from runaudit.operators import cursors, edits, merges, queue
+from runaudit.operators.relational import union_all
 from runaudit.operators.runs import finished_runs, unsuccessful_runs
-from runaudit.session import staging
+from runaudit.session import checkpointed, staging
 from runaudit.sources import tables
 from runaudit.sources.store import Store
 from runaudit.sources.tables import ANALYSIS_REQUESTS, WATCHER_STATE, Table
@@ -33,16 +36,16 @@ def tick_in_steps(store: Store, now: datetime, analyzer_run_id: int | None = Non
     Requests are stored before cursors. After a crash between the two, the next pass finds the same runs
     again and sees that they are queued already.
     """
-    job_runs, stored = store.read(tables.JOB_RUNS), store.read(ANALYSIS_REQUESTS)
+    job_runs, stored = store.read(tables.JOB_RUNS), store.open_rows(ANALYSIS_REQUESTS)
     places = cursors.active_cursors(store.read(tables.WATCHED_JOBS), store.read(WATCHER_STATE))
     with staging(store.spark) as stage:
-        found = stage(cursors.new_runs(job_runs, places).select("run_id", "job_id", "end_time", "scenario"))
+        found = stage(cursors.new_runs(job_runs, places).select("run_id", "job_id", "end_time", "end_date", "scenario"))
 
         wanted = queue.requests_for(found, instant(now), report_locale=report_locale(store, now))
         added = store.missing(ANALYSIS_REQUESTS, wanted)
-        launched = queue.launch(stored.unionByName(added), analyzer_run_id or own_analyzer_id(now), now)
+        launched = queue.launch(union_all([stored, added]), analyzer_run_id or own_analyzer_id(now), now)
         abandoned = queue.fail_abandoned(stored, unsuccessful_runs(job_runs), now)
-        store.upsert(ANALYSIS_REQUESTS, abandoned.unionByName(launched))
+        store.upsert(ANALYSIS_REQUESTS, union_all([abandoned, launched]))
         yield ANALYSIS_REQUESTS
 
         store.upsert(WATCHER_STATE, cursors.advance(places, found, now))
@@ -59,12 +62,22 @@ def tick(store: Store, now: datetime, analyzer_run_id: int | None = None) -> lis
 
 
 def catch_up(store: Store, now: datetime) -> DataFrame:
-    """Queue the runs that the cursors missed and those to be backfilled. Returns the new requests."""
+    """Queue the runs that the cursors missed and those to be backfilled. Returns the new requests.
+
+    Only registry edits that are accepted count, and only jobs that are active once those have been applied.
+    """
     runs, requests = finished_runs(store.read(tables.JOB_RUNS)), store.read(ANALYSIS_REQUESTS)
-    places = cursors.active_cursors(store.read(tables.WATCHED_JOBS), store.read(WATCHER_STATE))
+    console, watched = store.read(tables.CONSOLE_REQUESTS), store.read(tables.WATCHED_JOBS)
+    judged = edits.judge(store.missing(REJECTED_EDITS, edits.requested(console)), watched, store.read(tables.JOB_CATALOG))
+    accepted = checkpointed(edits.accepted(judged))
+    registry = merges.upsert(watched, edits.changed_jobs(accepted, watched), tables.BY_JOB)
+    in_force = console.where(F.col("kind") == "backfill").union(console.join(accepted, "request_id", "left_semi"))
+
+    places = cursors.active_cursors(watched, store.read(WATCHER_STATE))
     missed = cursors.missed_runs(runs, places, requests, store.read(tables.RUN_REPORTS))
-    asked_for = cursors.backfill_runs(runs, store.read(tables.CONSOLE_REQUESTS), requests)
-    due = runs.join(missed.select("run_id").union(asked_for.select("run_id")), "run_id", "left_semi")
+    asked_for = cursors.backfill_runs(runs, in_force, requests)
+    chosen = missed.select("run_id").union(asked_for.select("run_id"))
+    due = cursors.of_active_jobs(runs.join(chosen, "run_id", "left_semi"), registry)
     wanted = queue.requests_for(due, instant(now), report_locale=report_locale(store, now))
     return store.append(ANALYSIS_REQUESTS, wanted)
 

@@ -1,34 +1,40 @@
 """Group the messages of failed runs and the findings of failed reviews into recurring causes.
 
-Messages are first reduced to templates by masking what varies. A glossary of cues then names the cause
-behind a template in either language. Templates that it doesn't know are grouped by their own form.
+Messages are first reduced to templates by masking what varies. The headings under which people have filed their
+failure notes then name the cause behind a template; where no note has been filed yet, a small glossary does.
+Templates that match neither are grouped by their own form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import first_case, let, named
+from runaudit.functions.columns import first_case, let, named, record
 from runaudit.functions.text import trimmed
+from runaudit.operators import headings
 from runaudit.operators.relational import lookup, top_per_key, union_all
 from runaudit.operators.reviews import latest_calls, with_sections
 from runaudit.session import checkpointed
 
-# Causes, each with a pattern of English and Korean cues in lower case. The first that matches wins.
+# For the messages of runs and the findings of reviews: causes, each with English and Korean cues in lower case.
 GLOSSARY = {
-    "out_of_memory": r"out ?of ?memory|\boom\b|heap space|메모리",
-    "permission_denied": r"no right to|permission|denied|forbidden|not authori[sz]ed|권한",
-    "quota_exhausted": r"quota|rate limit|too many requests|할당량|한도",
-    "timed_out": r"timed? ?out|without progress|deadline|시간 ?초과",
-    "node_lost": r"lost (?:contact|connection|node|executor|worker)|unreachable|preempted|연결.{0,3}끊",
-    "write_conflict": r"another writer|concurrent|conflict|충돌|동시",
-    "schema_changed": r"column.{0,80}(?:missing|not found)|schema|스키마|컬럼",
-    "input_unavailable": r"isn't there|no such file|not found|does not exist|(?:can't|cannot) open|열 수 없|찾을 수 없",
-    "malformed_value": r"as a (?:number|date)|(?:could not|cannot) (?:parse|cast)|malformed|변환|형식",
-    "refunds_not_subtracted": r"minus sign|absolute value|returned money|refund|돌려준 금액|환불|부호|절댓값",
+    "run": {
+        "out_of_memory": r"out ?of ?memory|\boom\b|heap space|메모리",
+        "disk_full": r"\bdisk\b|no space left|디스크|공간",
+        "permission_denied": r"no right to|permission|denied|forbidden|not authori[sz]ed|권한",
+        "quota_exhausted": r"quota|rate limit|too many requests|할당량|한도",
+        "timed_out": r"timed? ?out|without progress|deadline|시간 ?초과",
+        "node_lost": r"lost (?:contact|connection|node|executor|worker)|unreachable|preempted|연결.{0,3}끊",
+        "write_conflict": r"another writer|concurrent|conflict|\blocked\b|충돌|동시|잠겨",
+        "schema_changed": r"column.{0,80}(?:missing|not found)|schema (?:change|mismatch)|스키마.{0,3}변경|컬럼",
+        "input_unavailable": r"isn't there|no such file|not found|does not exist|can(?:'|no)t open|열 수 없|찾을 수 없",
+        "malformed_value": r"as a (?:number|date)|(?:could not|cannot) (?:parse|cast)|malformed|변환|형식",
+        "division_by_zero": r"by zero|[0영*] ?으로 나",
+    },
+    "review": {
+        "refunds_not_subtracted": r"minus sign|absolute value|returned money|refund|돌려준 금액|환불|부호|절댓값",
+    },
 }
 # Templates that differ in one word are the same message if that many words, or a mask, fill the place.
 MIN_SLOT_FILLERS = 3
@@ -78,22 +84,58 @@ def _families(templates: DataFrame) -> DataFrame:
     return best.select("template", F.array_join(family, " ").alias("family"))
 
 
-def with_cause(messages: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
+def _from_glossary() -> Column:
+    """Of the causes for a template's origin, the one whose cues cover most of it."""
+
+    def covered(origin: str, pattern: str) -> Column:
+        rest = F.regexp_replace("template", pattern, "")
+        return F.when(F.col("origin") == origin, F.length("template") - F.length(rest)).otherwise(0)
+
+    weighed = (
+        record(covered=covered(origin, pattern), cause=F.lit(cause))
+        for origin, causes in GLOSSARY.items()
+        for cause, pattern in causes.items()
+    )
+    return let(F.greatest(*weighed), lambda best: F.when(best["covered"] > 0, best["cause"]))
+
+
+def described_notes(notes: DataFrame) -> DataFrame:
+    """Failure notes with their ``origin`` and ``template``."""
+    origin = F.when(F.isnull("call_id"), "run").otherwise("review")
+    return notes.withColumns({"origin": origin, "template": F.coalesce(template("message"), F.lit(""))})
+
+
+def _filed(notes: DataFrame) -> DataFrame:
+    described = described_notes(notes).withColumn("heading", trimmed("filed_under"))
+    return described.where((F.col("heading") != "") & (F.col("template") != ""))
+
+
+def with_heading(notes: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add to each note the ``heading`` that the filed ones among the ``examples`` suggest, if any."""
+    described = checkpointed(described_notes(notes))
+    suggested = headings.predict(described.select("origin", "template").distinct(), _filed(examples))
+    return lookup(described, suggested, ["origin", "template"]).drop("origin", "template")
+
+
+def with_cause(messages: DataFrame, notes: DataFrame) -> DataFrame:
     """Add each message's ``wording``, ``language`` and ``cause``. An empty message is ``unexplained``."""
-    text = F.col("template")
     described = checkpointed(messages.withColumn("template", template("message")))
-    templates = described.select("template").distinct()
-    general = F.coalesce("family", text)
-    cues = {cause: text.rlike(pattern) for cause, pattern in glossary.items()}
-    meanings = templates.join(_families(templates), "template", "left").select(
+    templates, filed = checkpointed(described.select("origin", "template").distinct()), _filed(notes)
+    if filed.isEmpty():
+        known = templates.withColumn("heading", _from_glossary())
+    else:
+        known = templates.join(headings.predict(templates, filed), ["origin", "template"], "left")
+    general = F.coalesce("family", "template")
+    meanings = known.join(_families(templates.select("template").distinct()), "template", "left").select(
+        "origin",
         "template",
         *named(
             wording=general,
             language=first_case(ko=general.rlike(r"\p{IsHangul}"), en=general.rlike("[a-z]")),
-            cause=first_case(unexplained=text == "", **cues).otherwise(general),
+            cause=F.when(F.col("template") == "", "unexplained").otherwise(F.coalesce("heading", general)),
         ),
     )
-    return lookup(described, meanings, "template").drop("template")
+    return lookup(described, meanings, ["origin", "template"]).drop("template")
 
 
 def summarize(labelled: DataFrame) -> DataFrame:

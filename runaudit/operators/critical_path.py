@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
-from graphlib import CycleError, TopologicalSorter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import named
+from runaudit.functions.columns import let, named, record
 from runaudit.operators.relational import lookup
 from runaudit.operators.timeline import RUN_KEY, task_runs
 
 
 def _in_dependency_order(tasks: Column) -> Column:
     """A job's distinct tasks, each after those it depends on and with their places; null for a cycle."""
+    needs = F.array_compact(F.transform(tasks, lambda task: F.when(task["depends_on"].isNotNull(), task)))
+
+    def pooled(keys: Column) -> Column:
+        def entry(key: Column) -> Column:
+            own = F.flatten(F.filter(needs, lambda task: task["task_key"] == key)["depends_on"])
+            return record(task_key=key, needs=F.array_intersect(own, keys))
+
+        return F.transform(keys, entry)
+
+    def ordered(entries: Column) -> Column:
+        def place_ready(placed: Column, _: Column) -> Column:
+            def is_ready(entry: Column) -> Column:
+                known = F.forall(entry["needs"], lambda key: F.array_contains(placed, key))
+                return ~F.array_contains(placed, entry["task_key"]) & known
+
+            further = F.concat(placed, F.filter(entries, is_ready)["task_key"])
+            return F.when(F.size(placed) < F.size(entries), further).otherwise(placed)
+
+        def steps(placed: Column) -> Column:
+            def place(key: Column) -> Column:
+                return F.array_position(placed, key).cast("int") - 1
+
+            def step(entry: Column) -> Column:
+                key = entry["task_key"]
+                return record(place=place(key), task_key=key, after=F.transform(entry["needs"], place))
+
+            return F.when(F.size(placed) == F.size(entries), F.sort_array(F.transform(entries, step)))
+
+        return F.aggregate(entries, F.array().cast("array<string>"), place_ready, steps)
 
-    @F.udf("array<struct<task_key: string, after: array<int>>>", useArrow=True)
-    def sort_tasks(listed):
-        needs = {task["task_key"]: set() for task in listed}
-        for task in listed:
-            needs[task["task_key"]].update(key for key in task["depends_on"] or () if key in needs)
-        try:
-            places = {key: place for place, key in enumerate(TopologicalSorter(needs).static_order())}
-        except CycleError:
-            return None
-        return [(key, sorted(places[other] for other in needs[key])) for key in places]
-
-    return sort_tasks(tasks)
+    return let(let(F.array_distinct(tasks["task_key"]), pooled), ordered)
 
 
 def critical_paths(timeline: DataFrame, catalog: DataFrame) -> DataFrame:

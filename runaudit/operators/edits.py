@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.functions.clock import utc_date
 from runaudit.functions.columns import first_case, holds, named, record
 from runaudit.functions.settings import DEFAULT_VERSION, is_version
 from runaudit.functions.text import clipped, non_empty, stable_id, trimmed
@@ -43,6 +44,7 @@ def requested(console: DataFrame) -> DataFrame:
             set_enabled=F.when(registers, True).otherwise(F.col("enabled")),
             set_version=F.coalesce(trimmed("policy_version"), F.when(registers, DEFAULT_VERSION)),
             actor=clipped(actor, MAX_ACTOR_CHARS),
+            day=utc_date("received_at"),
         ),
     )
     return edits.distinct()
@@ -82,7 +84,7 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The edits that change nothing, each with its reason."""
-    return judged.where(F.isnotnull("reason")).select("request_id", "kind", "job_id", "reason")
+    return judged.where(F.isnotnull("reason")).select("request_id", "kind", "job_id", "reason", "day")
 
 
 def with_states(edits: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def audit_events(edits: DataFrame) -> DataFrame:
         enabled=F.when(~registers, enabled),
     )
     return with_states(edits).select(
-        "request_id", "job_id", "actor",
+        "request_id", "job_id", "actor", "day",
         *named(
             event_id=stable_id(F.lit("registry edit"), "request_id"),
             action=action.otherwise("POLICY_UPDATED"),

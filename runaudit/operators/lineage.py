@@ -7,7 +7,6 @@ writers and many readers would be their product.
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from runaudit.operators.relational import lookup, union_all, with_flag
 from runaudit.operators.reports import AGE_ORDER
 from runaudit.session import checkpointed
 
-# Each checkpoint rewrites all that a walk has found, so it is worth taking a few hops between two.
-HOPS_PER_CHECKPOINT = 4
+# A table's readers are handled in groups of about this many, so that those of a hub spread over many tasks.
+READERS_PER_GROUP = 256
 
 
 def _table_names(column: str) -> Column:
@@ -33,28 +32,35 @@ def job_tables(catalog: DataFrame) -> DataFrame:
     return catalog.select("job_id", *named(reads=_table_names("input_tables"), writes=_table_names("output_tables")))
 
 
-def _next_readers(frontier: DataFrame, readers: DataFrame, hops: int) -> DataFrame:
-    tables = frontier.select("origin", F.explode("writes").alias("table")).distinct()
-    return lookup(tables, readers, "table", "inner").select("origin", "job_id", "writes", F.lit(hops).alias("hops"))
+def _in_groups(pairs: DataFrame) -> DataFrame:
+    """The distinct ``target`` values of each ``table`` as lists of bounded length."""
+    pairs = pairs.distinct()
+    groups = pairs.groupBy("table").agg(F.ceil(F.count("*") / READERS_PER_GROUP).alias("groups"))
+    grouped = lookup(pairs, groups, "table").groupBy("table", F.pmod(F.xxhash64("target"), "groups").alias("group"))
+    return grouped.agg(F.collect_list("target").alias("targets"))
+
+
+def _followed(tables: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per ``origin`` and ``target`` of its tables. Rows are dealt out anew before they multiply."""
+    tasks = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lookup(tables, groups, "table", "inner").repartition(tasks, "origin", "table", "group")
+    return dealt.select("origin", "hops", F.explode("targets").alias("target"))
 
 
 def downstream(origins: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every job that the tables in an ``origin``'s ``writes`` flow into, with the fewest ``hops``.
 
-    A breadth-first walk from all origins at once. It stops when a hop reaches no new job, so cycles and
-    chains of any length are fine.
+    A breadth-first walk over the tables, from all origins at once. Each hop stores and follows only the tables
+    that are new to an origin, so cycles and chains of any length are fine.
     """
-    readers = checkpointed(jobs.select(F.explode("reads").alias("table"), "job_id", "writes"))
-    frontier, found = origins, []
-    for hops in count(1):
-        frontier = _next_readers(frontier, readers, hops)
-        found.append(frontier)
-        if hops % HOPS_PER_CHECKPOINT == 0:
-            shortest = named(hops=F.min("hops"), writes=F.first("writes", ignorenulls=True))
-            reached = checkpointed(union_all(found).groupBy("origin", "job_id").agg(*shortest))
-            frontier, found = reached.where(F.col("hops") == hops), [reached.drop("writes")]
-            if frontier.isEmpty():
-                return reached.drop("writes")
+    reading = jobs.select(F.explode("reads").alias("table"), "job_id", "writes")
+    flows = checkpointed(_in_groups(reading.select("table", F.explode("writes").alias("target"))))
+    found = [checkpointed(origins.select("origin", F.explode("writes").alias("table"), F.lit(1).alias("hops")))]
+    while not found[-1].isEmpty():
+        reached = _followed(found[-1], flows).select("origin", *named(table="target", hops=F.col("hops") + 1))
+        found.append(checkpointed(reached.distinct().join(union_all(found), ["origin", "table"], "left_anti")))
+    readers = _followed(union_all(found), _in_groups(reading.select("table", F.col("job_id").alias("target"))))
+    return readers.groupBy("origin", F.col("target").alias("job_id")).agg(F.min("hops").alias("hops"))
 
 
 def impact_of_failures(catalog: DataFrame, reports: DataFrame, watched: DataFrame) -> DataFrame:
@@ -72,10 +78,13 @@ def impact_of_failures(catalog: DataFrame, reports: DataFrame, watched: DataFram
 def blind_spots(catalog: DataFrame, watched: DataFrame) -> DataFrame:
     """The jobs that nobody audits although their output flows into audited ones.
 
-    Jobs that write the same tables reach the same jobs, so only one of them is followed.
+    Jobs that write the same tables, not counting those that nobody reads, reach the same jobs. Only one of
+    them is followed.
     """
     jobs, active = job_tables(catalog), active_jobs(watched)
-    unwatched = jobs.join(active, "job_id", "left_anti").select("job_id", F.sort_array("writes").alias("writes"))
+    outputs = jobs.join(active, "job_id", "left_anti").select("job_id", F.explode("writes").alias("table"))
+    used = lookup(outputs, jobs.select(F.explode("reads").alias("table")).distinct(), "table", "left_semi")
+    unwatched = checkpointed(used.groupBy("job_id").agg(F.sort_array(F.collect_list("table")).alias("writes")))
     origins = unwatched.groupBy("writes").agg(F.min("job_id").alias("origin"))
     audited = lookup(downstream(origins, jobs), active, "job_id", "left_semi")
     reach = audited.groupBy("origin").agg(*named(active_downstream=F.count("*"), min_hops=F.min("hops")))

@@ -26,6 +26,8 @@ class Model(Protocol):
     """Anything that can answer a table of prompts."""
 
     name: str
+    # After about how many calls the replies are stored, or None if calls cost nothing to repeat.
+    calls_per_write: int | None
 
     def respond(self, prompts: DataFrame, key: str, max_tokens: int) -> DataFrame:
         """One row per ``key``, with the column ``prompt`` replaced by the columns of ``REPLY_DDL``."""
@@ -35,13 +37,14 @@ class Model(Protocol):
 class LiveModel:
     """Calls a function on the executors, once per prompt and at most ``concurrency`` at a time.
 
-    Each call is timed and never retried; what it raises becomes the row's ``error``. The function runs
-    whenever the result is computed, so store the result before using it.
+    Each call is timed and never retried; what it raises, or an answer of the wrong type, becomes the row's
+    ``error``. The function runs whenever the result is computed, so store the result before using it.
     """
 
     complete: Completion
     name: str
     concurrency: int = 4
+    calls_per_write: int = 2_000
 
     def respond(self, prompts: DataFrame, key: str, max_tokens: int) -> DataFrame:
         schema = StructType([*prompts.drop("prompt").schema, *StructType.fromDDL(REPLY_DDL)])
@@ -50,13 +53,16 @@ class LiveModel:
         def storable(text: str | None) -> str | None:
             return None if text is None else text.encode(errors="replace").decode()
 
+        def count(tokens: int | None) -> int | None:
+            return pa.scalar(tokens, pa.int64()).as_py()
+
         def call(prompt: str) -> dict:
             outcome = {"endpoint": name, "invoked_at": datetime.now(timezone.utc)}
             started = time.perf_counter()
             try:
                 answer = complete(prompt, max_tokens)
                 reply, read, written = answer if isinstance(answer, tuple) else (answer, None, None)
-                outcome.update(reply=storable(reply), input_tokens=read, output_tokens=written)
+                outcome.update(reply=storable(reply), input_tokens=count(read), output_tokens=count(written))
             except Exception as failure:
                 outcome.update(error=storable(str(failure)))
             return {**outcome, "latency_ms": int((time.perf_counter() - started) * 1000)}
@@ -71,10 +77,11 @@ class LiveModel:
 
 @dataclass(frozen=True)
 class RecordedModel:
-    """Replays the last recorded call about each run or question. Without one, the reply is empty."""
+    """Replays the last recorded call about each run or question. Without one, there is no reply and no time."""
 
     calls: DataFrame
     name: str = "recorded"
+    calls_per_write: None = None
 
     def respond(self, prompts: DataFrame, key: str, max_tokens: int) -> DataFrame:
         recorded = latest_calls(self.calls, key).select(key, *StructType.fromDDL(REPLY_DDL).fieldNames())

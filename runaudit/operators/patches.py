@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.columns import first_case, named, record
-from runaudit.functions.text import clipped, lines, trimmed, without_first
-from runaudit.operators.relational import lookup, top_per_key
+from runaudit.functions.text import lines, trimmed, without_first
+from runaudit.operators.relational import computed_once, lookup, top_per_key
 from runaudit.operators.reviews import is_breach
 
-# What a patch needs to be believed, and how much of it and of its rejection is stored.
+# What a patch needs to be believed, and how many lines of a rejected one are logged.
 MIN_CONTEXT_LINES = 3
-MAX_DIFF_CHARS = 20_000
-MAX_HEADER_CHARS = 500
 MAX_LOGGED_LINES = 10
 
 REJECTION_REASON = "the patch could not be found in the captured code"
@@ -51,21 +49,26 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
     which that source contains. This guards against invented code; it does not prove that the patch
     applies. ``texts`` holds each file's ``source_text`` as it was captured.
     """
-    of_run = runs.select(F.col("run_id").alias("source_run_id"), "sources", "has_sources", "succeeded")
+    of_run = runs.select(F.col("run_id").alias("source_run_id"), "end_date", "sources", "has_sources", "succeeded")
     patches = lookup(_with_patch_parts(calls.drop("reply")), of_run, "source_run_id", "inner")
     header, text = F.col("header"), F.col("source_text")
-    named_paths = F.filter("sources.source_path", lambda path: header.contains(F.substring_index(path, "/", -1)))
 
-    # One trial per named file. A patch with none worth trying keeps one row, which finds no text.
-    candidates = F.explode_outer(F.when(F.col("well_formed"), F.array_distinct("named_paths")))
-    trials = patches.withColumn("named_paths", named_paths).withColumn("source_path", candidates)
+    def is_named(path: Column) -> Column:
+        return header.contains(F.substring_index(F.rtrim(path, F.lit("/")), "/", -1))
+
+    patches = patches.withColumn("named_paths", F.filter("sources.source_path", is_named)).drop("sources")
+    patches = computed_once(patches, worth_trying=F.col("well_formed") & (F.size("named_paths") > 0))
+
+    # One trial per named file. Most calls name none, and those never meet the files.
+    trials = patches.where("worth_trying").withColumn("source_path", F.explode(F.array_distinct("named_paths")))
     accepted = text.isNotNull() & F.forall("removed", lambda line: text.contains(line))
-    tried = lookup(trials, texts, "source_path").withColumn("accepted", accepted).drop("source_text", "sources")
-    return top_per_key(tried, ["source_run_id", "call_id"], [F.desc("accepted")]).withColumns(
+    tried = lookup(trials, texts, "source_path").withColumn("accepted", accepted).drop("source_path", "source_text")
+    untried = patches.where(~F.col("worth_trying")).withColumn("accepted", F.lit(False))
+    return top_per_key(tried, ["source_run_id", "call_id"], [F.desc("accepted")]).unionByName(untried).withColumns(
         {
             "removed_lines": F.size("removed"),
             "matching_sources": F.size("named_paths"),
-            "suggested_diff": F.when(F.col("accepted"), clipped("diff", MAX_DIFF_CHARS)).otherwise(""),
+            "suggested_diff": F.when(F.col("accepted"), F.col("diff")).otherwise(""),
         }
     )
 
@@ -79,7 +82,7 @@ def invocation_log(verified: DataFrame) -> DataFrame:
     rejected = breach & ~F.col("accepted")
     rejection = record(
         reason=F.lit(REJECTION_REASON),
-        header=clipped("header", MAX_HEADER_CHARS),
+        header="header",
         removed_lines=F.slice("removed", 1, MAX_LOGGED_LINES),
         context_line_count="context_lines",
         matching_source_count="matching_sources",
@@ -90,9 +93,8 @@ def invocation_log(verified: DataFrame) -> DataFrame:
         semantic_failed=breach,
         error=F.coalesce("call_error", F.when(rejected, F.to_json(rejection))),
     )
-    return verified.select(
-        "call_id", "source_run_id", "endpoint", "latency_ms", "input_tokens", "output_tokens", "invoked_at", *outcome
-    )
+    call = ["endpoint", "latency_ms", "input_tokens", "output_tokens", "invoked_at"]
+    return verified.select("call_id", "source_run_id", "end_date", *call, *outcome)
 
 
 def _hunks(calls: DataFrame) -> DataFrame:

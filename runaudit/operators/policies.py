@@ -27,12 +27,12 @@ BASELINE_SETTINGS = ("baseline_runs", "min_history")
 
 @dataclass(frozen=True)
 class Policy:
-    """One policy file. The defaults stand for a file that can't be read."""
+    """One policy file, or columns that give each row its own. The defaults stand for a file that can't be read."""
 
-    version: str | None = None
-    hash: str | None = None
-    text: str | None = None
-    instructions: tuple[str, ...] = ()
+    version: str | Column | None = None
+    hash: str | Column | None = None
+    text: str | Column | None = None
+    instructions: tuple[str, ...] | Column = ()
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     baseline: BaselineRule = DEFAULT_RULE
     problem: str | None = "unreadable"
@@ -83,12 +83,16 @@ def load(files: DataFrame, name: str = CURRENT) -> Policy:
     )
 
 
+def _thresholds_in(prefix: str) -> Thresholds:
+    defaults = {name: F.lit(getattr(DEFAULT_THRESHOLDS, name)) for name in THRESHOLD_SETTINGS}
+    return Thresholds(**{name: F.coalesce(prefix + name, default) for name, default in defaults.items()})
+
+
 def with_job_thresholds(runs: DataFrame, watched: DataFrame, policies: DataFrame) -> tuple[DataFrame, Thresholds]:
     """The runs of watched jobs with their ``policy_version``, and that version's thresholds as columns."""
     by_version = policies.select(F.col("policy_name").alias("policy_version"), *THRESHOLD_SETTINGS)
     by_job = lookup(watched.select("job_id", "policy_version"), by_version, "policy_version")
-    limits = {name: F.coalesce(name, F.lit(getattr(DEFAULT_THRESHOLDS, name))) for name in THRESHOLD_SETTINGS}
-    return lookup(runs, by_job, "job_id", "inner"), Thresholds(**limits)
+    return lookup(runs, by_job, "job_id", "inner"), _thresholds_in("")
 
 
 def _claims(**keys_by_route: Column) -> Column:
@@ -131,6 +135,19 @@ def route(catalog: DataFrame, watched: DataFrame, policies: DataFrame) -> DataFr
     return routed.fillna({"route": "fallback", "policy_name": CURRENT, "candidates": 0})
 
 
+def with_routed_policy(
+    requests: DataFrame, catalog: DataFrame, watched: DataFrame, policies: DataFrame
+) -> tuple[DataFrame, Policy]:
+    """The requests with the ``policy_name`` and ``policy`` routed to their job, and that policy as columns."""
+    jobs = requests.select(F.col("source_job_id").alias("job_id")).distinct().join(catalog, "job_id", "left")
+    routed = route(jobs, watched, policies).select(F.col("job_id").alias("source_job_id"), "policy_name")
+    contents = F.struct("policy_version", "policy_hash", "policy_snapshot", "instructions", *THRESHOLD_SETTINGS)
+    by_job = lookup(routed, policies.select("policy_name", contents.alias("policy")), "policy_name")
+    texts = (F.col(f"policy.policy_{name}") for name in ("version", "hash", "snapshot"))
+    policy = Policy(*texts, present("policy.instructions"), _thresholds_in("policy."), problem=None)
+    return lookup(requests, by_job, "source_job_id"), policy
+
+
 def drift(reports: DataFrame, policy: Policy) -> DataFrame:
     """The reports judged under another text than ``policy``, with the lines added and removed since."""
 

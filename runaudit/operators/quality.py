@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from runaudit.functions.columns import holds, named, record
 from runaudit.functions.scoring import DEFAULT_THRESHOLDS, Thresholds, risk_score, severity_of, verdict_of
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import SUCCESS
+from runaudit.operators.targets import LIFETIME_VALUES, Target, has_null
 
 # The age reported for output without any date, and the metric that records a breach of the business rules.
 UNDATED_AGE_DAYS = 999
@@ -31,20 +32,27 @@ class Check(NamedTuple):
     passed: Column
 
 
-def output_counts() -> list[Column]:
-    """Aggregates over output rows that can be added up from batch to batch."""
-    return named(
+def profile(outputs: DataFrame, *extras: Column, target: Target = LIFETIME_VALUES) -> DataFrame:
+    """The counts of each run's output. Spark counts by key first, which spreads out a large run."""
+    counts = named(
+        distinct_keys=F.count_distinct(*target.key),
         row_count=F.count("*"),
-        null_ids=F.count_if(F.isnull("customer_id")),
-        negative_rows=F.count_if(F.col("ltv") < 0),
-        newest_date=F.max("as_of_date"),
+        null_ids=F.count_if(has_null(target.key)),
+        negative_rows=F.count_if(F.col(target.measure) < 0),
+        newest_date=F.max(target.day_in(outputs)),
     )
+    return outputs.groupBy(*target.by_run()).agg(*counts, *extras)
 
 
-def profile(outputs: DataFrame, *extras: Column) -> DataFrame:
-    """The counts of each run's output. Spark counts by customer first, which spreads out a large run."""
-    customers = F.count_distinct("customer_id").alias("distinct_customers")
-    return outputs.groupBy("source_run_id").agg(customers, *output_counts(), *extras)
+def _input_counts(inputs: DataFrame, target: Target) -> DataFrame:
+    return inputs.groupBy(*target.by_run()).agg(F.count_distinct(*target.input_key).alias("input_keys"))
+
+
+def _with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each run its own counts, or to all of them the single row of a table without runs."""
+    if "source_run_id" in counts.columns:
+        return runs.join(counts.withColumnRenamed("source_run_id", "run_id"), "run_id", "left")
+    return runs.withColumn("counts", counts.select(F.struct("*")).scalar()).select(*runs.columns, "counts.*")
 
 
 def profile_with_age(outputs: DataFrame, runs: DataFrame, max_age_days: int = 1) -> DataFrame:
@@ -55,31 +63,50 @@ def profile_with_age(outputs: DataFrame, runs: DataFrame, max_age_days: int = 1)
     return profile(lookup(outputs, ends, "source_run_id"), *named(freshness_days=F.min(age), stale_rows=stale_rows))
 
 
-def of_successes(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def of_successes(rows: DataFrame, runs: DataFrame, run: str | None = "source_run_id") -> DataFrame:
     """The rows of those ``runs`` that succeeded. Of a table partitioned by run, only their folders are read."""
+    if run is None:
+        return rows
     # Spark prunes partitions through a join only on a plain equality, to a side filtered by a comparison.
-    ids = runs.where(F.col("result_state") == SUCCESS).select("run_id", F.col("run_id").alias("source_run_id"))
-    return lookup(rows, ids, "source_run_id", "left_semi", F.col("source_run_id") == F.col("run_id"))
+    ids = runs.where(F.col("result_state") == SUCCESS).select(*named(_run="run_id"), F.col("run_id").alias(run))
+    return lookup(rows, ids, run, "left_semi", F.col(run) == F.col("_run"))
 
 
-def with_measurements(runs: DataFrame, events: DataFrame, outputs: DataFrame) -> DataFrame:
+def with_measurements(
+    runs: DataFrame, inputs: DataFrame | None, outputs: DataFrame, target: Target = LIFETIME_VALUES
+) -> DataFrame:
     """Add the ``MEASUREMENTS`` to each run. An unsuccessful run counts as having written nothing."""
-    read = events.groupBy(F.col("source_run_id").alias("run_id")).agg(
-        F.count_distinct("customer_id").alias("input_customers")
-    )
-    written = profile(outputs).withColumnRenamed("source_run_id", "run_id")
+    profiled = _with_counts(runs, profile(outputs, target=target))
+    if inputs is not None:
+        profiled = _with_counts(profiled, _input_counts(inputs, target))
 
     def counted(name: str) -> Column:
         return F.zeroifnull(F.when(F.col("succeeded"), F.col(name)))
 
+    expected = F.lit(None) if inputs is None else F.greatest("input_keys", F.lit(1))
+    day = F.lit(target.audit_day) if target.audit_day else F.col("end_date")
     measurements = named(
-        completeness=counted("distinct_customers") / F.greatest("input_customers", F.lit(1)),
-        age_days=F.when(F.col("succeeded"), F.datediff("end_date", "newest_date")),
+        completeness=counted("distinct_keys") / expected,
+        age_days=F.when(F.col("succeeded"), F.datediff(day, "newest_date")),
         null_ids=counted("null_ids"),
-        duplicate_ids=counted("row_count") - counted("distinct_customers"),
+        duplicate_ids=counted("row_count") - counted("distinct_keys"),
         negative_rows=counted("negative_rows"),
     )
-    return runs.join(written, "run_id", "left").join(read, "run_id", "left").select(*runs.columns, *measurements)
+    return profiled.select(*runs.columns, *measurements)
+
+
+def measure_table(inputs: DataFrame | None, outputs: DataFrame, target: Target, day: date) -> DataFrame:
+    """``row_count`` and the ``MEASUREMENTS`` on a day, for each ``run_id`` in a table or else for all of it as run 0."""
+    counts = profile(outputs, target=target)
+    counts = counts.withColumn("run_id", F.col("source_run_id") if target.run else F.lit(0).cast("bigint"))
+    if inputs is not None:
+        counts = _with_counts(counts, _input_counts(inputs, target))
+    measurements = named(
+        completeness=F.col("distinct_keys") / (F.lit(None) if inputs is None else F.greatest("input_keys", F.lit(1))),
+        age_days=F.datediff(F.lit(day), "newest_date"),
+        duplicate_ids=F.col("row_count") - F.col("distinct_keys"),
+    )
+    return counts.select("run_id", "row_count", "null_ids", "negative_rows", *measurements)
 
 
 def checks(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> list[Check]:
@@ -93,9 +120,13 @@ def checks(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> list[Check]:
         return check(metric, F.col(count), 0, F.col(count) == 0)
 
     enough, young = thresholds.min_completeness, thresholds.max_freshness_days
+    optional = []
+    if enough is not None:
+        optional.append(check("completeness", completeness, enough, F.col("succeeded") & (completeness >= enough)))
+    if young is not None:
+        optional.append(check("freshness_days", F.coalesce(age, F.lit(UNDATED_AGE_DAYS)), young, age <= young))
     return [
-        check("completeness", completeness, enough, F.col("succeeded") & (completeness >= enough)),
-        check("freshness_days", F.coalesce(age, F.lit(UNDATED_AGE_DAYS)), young, age <= young),
+        *optional,
         none_allowed("customer_id_nulls", "null_ids"),
         none_allowed("customer_id_duplicates", "duplicate_ids"),
         none_allowed("negative_ltv", "negative_rows"),
@@ -121,8 +152,10 @@ def with_score(assessed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     )
 
 
-def metric_rows(assessed: DataFrame, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Five rows per run, and a sixth for a run whose code breaks the business rules."""
+def metric_rows(
+    assessed: DataFrame, now: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS, carry: str = "end_date"
+) -> DataFrame:
+    """A row per run and check, and one more for a run whose code breaks the business rules."""
 
     def row(check: Check) -> Column:
         return record(
@@ -133,7 +166,7 @@ def metric_rows(assessed: DataFrame, now: datetime, thresholds: Thresholds = DEF
         )
 
     rows = F.array(*map(row, checks(thresholds)), F.when(F.col("semantic_failed"), row(_breach())))
-    metrics = assessed.select(F.col("run_id").alias("source_run_id"), F.inline(rows), instant(now).alias("measured_at"))
+    metrics = assessed.select(*named(source_run_id="run_id", measured_at=instant(now)), carry, F.inline(rows))
     return metrics.where(F.isnotnull("metric_key"))
 
 

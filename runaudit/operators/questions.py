@@ -50,6 +50,7 @@ def asked(console: DataFrame) -> DataFrame:
     questions = console.where(F.col("kind") == "question").select(
         "request_id",
         "source_run_id",
+        "received_at",
         *named(
             language=F.when(F.col("locale") != "ko", "English").otherwise("Korean"),
             question=question,

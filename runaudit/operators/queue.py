@@ -5,7 +5,7 @@ The transitions return only the rows that they change, ready to be upserted.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ def moved_to(requests: DataFrame, status: str, now: datetime, **others: Column)
 def requests_for(runs: DataFrame, requested_at: Column, **others: Column) -> DataFrame:
     """A PENDING request for each run. Give ``report_locale`` here, or add it with ``with_locale``."""
     return runs.select(
+        "end_date",
         *named(
             source_run_id="run_id",
             source_job_id="job_id",
@@ -81,17 +82,20 @@ def complete_reported(requests: DataFrame, reports: DataFrame, now: datetime) ->
     return moved_to(unfinished.where(_is_answered()).drop("created_at"), COMPLETED, now)
 
 
-def stalled(requests: DataFrame, job_runs: DataFrame, reports: DataFrame) -> DataFrame:
-    """The RUNNING requests without a report whose analyzer run is unknown or has succeeded.
+def stalled(requests: DataFrame, job_runs: DataFrame, now: datetime, min_age: timedelta) -> DataFrame:
+    """The open requests, unchanged for ``min_age``, that no pass of the service moves on.
 
-    The watcher notices only analyzers that fail, so nothing else would ever move these on.
+    The analyzer takes only requests whose run is finished, and the watcher fails only those whose analyzer died.
+    The ``reason`` says whether the run is unknown to the platform or has never finished.
     """
-    succeeded = holds(is_finished() & (F.col("result_state") == SUCCESS))
-    analyzers = job_runs.select(*named(analyzer_run_id="run_id", succeeded=succeeded)).distinct()
-    running = requests.where(has_status(RUNNING)).join(_written(reports), "source_run_id", "left")
-    reason = first_case(unknown_analyzer=F.isnull("succeeded"), left_behind=F.col("succeeded")).alias("reason")
-    waiting = lookup(running.where(~holds(_is_answered())), analyzers, "analyzer_run_id")
-    return waiting.select("source_run_id", "source_job_id", "updated_at", reason).where(F.isnotnull("reason"))
+    failed = holds(is_finished() & ~F.col("result_state").eqNullSafe(SUCCESS))
+    runs = job_runs.groupBy("run_id").agg(*named(finished=F.bool_or(holds(is_finished())), failed=F.bool_or(failed)))
+    dead = runs.where("failed").select(F.col("run_id").alias("analyzer_run_id"))
+    old = requests.where(has_status(PENDING, RUNNING) & (F.col("updated_at") <= instant(now - min_age)))
+    waiting = lookup(old, dead, "analyzer_run_id", "left_anti", has_status(RUNNING))
+    known = waiting.join(runs.withColumnRenamed("run_id", "source_run_id"), "source_run_id", "left")
+    reason = first_case(unknown_run=F.isnull("finished"), unfinished_run=~F.col("finished")).alias("reason")
+    return known.select("source_run_id", "source_job_id", "updated_at", reason).where(F.isnotnull("reason"))
 
 
 def backlog(requests: DataFrame) -> DataFrame:

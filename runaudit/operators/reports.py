@@ -26,7 +26,7 @@ PAGE_SIZE = 50
 
 def report_id(run_id: str, policy: Policy) -> Column:
     """The id of the report that answers a request. A restarted analyzer recognises its work by it."""
-    return stable_id(run_id, F.unix_micros("requested_at"), F.lit(policy.hash or ""))
+    return stable_id(run_id, F.unix_micros("requested_at"), F.coalesce(F.lit(policy.hash), F.lit("")))
 
 
 def assemble(
@@ -45,7 +45,7 @@ def assemble(
             model_endpoint="endpoint",
             created_at=instant(now),
         ),
-        "source_job_id", "scenario", "report_locale", "verdict", "severity", "score", "suggested_diff",
+        "source_job_id", "scenario", "report_locale", "verdict", "severity", "score", "suggested_diff", "end_date",
     )
 
 
@@ -134,6 +134,13 @@ def details(reports: DataFrame) -> DataFrame:
     return _with_items(reports).withColumns(nested).drop("evidence_json", "items")
 
 
+def with_metrics(reports: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Add each report's stored ``metrics``, in the order of their keys."""
+    entry = F.struct("metric_key", "metric_value", "threshold_value", "passed")
+    listed = metrics.groupBy("source_run_id").agg(F.sort_array(F.collect_list(entry)).alias("metrics"))
+    return reports.join(listed, "source_run_id", "left").withColumn("metrics", F.coalesce("metrics", F.array()))
+
+
 def _score_from_items(fails: Callable[[Column], Column]) -> Column:
     """The score that a report's ``items`` add up to, given when a check counts as failed."""
     failed = F.filter("items", lambda entry: evidence.is_check(entry) & fails(entry))

@@ -15,9 +15,9 @@ from runaudit.functions.text import clipped
 from runaudit.operators import quality
 from runaudit.operators.ordered import exact_percentiles, with_position
 from runaudit.operators.policies import Policy
-from runaudit.operators.relational import top_per_key
+from runaudit.operators.relational import lookup, top_per_key, with_flag
 from runaudit.operators.runs import RUN_ORDER
-from runaudit.operators.snapshots import distinct_paths
+from runaudit.operators.snapshots import distinct_paths, is_readable
 from runaudit.session import checkpointed
 
 MAX_REVIEW_TOKENS = 1_600
@@ -35,8 +35,9 @@ REVIEW_TASK = (
 
 
 def _code_and_rules(policy: Policy) -> dict[str, Column]:
+    rules = policy.instructions
     return {
-        "semantic_instructions": F.lit(list(policy.instructions)).cast("array<string>"),
+        "semantic_instructions": F.lit(list(rules) if isinstance(rules, tuple) else rules).cast("array<string>"),
         "task_sources": F.col("task_sources"),
         "instruction": F.lit(REVIEW_TASK),
     }
@@ -100,14 +101,18 @@ def with_latest_review(runs: DataFrame, calls: DataFrame) -> DataFrame:
     return runs.join(reviews, "run_id", "left").withColumn("semantic_failed", is_breach("model_verdict"))
 
 
-def review_gap() -> Column:
-    """Why the code of a run with its latest review was never really judged, or null if it was."""
-    return first_case(
+def with_review_gap(reviewed: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``reason`` why the code of a run with its latest review was never really judged, null if it was."""
+    readable = files.where(is_readable()).select("source_path")
+    shown = lookup(reviewed.select("run_id", distinct_paths()), readable, "source_path", "left_semi")
+    reason = first_case(
         no_sources=~F.col("has_sources"),
+        unreadable_sources=~F.col("was_shown"),
         no_call=F.isnull("model_verdict"),
         call_failed=F.isnotnull("call_error"),
         no_verdict=~F.col("model_verdict").isin("PASS", "FAIL"),
     )
+    return with_flag(reviewed, shown.select("run_id").distinct(), "run_id", "was_shown").withColumn("reason", reason)
 
 
 def agreement(formulas: DataFrame, calls: DataFrame) -> DataFrame:

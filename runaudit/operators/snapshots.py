@@ -1,4 +1,4 @@
-"""Capture the source code behind runs from the workspace export."""
+"""Capture the source code behind runs from the workspace export. Texts are whole unless ``max_chars`` is given."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from runaudit.functions.columns import holds, named, record
 from runaudit.functions.text import base64_text, clipped, fingerprint, is_base64
 from runaudit.operators.relational import lookup
 
-# The widths of a stored snapshot and of the reason in a note about a failed capture.
-MAX_SOURCE_CHARS = 50_000
+# The width of the reason in a note about a failed capture.
 MAX_REASON_CHARS = 300
 
 
@@ -20,14 +19,10 @@ def is_readable() -> Column:
     return F.isnull("error") & holds(is_base64("content_base64"))
 
 
-def file_texts(files: DataFrame) -> DataFrame:
-    """The whole ``source_text`` of every readable file."""
-    return files.where(is_readable()).select("source_path", base64_text("content_base64").alias("source_text"))
-
-
-def snapshot_texts(files: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:
-    """The ``source_text`` that a snapshot of each readable file holds."""
-    return file_texts(files).withColumn("source_text", clipped("source_text", max_chars))
+def file_texts(files: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """The ``source_text`` of every readable file."""
+    text = clipped(base64_text("content_base64"), max_chars)
+    return files.where(is_readable()).select("source_path", text.alias("source_text"))
 
 
 def distinct_paths(sources: str = "sources") -> Column:
@@ -35,7 +30,7 @@ def distinct_paths(sources: str = "sources") -> Column:
     return F.explode(F.array_distinct(F.col(sources)["source_path"])).alias("source_path")
 
 
-def _captured(holders: DataFrame, key: str, files: DataFrame, max_chars: int) -> DataFrame:
+def _captured(holders: DataFrame, keys: list[str], files: DataFrame, max_chars: int | None) -> DataFrame:
     """One row per entry of each holder's ``sources``. Where a file can't be read, the text says why.
 
     Files are decoded before the join, so one that many runs share is decoded once.
@@ -45,10 +40,10 @@ def _captured(holders: DataFrame, key: str, files: DataFrame, max_chars: int) ->
         F.when(is_readable(), clipped(base64_text("content_base64"), max_chars)).alias("text"),
         F.coalesce(clipped("error", MAX_REASON_CHARS), F.lit("bad content")).alias("reason"),
     )
-    tasks = holders.select(key, F.posexplode("sources")).select(key, "pos", "col.*")
+    tasks = holders.select(*keys, F.posexplode("sources")).select(*keys, "pos", "col.*")
     note = F.format_string("Unable to capture %s: %s", "source_path", F.coalesce("reason", F.lit("not found")))
     return lookup(tasks, exported, "source_path").select(
-        key,
+        *keys,
         *named(
             position=F.col("pos") + 1,
             task_key=F.coalesce("task_key", F.lit("unknown")),
@@ -59,13 +54,13 @@ def _captured(holders: DataFrame, key: str, files: DataFrame, max_chars: int) ->
     )
 
 
-def capture(runs: DataFrame, files: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:
+def capture(runs: DataFrame, files: DataFrame, max_chars: int | None = None) -> DataFrame:
     """One snapshot per source of each run: the file's text, or a note on why it wasn't ``captured``."""
-    return _captured(runs, "run_id", files, max_chars).withColumnRenamed("run_id", "source_run_id")
+    return _captured(runs, ["run_id", "end_date"], files, max_chars).withColumnRenamed("run_id", "source_run_id")
 
 
 def with_task_sources(
-    runs: DataFrame, files: DataFrame, keep_notes: bool = True, max_chars: int = MAX_SOURCE_CHARS
+    runs: DataFrame, files: DataFrame, keep_notes: bool = True, max_chars: int | None = None
 ) -> DataFrame:
     """Add each run's snapshots as the list ``task_sources``, and the ``source_chars`` that were captured.
 
@@ -73,7 +68,7 @@ def with_task_sources(
     shuffled text grows with the jobs and not with their runs.
     """
     keyed = runs.withColumn("list_id", fingerprint(F.to_json("sources")))
-    snapshots = _captured(keyed.select("list_id", "sources").distinct(), "list_id", files, max_chars)
+    snapshots = _captured(keyed.select("list_id", "sources").distinct(), ["list_id"], files, max_chars)
     entry = F.struct("position", record(task_key="task_key", path="source_path", source="source_text").alias("task"))
     listed = (snapshots if keep_notes else snapshots.where("captured")).groupBy("list_id").agg(
         F.sort_array(F.collect_list(entry))["task"].alias("task_sources"),

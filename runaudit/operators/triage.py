@@ -22,7 +22,7 @@ from runaudit.session import checkpointed
 # A phrase starts out as if this many average jobs had used it, so that rare ones say little.
 PRIOR_JOBS = 10.0
 
-_LINE_COMMENT = r"(?:--|#)[^\r\n]*"
+_STRING_OR_COMMENT = r"""('[^'\r\n]*'|"[^"\r\n]*")|(?:--|#)[^\r\n]*"""
 _TOKEN = r"(?U)\w+|[^\w\s]"
 
 
@@ -40,7 +40,7 @@ def _file_phrases(texts: DataFrame) -> DataFrame:
     def hashed(tokens: Column) -> Column:
         return F.transform(tokens, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1), F.get(tokens, at + 2)))
 
-    code = F.lower(F.regexp_replace("source_text", _LINE_COMMENT, " "))
+    code = F.lower(F.regexp_replace("source_text", _STRING_OR_COMMENT, "$1 "))
     phrases = F.array_distinct(let(F.regexp_extract_all(code, F.lit(_TOKEN), 0), hashed))
     # Code compresses so well that a scan would leave all this work to very few tasks.
     return texts.hint("rebalance").select("source_path", phrases.alias("phrases"))

@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of delivered tables, and returns a DataFrame.
 
+Given ``Store.as_lake()`` in place of the folder, a query reads what an installation has stored.
+
 A query that changes tables does so in a scratch store on top of the delivered ones and returns what it
 stored. To keep the changes, run the same job from ``runaudit.jobs`` or ``runaudit.streaming`` on a store
 of your own.

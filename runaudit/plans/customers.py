@@ -10,72 +10,72 @@ from runaudit.operators import outputs, revenue, sketches
 from runaudit.operators.relational import with_flag
 from runaudit.operators.runs import finished_runs, successful_runs, unsuccessful_runs
 from runaudit.plans.common import scratch_store
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 from runaudit.sources.tables import CUSTOMER_LTV
 
 
-def build_customer_ltv(spark: SparkSession, data_dir: str, run_id: int = 1, scenario: str = "normal") -> DataFrame:
+def build_customer_ltv(spark: SparkSession, data: Tables, run_id: int = 1, scenario: str = "normal") -> DataFrame:
     """Each customer's lifetime value over all transactions, as stored under one run's id."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     lifetime_value.build(store, lake.customer_events, run_id, scenario)
     return store.read(CUSTOMER_LTV).where(F.col("source_run_id") == run_id)
 
 
-def customer_gross_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_gross_volume(spark: SparkSession, data: Tables) -> DataFrame:
     """Each customer's gross volume beside the net value: how far dropping the sign would overstate it."""
-    return revenue.gross_volume(Lake(spark, data_dir).customer_events)
+    return revenue.gross_volume(open_lake(spark, data).customer_events)
 
 
-def check_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_transactions(spark: SparkSession, data: Tables) -> DataFrame:
     """Per finished run, the transactions it read that lie in the future or are refunds with the wrong sign."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return revenue.check_transactions(lake.customer_events, finished_runs(lake.job_runs))
 
 
-def input_output_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_output_consistency(spark: SparkSession, data: Tables) -> DataFrame:
     """Per run, whether the customers it read are the customers it wrote."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return revenue.customer_consistency(lake.customer_events, lake.customer_ltv)
 
 
-def reconcile_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_ltv(spark: SparkSession, data: Tables) -> DataFrame:
     """The customers of successful runs whose stored value is missing, unexpected, repeated or wrong."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return revenue.reconcile(lake.customer_events, lake.customer_ltv, successful_runs(lake.job_runs))
 
 
-def detect_sign_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_sign_loss(spark: SparkSession, data: Tables) -> DataFrame:
     """Which runs summed absolute amounts instead of net revenue, told from the data without a model."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return revenue.detect_sign_loss(lake.customer_events, lake.customer_ltv)
 
 
-def sample_outputs(spark: SparkSession, data_dir: str, rows_per_run: int = 20) -> DataFrame:
+def sample_outputs(spark: SparkSession, data: Tables, rows_per_run: int = 20) -> DataFrame:
     """A small, repeatable sample of each run's output, which a model may see instead of all of it."""
-    return outputs.sample(Lake(spark, data_dir).customer_ltv, rows_per_run)
+    return outputs.sample(open_lake(spark, data).customer_ltv, rows_per_run)
 
 
-def output_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_drift(spark: SparkSession, data: Tables) -> DataFrame:
     """The customers that each successful run gained and lost against its job's previous success."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return outputs.customer_drift(successful_runs(lake.job_runs), lake.customer_ltv)
 
 
-def quarantine_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_output_rows(spark: SparkSession, data: Tables) -> DataFrame:
     """The output rows set aside for a null or repeated customer or a negative value."""
-    quarantined = publishing.quarantine(scratch_store(Lake(spark, data_dir)))
+    quarantined = publishing.quarantine(scratch_store(open_lake(spark, data)))
     return quarantined.select(*outputs.ROW_COLUMNS, *outputs.RULE_FLAGS)
 
 
-def publish_trusted_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_trusted_ltv(spark: SparkSession, data: Tables) -> DataFrame:
     """Each job's latest customer values, published only from runs that passed every check."""
-    return publishing.publish_trusted(scratch_store(Lake(spark, data_dir)))
+    return publishing.publish_trusted(scratch_store(open_lake(spark, data)))
 
 
-def rewrite_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rewrite_run_outputs(spark: SparkSession, data: Tables) -> DataFrame:
     """A summary of each run's stored output after all unsuccessful runs were recomputed in place."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     lifetime_value.rerun_unsuccessful(store)
     redone = unsuccessful_runs(lake.job_runs).select(F.col("run_id").alias("source_run_id"))
@@ -83,12 +83,12 @@ def rewrite_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("source_run_id", "rewritten", "row_count", "total_ltv", "newest_date")
 
 
-def approx_customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_coverage(spark: SparkSession, data: Tables) -> DataFrame:
     """Estimates of how many distinct customers each job read and wrote over all its runs."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return sketches.customer_coverage(finished_runs(lake.job_runs), lake.customer_events, lake.customer_ltv)
 
 
-def approx_ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ltv_distribution(spark: SparkSession, data: Tables) -> DataFrame:
     """Estimates of the spread of each run's output values."""
-    return sketches.value_distribution(Lake(spark, data_dir).customer_ltv)
+    return sketches.value_distribution(open_lake(spark, data).customer_ltv)

@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 from runaudit.operators import forecasts, snapshots, triage
 from runaudit.operators.runs import finished_runs, successful_runs
 from runaudit.plans.common import AS_OF
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 
 TRAINING_CUTOFF = AS_OF - timedelta(days=10)
 FOLDS = 5
 
 
-def predict_run_failure(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_run_failure(spark: SparkSession, data: Tables, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How likely each run after the cutoff was to fail, from what was known when it started."""
-    return forecasts.failure_probabilities(finished_runs(Lake(spark, data_dir).job_runs), cutoff)
+    return forecasts.failure_probabilities(finished_runs(open_lake(spark, data).job_runs), cutoff)
 
 
-def predict_execution_time(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_execution_time(spark: SparkSession, data: Tables, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How long each successful run after the cutoff should have taken, given its job and input size."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return forecasts.execution_estimates(successful_runs(lake.job_runs), lake.job_catalog, lake.customer_events, cutoff)
 
 
-def learn_source_triage(spark: SparkSession, data_dir: str, fold: int = 0) -> DataFrame:
+def learn_source_triage(spark: SparkSession, data: Tables, fold: int = 0) -> DataFrame:
     """The risk that the code of each job in one of five folds breaks the rules, learnt from the other four."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     labels = triage.majority_verdicts(finished_runs(lake.job_runs), lake.model_calls)
     held_out = F.pmod("job_id", F.lit(FOLDS)) == fold
     return triage.source_risk(labels, lake.job_catalog, snapshots.file_texts(lake.workspace_files), held_out)

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runaudit.operators import lineage
 from runaudit.operators.runs import unsuccessful_runs
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 
 
-def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def downstream_impact(spark: SparkSession, data: Tables) -> DataFrame:
     """For each job whose latest report failed, all jobs that may have consumed its bad data."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return lineage.impact_of_failures(lake.job_catalog, lake.run_reports, lake.watched_jobs)
 
 
-def upstream_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upstream_root_causes(spark: SparkSession, data: Tables) -> DataFrame:
     """Each failed run traced back through failed upstream runs to the likely first cause."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return lineage.root_causes(unsuccessful_runs(lake.job_runs), lake.job_catalog)
 
 
-def unwatched_upstream_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwatched_upstream_jobs(spark: SparkSession, data: Tables) -> DataFrame:
     """Blind spots: jobs that nobody audits whose output flows into audited jobs."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return lineage.blind_spots(lake.job_catalog, lake.watched_jobs)

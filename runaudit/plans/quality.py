@@ -2,63 +2,87 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runaudit.functions.columns import named
 from runaudit.jobs.analyzer import store_metrics
+from runaudit.jobs.table_audit import audit_tables
 from runaudit.operators import policies, quality, reports, reviews
 from runaudit.operators.runs import finished_runs
+from runaudit.operators.targets import LIFETIME_VALUES, Target
 from runaudit.plans.common import AS_OF, assessed_runs, scratch_store
 from runaudit.session import checkpointed
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 from runaudit.sources.tables import BY_RUN, Table
 
 RUN_EVIDENCE = Table("run_evidence", "source_run_id bigint, evidence_json string", BY_RUN)
-
-
-def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+# The sales tables, each as of the day after its last load, and the lifetime values.
+SALES_TARGETS = (
+    Target(
+        "orders", ("o_orderkey",), "o_totalprice", "o_orderdate",
+        input_table="lineitem", input_key=("l_orderkey",), audit_day=date(2001, 8, 2),
+    ),
+    Target("lineitem", ("l_orderkey", "l_linenumber"), "l_extendedprice", "l_shipdate", audit_day=date(2001, 11, 7)),
+    Target("customer", ("c_custkey",), "c_acctbal", input_table="orders", input_key=("o_custkey",)),
+    replace(LIFETIME_VALUES, audit_day=AS_OF.date()),
+)
+
+
+def score_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """Which finished runs produced bad data, and how bad: failed checks, score, verdict and severity."""
-    scored = quality.with_score(assessed_runs(Lake(spark, data_dir)))
+    scored = quality.with_score(assessed_runs(open_lake(spark, data)))
     return scored.select("run_id", "job_id", "failed_checks", "semantic_failed", "score", "verdict", "severity")
 
 
-def score_by_job_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_by_job_policy(spark: SparkSession, data: Tables) -> DataFrame:
     """The runs of watched jobs, each scored by the thresholds of the policy registered for its job."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     known_policies = policies.parse(lake.workspace_files)
     runs, thresholds = policies.with_job_thresholds(assessed_runs(lake), lake.watched_jobs, known_policies)
     scored = quality.with_score(runs, thresholds)
     return scored.select("run_id", "job_id", "policy_version", "failed_checks", "score", "verdict")
 
 
-def unreviewed_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreviewed_passes(spark: SparkSession, data: Tables) -> DataFrame:
     """The runs that pass although their code was never judged, since a missing review adds no risk."""
-    passed = quality.with_score(assessed_runs(Lake(spark, data_dir))).where(F.col("verdict") == "PASS")
-    return passed.select("run_id", "job_id", reviews.review_gap().alias("reason")).where(F.isnotnull("reason"))
+    lake = open_lake(spark, data)
+    passed = quality.with_score(assessed_runs(lake)).where(F.col("verdict") == "PASS")
+    passed = checkpointed(passed.select("run_id", "job_id", "sources", "has_sources", "model_verdict", "call_error"))
+    return reviews.with_review_gap(passed, lake.workspace_files).select("run_id", "job_id", "reason").dropna()
+
+
+def audit_named_tables(
+    spark: SparkSession, data: Tables, targets: Sequence[Target] = SALES_TARGETS, now: datetime = AS_OF
+) -> DataFrame:
+    """The quality checks, score and verdict of any tables, per run where they have a run column."""
+    return audit_tables(scratch_store(open_lake(spark, data)), targets, now)
 
 
-def profile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_outputs(spark: SparkSession, data: Tables) -> DataFrame:
     """What each run wrote: rows, customers, null keys, negative values and age."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return quality.profile_with_age(lake.customer_ltv, finished_runs(lake.job_runs)).select(
-        "source_run_id", "row_count", "distinct_customers", "null_ids",
+        "source_run_id", "row_count", F.col("distinct_keys").alias("distinct_customers"), "null_ids",
         "negative_rows", "newest_date", "freshness_days", "stale_rows",
     )
 
 
-def measure_quality(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def measure_quality(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The stored metric rows of every finished run: each check's value, limit and outcome."""
-    lake = Lake(spark, data_dir)
-    assessed = checkpointed(assessed_runs(lake).select("run_id", "succeeded", "semantic_failed", *quality.MEASUREMENTS))
+    lake = open_lake(spark, data)
+    facts = ["run_id", "end_date", "succeeded", "semantic_failed", *quality.MEASUREMENTS]
+    assessed = checkpointed(assessed_runs(lake).select(facts))
     return store_metrics(scratch_store(lake), assessed, now).drop("measured_at")
 
 
-def run_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_evidence(spark: SparkSession, data: Tables) -> DataFrame:
     """The ordered evidence behind each run's verdict, stored as JSON and read back item by item."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     documents = assessed_runs(lake).select(*named(source_run_id="run_id", evidence_json=quality.evidence_json()))
     items = reports.evidence_rows(scratch_store(lake).upsert(RUN_EVIDENCE, documents), hide_model_errors=False)
     text = F.coalesce("text_value", "finding").alias("text_value")

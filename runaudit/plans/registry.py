@@ -13,7 +13,7 @@ from runaudit.operators import edits, policies, registry
 from runaudit.operators.runs import finished_runs
 from runaudit.plans.common import AS_OF, scratch_store
 from runaudit.session import checkpointed
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Lake, Tables, open_lake
 from runaudit.sources.tables import AUDIT_LOG, WATCHED_JOBS
 
 # Searches by padded name, id, foreign name and owner, for a literal percent sign, and for everything.
@@ -32,80 +32,80 @@ def _stored_audit_log(lake: Lake) -> DataFrame:
     return scratch_store(lake).append(AUDIT_LOG, edits.audit_events(_accepted_edits(lake)))
 
 
-def apply_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_registry_edits(spark: SparkSession, data: Tables) -> DataFrame:
     """The stored registry after the console's registrations, pauses and policy changes."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     registration.apply_edits(store.once("edits"), lake.console_requests)
     return store.read(WATCHED_JOBS)
 
 
-def rejected_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_registry_edits(spark: SparkSession, data: Tables) -> DataFrame:
     """The registry edits that were refused, each with its reason."""
-    return edits.rejected(_judged_edits(Lake(spark, data_dir)))
+    return edits.rejected(_judged_edits(open_lake(spark, data))).drop("day")
 
 
-def registry_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_audit_log(spark: SparkSession, data: Tables) -> DataFrame:
     """Who changed what in the registry: one stored event per accepted edit."""
-    events = edits.with_details(_stored_audit_log(Lake(spark, data_dir)))
+    events = edits.with_details(_stored_audit_log(open_lake(spark, data)))
     return events.select("request_id", "job_id", "action", "actor", "enabled", "policy_version", "event_time")
 
 
-def latest_audit_events(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
+def latest_audit_events(spark: SparkSession, data: Tables, limit: int = 30) -> DataFrame:
     """The newest registry changes in the stored audit log."""
-    events = edits.latest_events(_stored_audit_log(Lake(spark, data_dir)), limit)
+    events = edits.latest_events(_stored_audit_log(open_lake(spark, data)), limit)
     return events.select("position", "request_id", "job_id", "action", "actor", "policy_version", "event_time")
 
 
-def policy_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_assignment_history(spark: SparkSession, data: Tables) -> DataFrame:
     """Which policy each job had, and whether it was enabled, from when until when."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     history = edits.assignment_history(_accepted_edits(lake), lake.watched_jobs)
     return history.select("job_id", "stretch_no", "enabled", "policy_version", "valid_from", "valid_to")
 
 
-def policy_at_run_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_at_run_end(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether each run's job was being watched when the run ended, and under which policy."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return edits.state_at_run_end(finished_runs(lake.job_runs), _accepted_edits(lake), lake.watched_jobs)
 
 
-def registry_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_status(spark: SparkSession, data: Tables) -> DataFrame:
     """Every watched job with its watcher state and whether the service can still see it."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return registry.status(lake.watched_jobs, lake.watcher_state, lake.job_catalog)
 
 
-def registry_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_kpis(spark: SparkSession, data: Tables) -> DataFrame:
     """How many watched jobs are enabled, paused or out of the service's sight."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return registry.kpis(lake.watched_jobs, lake.job_catalog)
 
 
 def search_jobs(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = SAVED_SEARCHES, limit: int = 40
+    spark: SparkSession, data: Tables, terms: Sequence[str] = SAVED_SEARCHES, limit: int = 40
 ) -> DataFrame:
     """The visible jobs that match each search by name, id or owner, marking those already registered."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     hits = registry.search(lake.job_catalog, terms, limit)
     return registry.with_registration(hits, lake.watched_jobs, lake.run_reports)
 
 
-def preflight_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def preflight_jobs(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether each watched or requested job may be audited, and which right is missing if not."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return registry.preflight(lake.watched_jobs, lake.console_requests, lake.job_catalog, lake.workspace_files)
 
 
-def resolve_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_output_tables(spark: SparkSession, data: Tables) -> DataFrame:
     """The tables to audit for each watched job, from its override or else from lineage."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return registry.output_tables(lake.watched_jobs, lake.job_catalog)
 
 
-def load_policies(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def load_policies(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """Every policy file with its hash, its main settings and what is wrong with it. Valid ones are stored."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     parsed = checkpointed(policies.parse(lake.workspace_files))
     installer.store_policies(scratch_store(lake), parsed, now)
     return parsed.select(
@@ -115,7 +115,7 @@ def load_policies(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     )
 
 
-def route_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_policies(spark: SparkSession, data: Tables) -> DataFrame:
     """The policy for every job, chosen by explicit mapping, name, tag, owner or workload."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return policies.route(lake.job_catalog, lake.watched_jobs, policies.parse(lake.workspace_files))

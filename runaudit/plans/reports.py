@@ -14,54 +14,54 @@ from runaudit.operators.models import Model, RecordedModel
 from runaudit.plans.common import scratch_store
 from runaudit.session import scratch_folder
 from runaudit.sources.exports import ReportDocuments
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 
 
-def latest_reports(spark: SparkSession, data_dir: str, limit: int = reports.PAGE_SIZE) -> DataFrame:
+def latest_reports(spark: SparkSession, data: Tables, limit: int = reports.PAGE_SIZE) -> DataFrame:
     """The newest reports, as the console lists them."""
-    return reports.latest(Lake(spark, data_dir).run_reports, limit)
+    return reports.latest(open_lake(spark, data).run_reports, limit)
 
 
 def filter_reports(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     verdicts: Sequence[str] = ("WARN", "FAIL"),
     severities: Sequence[str] = ("MEDIUM", "HIGH", "CRITICAL"),
     scenarios: Sequence[str] = ("normal", "semantic_bug", "unknown"),
 ) -> DataFrame:
     """All pages of the reports that match a filter; by default the serious ones of inconspicuous runs."""
-    found = reports.paged(Lake(spark, data_dir).run_reports, verdict=verdicts, severity=severities, scenario=scenarios)
+    found = reports.paged(open_lake(spark, data).run_reports, verdict=verdicts, severity=severities, scenario=scenarios)
     return found.select(
         "source_run_id", "position", "page", "source_job_id", "scenario", "verdict", "severity", "score", "created_at"
     )
 
 
-def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_kpis(spark: SparkSession, data: Tables) -> DataFrame:
     """The console's headline counts, over the newest reports and over all."""
-    return reports.kpis(Lake(spark, data_dir).run_reports)
+    return reports.kpis(open_lake(spark, data).run_reports)
 
 
-def job_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_health_trend(spark: SparkSession, data: Tables) -> DataFrame:
     """Verdicts and scores by job and day, with totals per job, per day and overall."""
-    return reports.health_trend(Lake(spark, data_dir).run_reports).select(
+    return reports.health_trend(open_lake(spark, data).run_reports).select(
         "level", "source_job_id", "report_date", "reports", "passed", "warned", "failed", "mean_score", "max_score"
     )
 
 
-def visible_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def visible_evidence(spark: SparkSession, data: Tables) -> DataFrame:
     """The evidence of all reports as rows, without the notes about model errors."""
-    return reports.evidence_rows(Lake(spark, data_dir).run_reports)
+    return reports.evidence_rows(open_lake(spark, data).run_reports)
 
 
-def localize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def localize_reports(spark: SparkSession, data: Tables) -> DataFrame:
     """Every report's summary and recommended action in Korean and in English."""
-    return reports.localize(Lake(spark, data_dir).run_reports)
+    return reports.localize(open_lake(spark, data).run_reports)
 
 
-def export_report_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_details(spark: SparkSession, data: Tables) -> DataFrame:
     """Publish one JSON document per report, and give an overview of the documents as read back."""
     documents = ReportDocuments(spark, scratch_folder(spark, "documents"))
-    documents.publish(Lake(spark, data_dir).run_reports)
+    documents.publish(open_lake(spark, data).run_reports)
     failed = F.filter("checks", lambda check: ~check["passed"])
     return documents.read().select(
         "source_run_id", "source_job_id", "verdict", "severity", "score", "suggested_diff",
@@ -74,30 +74,30 @@ def export_report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def verify_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_stored_reports(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether every stored report can be reproduced from its own evidence and policy text."""
-    return reports.verify(Lake(spark, data_dir).run_reports)
+    return reports.verify(open_lake(spark, data).run_reports)
 
 
-def policy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_drift(spark: SparkSession, data: Tables) -> DataFrame:
     """The reports judged under a policy that differs from the current one, and how it differs."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return policies.drift(lake.run_reports, policies.load(lake.workspace_files))
 
 
-def rescore_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_reports(spark: SparkSession, data: Tables) -> DataFrame:
     """How the stored reports would be judged under the current policy. The originals are not touched."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return reports.rescore(lake.run_reports, policies.load(lake.workspace_files).thresholds)
 
 
-def build_question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_question_prompts(spark: SparkSession, data: Tables) -> DataFrame:
     """The prompt of each valid follow-up question, from one report and the trimmed conversation."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return questions.prompts(questions.asked(lake.console_requests), lake.run_reports)
 
 
-def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+def answer_questions(spark: SparkSession, data: Tables, model: Model | None = None) -> DataFrame:
     """The answer to each follow-up question, or why it has none. The default model replays recorded calls."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return asking.answer_questions(scratch_store(lake), model or RecordedModel(lake.model_calls))

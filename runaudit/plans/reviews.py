@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import named
 from runaudit.functions.messages import DEFAULT_LOCALE
+from runaudit.functions.text import clipped
 from runaudit.jobs.analyzer import store_snapshots
 from runaudit.jobs.asking import review_sources
 from runaudit.operators import patches, policies, quality, revenue, reviews, snapshots
@@ -16,29 +17,36 @@ from runaudit.operators.models import LiveModel, Model
 from runaudit.operators.runs import successful_runs, with_sources
 from runaudit.plans.common import AS_OF, scratch_store, sourced_runs
 from runaudit.sources.endpoints import keyword_model
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 from runaudit.sources.tables import INVOCATION_LOG
 
+# The widths to which these listings hold a source text and a patch. The service itself cuts neither.
+SOURCE_CHARS, DIFF_CHARS = 50_000, 20_000
 
-def snapshot_sources(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+
+def snapshot_sources(
+    spark: SparkSession, data: Tables, now: datetime = AS_OF, source_chars: int | None = SOURCE_CHARS
+) -> DataFrame:
     """The stored source text of every task of every finished run, or a note on why it is missing."""
-    lake = Lake(spark, data_dir)
-    return store_snapshots(scratch_store(lake), sourced_runs(lake), lake.workspace_files, now).drop("captured_at")
+    lake = open_lake(spark, data)
+    stored = store_snapshots(scratch_store(lake), sourced_runs(lake), lake.workspace_files, now, source_chars)
+    return stored.drop("captured_at")
 
 
-def sources_edited_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sources_edited_after_run(spark: SparkSession, data: Tables) -> DataFrame:
     """Where the source that is captured now may not be the code that ran."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return snapshots.edited_after_start(sourced_runs(lake), lake.workspace_files, lake.model_calls)
 
 
-def build_review_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_review_prompts(spark: SparkSession, data: Tables, source_chars: int | None = SOURCE_CHARS) -> DataFrame:
     """Each finished run's review prompt, beside columns that say what went into it."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     policy, runs = policies.load(lake.workspace_files), sourced_runs(lake)
     measured = quality.with_measurements(runs, lake.customer_events, lake.customer_ltv)
     locales = lake.analysis_requests.select(F.col("source_run_id").alias("run_id"), "report_locale")
-    ready = snapshots.with_task_sources(measured.join(locales, "run_id", "left"), lake.workspace_files)
+    localized = measured.join(locales, "run_id", "left")
+    ready = snapshots.with_task_sources(localized, lake.workspace_files, max_chars=source_chars)
     language = F.coalesce("report_locale", F.lit(DEFAULT_LOCALE))
     return ready.select(
         *named(
@@ -55,58 +63,63 @@ def build_review_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invoke_review_model(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+def invoke_review_model(
+    spark: SparkSession, data: Tables, model: Model | None = None, source_chars: int | None = SOURCE_CHARS
+) -> DataFrame:
     """One model call per finished run, its errors turned into rows. The default model works offline."""
-    lake = Lake(spark, data_dir)
-    model = model or LiveModel(keyword_model(), "keyword")
-    replies = review_sources(scratch_store(lake), sourced_runs(lake), policies.load(lake.workspace_files), model)
+    lake = open_lake(spark, data)
+    model, policy = model or LiveModel(keyword_model(), "keyword"), policies.load(lake.workspace_files)
+    replies = review_sources(scratch_store(lake), sourced_runs(lake), policy, model, source_chars)
     return replies.select("source_run_id", reviews.call_status().alias("status"), "reply", "error")
 
 
-def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reviews(spark: SparkSession, data: Tables) -> DataFrame:
     """The verdict, finding and suggested patch in every recorded review."""
-    parsed = reviews.review_calls(Lake(spark, data_dir).model_calls)
+    parsed = reviews.review_calls(open_lake(spark, data).model_calls)
     return parsed.select("call_id", "source_run_id", "verdict", "finding", "diff")
 
 
-def verify_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_diffs(
+    spark: SparkSession, data: Tables, source_chars: int | None = SOURCE_CHARS, diff_chars: int | None = DIFF_CHARS
+) -> DataFrame:
     """Whether each suggested patch names a source of its run and removes text that is really there."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     suggested = reviews.review_calls(lake.model_calls).where(F.col("diff") != "")
-    return patches.verify(suggested, sourced_runs(lake), snapshots.snapshot_texts(lake.workspace_files)).select(
+    verified = patches.verify(suggested, sourced_runs(lake), snapshots.file_texts(lake.workspace_files, source_chars))
+    return verified.withColumn("suggested_diff", clipped("suggested_diff", diff_chars)).select(
         "call_id", "source_run_id", "removed_lines", "context_lines", "matching_sources", "accepted", "suggested_diff"
     )
 
 
-def log_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_invocations(spark: SparkSession, data: Tables, source_chars: int | None = SOURCE_CHARS) -> DataFrame:
     """The stored log of review calls: successful, failed, or rejected for a fix that doesn't fit."""
-    lake = Lake(spark, data_dir)
-    calls, texts = reviews.review_calls(lake.model_calls), snapshots.snapshot_texts(lake.workspace_files)
+    lake = open_lake(spark, data)
+    calls, texts = reviews.review_calls(lake.model_calls), snapshots.file_texts(lake.workspace_files, source_chars)
     entries = patches.invocation_log(patches.verify(calls, sourced_runs(lake), texts))
     logged = scratch_store(lake).append(INVOCATION_LOG, entries)
     call_error = F.when(F.col("status") == "FAILED", F.col("error")).alias("call_error")
     return logged.select("call_id", "source_run_id", "endpoint", "latency_ms", "semantic_failed", "status", call_error)
 
 
-def apply_suggested_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_suggested_diffs(spark: SparkSession, data: Tables) -> DataFrame:
     """The outcome of trying each suggested patch on the current source file, and the patched text."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return patches.apply(reviews.with_sections(lake.model_calls), snapshots.file_texts(lake.workspace_files))
 
 
-def fix_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def fix_backlog(spark: SparkSession, data: Tables) -> DataFrame:
     """Source files ranked by how many successful runs were found to break the business rules."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     runs = with_sources(successful_runs(lake.job_runs), lake.job_catalog)
     return reviews.fix_backlog(reviews.with_latest_review(runs, lake.model_calls))
 
 
-def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_agreement(spark: SparkSession, data: Tables) -> DataFrame:
     """How far each endpoint can be trusted: its verdicts against what the runs' data proves about the sign."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return reviews.agreement(revenue.detect_sign_loss(lake.customer_events, lake.customer_ltv), lake.model_calls)
 
 
-def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_usage(spark: SparkSession, data: Tables) -> DataFrame:
     """Calls, tokens and latency of the model by day, endpoint, purpose and status."""
-    return reviews.usage(Lake(spark, data_dir).model_calls)
+    return reviews.usage(open_lake(spark, data).model_calls)

@@ -11,80 +11,89 @@ from runaudit.operators.cursors import of_active_jobs
 from runaudit.operators.durations import DEFAULT_RULE, BaselineRule
 from runaudit.operators.runs import finished_runs, successful_runs
 from runaudit.plans.common import AS_OF
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
+from runaudit.sources.tables import FAILURE_NOTES
 
 
-def normalize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """One clean row per finished run, with defaults for what its record leaves open."""
-    finished = finished_runs(Lake(spark, data_dir).job_runs)
+    finished = finished_runs(open_lake(spark, data).job_runs)
     return finished.select("run_id", "job_id", "end_time", "duration_ms", "result_state", "scenario")
 
 
-def recent_runs(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
+def recent_runs(spark: SparkSession, data: Tables, count: int = 25) -> DataFrame:
     """Each job's most recent finished runs, oldest first, as the watcher takes them."""
-    recent = runs.recent_runs(finished_runs(Lake(spark, data_dir).job_runs), count)
+    recent = runs.recent_runs(finished_runs(open_lake(spark, data).job_runs), count)
     return recent.select("job_id", "seq", "run_id", "end_time", "result_state")
 
 
-def rollup_run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_run_timeline(spark: SparkSession, data: Tables) -> DataFrame:
     """The history's hourly slices collapsed into one row per run."""
-    return timeline.rollup_runs(Lake(spark, data_dir).run_timeline)
+    return timeline.rollup_runs(open_lake(spark, data).run_timeline)
 
 
-def rollup_task_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_task_timeline(spark: SparkSession, data: Tables) -> DataFrame:
     """Each run's tasks with their start offset, attempts and the time they were really busy."""
-    return timeline.rollup_tasks(Lake(spark, data_dir).run_timeline)
+    return timeline.rollup_tasks(open_lake(spark, data).run_timeline)
 
 
-def merge_run_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_run_sources(spark: SparkSession, data: Tables) -> DataFrame:
     """The live feed and the delayed history combined, each filling the other's gaps."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return timeline.merge_with_history(finished_runs(lake.job_runs), lake.run_timeline)
 
 
-def duration_baselines(spark: SparkSession, data_dir: str, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
+def duration_baselines(spark: SparkSession, data: Tables, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
     """Each run's setup, queue, execution and total time beside what was usual for its job until then."""
-    return durations.phase_baselines(finished_runs(Lake(spark, data_dir).job_runs), rule)
+    return durations.phase_baselines(finished_runs(open_lake(spark, data).job_runs), rule)
 
 
-def duration_anomalies(spark: SparkSession, data_dir: str, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
+def duration_anomalies(spark: SparkSession, data: Tables, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
     """The phases of runs that were abnormally slow or fast for their job."""
-    return durations.anomalies(duration_baselines(spark, data_dir, rule), "value_ms", rule).drop("history_runs")
+    return durations.anomalies(duration_baselines(spark, data, rule), "value_ms", rule).drop("history_runs")
 
 
-def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_percentiles(spark: SparkSession, data: Tables) -> DataFrame:
     """Estimates of each job's typical and tail duration per phase, from its successful runs."""
-    return sketches.duration_percentiles(successful_runs(Lake(spark, data_dir).job_runs))
+    return sketches.duration_percentiles(successful_runs(open_lake(spark, data).job_runs))
 
 
-def most_delayed_task(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_delayed_task(spark: SparkSession, data: Tables) -> DataFrame:
     """For each run, the task that overran its usual duration the most."""
-    return durations.most_delayed_task(timeline.task_runs(Lake(spark, data_dir).run_timeline))
+    return durations.most_delayed_task(timeline.task_runs(open_lake(spark, data).run_timeline))
 
 
-def task_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_critical_path(spark: SparkSession, data: Tables) -> DataFrame:
     """For each run, the time of its longest chain of dependent tasks."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return critical_path.critical_paths(lake.run_timeline, lake.job_catalog)
 
 
-def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_incidents(spark: SparkSession, data: Tables) -> DataFrame:
     """Each job's stretches of consecutive failures, with the time to recovery."""
-    return runs.failure_incidents(finished_runs(Lake(spark, data_dir).job_runs))
+    return runs.failure_incidents(finished_runs(open_lake(spark, data).job_runs))
 
 
-def silent_jobs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def silent_jobs(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The watched jobs that seem to have stopped running, which no audit of a run could reveal."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return runs.silent_jobs(finished_runs(of_active_jobs(lake.job_runs, lake.watched_jobs)), now)
 
 
-def label_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_failure_causes(spark: SparkSession, data: Tables) -> DataFrame:
     """Every failure message and failing review finding with the recurring cause behind it."""
-    lake = Lake(spark, data_dir)
-    return causes.with_cause(causes.complaints(finished_runs(lake.job_runs), lake.model_calls))
+    lake = open_lake(spark, data)
+    notes = lake.failure_notes if FAILURE_NOTES in lake.delivered() else FAILURE_NOTES.empty(spark)
+    return causes.with_cause(causes.complaints(finished_runs(lake.job_runs), lake.model_calls), notes)
 
 
-def group_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_note_headings(spark: SparkSession, data: Tables) -> DataFrame:
+    """Every failure note with the heading that the filed notes suggest, to file the rest and spot misfiled ones."""
+    notes = open_lake(spark, data).failure_notes
+    suggested = causes.with_heading(notes, notes).withColumnRenamed("heading", "suggested_heading")
+    return suggested.select("note_id", "source_run_id", "filed_under", "suggested_heading")
+
+
+def group_failure_causes(spark: SparkSession, data: Tables) -> DataFrame:
     """The recurring causes of failed runs and failed reviews, across wordings and languages."""
-    return causes.summarize(label_failure_causes(spark, data_dir))
+    return causes.summarize(label_failure_causes(spark, data))

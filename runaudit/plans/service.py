@@ -2,42 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.functions.columns import named
+from runaudit.functions.columns import first_case, named
 from runaudit.functions.messages import DEFAULT_LOCALE
-from runaudit.jobs import installer, watcher
+from runaudit.jobs import console, installer, watcher
+from runaudit.jobs.analyzer import REPORT_POLICIES, Analyzer
 from runaudit.jobs.cycle import run_cycle
 from runaudit.operators import cursors, queue
-from runaudit.operators.relational import with_flag
+from runaudit.operators.models import RecordedModel
+from runaudit.operators.relational import union_all, with_flag
 from runaudit.operators.runs import finished_runs
 from runaudit.plans.common import AS_OF, replaying_analyzer, scratch_store
 from runaudit.session import checkpointed, scratch_folder
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Lake, Tables, open_lake
 from runaudit.sources.store import Store
 from runaudit.sources.tables import ANALYSIS_REQUESTS, RUN_REPORTS, WATCHED_JOBS, WATCHER_STATE
 
 
 def bootstrap_tables(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     schema: str = installer.DEFAULT_SCHEMA,
     locale: str = DEFAULT_LOCALE,
     now: datetime = AS_OF,
 ) -> DataFrame:
     """The registry after an installation that creates the missing tables and activates the starter jobs."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = installer.open_schema(lake, scratch_folder(spark, "warehouse"), schema)
     installer.install(store, installer.starter_jobs(lake.job_catalog), now, locale)
     return store.read(WATCHED_JOBS)
 
 
-def watcher_tick(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def watcher_tick(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The request queue after one pass of the watcher."""
-    store = scratch_store(Lake(spark, data_dir))
+    store = scratch_store(open_lake(spark, data))
     watcher.tick(store, now)
     return store.read(ANALYSIS_REQUESTS).drop("analyzer_run_id")
 
@@ -46,9 +48,9 @@ def _new_reports(store: Store, lake: Lake) -> DataFrame:
     return store.read(RUN_REPORTS).join(lake.run_reports, "report_id", "left_anti")
 
 
-def analyze_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def analyze_requests(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The reports that one pass of the analyzer stores for the open requests, replaying recorded reviews."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     replaying_analyzer(store).analyze(store, now)
     return _new_reports(store, lake).select(
@@ -56,12 +58,48 @@ def analyze_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     )
 
 
-def audit_cycle_with_restart(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def analyze_with_routed_policies(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
+    """The reports of one pass in which each open request is judged under the policy routed to its job."""
+    lake = open_lake(spark, data)
+    store = scratch_store(lake)
+    Analyzer(None, RecordedModel(lake.model_calls)).analyze(store, now)
+    judged = store.read(RUN_REPORTS).join(store.read(REPORT_POLICIES), ["source_run_id", "report_id"])
+    return judged.select("source_run_id", "policy_name", "policy_hash", "score", "verdict")
+
+
+def console_after_cycle(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
+    """Each watched job's watcher state, queue and reports, as stored after one audit cycle."""
+    store = scratch_store(open_lake(spark, data))
+    run_cycle(store, replaying_analyzer(store), now)
+    return console.job_overview(store)
+
+
+def lookup_stored_reports(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
+    """After one pass of the analyzer, the stored metrics of every run that the queue or the console names.
+
+    ``report`` says whether the run's report is ``new``, ``earlier`` or ``not_found``. A run without stored
+    metrics has one row, at position 0.
+    """
+    lake = open_lake(spark, data)
+    store = scratch_store(lake)
+    replaying_analyzer(store).analyze(store, now)
+    wanted = union_all(rows.select("source_run_id") for rows in (lake.analysis_requests, lake.console_requests))
+    wanted = wanted.dropna().distinct()
+    found = with_flag(console.find_reports(store, wanted), lake.run_reports, ["source_run_id", "report_id"], "earlier")
+    origin = first_case(not_found=F.isnull("report_id"), earlier=F.col("earlier")).otherwise("new")
+    rows = wanted.join(found, "source_run_id", "left").select(
+        "source_run_id", origin.alias("report"), F.posexplode_outer("metrics").alias("place", "metric")
+    )
+    position = F.zeroifnull(F.col("place") + 1).alias("position")
+    return rows.select("source_run_id", position, "report", "metric.metric_key", "metric.metric_value", "metric.passed")
+
+
+def audit_cycle_with_restart(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """A recovery drill: the fate of every request after a cycle that is stopped twice and restarted.
 
     It stops once with requests stored but not cursors, and once with reports stored but not completed.
     """
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     analyzer = replaying_analyzer(store)
     for stop_after in (ANALYSIS_REQUESTS, RUN_REPORTS, None):
@@ -74,17 +112,17 @@ def audit_cycle_with_restart(spark: SparkSession, data_dir: str, now: datetime =
     return counted.select("source_run_id", "source_job_id", "status", *fate, "analyzed")
 
 
-def new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """The finished runs of active jobs that the watcher's next pass will take."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     places = cursors.active_cursors(lake.watched_jobs, lake.watcher_state)
     found = cursors.new_runs(lake.job_runs, places)
     return found.select("run_id", "job_id", "end_time", "result_state", "scenario")
 
 
-def advance_cursors(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def advance_cursors(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The watcher's state after each active job's cursor has moved past its new runs."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     places = cursors.active_cursors(lake.watched_jobs, store.read(WATCHER_STATE))
     advanced = checkpointed(cursors.advance(places, cursors.new_runs(lake.job_runs, places), now))
@@ -93,38 +131,38 @@ def advance_cursors(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     return store.read(WATCHER_STATE).join(counts, "job_id", "left").fillna({"new_runs": 0})
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """The runs that a cursor passed without any analysis, so that they can be caught up."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     places = cursors.active_cursors(lake.watched_jobs, lake.watcher_state)
     return cursors.missed_runs(finished_runs(lake.job_runs), places, lake.analysis_requests, lake.run_reports)
 
 
-def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """The runs to analyse after jobs were switched on again, with the reason for each."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     return cursors.backfill_runs(finished_runs(lake.job_runs), lake.console_requests, lake.analysis_requests)
 
 
-def catch_up_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def catch_up_runs(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The requests that are added to the queue for the missed runs and those to be backfilled."""
-    return watcher.catch_up(scratch_store(Lake(spark, data_dir)), now).drop("analyzer_run_id", "updated_at", "error")
+    return watcher.catch_up(scratch_store(open_lake(spark, data)), now).drop("analyzer_run_id", "updated_at", "error")
 
 
-def stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that would stay RUNNING for ever, because their analyzer is gone without having failed."""
-    lake = Lake(spark, data_dir)
-    return queue.stalled(lake.analysis_requests, lake.job_runs, lake.run_reports)
+def stalled_requests(spark: SparkSession, data: Tables, now: datetime = AS_OF, min_hours: float = 6) -> DataFrame:
+    """The open requests that no pass of the service moves on, because their run is unknown or never finished."""
+    lake = open_lake(spark, data)
+    return queue.stalled(lake.analysis_requests, lake.job_runs, now, timedelta(hours=min_hours))
 
 
-def complete_reported_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def complete_reported_requests(spark: SparkSession, data: Tables, now: datetime = AS_OF) -> DataFrame:
     """The queue after completing the requests whose report was written but whose status was not."""
-    store = scratch_store(Lake(spark, data_dir))
+    store = scratch_store(open_lake(spark, data))
     repaired = watcher.repair_queue(store, now)
     requests = with_flag(store.read(ANALYSIS_REQUESTS), repaired, "source_run_id", "repaired")
     return requests.select("source_run_id", "status", "updated_at", "error", "repaired")
 
 
-def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_backlog(spark: SparkSession, data: Tables) -> DataFrame:
     """Per job, how much analysis is waiting and how long finished analyses took."""
-    return queue.backlog(Lake(spark, data_dir).analysis_requests)
+    return queue.backlog(open_lake(spark, data).analysis_requests)

@@ -161,7 +161,7 @@ patch_matches AS (
            bool_or(text IS NOT NULL
                    AND len(list_filter(removed, lambda l: NOT contains(left(text, 50000), l[2:]))) = 0) AS grounded
     FROM patch_parts JOIN run_sources ON run_id = source_run_id LEFT JOIN texts USING (source_path)
-    WHERE contains(header, source_path) OR contains(header, split_part(source_path, '/', -1))
+    WHERE contains(header, source_path) OR contains(header, split_part(rtrim(source_path, '/'), '/', -1))
     GROUP BY call_id
 ),
 patches AS (

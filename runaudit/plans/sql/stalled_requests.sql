@@ -1,5 +1,6 @@
-SELECT source_run_id, source_job_id, updated_at, if(succeeded, 'left_behind', 'unknown_analyzer') AS reason
-FROM analysis_requests q LEFT JOIN runs ON run_id = analyzer_run_id
-WHERE status = 'RUNNING'
-  AND (succeeded OR NOT EXISTS (FROM job_runs WHERE job_runs.run_id = analyzer_run_id))
-  AND NOT EXISTS (FROM run_reports r WHERE r.source_run_id = q.source_run_id AND created_at >= requested_at)
+SELECT source_run_id, source_job_id, updated_at,
+       if(source_run_id IN (SELECT run_id FROM job_runs), 'unfinished_run', 'unknown_run') AS reason
+FROM analysis_requests, constants
+WHERE status IN ('PENDING', 'RUNNING') AND updated_at <= as_of - INTERVAL 6 HOUR
+  AND source_run_id NOT IN (SELECT run_id FROM runs)
+  AND NOT (status = 'RUNNING' AND EXISTS (FROM runs WHERE run_id = analyzer_run_id AND NOT succeeded))

@@ -6,85 +6,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runaudit.plans.common import replaying_analyzer, scratch_store
 from runaudit.sources import tables
-from runaudit.sources.lake import Lake
+from runaudit.sources.lake import Tables, open_lake
 from runaudit.streaming import alerts, console, feed, totals
 
 
-def stream_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """A scored report for each new run of a watched job, made as the run comes in on the feed."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake, without=[tables.ANALYSIS_REQUESTS, tables.RUN_REPORTS])
-    feed.start_audit(lake.stream(tables.JOB_RUNS), store, replaying_analyzer(store)).awaitTermination()
+    feed.start_audit(lake.stream(tables.JOB_RUNS), store, lambda: replaying_analyzer(store)).awaitTermination()
     return store.read(tables.RUN_REPORTS).select("source_run_id", "source_job_id", "score", "verdict", "severity")
 
 
-def stream_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """Every finished run with its job's cursor when it was listed, and whether it came behind it."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     feed.start_lateness(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return store.read(feed.RUN_LATENESS)
 
 
-def stream_unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unique_requests(spark: SparkSession, data: Tables) -> DataFrame:
     """The queue with exactly one request per run, each in the report language of its moment."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     feed.start_requests(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return store.read(tables.ANALYSIS_REQUESTS).drop("analyzer_run_id", "updated_at", "error")
 
 
-def stream_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duration_anomalies(spark: SparkSession, data: Tables) -> DataFrame:
     """Alerts on execution times that are abnormal against the job's successes seen until then."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     alerts.start_duration_alerts(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return store.read(alerts.DURATION_ALERTS)
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, data: Tables) -> DataFrame:
     """One alert per burst of a job's failed runs, instead of one per run."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     alerts.start_failure_bursts(lake.stream(tables.JOB_RUNS), store).awaitTermination()
     return alerts.burst_alerts(store)
 
 
-def stream_review_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_delays(spark: SparkSession, data: Tables) -> DataFrame:
     """Each run of a watched job with its first review within half an hour, or marked as overdue."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     alerts.start_review_delays(lake.stream(tables.JOB_RUNS), lake.stream(tables.MODEL_CALLS), store).awaitTermination()
     return store.read(alerts.REVIEW_DELAYS).drop("listed_at")
 
 
-def stream_output_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_output_profiles(spark: SparkSession, data: Tables) -> DataFrame:
     """Each run's quality counts, kept current while its output rows arrive."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     totals.start_output_profiles(lake.stream(tables.CUSTOMER_LTV), store).awaitTermination()
     return store.read(totals.OUTPUT_PROFILES)
 
 
-def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_ltv(spark: SparkSession, data: Tables) -> DataFrame:
     """Every customer's lifetime value, kept current while transactions arrive."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     totals.start_customer_values(lake.stream(tables.CUSTOMER_EVENTS), store).awaitTermination()
     return store.read(totals.CUSTOMER_VALUES)
 
 
-def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_health(spark: SparkSession, data: Tables) -> DataFrame:
     """Each model endpoint's errors, throttling and latency over a sliding hour."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     totals.start_model_health(lake.stream(tables.MODEL_CALLS), store).awaitTermination()
     return store.read(totals.MODEL_HEALTH)
 
 
-def stream_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_registry_edits(spark: SparkSession, data: Tables) -> DataFrame:
     """The registry as kept current from the console's edits, with each job's accepted and rejected ones."""
-    lake = Lake(spark, data_dir)
+    lake = open_lake(spark, data)
     store = scratch_store(lake)
     console.start_registry_edits(lake.stream(tables.CONSOLE_REQUESTS), store).awaitTermination()
     return console.registry_with_edit_counts(store)

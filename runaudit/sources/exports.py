@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import base64
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from runaudit.functions.columns import let, named
+from runaudit.functions.columns import let
 from runaudit.functions.documents import LOSSLESS, parse_document
-from runaudit.functions.text import trimmed, without_first
+from runaudit.functions.text import trimmed
 from runaudit.operators import reports
 from runaudit.session import hadoop_path
-from runaudit.sources.tables import JOB_RUNS, RUN_REPORTS
+from runaudit.sources.tables import JOB_RUNS, RUN_REPORTS, WORKSPACE_FILES
 
 REQUIRED_RUN_FIELDS = ("run_id", "job_id", "listed_at")
 
@@ -34,21 +39,38 @@ def read_run_exports(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("run", F.when(F.isnull("run"), F.col("value")).alias("broken_line"))
 
 
-def read_code_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_code_folder(spark: SparkSession, folder: str, ignored: Collection[str] = (".git",)) -> DataFrame:
     """Every file below a folder as a row of the workspace table, its path counted from that folder.
 
-    Spark passes over empty files and names that begin with a dot or an underscore.
+    Only the top-level entries named in ``ignored`` are left out. Spark's own readers would also pass over empty
+    files and names that begin with a dot or an underscore, so the executors list and read through Arrow.
     """
     file_system, location = hadoop_path(spark, folder)
-    root = file_system.makeQualified(location).toString().rstrip("/")
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        *named(
-            source_path=without_first(F.col("path"), len(root)),
-            content_base64=F.replace(F.base64("content"), F.lit("\r\n")),
-            error=F.lit(None).cast("string"),
-            modified_at="modificationTime",
-        )
-    )
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    entries = [(entry.getPath().getName(),) for entry in file_system.listStatus(location)]
+    schema = to_arrow_schema(WORKSPACE_FILES.schema)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            entry = files.get_file_info(f"{root}/{name}")
+            below = [entry] if entry.is_file else files.get_file_info(fs.FileSelector(entry.path, recursive=True))
+            paths = [found.path.removeprefix(root) for found in below if found.is_file]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            row = {"source_path": path, "modified_at": files.get_file_info(root + path).mtime}
+            try:
+                with files.open_input_file(root + path) as file:
+                    row["content_base64"] = base64.b64encode(file.read()).decode()
+            except OSError as failure:
+                row["error"] = str(failure)
+            yield pa.RecordBatch.from_pylist([row], schema)
+
+    listed = spark.createDataFrame(entries, "path string").where(~F.col("path").isin(*ignored))
+    return listed.mapInArrow(walk, "path string").repartition("path").mapInArrow(read, WORKSPACE_FILES.schema)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ from runaudit.session import hadoop_path
 from runaudit.sources import tables
 from runaudit.sources.tables import Table
 
+CATALOG = "catalog:"
+
 
 def _delivered(table: Table) -> property:
     return property(lambda lake: lake.read(table), doc=f"The rows of {table.name}.")
@@ -17,7 +19,10 @@ def _delivered(table: Table) -> property:
 
 @dataclass(frozen=True)
 class Lake:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder. It is only ever read."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder. It is only ever read.
+
+    ``catalog:<schema>`` in place of a folder stands for the tables of that schema in Spark's catalog.
+    """
 
     spark: SparkSession
     folder: str
@@ -28,6 +33,7 @@ class Lake:
     workspace_files = _delivered(tables.WORKSPACE_FILES)
     model_calls = _delivered(tables.MODEL_CALLS)
     console_requests = _delivered(tables.CONSOLE_REQUESTS)
+    failure_notes = _delivered(tables.FAILURE_NOTES)
     customer_events = _delivered(tables.CUSTOMER_EVENTS)
     customer_ltv = _delivered(tables.CUSTOMER_LTV)
     watched_jobs = _delivered(tables.WATCHED_JOBS)
@@ -41,6 +47,8 @@ class Lake:
 
     def delivered(self) -> set[Table]:
         """The tables that the folder holds."""
+        if self._schema:
+            return {table for table in tables.DELIVERED_TABLES if self._holds(table.name)}
         file_system, folder = hadoop_path(self.spark, self.folder)
         if not file_system.exists(folder):
             raise ValueError(f"There is no folder of tables at {self.folder!r}")
@@ -49,12 +57,45 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table with its declared schema."""
+        if self._schema:
+            return self.named(table.name).to(table.schema)
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def named(self, name: str) -> DataFrame:
+        """Any table with the schema it has: one of this lake, else one of the catalog, or Parquet at a path."""
+        if "/" in name:
+            return self.spark.read.parquet(name)
+        if "." in name or not self._holds(name):
+            return self.spark.table(name)
+        if self._schema:
+            return self.spark.table(f"{self._schema}.{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream, taking its files in the order in which they were written."""
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._schema:
+            return reader.table(f"{self._schema}.{table.name}").to(table.schema)
         # A stream refuses the plain path of a single file, but takes a pattern that matches only it.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.schema(table.ddl).parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
+    @property
+    def _schema(self) -> str | None:
+        return self.folder.removeprefix(CATALOG) if self.folder.startswith(CATALOG) else None
+
+    def _holds(self, name: str) -> bool:
+        if self._schema:
+            return self.spark.catalog.tableExists(f"{self._schema}.{name}")
+        file_system, location = hadoop_path(self.spark, f"{self.folder}/{name}.parquet")
+        return file_system.exists(location)
+
+
+# What a ready-made query reads: a folder, or a lake such as ``Store.as_lake`` gives.
+Tables = str | Lake
+
+
+def open_lake(spark: SparkSession, data: Tables) -> Lake:
+    """The lake in a folder, or the given one."""
+    return data if isinstance(data, Lake) else Lake(spark, str(data))

@@ -1,36 +1,34 @@
-"""Keyed tables on plain Parquet, which has no MERGE, UPDATE or DELETE.
+"""The service's tables, as partitioned Parquet.
 
-Each write adds one numbered folder that holds only the changed rows, and counts once Spark has put its
-``_SUCCESS`` marker there. A read lets the later write of a key win. A write therefore costs as much as
-its change, a crash leaves the table as it was, and nothing is ever deleted. Each table takes one writer
-at a time.
+A write reads the partitions that its rows touch, merges the rows in, and saves those partitions whole in a new
+folder, ``<table>/<batch>/part=<value>``. A partition's content is simply its newest finished copy. History that a
+batch does not touch is thus neither read nor written, and a crash leaves the table as it was. Each table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.operators.relational import lookup, union_all
-from runaudit.session import hadoop_path
+from runaudit.operators import merges
+from runaudit.operators.relational import lookup, with_flag
+from runaudit.session import hadoop_path, staging
 from runaudit.sources.lake import Lake
-from runaudit.sources.tables import Table
+from runaudit.sources.tables import DELIVERED_TABLES, SERVICE_TABLES, Table
 
-# A folder holds the whole table, rows to add, or rows that take the place of others.
-FULL, APPEND, MERGE = "full", "append", "merge"
-# A row is added, supersedes the earlier rows of its key, or only removes them.
-INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+# The partitions of rows that are still being worked on, and of rows for which no other is known.
+OPEN, REST = "open", "rest"
 
 
-class _Folder(NamedTuple):
+class _Batch(NamedTuple):
     number: int
-    kind: str
     step: str
     path: str
 
@@ -39,16 +37,14 @@ class _Folder(NamedTuple):
 class Store:
     """The tables under ``root``.
 
-    An ``inherited`` table shows the rows in the ``lake`` beneath the changes written here, without a copy,
-    until it is overwritten or compacted. Any other table starts empty. After ``max_folders`` writes a table
-    is compacted, which keeps reads short.
+    An ``inherited`` table always shows the rows that are in the ``lake`` at the time of reading, except for the
+    keys that were written here. Any other table starts empty.
     """
 
     spark: SparkSession
     root: str
     lake: Lake | None = None
     inherited: Collection[Table] = ()
-    max_folders: int = 64
     step: str = ""
 
     def once(self, step: str) -> Store:
@@ -61,38 +57,39 @@ class Store:
             raise ValueError(f"A step name takes only ASCII letters, digits, '_' and '-': {step!r}")
         return replace(self, step=step)
 
+    def as_lake(self) -> Lake:
+        """The tables as they stand here, for ready-made queries to read in place of the delivered ones."""
+        return _StoredLake(self.spark, self.lake.folder, self)
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return table in self.inherited or bool(self._folders(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change what the result holds."""
-        folders = self._current(self._folders(table))
-        inherits = table in self.inherited and not (folders and folders[0].kind == FULL)
-        if not folders:
-            return self.lake.read(table) if inherits else table.empty(self.spark)
-
-        # Nothing supersedes the rows from the last merge onwards, so only those before it are checked.
-        merges = [folder for folder in folders if folder.kind == MERGE]
-        last_merge = folders.index(merges[-1]) if merges else 0
-        older = self._scan(table, folders[:last_merge])
-        if inherits:
-            older = older.unionByName(self._tagged(table, self.lake.read(table), INSERT, 0))
-        if merges:
-            rewrites = self._scan(table, merges).where(F.col("_change") != INSERT)
-            rewrites = rewrites.select(*table.key, F.col("_write").alias("_rewrite"))
-            older = lookup(older, rewrites, table.key, "left_anti", F.col("_write") < F.col("_rewrite"))
-        return self._rows(table, older.unionByName(self._scan(table, folders[last_merge:])))
+        return table in self.inherited or bool(self._batches(table))
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some ``parts`` of what was written here. Later writes don't change it."""
+        copies = self._copies(table, parts)
+        stored = self._scan(table, copies.values()).select(*table.columns)
+        if table not in self.inherited:
+            return stored
+        delivered = self.lake.read(table)
+        if not (table.key and self._batches(table)):
+            return delivered.unionByName(stored)
+        if table.newer:
+            times = delivered.select(*table.key, F.col(table.newer).alias("_delivered"))
+            stored = lookup(stored, times, table.key, "left_anti", F.col("_delivered") > F.col(table.newer))
+        return merges.replace_by_key(delivered, stored, self._replaced(table, stored), table.key)
+
+    def open_rows(self, table: Table) -> DataFrame:
+        """The rows that are still being worked on, which a table with ``is_open`` keeps apart from its history."""
+        return self.read(table, [OPEN, REST]).where(table.is_open)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``keys``. For a small batch the table is scanned but not shuffled."""
-        return lookup(self.read(table), keys.select(*table.key), table.key, "left_semi")
+        """The rows of the ``keys``. Only their partitions are read if they come with the partition column."""
+        return lookup(self._near(table, keys), keys.select(*table.key), table.key, "left_semi")
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, one per key, whose key is not stored."""
-        if not self.exists(table):
-            return rows
-        return lookup(rows, self.matching(table, rows), table.key, "left_anti")
+        return merges.absent(self._near(table, rows), rows, table.key) if self.exists(table) else rows
 
     def create(self, table: Table) -> None:
         """Create an empty table with its declared columns, unless it exists."""
@@ -100,88 +97,157 @@ class Store:
             self.overwrite(table, table.empty(self.spark))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table. Like every write, this returns the rows it stored, read back."""
-        return self._write(table, FULL, {INSERT: rows})
+        """Replace all that was written here. Like every write, this returns the rows it was given, read back."""
+        return self._added(table, self._own(table) or self._save(table, _placed(table, rows), self._copies(table)))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without looking at the stored ones."""
-        return self._write(table, APPEND, {INSERT: rows})
+        """Add rows without comparing them with the stored ones."""
+        return self._merge(table, rows, rows.limit(0))
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows, one per key, whose key is not stored yet."""
         return self.append(table, self.missing(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store whole rows, one per key, in place of any with the same key."""
-        return self._write(table, MERGE, {UPSERT: rows})
+        """Store whole rows in place of any with the same key."""
+        return self._merge(table, rows, None)
 
     def upsert_columns(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Insert the rows with new keys; of the others take only ``columns``, nulls included."""
-        kept = [name for name in table.columns if name not in (*table.key, *columns)]
-        stored = self.read(table).select(*table.key, F.struct(*kept).alias("_stored"))
-        is_new = F.col("_stored").isNull()
-        merged = {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in kept}
-        return self.upsert(table, rows.join(stored, list(table.key), "left").withColumns(merged))
+        return self.upsert(table, merges.with_kept_columns(self._near(table, rows), rows, table.key, columns))
 
     def update(self, table: Table, changes: DataFrame) -> DataFrame:
         """Set the columns of ``changes`` on the stored rows with the same key, and insert nothing."""
-        changed = [name for name in changes.columns if name not in table.key]
-        return self.upsert(table, self.read(table).drop(*changed).join(changes, list(table.key)))
+        return self.upsert(table, merges.updated(self._near(table, changes), changes, table.key))
 
     def replace_by_key(self, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Remove all rows of the distinct ``keys``, even of those without new ones, and add ``rows``."""
-        blanks = {column.name: F.lit(None) for column in table.schema if column.name not in table.key}
-        return self._write(table, MERGE, {INSERT: rows, DELETE: keys.withColumns(blanks)})
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder. Its older folders are never read again and may be expired."""
-        replace(self, step="").overwrite(table, self.read(table))
-
-    def _write(self, table: Table, kind: str, changes: Mapping[str, DataFrame]) -> DataFrame:
-        folders = self._folders(table)
-        written = [folder for folder in folders if self._is_own(folder)]
-        if not written:
-            if kind != FULL and len(self._current(folders)) >= self.max_folders:
-                self.compact(table)
-                folders = self._folders(table)
-            number = folders[-1].number + 1 if folders else 1
-            # The random ending keeps a retry clear of what a failed attempt left behind.
-            path = f"{self.root}/{table.name}/{number:08d}.{kind}.{self.step}.{uuid.uuid4().hex[:8]}"
-            rows = union_all(self._tagged(table, part, change, number) for change, part in changes.items())
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-            written = [_Folder(number, kind, self.step, path)]
-        return self._rows(table, self._scan(table, written))
-
-    def _folders(self, table: Table) -> list[_Folder]:
-        """The finished writes of a table, oldest first."""
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/{table.name}/*/_SUCCESS")
-        folders = []
-        for marker in file_system.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
-            number, kind, step, _ = name.split(".")
-            folders.append(_Folder(int(number), kind, step, f"{self.root}/{table.name}/{name}"))
-        return sorted(folders)
-
-    def _is_own(self, folder: _Folder) -> bool:
-        return bool(self.step) and folder.step == self.step
-
-    def _current(self, folders: list[_Folder]) -> list[_Folder]:
-        """The folders that a read needs: those of other steps, from the last full one onwards."""
-        visible = [folder for folder in folders if not self._is_own(folder)]
-        start = max((place for place, folder in enumerate(visible) if folder.kind == FULL), default=0)
-        return visible[start:]
-
-    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
-        layout = replace(table, ddl=f"{table.ddl}, _change string, _write int")
-        if not folders:
-            return layout.empty(self.spark)
-        return self.spark.read.schema(layout.ddl).parquet(*(folder.path for folder in folders))
-
-    @staticmethod
-    def _tagged(table: Table, rows: DataFrame, change: str, number: int) -> DataFrame:
-        declared = rows.select(*table.columns).to(table.schema)
-        return declared.withColumns({"_change": F.lit(change), "_write": F.lit(number)})
-
-    @staticmethod
-    def _rows(table: Table, changes: DataFrame) -> DataFrame:
-        return changes.where(F.col("_change") != DELETE).select(*table.columns)
+        added = self._merge(table, rows, keys)
+        if table in self.inherited:
+            self.upsert(_replaced_keys(table), keys)
+        return added
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of partitions that have a newer copy. They may be expired while no job is to be resumed."""
+        return sorted({path for _, path in self._all_copies(table, None)} - set(self._copies(table).values()))
+
+    def _near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A part of the table that holds all rows of the ``keys``."""
+        return self.read(table, _possible_parts(table, keys) if self._batches(table) else None)
+
+    def _replaced(self, table: Table, stored: DataFrame) -> DataFrame:
+        return stored.select(*table.key).union(self.read(_replaced_keys(table)))
+
+    def _merge(self, table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        """Put ``rows`` in place of the stored rows of ``keys``, by default of their own."""
+        if done := self._own(table):
+            return self._added(table, done)
+        if table.is_open and table in self.inherited and table.partition in rows.columns:
+            rows = self._beside_open_rows(table, rows)
+        if not self._batches(table):
+            return self._added(table, self._save(table, _placed(table, rows), ()))
+        with staging(self.spark) as stage:
+            rows = stage(rows.select(*dict.fromkeys([*table.columns, *_locators(table, rows)])))
+            new, keys, parts = _placed(table, rows), rows if keys is None else keys, {REST}
+            if table.partition:
+                near = self._scan(table, self._copies(table, _possible_parts(table, keys)).values())
+                parts = _parts(lookup(near, keys.select(*table.key), table.key, "left_semi").unionByName(new))
+            old = self._scan(table, self._copies(table, parts).values()).withColumn("_added", F.lit(False))
+            return self._added(table, self._save(table, merges.replace_by_key(old, new, keys, table.key), parts))
+
+    def _beside_open_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Keep rows out of the history while the lake shows them as open, so that ``open_rows`` sees their end."""
+        marked = with_flag(rows, self.lake.read(table).where(table.is_open), list(table.key), "_delivered")
+        return marked.withColumn(table.partition, F.when(~F.col("_delivered"), F.col(table.partition)))
+
+    def _save(self, table: Table, rows: DataFrame, parts: Collection[str]) -> _Batch:
+        """Write the partitions of ``rows``, and an empty copy of any other of the ``parts``."""
+        number = max((batch.number for batch in self._batches(table)), default=0) + 1
+        # The random ending keeps a retry clear of what a failed attempt left behind.
+        path = f"{self.root}/{table.name}/{number:08d}.{self.step}.{uuid.uuid4().hex[:8]}"
+        for part in parts:
+            file_system, folder = hadoop_path(self.spark, f"{path}/part={part}")
+            file_system.mkdirs(folder)
+        arranged = (rows.hint("rebalance", "_part") if table.partition else rows).withColumn("part", F.col("_part"))
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy("part").parquet(path, "append")
+        return _Batch(number, self.step, path)
+
+    def _added(self, table: Table, batch: _Batch) -> DataFrame:
+        written = self._list(f"{batch.path}/part=*")
+        return self._scan(table, [batch.path] if written else []).where("_added").select(*table.columns)
+
+    def _batches(self, table: Table, own: bool = False) -> list[_Batch]:
+        """The finished writes of other steps, or else of this one, oldest first."""
+        names = [path.split("/")[-2] for path in self._list(f"{self.root}/{table.name}/*/_SUCCESS")]
+        batches = [_Batch(int(name[:8]), name.split(".")[1], f"{self.root}/{table.name}/{name}") for name in names]
+        return sorted(batch for batch in batches if own == (bool(self.step) and batch.step == self.step))
+
+    def _own(self, table: Table) -> _Batch | None:
+        return next(iter(self._batches(table, own=True)), None)
+
+    def _copies(self, table: Table, parts: Collection[str] | None = None) -> dict[str, str]:
+        """The folder of the newest copy of each partition."""
+        return dict(self._all_copies(table, parts))
+
+    def _all_copies(self, table: Table, parts: Collection[str] | None) -> list[tuple[str, str]]:
+        finished = {batch.path for batch in self._batches(table)}
+        wanted = "*" if parts is None else "{" + ",".join(parts) + "}"
+        found = sorted(path.split("/")[-2:] for path in self._list(f"{self.root}/{table.name}/*/part={wanted}"))
+        folders = ((f"{self.root}/{table.name}/{batch}", part) for batch, part in found)
+        return [(part.removeprefix("part="), f"{batch}/{part}") for batch, part in folders if batch in finished]
+
+    def _list(self, pattern: str) -> list[str]:
+        file_system, paths = hadoop_path(self.spark, pattern)
+        return [status.getPath().toString() for status in file_system.globStatus(paths) or []]
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        layout = replace(table, ddl=f"{table.ddl}, _part string, _added boolean")
+        return self.spark.read.schema(layout.ddl).parquet(*folders) if folders else layout.empty(self.spark)
+
+
+@dataclass(frozen=True)
+class _StoredLake(Lake):
+    store: Store
+
+    def delivered(self) -> set[Table]:
+        return {table for table in (*DELIVERED_TABLES, *SERVICE_TABLES) if self.store.exists(table)}
+
+    def read(self, table: Table) -> DataFrame:
+        return self.store.read(table)
+
+
+def _replaced_keys(table: Table) -> Table:
+    """The keys whose delivered rows a job has replaced, perhaps by none, since the lake itself is never written."""
+    ddl = ", ".join(f"{name} {table.schema[name].dataType.simpleString()}" for name in table.key)
+    return Table(f"{table.name}_replaced", ddl, table.key)
+
+
+def _locators(table: Table, rows: DataFrame) -> list[str]:
+    return list(dict.fromkeys(name for name in (*table.key, table.partition) if name in rows.columns))
+
+
+def _home(table: Table, rows: DataFrame) -> Column:
+    """The partition of a row once it is no longer open."""
+    if table.partition not in rows.columns:
+        return F.lit(REST)
+    value = F.pmod(F.xxhash64(table.partition), F.lit(table.shards)) if table.shards else F.col(table.partition)
+    return F.coalesce(value.cast("string"), F.lit(REST))
+
+
+def _placed(table: Table, rows: DataFrame) -> DataFrame:
+    part = F.when(F.expr(table.is_open or "false"), OPEN).otherwise(_home(table, rows))
+    declared = [F.col(column.name).cast(column.dataType) for column in table.schema]
+    return rows.select(*declared, part.alias("_part"), F.lit(True).alias("_added"))
+
+
+def _parts(rows: DataFrame) -> set[str]:
+    """The partitions of the rows, which are as few as days or shards."""
+    return {row._part for row in rows.select("_part").distinct().collect()}
+
+
+def _possible_parts(table: Table, keys: DataFrame) -> set[str] | None:
+    """The partitions in which rows of the keys can be, or None if the keys don't tell."""
+    if table.partition not in keys.columns:
+        return None
+    return {OPEN, REST, *_parts(keys.select(_home(table, keys).alias("_part")))}

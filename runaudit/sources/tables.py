@@ -11,11 +11,21 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the key by which its rows are matched and replaced."""
+    """A table's name, its columns as DDL, and the key by which its rows are matched and replaced.
+
+    A table that grows with time is stored by the values of ``partition``, or by so many ``shards`` of them. That
+    column must follow from the key. It need not be one of the table's own: rows just carry it when they are written
+    or looked for. Rows for which the SQL condition ``is_open`` holds are kept apart. Where both the lake and the
+    store have a key, the store's rows count, unless the lake's have a later time in the column ``newer``.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    partition: str | None = None
+    shards: int = 0
+    is_open: str | None = None
+    newer: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -33,6 +43,9 @@ class Table:
 BY_RUN = ("source_run_id",)
 BY_JOB = ("job_id",)
 BY_REQUEST = ("request_id",)
+# The partition columns of history: the UTC day on which a run ended, and that of any other event.
+END_DATE, DAY = "end_date", "day"
+SHARDS = 16
 
 # Delivered by the job platform, the model gateway and the console.
 
@@ -43,6 +56,8 @@ JOB_RUNS = Table(
     tasks array<struct<task_key: string, source_path: string>>, setup_ms bigint, queue_ms bigint,
     execution_ms bigint, listed_at timestamp""",
     ("run_id",),
+    END_DATE,
+    newer="listed_at",
 )
 JOB_CATALOG = Table(
     "job_catalog",
@@ -60,6 +75,7 @@ WORKSPACE_FILES = Table(
     "workspace_files",
     "source_path string, content_base64 string, error string, modified_at timestamp",
     ("source_path",),
+    newer="modified_at",
 )
 MODEL_CALLS = Table(
     "model_calls",
@@ -75,6 +91,11 @@ CONSOLE_REQUESTS = Table(
     received_at timestamp""",
     BY_REQUEST,
 )
+FAILURE_NOTES = Table(
+    "failure_notes",
+    "note_id bigint, source_run_id bigint, call_id bigint, noted_at timestamp, message string, filed_under string",
+    ("note_id",),
+)
 
 # The business data under audit.
 
@@ -86,6 +107,8 @@ CUSTOMER_LTV = Table(
     "customer_ltv",
     "customer_id bigint, ltv double, as_of_date date, scenario string, source_run_id bigint",
     BY_RUN,
+    "source_run_id",
+    SHARDS,
 )
 
 # Kept by the service itself.
@@ -106,6 +129,8 @@ ANALYSIS_REQUESTS = Table(
     """source_run_id bigint, source_job_id bigint, scenario string, report_locale string, status string,
     analyzer_run_id bigint, requested_at timestamp, updated_at timestamp, error string""",
     BY_RUN,
+    END_DATE,
+    is_open="status IN ('PENDING', 'RUNNING')",
 )
 RUN_REPORTS = Table(
     "run_reports",
@@ -114,24 +139,28 @@ RUN_REPORTS = Table(
     evidence_json string, suggested_diff string, policy_version string, policy_hash string,
     policy_snapshot string, model_endpoint string, created_at timestamp""",
     BY_RUN,
+    END_DATE,
 )
 QUALITY_METRICS = Table(
     "quality_metrics",
     """source_run_id bigint, metric_key string, metric_value double, threshold_value double,
     passed boolean, measured_at timestamp""",
     BY_RUN,
+    END_DATE,
 )
 SOURCE_SNAPSHOTS = Table(
     "source_snapshots",
     """source_run_id bigint, position int, task_key string, source_path string, captured boolean,
     source_text string, captured_at timestamp""",
     BY_RUN,
+    END_DATE,
 )
 INVOCATION_LOG = Table(
     "llm_invocations",
     """call_id bigint, source_run_id bigint, endpoint string, status string, semantic_failed boolean,
     latency_ms bigint, input_tokens bigint, output_tokens bigint, error string, invoked_at timestamp""",
     ("source_run_id", "call_id"),
+    END_DATE,
 )
 POLICY_VERSIONS = Table(
     "analysis_policy_versions",
@@ -148,6 +177,7 @@ AUDIT_LOG = Table(
     """event_id string, request_id bigint, job_id bigint, action string, actor string,
     details_json string, event_time timestamp""",
     BY_REQUEST,
+    DAY,
 )
 
 CUSTOMER_TABLES = (CUSTOMER_EVENTS, CUSTOMER_LTV)
@@ -163,6 +193,7 @@ SERVICE_TABLES = (
     APP_SETTINGS,
     AUDIT_LOG,
 )
-INPUT_TABLES = (JOB_RUNS, JOB_CATALOG, RUN_TIMELINE, WORKSPACE_FILES, MODEL_CALLS, CONSOLE_REQUESTS, *CUSTOMER_TABLES)
+PLATFORM_TABLES = (JOB_RUNS, JOB_CATALOG, RUN_TIMELINE, WORKSPACE_FILES)
+INPUT_TABLES = (*PLATFORM_TABLES, MODEL_CALLS, CONSOLE_REQUESTS, FAILURE_NOTES, *CUSTOMER_TABLES)
 # A delivery may also hold the state of an earlier installation: its registry, cursors, queue and reports.
 DELIVERED_TABLES = (*INPUT_TABLES, WATCHED_JOBS, WATCHER_STATE, ANALYSIS_REQUESTS, RUN_REPORTS)

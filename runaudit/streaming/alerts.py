@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runaudit.functions.clock import micros, micros_between, millis_between, period_number
+from runaudit.functions.clock import micros, micros_between, millis_between, period_number, utc_date
 from runaudit.functions.columns import holds, named
 from runaudit.operators import durations
 from runaudit.operators.cursors import of_active_jobs
@@ -17,7 +17,7 @@ from runaudit.operators.relational import lookup, top_per_key, union_all
 from runaudit.operators.runs import RUN_ORDER, finished_runs, is_finished, unsuccessful_runs
 from runaudit.session import Stage, concurrently
 from runaudit.sources.store import Store
-from runaudit.sources.tables import BY_JOB, WATCHED_JOBS, Table
+from runaudit.sources.tables import BY_JOB, DAY, END_DATE, WATCHED_JOBS, Table
 from runaudit.streaming.runner import for_each_batch
 
 BY_RUN_ID = ("run_id",)
@@ -27,22 +27,25 @@ TIMED_RUNS = Table(
     "timed_runs",
     "run_id bigint, job_id bigint, listed_at timestamp, end_time timestamp, execution_ms bigint, succeeded boolean",
     BY_RUN_ID,
+    END_DATE,
 )
 RECENT_RUNS = Table("recent_timed_runs", f"{TIMED_RUNS.ddl}, in_open_poll boolean", BY_JOB)
 DURATION_ALERTS = Table(
     "duration_alerts",
     "run_id bigint, job_id bigint, execution_ms bigint, median_ms double, mad_ms double, z_score double",
     BY_RUN_ID,
+    END_DATE,
 )
-FAILED_RUNS = Table("failed_runs", "run_id bigint, job_id bigint, end_time timestamp", BY_RUN_ID)
+FAILED_RUNS = Table("failed_runs", "run_id bigint, job_id bigint, end_time timestamp", BY_RUN_ID, END_DATE)
 FAILURE_BURSTS = Table(
     "failure_bursts", "job_id bigint, first_end timestamp, last_end timestamp, failed_runs bigint", BY_JOB
 )
-ANSWERED_CALLS = Table("answered_calls", "run_id bigint, call_id bigint, invoked_at timestamp", BY_RUN_ID)
+ANSWERED_CALLS = Table("answered_calls", "run_id bigint, call_id bigint, invoked_at timestamp", BY_RUN_ID, DAY)
 REVIEW_DELAYS = Table(
     "review_delays",
     "run_id bigint, job_id bigint, listed_at timestamp, call_id bigint, delay_ms bigint, overdue boolean",
     BY_RUN_ID,
+    DAY,
 )
 
 
@@ -70,10 +73,13 @@ def start_duration_alerts(
         remembered = stage(step.matching(RECENT_RUNS, jobs))
         runs = remembered.unionByName(arrived.withColumn("in_open_poll", F.lit(True)))
         judged = durations.with_baseline(runs, ["job_id"], ARRIVAL_ORDER, "execution_ms", rule).where("in_open_poll")
-        alerts = durations.anomalies(judged, "execution_ms", rule)
+        alerts, rejudged = (
+            rows.withColumn(END_DATE, utc_date("end_time"))
+            for rows in (durations.anomalies(judged, "execution_ms", rule), remembered.where("in_open_poll"))
+        )
         concurrently(
             store.spark,
-            lambda: step.replace_by_key(DURATION_ALERTS, alerts, remembered.where("in_open_poll")),
+            lambda: step.replace_by_key(DURATION_ALERTS, alerts, rejudged),
             lambda: step.replace_by_key(RECENT_RUNS, _worth_remembering(runs, rule), jobs),
         )
 
@@ -144,11 +150,15 @@ def start_review_delays(
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
         arrived = stage(batch)
-        touched = arrived.select("run_id").distinct()
-        new_calls = step.append(ANSWERED_CALLS, arrived.where(F.isnotnull("call_id")))
+        # A run and its review lie within the deadline of each other, so only the days around them are read.
+        time, reach = F.unix_micros(F.coalesce("listed_at", "invoked_at")), micros(deadline)
+        days = F.sequence(*(utc_date(F.timestamp_micros(time + shift)) for shift in (-reach, reach)))
+        touched = arrived.select("run_id", F.explode(days).alias(DAY)).distinct()
+        new_calls = step.append(ANSWERED_CALLS, arrived.where(F.isnotnull("call_id")).withColumn(DAY, utc_date("invoked_at")))
         new_runs = of_active_jobs(arrived.where(F.isnull("call_id")), step.read(WATCHED_JOBS))
         runs = union_all(rows.select(*run_columns) for rows in (new_runs, step.matching(REVIEW_DELAYS, touched)))
         known_calls = new_calls.unionByName(step.matching(ANSWERED_CALLS, touched))
-        step.upsert(REVIEW_DELAYS, _first_timely_call(runs.distinct(), known_calls, deadline))
+        delays = _first_timely_call(runs.distinct(), known_calls, deadline)
+        step.upsert(REVIEW_DELAYS, delays.withColumn(DAY, utc_date("listed_at")))
 
     return for_each_batch(arrivals, store, "review-delays", handle, every)

@@ -8,22 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runaudit.jobs.registration import REJECTED_EDITS, apply_edits
+from runaudit.jobs.registration import REJECTED_EDITS, record_outcomes, unseen_edits
+from runaudit.operators import edits, merges
+from runaudit.operators.relational import lookup
 from runaudit.session import Stage
 from runaudit.sources.store import Store
-from runaudit.sources.tables import AUDIT_LOG, WATCHED_JOBS
+from runaudit.sources.tables import AUDIT_LOG, BY_JOB, JOB_CATALOG, WATCHED_JOBS, Table
 from runaudit.streaming.runner import for_each_batch
 
+# Each job's edits with the newest time so far, and its registry row, if it had one, before those.
+OPEN_EDITS = Table(
+    "open_edits",
+    """request_id bigint, received_at timestamp, kind string, job_id bigint, set_enabled boolean,
+    set_version string, actor string, day date""",
+    BY_JOB,
+)
+SETTLED_JOBS = Table("settled_jobs", WATCHED_JOBS.ddl, BY_JOB)
+
 
 def start_registry_edits(console: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Apply and log each edit once, however often it is delivered.
 
-    A logged edit is final, so the edits of one job must not overtake each other between batches; within
-    a batch their order is free.
+    Batches must come in order of ``received_at``. A job's edits with the newest time are judged again when
+    another with that time arrives, so it doesn't matter where a batch ends; earlier ones are final.
     """
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        apply_edits(step, batch)
+        arrived = stage(unseen_edits(step, batch))
+        earliest = arrived.groupBy("job_id").agg(F.min("received_at").alias("earliest"))
+        tied = F.col("earliest") <= F.col("received_at")
+        reopened = lookup(step.read(OPEN_EDITS), earliest, "job_id", "left_semi", tied)
+        watched = step.matching(WATCHED_JOBS, earliest)
+        before = stage(merges.replace_by_key(watched, step.matching(SETTLED_JOBS, reopened), reopened, BY_JOB))
+        judged = stage(edits.judge(arrived.unionByName(reopened), before, step.read(JOB_CATALOG)))
+        record_outcomes(step, judged, before)
+
+        dated = lookup(judged, judged.groupBy("job_id").agg(F.max("received_at").alias("newest")), "job_id")
+        final = edits.changed_jobs(edits.accepted(dated.where("received_at < newest")), before)
+        step.replace_by_key(SETTLED_JOBS, merges.upsert(before, final, BY_JOB), earliest)
+        step.upsert(OPEN_EDITS, dated.where("received_at = newest"))
 
     return for_each_batch(console, store, "registry-edits", handle, every)
 

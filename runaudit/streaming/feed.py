@@ -6,6 +6,7 @@ several batches and repeat any run at any time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,22 @@ from runaudit.functions.clock import instant
 from runaudit.functions.columns import named
 from runaudit.jobs.analyzer import Analyzer
 from runaudit.jobs.installer import installed_locale
-from runaudit.jobs.watcher import own_analyzer_id, report_locale
+from runaudit.jobs.watcher import own_analyzer_id
 from runaudit.operators import cursors, queue
 from runaudit.operators.ordered import maximum, with_preceding
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import finished_records, finished_runs, one_per_run, run_place
 from runaudit.session import Stage, concurrently
 from runaudit.sources.store import Store
-from runaudit.sources.tables import ANALYSIS_REQUESTS, BY_JOB, CONSOLE_REQUESTS, WATCHED_JOBS, WATCHER_STATE, Table
+from runaudit.sources.tables import (
+    ANALYSIS_REQUESTS,
+    BY_JOB,
+    CONSOLE_REQUESTS,
+    END_DATE,
+    WATCHED_JOBS,
+    WATCHER_STATE,
+    Table,
+)
 from runaudit.streaming.runner import for_each_batch
 
 _PLACE = "struct<end_time: timestamp, run_id: bigint>"
@@ -36,6 +45,7 @@ RUN_LATENESS = Table(
     "run_lateness",
     "run_id bigint, job_id bigint, cursor_end_time timestamp, cursor_run_id bigint, is_late boolean",
     ("run_id",),
+    END_DATE,
 )
 
 
@@ -43,7 +53,8 @@ def _polls(runs: DataFrame, store: Store, progress: Table) -> DataFrame:
     """One row per job and poll in a batch, with the job's cursor ``before`` and ``after`` that poll."""
     polls = runs.groupBy("job_id", "listed_at").agg(F.max(run_place()).alias("furthest"))
     swept = with_preceding(polls, ["job_id"], ["listed_at"], earlier=maximum("furthest"))
-    stored = store.read(WATCHER_STATE).join(store.read(progress), "job_id", "full")
+    jobs = runs.select("job_id").distinct()
+    stored = store.matching(WATCHER_STATE, jobs).join(store.matching(progress, jobs), "job_id", "full")
     reached = F.coalesce("after", cursors.stored_cursor())
     start = F.when(F.col("listed_at") <= F.col("polled_at"), F.col("before")).otherwise(reached)
     return lookup(swept, stored, "job_id").select(
@@ -70,11 +81,17 @@ def _watched_records(batch: DataFrame, store: Store) -> DataFrame:
     return cursors.of_active_jobs(finished_records(batch), store.read(WATCHED_JOBS))
 
 
+def _unseen_requests(runs: DataFrame, store: Store, stage: Stage) -> DataFrame:
+    """A request for each run that has none, in the report language of the moment at which it was listed."""
+    unseen = stage(store.missing(ANALYSIS_REQUESTS, queue.requests_for(runs, F.col("listed_at"))))
+    return queue.with_locale(unseen, store.read(CONSOLE_REQUESTS), installed_locale(store))
+
+
 def start_lateness(feed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Record for every run whether it arrived behind its job's cursor, where a watcher would skip it."""
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        runs = stage(finished_runs(batch).select("run_id", "job_id", "end_time", "listed_at"))
+        runs = stage(finished_runs(batch).select("run_id", "job_id", "end_time", END_DATE, "listed_at"))
         polls = stage(_polls(runs, step, LATENESS_PROGRESS))
         cursor = named(cursor_end_time="before.end_time", cursor_run_id="before.run_id")
         concurrently(
@@ -90,25 +107,27 @@ def start_requests(feed: DataFrame, store: Store, every: timedelta | None = None
     """Queue one request per run of an active job, however late or often it is delivered."""
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        wanted = queue.requests_for(one_per_run(_watched_records(batch, step)), F.col("listed_at"))
-        unseen = stage(step.missing(ANALYSIS_REQUESTS, wanted))
-        step.append(ANALYSIS_REQUESTS, queue.with_locale(unseen, step.read(CONSOLE_REQUESTS), installed_locale(step)))
+        step.append(ANALYSIS_REQUESTS, _unseen_requests(one_per_run(_watched_records(batch, step)), step, stage))
 
     return for_each_batch(feed, store, "requests", handle, every)
 
 
-def start_audit(feed: DataFrame, store: Store, analyzer: Analyzer, every: timedelta | None = None) -> StreamingQuery:
-    """Store a scored report for each run of an active job that arrives ahead of the job's cursor."""
+def start_audit(
+    feed: DataFrame, store: Store, current_analyzer: Callable[[], Analyzer], every: timedelta | None = None
+) -> StreamingQuery:
+    """Store a scored report for each run of an active job that arrives ahead of the job's cursor.
+
+    ``current_analyzer`` is called for every batch, so that a changed policy takes effect without a restart.
+    """
 
     def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
         now = datetime.now(timezone.utc)
         records = stage(_watched_records(batch, step))
         polls = stage(_polls(records, step, AUDIT_PROGRESS))
         on_time = one_per_run(_with_lateness(records, polls).where(~F.col("is_late")))
-        wanted = queue.requests_for(on_time, instant(now), report_locale=report_locale(step, now))
-        step.insert_missing(ANALYSIS_REQUESTS, queue.launch(wanted, own_analyzer_id(now), now))
+        step.append(ANALYSIS_REQUESTS, queue.launch(_unseen_requests(on_time, step, stage), own_analyzer_id(now), now))
         # The analyzer is safe to repeat by itself, and has to see the requests that this step added.
-        analyzer.analyze(store, now, records)
+        current_analyzer().analyze(store, now, records)
         progress = step.upsert(AUDIT_PROGRESS, _progress(polls))
         step.upsert(WATCHER_STATE, progress.select(*cursors.state_row(F.col("after"), instant(now))))
 

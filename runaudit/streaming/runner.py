@@ -46,6 +46,6 @@ def keep_current(aggregated: DataFrame, store: Store, table: Table, every: timed
     def process(changed: DataFrame, number: int) -> None:
         # A stateful stream's session lacks adaptive execution and would write one file per state partition.
         # The union moves the batch into the store's session, which can size the files.
-        store.upsert(table, table.empty(store.spark).union(changed.select(table.columns)).hint("rebalance"))
+        store.upsert(table, table.empty(store.spark).unionByName(changed, allowMissingColumns=True))
 
     return _start(aggregated.writeStream.outputMode("update").foreachBatch(process), store, table.name, every)

@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runaudit.functions.clock import utc_date
 from runaudit.functions.columns import named
-from runaudit.operators.quality import output_counts
 from runaudit.operators.relational import union_all
 from runaudit.operators.revenue import RUN_CUSTOMER, lifetime_value_columns
-from runaudit.session import Stage
 from runaudit.sources.store import Store
-from runaudit.sources.tables import BY_RUN, Table
-from runaudit.streaming.runner import for_each_batch, keep_current
+from runaudit.sources.tables import BY_RUN, DAY, SHARDS, Table
+from runaudit.streaming.runner import keep_current
 
 CUSTOMER_VALUES = Table(
-    "customer_values", "customer_id bigint, transactions bigint, ltv double, as_of_date date", ("customer_id",)
+    "customer_values",
+    "customer_id bigint, transactions bigint, ltv double, as_of_date date",
+    ("customer_id",),
+    "customer_id",
+    SHARDS,
 )
 MODEL_HEALTH = Table(
     "model_health",
     """endpoint string, period_start timestamp, calls bigint, failed_calls bigint, throttled_calls bigint,
     mean_latency_ms double""",
     ("endpoint", "period_start"),
+    DAY,
 )
-WRITTEN_CUSTOMERS = Table("written_customers", "source_run_id bigint, customer_id bigint", tuple(RUN_CUSTOMER))
 OUTPUT_PROFILES = Table(
     "output_profiles",
     """source_run_id bigint, row_count bigint, null_ids bigint, duplicate_ids bigint, negative_rows bigint,
     newest_date date""",
     BY_RUN,
+    "source_run_id",
+    SHARDS,
 )
 
 # The HTTP status with which the error of a throttled call begins.
@@ -54,25 +59,24 @@ def start_model_health(calls: DataFrame, store: Store, every: timedelta | None =
             mean_latency_ms=F.avg(F.when(F.isnull("error"), F.col("latency_ms"))),
         )
     )
-    return keep_current(health.withColumn("period_start", F.col("window.start")), store, MODEL_HEALTH, every)
+    dated = health.withColumns({"period_start": F.col("window.start"), DAY: utc_date("window.start")})
+    return keep_current(dated, store, MODEL_HEALTH, every)
 
 
 def start_output_profiles(outputs: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each run's quality counts current while its rows are still arriving.
 
-    Every row is a duplicate except the first of each customer, whichever batches they come in.
+    Every row is a duplicate except the first of each customer, whichever batches they come in. Spark's state
+    store remembers those, so a batch looks up only its own customers.
     """
-
-    def handle(batch: DataFrame, step: Store, stage: Stage) -> None:
-        customers = stage(batch.groupBy(*RUN_CUSTOMER).agg(*output_counts()))
-        first_seen = step.insert_missing(WRITTEN_CUSTOMERS, customers.where(F.isnotnull("customer_id")))
-        parts = [
-            step.matching(OUTPUT_PROFILES, customers.select("source_run_id").distinct()),
-            customers.withColumn("duplicate_ids", F.col("row_count")),
-            first_seen.withColumn("duplicate_ids", F.lit(-1)),
-        ]
-        sums = [F.sum(name).alias(name) for name in ("row_count", "null_ids", "duplicate_ids", "negative_rows")]
-        profiles = union_all(parts).groupBy("source_run_id").agg(*sums, F.max("newest_date").alias("newest_date"))
-        step.upsert(OUTPUT_PROFILES, profiles)
-
-    return for_each_batch(outputs, store, "output-profiles", handle, every)
+    first_seen = outputs.select(*RUN_CUSTOMER).dropna().dropDuplicates()
+    is_row, rows = F.col("is_row"), F.count_if("is_row")
+    marked = union_all([outputs.withColumn("is_row", F.lit(True)), first_seen.withColumn("is_row", F.lit(False))])
+    counts = named(
+        row_count=rows,
+        null_ids=F.count_if(is_row & F.isnull("customer_id")),
+        duplicate_ids=rows - F.count_if(~is_row),
+        negative_rows=F.count_if(F.col("ltv") < 0),
+        newest_date=F.max("as_of_date"),
+    )
+    return keep_current(marked.groupBy("source_run_id").agg(*counts), store, OUTPUT_PROFILES, every)

@@ -80,6 +80,7 @@ ODD_ITEMS = [
     {"source": "semantic_policy", "metric": "completeness", "value": 0.5, "passed": True},
 ]
 NOT_EVIDENCE = [None, "", "[]", "null", '{"source": "x"}', "[1, {}]", "[null, {}]", '[{"source": "x"}] x', "[{'a': 1}]"]
+NOT_EVIDENCE += ['[{"source": "x"}],"y":1', '[{"source": "x"}],"whole":true}', '[{"source": "x"}]]']
 
 
 class _Draw(Random):

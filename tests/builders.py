@@ -15,6 +15,11 @@ from runaudit.sources.tables import DELIVERED_TABLES, Table
 
 START = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
 NOW = datetime(2025, 4, 1, tzinfo=timezone.utc)
+SALES_TABLES = (
+    Table("orders", "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz"),
+    Table("lineitem", "l_orderkey bigint, l_linenumber int, l_extendedprice double, l_shipdate timestamp"),
+    Table("customer", "c_custkey bigint, c_acctbal double"),
+)
 
 POLICY = """version: "1.1.0"
 quality:
@@ -145,7 +150,7 @@ def write_rows(path: Path, table: Table, rows: list[dict]) -> None:
 
 def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
     """Write every delivered table to the folder, empty unless rows are given."""
-    for table in DELIVERED_TABLES:
+    for table in (*DELIVERED_TABLES, *SALES_TABLES):
         write_rows(folder / f"{table.name}.parquet", table, rows_by_table.pop(table.name, []))
     assert not rows_by_table, f"unknown tables: {list(rows_by_table)}"
     return str(folder)

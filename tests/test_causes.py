@@ -1,8 +1,12 @@
 """Messages with one cause end up together, whatever their wording, language and details."""
 
+from pathlib import Path
+
 import pytest
 
+from runaudit.operators import causes
 from runaudit.plans import runs
+from runaudit.sources.lake import Lake
 from tests import builders as b
 
 # The messages are made up for the test.
@@ -14,21 +18,25 @@ MESSAGES = {
     ],
     "input_unavailable": ["Path /lake/orders/2025-03-01 does not exist", "입력 파일 41 을 열 수 없음"],
     "permission_denied": ["No right to read the ledger table", "  Permission denied: 'orders'\n"],
+    "disk_full": ["Disk is full", "No space left on device", "디스크 공간이 부족합니다"],
+    "write_conflict": ["Table refunds is locked"],
+    "division_by_zero": ["Division by zero in schema sales"],
     "the * ledger refused to balance": [f"The {name} ledger refused to balance" for name in ("red", "green", "blue")],
     "checksum * differs": ["Checksum 4f2a differs", "Checksum 'abc' differs"],
     "unexplained": [None, " "],
 }
 FINDINGS = ["Line 11 of build_value leaves refunds out.", "sum_2 에서 환불 금액의 부호가 사라진다."]
+FINDINGS += ["Uses abs(), which is forbidden: refunds become positive", "The sum conflicts with the refund rule"]
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     texts = [message for messages in MESSAGES.values() for message in messages]
     failed = [b.run(n, n % 2, b.at(hours=n), "FAILED", state_message=text) for n, text in enumerate(texts)]
-    reviews = [b.review("FAIL", FINDINGS[0]), b.review("FAIL", FINDINGS[1]), b.review("PASS", "Refunds are fine.")]
+    reviews = [*(b.review("FAIL", finding) for finding in FINDINGS), b.review("PASS", "Refunds are fine.")]
     return b.write_tables(
         tmp_path_factory.mktemp("causes"),
-        job_runs=[*failed, *failed, *(b.run(100 + n, state_message="out of memory, but retried") for n in range(3))],
+        job_runs=[*failed, *failed, *(b.run(100 + n, state_message="out of memory, but retried") for n in range(5))],
         model_calls=[b.call(n, 100 + n, reply) for n, reply in enumerate(reviews)],
     )
 
@@ -40,11 +48,38 @@ def test_each_message_gets_its_cause(spark, folder):
 
 
 def test_causes_are_counted_across_languages_and_origins(spark, folder):
-    causes = {row["cause"]: row for row in runs.group_failure_causes(spark, folder).toArrow().to_pylist()}
-    assert {cause: row["failed_runs"] for cause, row in causes.items() if row["failed_runs"]} == {
+    grouped = {row["cause"]: row for row in runs.group_failure_causes(spark, folder).toArrow().to_pylist()}
+    assert {cause: row["failed_runs"] for cause, row in grouped.items() if row["failed_runs"]} == {
         cause: len(messages) for cause, messages in MESSAGES.items()
     }
-    memory, refunds = causes["out_of_memory"], causes["refunds_not_subtracted"]
+    memory, refunds = grouped["out_of_memory"], grouped["refunds_not_subtracted"]
     assert (memory["jobs"], memory["wordings"], memory["languages"]) == (2, 3, "en,ko")
     assert (memory["first_seen"], memory["last_seen"]) == (b.START, b.at(hours=2))
-    assert (refunds["failed_reviews"], refunds["languages"]) == (2, "en,ko")
+    assert (refunds["failed_reviews"], refunds["languages"]) == (4, "en,ko")
+
+
+def test_causes_that_no_glossary_knows_are_learnt_from_filed_notes(spark, lake_of):
+    filed = {
+        "certificate": ["TLS certificate has expired", "Zertifikat ist abgelaufen", "인증서가 만료되었습니다"],
+        "licence": ["no licence seats are free", "Keine Lizenz verfügbar"],
+    }
+    examples = [(heading, f"{text}; rerun planned") for heading, texts in filed.items() for text in texts] * 2
+    expected = {
+        "Peer certificate expired 3 days ago": "certificate",
+        "Abgelaufenes Zertifikat": "certificate",
+        "서버 인증서가 만료됨": "certificate",
+        "All 40 licence seats taken": "licence",
+        "Something else; rerun planned": "something else; rerun planned",
+    }
+    lake = lake_of(
+        job_runs=[b.run(n, result="FAILED", state_message=text) for n, text in enumerate(expected)],
+        failure_notes=[{"note_id": n, "message": text, "filed_under": heading} for n, (heading, text) in enumerate(examples)],
+    )
+    assert dict(b.rows(runs.label_failure_causes(spark, lake), "message", "cause")) == expected
+
+
+def test_held_out_notes_get_the_heading_that_people_chose(spark, sample_dir):
+    notes = Lake(spark, str(Path(sample_dir).with_name("sf0.1"))).failure_notes
+    held_out = notes.where("note_id % 5 = 0 AND filed_under IS NOT NULL AND trim(message) <> ''")
+    suggested = b.rows(causes.with_heading(held_out, notes.where("note_id % 5 <> 0")), "filed_under", "heading")
+    assert len(suggested) > 200 and sum(chosen == heading for chosen, heading in suggested) >= 0.9 * len(suggested)

@@ -34,6 +34,33 @@ def test_an_ingested_run_of_a_starter_job_ends_as_a_published_report(spark, lake
     assert b.rows(spark.read.parquet(str(tmp_path / "values")), "customer_id", "ltv") == [(7, 3.0), (8, -3.0)]
 
 
+def test_queries_and_lookups_read_what_a_cycle_stored(spark, lake_of, tmp_path, capsys):
+    lake = lake_of(
+        job_runs=[b.run(5)],
+        job_catalog=[b.job(1), b.job(2, job_name="Ledger")],
+        watched_jobs=[b.watched(1)],
+        run_reports=[b.report(4)],
+        workspace_files=[b.file("/policies/current.yml", b.POLICY)],
+        customer=[{"c_custkey": 1, "c_acctbal": -1.0}],
+    )
+    target = json.dumps({"table": "customer", "key": ["c_custkey"], "measure": "c_acctbal"})
+
+    def command(*arguments) -> str:
+        cli.main([*arguments, "--data", lake.folder, "--warehouse", str(tmp_path / "warehouse"), "--now", "2025-04-01"])
+        return capsys.readouterr().out
+
+    command("cycle", "--routed", "--target", target)
+    command("query", "latest_reports", "--set", "limit=1", "--output", str(tmp_path / "latest"))
+    assert b.rows(spark.read.parquet(str(tmp_path / "latest")), "source_run_id") == [5]
+    (found,) = map(json.loads, command("report", "5", "99").splitlines())
+    assert (found["score"], [metric["passed"] for metric in found["metrics"]]) == (15, [True, True, False])
+    hits = command("query", "search_jobs", "--set", 'terms=["ledg"]')
+    assert "Ledger" in hits and "Job number" not in hits
+    assert "WARN" in command("audit-tables", target) and "newest_run_id" in command("jobs")
+    with pytest.raises(SystemExit, match="takes limit, not colour"):
+        command("query", "latest_reports", "--set", "colour=1")
+
+
 def test_an_unusable_policy_stops_the_analyzer(lake_of, tmp_path):
     lake = lake_of(workspace_files=[b.file("/policies/current.yml", b.POLICY.replace("0.99", "99"))])
     with pytest.raises(SystemExit, match="bad_threshold"):

@@ -108,9 +108,10 @@ def test_ingestion_sets_broken_lines_aside_and_loads_each_run_once(store, tmp_pa
 
 def test_files_loaded_from_a_folder_decode_to_their_text(store, tmp_path):
     texts = {"/policies/current.yml": b.POLICY, "/teams/a b/사본 100%.sql": b.GOOD_CODE * 5}
-    for path, text in texts.items():
+    texts |= {"/_helpers.py": "a", "/_lib/b.py": "b", "/teams/__init__.py": "", "/.hidden": "c", "/plain.gz": "d"}
+    for path, text in (texts | {"/.git/HEAD": "not code"}).items():
         file = tmp_path / "checkout" / path.lstrip("/")
-        file.parent.mkdir(parents=True)
+        file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(text)
     ingestion.ingest_code(store, f"{tmp_path}/checkout/")
     assert dict(b.rows(snapshots.file_texts(store.read(tables.WORKSPACE_FILES)))) == texts

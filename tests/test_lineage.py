@@ -1,5 +1,6 @@
 """Walks over long chains, cycles and jobs that read their own output."""
 
+from runaudit.operators import lineage as operators
 from runaudit.plans import lineage
 from tests import builders as b
 
@@ -13,6 +14,16 @@ def test_impact_goes_once_around_a_long_cycle(spark, lake_of):
     assert b.rows(lineage.downstream_impact(spark, lake.folder)) == [(0, n, n, n == 29) for n in range(1, 30)]
 
 
+def test_the_writers_of_a_hub_are_followed_as_one(spark, lake_of, monkeypatch):
+    writers = [b.job(n, output_tables=["hub", f"unread {n}"]) for n in range(900)]
+    readers = [b.job(n, input_tables=["hub"]) for n in range(1_000, 1_900)]
+    lake = lake_of(job_catalog=writers + readers, watched_jobs=[b.watched(n) for n in range(1_000, 1_900)])
+    walks, walk = [], operators.downstream
+    monkeypatch.setattr(operators, "downstream", lambda *tables: walks.append(walk(*tables)) or walks[-1])
+    assert b.rows(lineage.unwatched_upstream_jobs(spark, lake)) == [(n, 900, 1) for n in range(900)]
+    assert walks[0].count() == 900
+
+
 def test_a_root_cause_is_found_at_any_depth(spark, lake_of):
     failures = [b.run(n, n % 7, b.at(hours=24 * n), "FAILED") for n in range(300)]
     too_late = b.run(300, 300 % 7, b.at(hours=24 * 300, milliseconds=1), "FAILED")

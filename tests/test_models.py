@@ -5,9 +5,12 @@ import json
 import time
 import urllib.request
 
+import pytest
+
 from runaudit.jobs import asking
 from runaudit.operators.models import LiveModel
 from runaudit.sources.endpoints import chat_endpoint
+from runaudit.sources.store import Store
 from tests import builders as b
 
 
@@ -49,6 +52,28 @@ def test_outcomes_become_rows_and_only_changed_prompts_are_asked_again(store, tm
     assert sorted(asked) == sorted([*texts, "first wording", "second wording"])
 
 
+def test_an_answer_of_the_wrong_shape_becomes_a_failed_row(store):
+    answers = {"text count": ("a", "12", 1), "huge count": ("a", 1 << 70, 1), "pair": ("a", 1), "number": 5, "ok": "a"}
+    replies = ask(store, LiveModel(lambda prompt, _: answers[prompt], "odd"), *answers)
+    outcomes = replies.selectExpr("source_run_id", "reply", "error IS NOT NULL")
+    assert b.rows(outcomes) == [*((number, None, True) for number in range(4)), (4, "a", False)]
+
+
+def test_a_crash_repeats_no_call_of_a_stored_portion(store, tmp_path, monkeypatch):
+    model, texts, upsert = logging_model(tmp_path / "calls", calls_per_write=8), list("abcdefghijklmnopqrstuvwx"), Store.upsert
+
+    def crash_afterwards(*arguments):
+        upsert(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="simulated"):
+        patched.setattr(Store, "upsert", crash_afterwards)
+        ask(store, model, *texts)
+    assert 0 < store.read(asking.REVIEW_REPLIES).count() < len(texts)
+    assert ask(store, model, *texts).count() == len(texts)
+    assert sorted(call[0] for call in calls_in(tmp_path / "calls")) == texts
+
+
 def test_calls_in_flight_stay_within_the_bound(store, tmp_path):
     ask(store, logging_model(tmp_path / "calls", concurrency=2), *["hello"] * 24)
     spans = [call[2:] for call in calls_in(tmp_path / "calls")]

@@ -62,6 +62,15 @@ def test_breach_patch_and_status(judged, case):
     assert judged[case] == REPLIES[case][1:]
 
 
+def test_a_path_with_a_trailing_slash_is_matched_by_its_last_name(spark, lake_of):
+    lake = lake_of(
+        job_runs=[b.run(1, tasks=[b.task("/code/value//")])],
+        workspace_files=[b.file("/code/value//", b.BAD_CODE)],
+        model_calls=[b.call(1, 1, failing(b.fix("value"))), b.call(2, 1, failing(b.fix("other")))],
+    )
+    assert b.rows(reviews.verify_diffs(spark, lake), "matching_sources", "accepted") == [(0, False), (1, True)]
+
+
 def test_a_patch_applies_only_where_its_old_lines_occur_once(spark, lake_of):
     calls, files = [], []
     for number, (text, hunk, _) in enumerate(HUNKS.values()):

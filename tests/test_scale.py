@@ -15,9 +15,9 @@ from runaudit.plans import reports, runs
 from runaudit.plans.catalog import queries
 from runaudit.session import shared_folder, staging
 
-ALL_PAIRS_OR_ROW_UDF = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+ALL_PAIRS_OR_UDF = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 UNPARTITIONED_WINDOW = r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition"
-ALWAYS_PRESENT_ROWS = {"registry_kpis": 1, "report_kpis": 2}
+ALWAYS_PRESENT_ROWS = {"registry_kpis": 1, "report_kpis": 2, "audit_named_tables": 3}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -46,7 +46,7 @@ def inspected_plans(spark, monkeypatch) -> None:
     def inspected(action):
         def inspect(rows):
             plan = plan_of(rows)
-            assert not re.search(f"{ALL_PAIRS_OR_ROW_UDF}|{UNPARTITIONED_WINDOW}", plan), plan
+            assert not re.search(f"{ALL_PAIRS_OR_UDF}|{UNPARTITIONED_WINDOW}", plan), plan
             return action(rows)
 
         return inspect

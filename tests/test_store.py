@@ -1,5 +1,6 @@
 """Merges on stored tables, and what is left after a crash."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from runaudit.sources.tables import WATCHED_JOBS, Table
+from runaudit.sources.tables import WATCHED_JOBS, WORKSPACE_FILES, Table
 from tests import builders as b
 
 NOTES = Table("notes", "id bigint, text string, author string", ("id",))
+DATED = replace(NOTES, partition="day", is_open="text = 'draft'")
 
 
 @pytest.fixture
@@ -88,13 +90,55 @@ def test_a_repeated_step_reads_the_same_rows_and_writes_once(filled):
         filled.once("../other")
 
 
-def test_compaction_keeps_the_rows_and_shortens_reads(filled, notes):
-    store = replace(filled, max_folders=3)
+def test_a_table_is_read_from_one_copy_however_often_it_was_written(filled, notes):
     for number in range(5):
-        store.once(f"step-{number}").upsert(NOTES, notes((1, f"version {number}", "cy")))
-    assert b.rows(store.read(NOTES), "text") == ["two", "version 4"]
-    assert b.rows(store.once("step-4").read(NOTES), "text") == ["two", "version 3"]
-    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) <= 3
+        filled.once(f"step-{number}").upsert(NOTES, notes((1, f"version {number}", "cy")))
+    assert b.rows(filled.read(NOTES), "text") == ["two", "version 4"]
+    assert b.rows(filled.once("step-4").read(NOTES), "text") == ["two", "version 3"]
+    assert len({Path(file).parent for file in filled.read(NOTES).inputFiles()}) == 1
+    assert len(filled.superseded(NOTES)) == 5
+
+
+def test_a_small_batch_neither_reads_nor_writes_older_history(store):
+    def dated(*rows):
+        return store.spark.createDataFrame(list(rows), f"{NOTES.ddl}, day string")
+
+    store.upsert(DATED, dated((1, "old", "ann", "monday"), (2, "new", "ann", "friday"), (3, "draft", "ann", "friday")))
+    (history,) = Path(store.root).glob("notes/*/part=monday/*.parquet")
+    intact = history.read_bytes()
+    # The file is damaged on purpose, so that any reading of it fails.
+    history.write_bytes(b"x" * len(intact))
+
+    store.insert_missing(DATED, dated((2, "again", "bob", "friday"), (4, "draft", "bob", "friday")))
+    store.upsert(DATED, dated((3, "done", "bob", "friday")))
+    store.replace_by_key(DATED, dated(), dated((2, None, None, "friday")))
+    assert b.rows(store.open_rows(DATED), "id") == [4]
+    assert b.rows(store.matching(DATED, dated((3, None, None, "friday"))), "text") == ["done"]
+
+    history.write_bytes(intact)
+    assert list(Path(store.root).glob("notes/*/part=monday/*.parquet")) == [history]
+    store.update(DATED, dated((4, "done", "cy", None), (1, "older", "cy", None)).drop("day"))
+    assert b.rows(store.read(DATED), "id", "text") == [(1, "older"), (3, "done"), (4, "done")]
+    assert store.open_rows(DATED).isEmpty()
+
+
+def test_rows_delivered_after_many_writes_are_still_read(store_of):
+    store = store_of(watched_jobs=[b.watched(1)])
+    store.overwrite(WATCHED_JOBS, store.read(WATCHED_JOBS).withColumn("enabled", F.lit(False)))
+    (first,) = Path(store.root, "watched_jobs").iterdir()
+    for number in range(2, 71):
+        shutil.copytree(first, first.with_name(f"{number:08d}..copy"))
+    store.upsert(WATCHED_JOBS, store.read(WATCHED_JOBS))
+    b.write_rows(Path(store.lake.path(WATCHED_JOBS)), WATCHED_JOBS, [b.watched(1), b.watched(2)])
+    assert b.rows(store.read(WATCHED_JOBS), "job_id", "enabled") == [(1, False), (2, True)]
+
+
+def test_a_stored_file_gives_way_to_a_later_delivery(store_of):
+    store = store_of(workspace_files=[b.file(path, "delivered", modified_at=b.START) for path in ("/a", "/b")])
+    store.overwrite(WORKSPACE_FILES, store.read(WORKSPACE_FILES).withColumn("error", F.lit("stored")))
+    files = [b.file("/a", "", modified_at=b.START), b.file("/b", "", modified_at=b.NOW), b.file("/c", "")]
+    b.write_rows(Path(store.lake.path(WORKSPACE_FILES)), WORKSPACE_FILES, files)
+    assert b.rows(store.read(WORKSPACE_FILES), "source_path", "error") == [("/a", "stored"), ("/b", None), ("/c", None)]
 
 
 def test_an_inherited_table_is_changed_without_copying_or_touching_the_lake(store_of):

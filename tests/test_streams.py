@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -11,12 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from runaudit.jobs import ingestion
 from runaudit.plans import sql, streams
-from runaudit.plans.common import scratch_store
+from runaudit.plans.common import replaying_analyzer, scratch_store
 from runaudit.sources import tables
 from runaudit.sources.lake import Lake
 from runaudit.sources.store import Store
-from runaudit.streaming import totals
+from runaudit.streaming import console, feed, totals
 from runaudit.streaming.runner import POLL_INTERVAL
 from tests import builders as b
 from tests.comparison import assert_same_rows, duckdb_result
@@ -35,7 +38,7 @@ FEEDS = {
     "stream_output_profiles": {tables.CUSTOMER_LTV: []},
     "stream_customer_ltv": {tables.CUSTOMER_EVENTS: []},
     "stream_model_health": {tables.MODEL_CALLS: []},
-    "stream_registry_edits": {tables.CONSOLE_REQUESTS: ["received_at", "request_id"]},
+    "stream_registry_edits": {tables.CONSOLE_REQUESTS: ["received_at"]},
 }
 
 
@@ -72,7 +75,7 @@ def stores(monkeypatch) -> dict[str, Store]:
 @pytest.fixture
 def crashes(monkeypatch) -> dict[str, set]:
     """Make the second batch of a stream crash once after its first write to each table."""
-    by_store, write = defaultdict(set), Store._write
+    by_store, write = defaultdict(set), Store._save
 
     def crashing_write(store: Store, table: tables.Table, *arguments):
         written = write(store, table, *arguments)
@@ -81,7 +84,7 @@ def crashes(monkeypatch) -> dict[str, set]:
             raise RuntimeError("simulated crash")
         return written
 
-    monkeypatch.setattr(Store, "_write", crashing_write)
+    monkeypatch.setattr(Store, "_save", crashing_write)
     return by_store
 
 
@@ -111,6 +114,42 @@ def test_result_survives_batches_repeats_and_crashes(spark, awkward_dir, tmp_pat
     side_by_side(check)
 
 
+def deliver(store: Store, table: tables.Table, *files: list[dict]) -> None:
+    """Turn a delivered table into a folder of files that arrive one after another."""
+    folder = Path(store.lake.path(table))
+    if folder.is_file():
+        folder.rename(folder.with_suffix(".single"))
+        folder.mkdir()
+    for number, rows in enumerate(files, start=len(list(folder.iterdir())) + 1):
+        b.write_rows(folder / f"{number}.parquet", table, rows)
+        os.utime(folder / f"{number}.parquet", (number, number))
+
+
+def test_edits_of_one_moment_count_in_the_order_of_their_ids_across_batches(store_of):
+    store = store_of(job_catalog=[b.job(7)])
+    pause = b.console(2, "update", job_id=7, enabled=False, received_at=b.START)
+    deliver(store, tables.CONSOLE_REQUESTS, [pause], [b.console(1, "register", job_id=7, received_at=b.START)])
+    console.start_registry_edits(store.lake.stream(tables.CONSOLE_REQUESTS, 1), store).awaitTermination()
+    assert b.rows(console.registry_with_edit_counts(store)) == [(7, False, "1.1.0", 2, 0)]
+
+
+def test_the_next_batch_has_the_new_policy_and_the_ingested_runs(store_of, tmp_path):
+    store = store_of(watched_jobs=[b.watched(1)], workspace_files=[b.file("/policies/current.yml", b.POLICY)])
+    deliver(store, tables.JOB_RUNS, [b.run(1)])
+    stream = ingestion.run_feed(store)
+    query = feed.start_audit(stream, store, lambda: replaying_analyzer(store), every=timedelta(seconds=1))
+    try:
+        query.processAllAvailable()
+        changed = [b.file("/policies/current.yml", b.POLICY.replace("1.1.0", "2.0"))]
+        b.write_rows(Path(store.lake.path(tables.WORKSPACE_FILES)), tables.WORKSPACE_FILES, changed)
+        (tmp_path / "runs.json").write_text(json.dumps(b.run(2, end=b.at(hours=1)), default=str))
+        ingestion.ingest_runs(store, str(tmp_path / "runs.json"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert b.rows(store.read(tables.RUN_REPORTS), "source_run_id", "policy_version") == [(1, "1.1.0"), (2, "2.0")]
+
+
 def test_a_following_stream_keeps_running_after_its_first_batch(store_of):
     store = store_of(customer_events=[b.event(1, 7, 2.5)])
     query = totals.start_customer_values(store.lake.stream(tables.CUSTOMER_EVENTS), store, every=POLL_INTERVAL)
