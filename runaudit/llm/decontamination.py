@@ -99,8 +99,8 @@ def _with_context(seeds: Column, window: int) -> Column:
     """Each fingerprint with the exact words up to ``window - 1`` places to either side, null beyond the text."""
 
     def surround(words: Column, seed: Column) -> Column:
-        around = F.transform(F.sequence(seed.place - (window - 1), seed.place + (window - 1)), lambda i: F.get(words, i))
-        return seed.withField("context", around)
+        places = F.sequence(seed.place - (window - 1), seed.place + (window - 1))
+        return seed.withField("context", F.transform(places, lambda place: F.get(words, place)))
 
     exact = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
     return let(exact, lambda words: F.transform(seeds, lambda seed: surround(words, seed)))

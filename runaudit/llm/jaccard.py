@@ -91,7 +91,9 @@ def keep_one(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFram
     group = unused_name(docs, "group")
     repeated = stored(affected.where("stays").select(*DOCUMENT, F.col("root").alias(group)))
     kept = attach(docs, affected.select(*DOCUMENT), "left_anti")
-    return kept if repeated.isEmpty() else kept.union(attach(docs, repeated, "inner").dropDuplicates([group]).drop(group))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(attach(docs, repeated, "inner").dropDuplicates([group]).drop(group))
 
 
 def links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
@@ -255,8 +257,9 @@ def _blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = entries.where("crowded")
     stars = lookup(crowded, crowded.groupBy("shingle").agg(F.min("node").alias("hub")), "shingle")
     ends = F.array(F.struct("node", "size"), F.struct(F.col("other").alias("node"), F.col("other_size").alias("size")))
-    pairs = _surviving_pairs(entries.where("not crowded"), similarity).select(F.col("node").alias("hub"), F.inline(ends))
-    stars = stars.select("hub", "node", "size", "place").union(pairs.withColumn("place", F.col("size")))
+    pairs = _surviving_pairs(entries.where("not crowded"), similarity)
+    pairs = pairs.select(F.col("node").alias("hub"), F.inline(ends)).withColumn("place", F.col("size"))
+    stars = stars.select("hub", "node", "size", "place").union(pairs)
     stars = stars.groupBy("hub", "node", "size").agg(F.min("place").alias("place"))
     homes = stars.groupBy("node").agg(F.min("hub").alias("block")).withColumnRenamed("node", "hub")
     return lookup(stars, homes, "hub").groupBy("block", "node", "size").agg(F.min("place").alias("place"))
@@ -270,15 +273,16 @@ def _surviving_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """
     ours = entries.select("shingle", "node", "size", "rest")
     size, other_size = F.col("size"), F.col("other_size")
-    meetings = ours.join(ours.toDF("shingle", "other", "other_size", "other_rest"), "shingle")
-    meetings = meetings.where((F.col("node") < F.col("other")) & similarity.reached(F.least(size, other_size), size, other_size))
-    counts = meetings.groupBy("node", "size", "other", "other_size", F.greatest("rest", "other_rest").alias("rest")).count()
+    meetings = ours.join(ours.toDF("shingle", "other", "other_size", "other_rest"), "shingle").where("node < other")
+    comparable = meetings.where(similarity.reached(F.least(size, other_size), size, other_size))
+    rest = F.greatest("rest", "other_rest").alias("rest")
+    counts = comparable.groupBy("node", "size", "other", "other_size", rest).count()
     return counts.where(similarity.reached(F.col("count") + F.col("rest"), size, other_size))
 
 
 def _tile_links(tiles: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """Multiply the left rows with the others, or with themselves if there are no others."""
-    sets = [shingles for rows in slices(tiles.to_batches()) for shingles in shingle_sets(rows["text"], similarity.words)]
+    sets = [own for rows in slices(tiles.to_batches()) for own in shingle_sets(rows["text"], similarity.words)]
     nodes, sizes, on_left = tiles["node"].to_numpy(), np.array(list(map(len, sets))), tiles["left"].to_numpy()
     left = np.flatnonzero(on_left)
     right = left if on_left.all() else np.flatnonzero(~on_left)

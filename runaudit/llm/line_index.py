@@ -191,7 +191,8 @@ def line_hashes(docs: DataFrame) -> DataFrame:
                         numbers.append(number)
                         hashes.append(xxhash.xxh3_128_digest(key))
             documents = {name: rows[name].take(np.array(owners, np.int64)) for name in DOCUMENT}
-            yield pa.record_batch(documents | {"line": pa.array(numbers, pa.int32()), "hash": pa.array(hashes, pa.binary())})
+            lines = {"line": pa.array(numbers, pa.int32()), "hash": pa.array(hashes, pa.binary())}
+            yield pa.record_batch(documents | lines)
 
     return corpus(docs).mapInArrow(hash_lines, "doc_id long, version long, line int, hash binary")
 

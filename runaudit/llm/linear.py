@@ -66,10 +66,12 @@ def sample_examples(
             features = [featurise(text.as_py()) for text in batch["text"]]
             positions = pa.array([item[0].astype(np.int32).tobytes() for item in features], pa.binary())
             values = pa.array([item[1].astype(np.float32).tobytes() for item in features], pa.binary())
-            yield batch.select(["version", "label"]).append_column("positions", positions).append_column("values", values)
+            columns = {"version": batch["version"], "label": batch["label"], "positions": positions, "values": values}
+            yield pa.record_batch(columns)
 
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.examples)
-    encoded = labelled_texts(docs, drawn, stage).mapInArrow(encode, "version long, label int, positions binary, values binary")
+    schema = "version long, label int, positions binary, values binary"
+    encoded = labelled_texts(docs, drawn, stage).mapInArrow(encode, schema)
     features, grades, entries = [], [], 0
     for row in encoded.dropDuplicates(["version", "label"]).orderBy("version", "label").toLocalIterator():
         positions = np.frombuffer(row.positions, np.int32)
@@ -90,8 +92,8 @@ def fit(features: list[Features], grades: list[int], n_grades: int, dimension: i
     lengths = np.array([len(positions) for positions, _ in features] + [0] * n_grades)
     observed = np.array([*grades, *range(n_grades)])
     owners = np.repeat(np.arange(len(observed)), lengths)
-    used, columns = np.unique(np.concatenate([np.empty(0, np.int32), *(item[0] for item in features)]), return_inverse=True)
-    values = np.concatenate([np.empty(0, np.float32), *(item[1] for item in features)])
+    positions, values = map(np.concatenate, zip((np.empty(0, np.int32), np.empty(0, np.float32)), *features))
+    used, columns = np.unique(positions, return_inverse=True)
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, first, log_gaps = np.split(parameters, [len(used), len(used) + 1])

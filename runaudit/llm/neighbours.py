@@ -12,7 +12,7 @@ vectors keeps the smallest.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -150,7 +150,8 @@ class Index:
 def build_index(vectors: DataFrame, layout: Layout = Layout()) -> Index | None:
     """Index every usable row, or return None if there is none."""
     usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("vector").alias("dimension")).count().orderBy(F.desc("count"), "dimension").first()
+    dimensions = usable.groupBy(F.size("vector").alias("dimension")).count()
+    commonest = dimensions.orderBy(F.desc("count"), "dimension").first()
     if commonest is None:
         return None
     members, distinct = map(stored, _collapsed(usable, commonest.dimension))
@@ -170,7 +171,9 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> Index | None:
     return Index(members, postings, graph, sizes, own_sizes, layout)
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int, recall: float = 0.97, layout: Layout = Layout()) -> DataFrame:
+def nearest(
+    queries: DataFrame, vectors: DataFrame, k: int, recall: float = 0.97, layout: Layout = Layout()
+) -> DataFrame:
     """Build an index, calibrate it to ``recall`` and search it. See ``Index.search`` for the result."""
     index = build_index(vectors, layout)
     if index is None:
@@ -214,7 +217,7 @@ def _as_queries(vectors: np.ndarray) -> np.ndarray:
     return unit(np.column_stack([vectors, np.zeros(len(vectors))]))
 
 
-def _lists_by(choose) -> Column:
+def _lists_by(choose: Callable[[np.ndarray], list[np.ndarray]]) -> Column:
     @F.arrow_udf("array<int>")
     def posting_lists(vectors: pa.Array) -> pa.Array:
         parts = (vectors[first : first + _ROWS_AT_ONCE] for first in range(0, len(vectors), _ROWS_AT_ONCE))
@@ -226,7 +229,7 @@ def _lists_by(choose) -> Column:
 def _best_of(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
     """For each query the ``count`` best of the vectors."""
     if not len(queries) or not len(vectors):
-        return pa.table({"query": queries["id"][:0], "ids": list_array([], np.int64), "scores": list_array([], float)})
+        return _rankings(queries["id"][:0], [], [])
     ids, ours, theirs = vectors["id"].to_numpy(), _matrix(queries["vector"]), _matrix(vectors["vector"])
     products = ours @ theirs.T
     # A matrix product rounds differently from block to block. It only shortlists, with room for that error, and
@@ -240,7 +243,11 @@ def _best_of(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
         order = np.lexsort((names, -scores))[:count]
         best_ids.append(names[order])
         best_scores.append(scores[order])
-    return pa.table({"query": queries["id"], "ids": list_array(best_ids, np.int64), "scores": list_array(best_scores, float)})
+    return _rankings(queries["id"], best_ids, best_scores)
+
+
+def _rankings(queries: pa.ChunkedArray, ids: list[np.ndarray], scores: list[np.ndarray]) -> pa.Table:
+    return pa.table({"query": queries, "ids": list_array(ids, np.int64), "scores": list_array(scores, float)})
 
 
 def _exact_best(asked: pa.Table, vectors: DataFrame, count: int) -> DataFrame:

@@ -49,7 +49,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s:/@]++:[^\s/@]{6,}+@"),
     Rule("bearer", r"Bearer [\w.~+/-]{24,}=*"),

@@ -22,7 +22,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
 
 @pytest.mark.parametrize(("bounds", "size"), [(SampleBounds(10, 1000), 10), (SampleBounds(100, 21), 7)])
 def test_the_sample_keeps_its_bounds(spark, docs_of, bounds, size):
-    docs, labels = docs_of((number, f"text {number}") for number in range(50)), spark.range(50).selectExpr("id doc_id", "1 label")
+    docs = docs_of((number, f"text {number}") for number in range(50))
+    labels = spark.range(50).selectExpr("id doc_id", "1 label")
     with staging(spark) as stage:
         _, grades = linear.sample_examples(docs, labels, lambda _: (np.arange(3), np.ones(3)), bounds, stage)
     assert len(grades) == size
@@ -30,10 +31,12 @@ def test_the_sample_keeps_its_bounds(spark, docs_of, bounds, size):
 
 def test_grades_of_unseen_texts_are_ordered(spark, docs_of):
     def text(number):
-        return [prose(number, 1).upper() + "!! ", prose(number, 30).replace(" ", " | "), prose(number, 30)][number % 3] * 3
+        shout, table = prose(number, 1).upper() + "!! ", prose(number, 30).replace(" ", " | ")
+        return [shout, table, prose(number, 30)][number % 3] * 3
 
     docs = docs_of([*((number, text(number)) for number in range(400)), (500, prose(500, 50_000)), *ODD_ROWS])
-    ratings = spark.createDataFrame([(number, number % 3) for number in range(300)] + ODD_LABELS, "doc_id long, grade int")
+    grades = [(number, number % 3) for number in range(300)]
+    ratings = spark.createDataFrame(grades + ODD_LABELS, "doc_id long, grade int")
     graded = quality.grade(docs, quality.train(docs, ratings, n_grades=3), min_grade=2).collect()
 
     assert len(graded) == docs.count() and {row.tails for row in graded} == {"extra"}

@@ -44,7 +44,7 @@ def overlap(spark, docs, items, window):
 def test_texts_of_two_words_with_many_tied_hashes(spark, docs_of, window, side_by_side):
     def check(window):
         rows = [*jumbles(["a", "A,", "b"], 200, 60, " "), (500, "a " * 3000), *ODD_ROWS]
-        items = [(number, text) for number, text in jumbles(["a", "b"], 16, 16, " ") if len(text) > 10] + [(20, "a " * 40)]
+        items = [item for item in jumbles(["a", "b"], 16, 16, " ") if len(item[1]) > 10] + [(20, "a " * 40)]
         assert unordered(overlap(spark, docs_of(rows), items, window)) == unordered(plain_overlap(rows, items, window))
 
     side_by_side(check)
@@ -53,7 +53,8 @@ def test_texts_of_two_words_with_many_tied_hashes(spark, docs_of, window, side_b
 def test_short_odd_and_case_sensitive_items(spark, docs_of):
     passage = prose("item", 30).split()
     items = [(length, prose(length, length)) for length in range(1, 13)]
-    items += [(20, None), (21, "?!"), (None, "no id"), (22, "ÉTÉ"), (23, "ΟΣ Α"), (24, " ".join(passage)), (24, "twice")]
+    items += [(20, None), (21, "?!"), (None, "no id"), (22, "ÉTÉ"), (23, "ΟΣ Α")]
+    items += [(24, " ".join(passage)), (24, "twice")]
     texts = [f"{prose(99, length)}_{prose(length, length).title()}-end" for length in range(1, 13)]
     texts += [" ".join(passage[first : first + length]) for first in range(21) for length in (9, 10)]
     texts += ["été", "ÉtÉ", "ΟΣ.Α", f"{prose(98, 50_000)} {' '.join(passage)}"]

@@ -82,7 +82,8 @@ def test_links_are_all_pairs_of_classes(docs_of, rows):
 
 def test_one_row_of_each_group_stays(docs_of):
     text = prose(1, 200)
-    docs = docs_of([(7, text), (3, edited(text, 1, 1)), (None, text), (5, text.replace("a", "A")), (8, prose(2, 9)), *ODD_ROWS])
+    copies = [(7, text), (3, edited(text, 1, 1)), (None, text), (5, text.replace("a", "A"))]
+    docs = docs_of([*copies, (8, prose(2, 9)), *ODD_ROWS])
     kept = jaccard.keep_one(docs)
     assert kept.columns == docs.columns
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(

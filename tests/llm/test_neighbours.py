@@ -30,7 +30,8 @@ def recall(found, rows, asked, k):
 
 def test_recall_with_unequal_lengths_a_hot_vector_and_split_lists(spark):
     draw = np.random.default_rng(0)
-    vectors = (draw.normal(size=(30, 16))[draw.integers(30, size=3000)] + draw.normal(size=(3000, 16))) * draw.uniform(0.5, 2, (3000, 1))
+    centres = draw.normal(size=(30, 16))[draw.integers(30, size=3000)]
+    vectors = (centres + draw.normal(size=(3000, 16))) * draw.uniform(0.5, 2, (3000, 1))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     index = neighbours.build_index(table(spark, rows), Layout(list_size=16, sample_size=1000, block_size=24))

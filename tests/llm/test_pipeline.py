@@ -54,7 +54,8 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, docs_of, tmp_path)
         schema, docs = docs.schema, stored(stage(spark, docs, folder))
         assert docs.schema == schema
         found = docs.select("doc_id", "text", "n_chars", "n_lines").collect()
-        assert unordered(found) == unordered((*row, None if row[1] is None else len(row[1]), "extra") for row in expected)
+        wanted = [(doc_id, text, None if text is None else len(text), "extra") for doc_id, text in expected]
+        assert unordered(found) == unordered(wanted)
     tokens = corpus_pipeline.tokenize(spark, docs, folder).select("doc_id", "decoded_sha256").collect()
     digests = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in survivors[-1]]
     assert unordered(tokens) == unordered(digests)

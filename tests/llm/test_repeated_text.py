@@ -51,9 +51,10 @@ def test_paragraphs_follow_the_given_rank(docs_of):
 
 def test_a_passage_inside_other_lines_stays_only_in_its_first_document(docs_of):
     passages = {number: prose(f"passage {number % 20}", 50 + number % 20) for number in range(80)}
-    texts = {number: f"{prose(number, number)} {passage} {prose(-number - 500, 30)}" for number, passage in passages.items()}
+    texts = {n: f"{prose(n, n)} {passage} {prose(n + 500, 30)}" for n, passage in passages.items()}
     clean = {100: prose(100, 60_000), 101: "ha " * 500}
-    found = {row.doc_id: row for row in remove_repeats(docs_of([*texts.items(), *clean.items(), (0, texts[0])])).collect()}
+    docs = docs_of([*texts.items(), *clean.items(), (0, texts[0])])
+    found = {row.doc_id: row for row in remove_repeats(docs).collect()}
 
     assert all(found[number].removed == [] for number in [*range(20), *clean])
     for number in range(20, 80):

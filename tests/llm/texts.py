@@ -6,7 +6,7 @@ import random
 from collections.abc import Iterable, Sequence
 
 # Nulls, blanks, a repeated row and an id with two texts.
-ODD_ROWS = [(9001, None), (9002, ""), (9003, " \n\t "), (None, "no id"), (9004, "twice"), (9004, "twice"), (9004, "else")]
+ODD_ROWS = [(9001, None), (9002, ""), (9003, " \n\t "), (None, "no id"), *[(9004, "twice")] * 2, (9004, "else")]
 
 
 def prose(seed: int | str, words: int) -> str:
