@@ -32,13 +32,14 @@ _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Units:
     """What counts as a repeat.
 
-    A line, or with ``paragraphs`` a stretch between blank lines, needs ``min_words`` words, since shorter ones
-    recur by chance. Any repeated run of ``passage_words`` words is found as well, wherever it lies, and removed
-    but for less than ``passage_margin`` words at either end. ``passage_words=None`` turns that off.
+    A line, or with ``paragraphs`` a stretch between blank lines, needs ``min_words`` words. Shorter ones recur by
+    chance or are boilerplate, which ``line_index`` removes. Any repeated run of ``passage_words`` words is found as
+    well, wherever it lies, and removed but for less than ``passage_margin`` words at either end.
+    ``passage_words=None`` turns that off.
     """
 
     paragraphs: bool = False
-    min_words: int = 8
+    min_words: int = 20
     passage_words: int | None = 50
     passage_margin: int = 16
 
@@ -58,14 +59,16 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     with staging(docs.sparkSession) as stage:
         found = stage(_units(docs, units, F.lit(0) if rank is None else rank))
         place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT, "start")
-        groups = found.groupBy("digest").agg(F.min(F.struct("rank", place.alias("place"))).alias("first"), F.count("*").alias("n"))
-        occurrences = lookup(found.drop("rank"), groups.where("n > 1").select("digest", "first.place"), "digest", "inner")
-        later = occurrences.where(~place.eqNullSafe(F.col("place")))
-        cuts = stored(later.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
+        first = F.min(F.struct("rank", place.alias("place")))["place"].alias("first")
+        repeated = found.groupBy("digest").agg(first, F.count("*").alias("occurrences")).where("occurrences > 1")
+        later = lookup(found, repeated, "digest", "inner").where(~place.eqNullSafe(F.col("first")))
+        spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+        cuts = stored(later.groupBy(*DOCUMENT).agg(spans.alias("removed")))
 
     @F.arrow_udf(f"struct<text: string, removed: {SPANS}>")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        result = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
+        result = pa.struct({"text": pa.string(), "removed": pa.list_(span)})
         return pa.array([_without(text.as_py(), cut.as_py() or []) for text, cut in zip(texts, spans)], result)
 
     cut = unused_name(docs, "cut")
