@@ -55,12 +55,10 @@ STREAMS = {
     "model-health": (totals.start_model_health, tables.MODEL_CALLS),
     "registry-edits": (console.start_registry_edits, tables.CONSOLE_REQUESTS),
 }
+_JOBS = (analyzer, asking, ingestion, lifetime_value, publishing, registration, table_audit)
 STORED_TABLES = {
     member.name: member
-    for module in (
-        *(tables, alerts, feed, totals),
-        *(analyzer, asking, ingestion, lifetime_value, publishing, registration, table_audit),
-    )
+    for module in (tables, *_JOBS, alerts, feed, totals)
     for member in vars(module).values()
     if isinstance(member, tables.Table)
 }
@@ -228,7 +226,12 @@ def _argument(text: str) -> tuple[str, object]:
 
 
 def _target(text: str) -> Target:
-    readers = {"key": tuple, "input_key": tuple, "audit_day": date.fromisoformat, "thresholds": lambda own: Thresholds(**own)}
+    readers = {
+        "key": tuple,
+        "input_key": tuple,
+        "audit_day": date.fromisoformat,
+        "thresholds": lambda limits: Thresholds(**limits),
+    }
     return Target(**{name: readers.get(name, str)(value) for name, value in json.loads(text).items()})
 
 

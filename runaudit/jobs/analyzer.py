@@ -25,7 +25,9 @@ from runaudit.sources.store import Store
 from runaudit.sources.tables import BY_RUN, END_DATE, Table
 
 RUN_FACTS = ("run_id", "end_date", "duration_ms", "result_state", "succeeded", "sources", "has_sources")
-REPORT_POLICIES = Table("report_policies", "source_run_id bigint, report_id string, policy_name string", BY_RUN, END_DATE)
+REPORT_POLICIES = Table(
+    "report_policies", "source_run_id bigint, report_id string, policy_name string", BY_RUN, END_DATE
+)
 
 
 def _keys(runs: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ class Analyzer:
         yield from (tables.INVOCATION_LOG, tables.QUALITY_METRICS)
 
         if "policy_name" in runs.columns:
-            names = runs.withColumns({"source_run_id": F.col("run_id"), "report_id": reports.report_id("run_id", self.policy)})
-            store.upsert(REPORT_POLICIES, names)
+            report = named(source_run_id="run_id", report_id=reports.report_id("run_id", self.policy))
+            store.upsert(REPORT_POLICIES, runs.select(*report, "policy_name", END_DATE))
             yield REPORT_POLICIES
         store.upsert(tables.RUN_REPORTS, reports.assemble(assessed, self.policy, now, self.thresholds))
         yield tables.RUN_REPORTS

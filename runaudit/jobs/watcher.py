@@ -68,8 +68,8 @@ def catch_up(store: Store, now: datetime) -> DataFrame:
     """
     runs, requests = finished_runs(store.read(tables.JOB_RUNS)), store.read(ANALYSIS_REQUESTS)
     console, watched = store.read(tables.CONSOLE_REQUESTS), store.read(tables.WATCHED_JOBS)
-    judged = edits.judge(store.missing(REJECTED_EDITS, edits.requested(console)), watched, store.read(tables.JOB_CATALOG))
-    accepted = checkpointed(edits.accepted(judged))
+    standing = store.missing(REJECTED_EDITS, edits.requested(console))
+    accepted = checkpointed(edits.accepted(edits.judge(standing, watched, store.read(tables.JOB_CATALOG))))
     registry = merges.upsert(watched, edits.changed_jobs(accepted, watched), tables.BY_JOB)
     in_force = console.where(F.col("kind") == "backfill").union(console.join(accepted, "request_id", "left_semi"))
 

@@ -10,39 +10,41 @@ from runaudit.operators.relational import lookup
 from runaudit.operators.timeline import RUN_KEY, task_runs
 
 
-def _in_dependency_order(tasks: Column) -> Column:
-    """A job's distinct tasks, each after those it depends on and with their places; null for a cycle."""
-    needs = F.array_compact(F.transform(tasks, lambda task: F.when(task["depends_on"].isNotNull(), task)))
+def _with_needs(tasks: Column) -> Column:
+    """A job's distinct tasks, each with the known tasks that it ``needs`` in any of its entries."""
 
     def pooled(keys: Column) -> Column:
         def entry(key: Column) -> Column:
-            own = F.flatten(F.filter(needs, lambda task: task["task_key"] == key)["depends_on"])
-            return record(task_key=key, needs=F.array_intersect(own, keys))
+            own = F.filter(tasks, lambda task: (task["task_key"] == key) & task["depends_on"].isNotNull())
+            return record(task_key=key, needs=F.array_intersect(F.flatten(own["depends_on"]), keys))
 
         return F.transform(keys, entry)
 
-    def ordered(entries: Column) -> Column:
-        def place_ready(placed: Column, _: Column) -> Column:
-            def is_ready(entry: Column) -> Column:
-                known = F.forall(entry["needs"], lambda key: F.array_contains(placed, key))
-                return ~F.array_contains(placed, entry["task_key"]) & known
+    return let(F.array_distinct(tasks["task_key"]), pooled)
 
-            further = F.concat(placed, F.filter(entries, is_ready)["task_key"])
-            return F.when(F.size(placed) < F.size(entries), further).otherwise(placed)
 
-        def steps(placed: Column) -> Column:
-            def place(key: Column) -> Column:
-                return F.array_position(placed, key).cast("int") - 1
+def _in_dependency_order(entries: Column) -> Column:
+    """The tasks, each ``after`` the places of those it needs; null for a cycle, whose tasks are never ready."""
 
-            def step(entry: Column) -> Column:
-                key = entry["task_key"]
-                return record(place=place(key), task_key=key, after=F.transform(entry["needs"], place))
+    def place_ready(placed: Column, _: Column) -> Column:
+        def is_ready(entry: Column) -> Column:
+            served = F.forall(entry["needs"], lambda key: F.array_contains(placed, key))
+            return ~F.array_contains(placed, entry["task_key"]) & served
 
-            return F.when(F.size(placed) == F.size(entries), F.sort_array(F.transform(entries, step)))
+        further = F.concat(placed, F.filter(entries, is_ready)["task_key"])
+        return F.when(F.size(placed) < F.size(entries), further).otherwise(placed)
 
-        return F.aggregate(entries, F.array().cast("array<string>"), place_ready, steps)
+    def steps(placed: Column) -> Column:
+        def place(key: Column) -> Column:
+            return F.array_position(placed, key).cast("int") - 1
 
-    return let(let(F.array_distinct(tasks["task_key"]), pooled), ordered)
+        def step(entry: Column) -> Column:
+            key = entry["task_key"]
+            return record(place=place(key), task_key=key, after=F.transform(entry["needs"], place))
+
+        return F.when(F.size(placed) == F.size(entries), F.sort_array(F.transform(entries, step)))
+
+    return F.aggregate(entries, F.array().cast("array<string>"), place_ready, steps)
 
 
 def critical_paths(timeline: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def critical_paths(timeline: DataFrame, catalog: DataFrame) -> DataFrame:
     keyed = F.filter("tasks", lambda task: task["task_key"].isNotNull())
     jobs = catalog.select("job_id", keyed.alias("tasks")).where(F.size("tasks") > 0)
     keys = F.array_distinct("tasks.task_key")
-    plans = jobs.select("job_id", *named(steps=_in_dependency_order(F.col("tasks")), task_count=F.size(keys)))
+    steps = let(_with_needs(F.col("tasks")), _in_dependency_order)
+    plans = jobs.select("job_id", *named(steps=steps, task_count=F.size(keys)))
 
     listed = jobs.select("job_id", F.explode(keys).alias("task_key"))
     timed = lookup(task_runs(timeline), listed, ["job_id", "task_key"], "left_semi")

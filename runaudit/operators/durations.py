@@ -19,6 +19,8 @@ from runaudit.session import checkpointed
 # Scales a deviation in MADs to the modified z-score of Iglewicz and Hoaglin (1993).
 MAD_TO_Z = 0.6745
 
+_TIMINGS = ("start_ms", "end_ms", "setup_ms", "queue_ms", "execution_ms")
+
 
 @dataclass(frozen=True)
 class BaselineRule:
@@ -65,7 +67,8 @@ def with_baseline(
 
 def phase_baselines(runs: DataFrame, rule: BaselineRule = DEFAULT_RULE) -> DataFrame:
     """Each run's phases beside what is usual for its job."""
-    baselines = with_baseline(phase_durations(runs), ["job_id", "dimension"], RUN_ORDER, "value_ms", rule)
+    phases = phase_durations(checkpointed(runs.select("job_id", *RUN_ORDER, "succeeded", *_TIMINGS)))
+    baselines = with_baseline(phases, ["job_id", "dimension"], RUN_ORDER, "value_ms", rule)
     return baselines.select("run_id", "dimension", "job_id", "value_ms", "history_runs", "median_ms", "mad_ms")
 
 

@@ -37,10 +37,11 @@ def predict(templates: DataFrame, filed: DataFrame) -> DataFrame:
     lift = ((F.col("count") + chance) / (F.col("all") + 1) - chance) / (1 - chance)
     votes = uses.select("origin", "gram", "heading", lift.alias("lift")).where("lift > 0")
 
-    grams = templates.select("origin", "template", F.size(_grams()).alias("grams"), F.explode(_grams()).alias("gram"))
-    keyed = grams.withColumn("template", F.xxhash64("template"))
-    tally = lookup(keyed, votes, ["origin", "gram"], "inner").groupBy("origin", "template", "heading")
-    support = tally.agg(F.sum((F.col("lift") ** 2 / F.col("grams")).cast("decimal(18, 15)")).alias("support"))
-    best = top_per_key(support.where(F.col("support") >= MIN_SUPPORT), ["origin", "template"], [F.desc("support"), "heading"])
-    hashed = templates.select("origin", "template", F.xxhash64("template").alias("hash"))
-    return hashed.join(best.withColumnRenamed("template", "hash"), ["origin", "hash"]).drop("hash", "support")
+    # A template is replaced by its hash before it is repeated for each of its runs.
+    hashed = templates.withColumn("hash", F.xxhash64("template"))
+    grams = hashed.select("origin", "hash", F.size(_grams()).alias("grams"), "template")
+    grams = grams.select("origin", "hash", "grams", F.explode(_grams()).alias("gram"))
+    support = F.sum((F.col("lift") ** 2 / F.col("grams")).cast("decimal(18, 15)")).alias("support")
+    tally = lookup(grams, votes, ["origin", "gram"], "inner").groupBy("origin", "hash", "heading").agg(support)
+    best = top_per_key(tally.where(F.col("support") >= MIN_SUPPORT), ["origin", "hash"], [F.desc("support"), "heading"])
+    return hashed.join(best, ["origin", "hash"]).drop("hash", "support")

@@ -96,7 +96,7 @@ def with_measurements(
 
 
 def measure_table(inputs: DataFrame | None, outputs: DataFrame, target: Target, day: date) -> DataFrame:
-    """``row_count`` and the ``MEASUREMENTS`` on a day, for each ``run_id`` in a table or else for all of it as run 0."""
+    """``row_count`` and the ``MEASUREMENTS`` on a day, per ``run_id`` in a table or else for all of it as run 0."""
     counts = profile(outputs, target=target)
     counts = counts.withColumn("run_id", F.col("source_run_id") if target.run else F.lit(0).cast("bigint"))
     if inputs is not None:

@@ -10,6 +10,7 @@ from runaudit.functions.columns import first_case, holds, named
 from runaudit.operators.ordered import maximum, with_preceding
 from runaudit.operators.relational import lookup
 from runaudit.operators.runs import SUCCESS
+from runaudit.session import checkpointed
 
 RUN_KEY = ["job_id", "run_id"]
 TASK_KEY = [*RUN_KEY, "task_key"]
@@ -43,9 +44,9 @@ def rollup_tasks(timeline: DataFrame) -> DataFrame:
     Taken by start, a slice adds to the busy time only what lies beyond the latest end before it, so
     overlapping attempts count once and pauses not at all.
     """
-    slices = timeline.where(F.col("task_key").isNotNull())
+    slices = checkpointed(timeline.where(F.col("task_key").isNotNull()).distinct())
     order = ["period_start", "period_end", "result_state"]
-    swept = with_preceding(slices.distinct(), TASK_KEY, order, covered_until=maximum("period_end"))
+    swept = with_preceding(slices, TASK_KEY, order, covered_until=maximum("period_end"))
     uncovered = micros_between(F.greatest("period_start", "covered_until"), "period_end")
     tasks = swept.groupBy(*TASK_KEY).agg(
         *_span(),

@@ -154,7 +154,8 @@ def start_review_delays(
         time, reach = F.unix_micros(F.coalesce("listed_at", "invoked_at")), micros(deadline)
         days = F.sequence(*(utc_date(F.timestamp_micros(time + shift)) for shift in (-reach, reach)))
         touched = arrived.select("run_id", F.explode(days).alias(DAY)).distinct()
-        new_calls = step.append(ANSWERED_CALLS, arrived.where(F.isnotnull("call_id")).withColumn(DAY, utc_date("invoked_at")))
+        answered = arrived.where(F.isnotnull("call_id")).withColumn(DAY, utc_date("invoked_at"))
+        new_calls = step.append(ANSWERED_CALLS, answered)
         new_runs = of_active_jobs(arrived.where(F.isnull("call_id")), step.read(WATCHED_JOBS))
         runs = union_all(rows.select(*run_columns) for rows in (new_runs, step.matching(REVIEW_DELAYS, touched)))
         known_calls = new_calls.unionByName(step.matching(ANSWERED_CALLS, touched))

@@ -73,7 +73,9 @@ def test_causes_that_no_glossary_knows_are_learnt_from_filed_notes(spark, lake_o
     }
     lake = lake_of(
         job_runs=[b.run(n, result="FAILED", state_message=text) for n, text in enumerate(expected)],
-        failure_notes=[{"note_id": n, "message": text, "filed_under": heading} for n, (heading, text) in enumerate(examples)],
+        failure_notes=[
+            {"note_id": n, "message": text, "filed_under": heading} for n, (heading, text) in enumerate(examples)
+        ],
     )
     assert dict(b.rows(runs.label_failure_causes(spark, lake), "message", "cause")) == expected
 

@@ -60,7 +60,8 @@ def test_an_answer_of_the_wrong_shape_becomes_a_failed_row(store):
 
 
 def test_a_crash_repeats_no_call_of_a_stored_portion(store, tmp_path, monkeypatch):
-    model, texts, upsert = logging_model(tmp_path / "calls", calls_per_write=8), list("abcdefghijklmnopqrstuvwx"), Store.upsert
+    model, texts = logging_model(tmp_path / "calls", calls_per_write=8), list("abcdefghijklmnopqrstuvwx")
+    upsert = Store.upsert
 
     def crash_afterwards(*arguments):
         upsert(*arguments)

@@ -98,7 +98,8 @@ def test_an_output_with_other_column_names_is_scored(spark, store_of, tmp_path):
     Analyzer(Policy(), RecordedModel(store.lake.model_calls), target=target).analyze(store, b.NOW)
     assert b.rows(store.read(tables.RUN_REPORTS), "source_run_id", "score") == [(1, 0), (2, 60)]
 
-    whole = Target("stock_by_name", ("load", "item"), "units", "counted_at", thresholds=Thresholds(max_freshness_days=30))
+    monthly = Thresholds(max_freshness_days=30)
+    whole = Target("stock_by_name", ("load", "item"), "units", "counted_at", thresholds=monthly)
     for _ in range(2):
         assert b.rows(audit_tables(store, [whole], b.NOW)) == [("stock_by_name", 0, 4, None, 24, 0, 1, 1, 30, "FAIL")]
     assert store.read(TABLE_METRICS).count() == 4
