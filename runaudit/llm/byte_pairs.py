@@ -1,4 +1,4 @@
-"""Byte-level BPE, with the merges and the decoding written as Spark higher-order functions.
+"""Byte-level BPE, with the merges written as Spark higher-order functions.
 
 Each task gathers its texts into blocks and lists the distinct words of each block. Spark folds the ranked
 merges over the bytes of every listed word and puts the documents together from the results. A frequent word
@@ -11,36 +11,34 @@ import base64
 import heapq
 import json
 import os
-import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.llm.frames import corpus, let
-from runaudit.llm.hashing import list_array
+from runaudit.llm.hashing import slices
+from runaudit.llm.pretokenizer import Pretokenizer
 
-# The pattern that cuts a text into words for the public 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A block is closed at so many characters of text, documents, or bytes of distinct words.
-BLOCK_CHARACTERS, BLOCK_DOCUMENTS, BLOCK_WORD_BYTES = 32 << 20, 200_000, 6 << 20
-
-# While a word is merged, each piece is one integer: the rank of its merge with the next piece, and below that
-# its place in the word. The least integer is then the best merge, and the leftmost of equals.
-_PLACE_BITS = 9
-_NO_RANK = (1 << 31 - _PLACE_BITS) - 1
-_UNMERGEABLE = _NO_RANK << _PLACE_BITS
+# A block is closed at so many bytes of text, documents, or bytes of words that are distinct within their slice.
+BLOCK_BYTES, BLOCK_DOCUMENTS, BLOCK_WORD_BYTES = 32 << 20, 200_000, 12 << 20
 # The fold takes time by the square of a word's length, so longer words are merged with a heap instead.
-LONGEST_FOLDED_WORD = (1 << _PLACE_BITS) - 2
-# Spark searches a map from its first entry, so the ranks are spread by checksum over many tiny maps.
-_MAPS = 1 << 15
+LONGEST_FOLDED_WORD = 500
+_DECODED_AT_ONCE = 256
+
+# While a word is merged, each piece is one integer of three fields: the rank of its merge with the next piece,
+# its place in the word, and its own id. The least integer is then the best merge, and the leftmost of equals.
+_FIELD_BITS = 21
+_NO_RANK = _FIELD = (1 << _FIELD_BITS) - 1
+_UNMERGEABLE = _NO_RANK << 2 * _FIELD_BITS
 
 Ranks = Mapping[bytes, int]
+_Result = TypeVar("_Result")
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -49,85 +47,116 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """One row for each input row: ``doc_id`` and ``token_ids``, which are none for a null or empty text.
 
-    Each match of ``pattern``, which must have no groups, is encoded by itself. There are no special tokens.
+    Each match of ``pretokenizer.SPLIT_PATTERN`` is encoded by itself. There are no special tokens.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
         raise ValueError(f"A vocabulary needs a token for every byte, and ranks below {_NO_RANK}")
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, block = regex.compile(pattern).findall, _Block()
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), map(pa.StringScalar.as_py, batch["text"])):
-                block.add(doc_id, split(text), len(text))
-                if block.is_full():
-                    yield block.as_row(ranks)
-                    block = _Block()
-        if block.doc_ids:
-            yield block.as_row(ranks)
-
-    def word_ids(maps: Column) -> Column:
-        return F.zip_with("words", "long_words", lambda word, ids: F.coalesce(ids, _folded(word, maps)))
+    if any(_merged_by_heap(token, ranks) != [rank] for token, rank in ranks.items() if token):
+        raise ValueError("Every token of a vocabulary must result from merging its own bytes")
 
     def documents(table: Column) -> Column:
         def document(doc_id: Column, words: Column) -> Column:
-            token_ids = F.flatten(F.transform(words, lambda word: table[word]))
-            return F.struct(doc_id.alias("doc_id"), token_ids.alias("token_ids"))
+            return F.struct(doc_id.alias("doc_id"), F.transform(words, lambda word: table[word]).alias("words"))
 
         return F.zip_with("doc_ids", "texts", document)
 
-    blocks = corpus(docs).drop("version").mapInArrow(gather, _Block.SCHEMA)
-    return blocks.select(F.inline(let(let(_rank_maps(ranks), word_ids), documents)))
+    maps, mask = _rank_maps(ranks)
+    word_ids = let(maps, lambda bound: F.transform("words", lambda word: _folded(word, bound, mask)))
+    blocks = corpus(docs).drop("version").mapInArrow(lambda batches: _blocks(batches, ranks), _Block.SCHEMA)
+    return blocks.select(F.inline(let(word_ids, documents))).select("doc_id", F.flatten("words").alias("token_ids"))
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
     """The bytes that the ids stand for; null for a null list. Ids that are null or unknown stand for nothing."""
-    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
-    # Only strings can be joined. The casts keep the bytes as they are, even where a piece is half a character.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "").cast("binary")
+    nothing = max(ranks.values()) + 1
+    by_id = {rank: piece for piece, rank in ranks.items()}
+    pieces = pa.array([by_id.get(token, b"") for token in range(nothing + 1)], pa.binary())
+
+    def concatenated(lists: pa.ListArray) -> pa.Array:
+        known = np.minimum(lists.flatten().fill_null(nothing).to_numpy().view(np.uint32), nothing)
+        joined = pc.binary_join(_grouped(pieces.take(known), lists.value_lengths().fill_null(0)), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        parts = (lists[first : first + _DECODED_AT_ONCE] for first in range(0, len(lists), _DECODED_AT_ONCE))
+        return _tidied(pa.concat_arrays([pieces[:0], *map(concatenated, parts)]))
 
+    return decoded(token_ids.cast("array<int>"))
 
-class _Block(dict):
-    """Documents as lists of word numbers. Looking a word up gives it the next number if it has none."""
 
-    SCHEMA = "words array<binary>, long_words array<array<int>>, doc_ids array<long>, texts array<array<int>>"
+def _tidied(result: _Result) -> _Result:
+    """Give back the memory that Arrow used on the way to a result. A worker would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    pretokenizer, block = Pretokenizer(ranks), _Block()
+    for rows in slices(batches):
+        block.add(rows["doc_id"].to_pylist(), *pretokenizer.split(rows["text"]))
+        if block.is_full():
+            yield _tidied(block.drain(ranks))
+    if block.doc_ids:
+        yield _tidied(block.drain(ranks))
+
+
+class _Block:
+    """Documents that become one row: their distinct words, and each text as the numbers of its words."""
+
+    SCHEMA = "words array<array<int>>, doc_ids array<long>, texts array<array<int>>"
 
     def __init__(self) -> None:
-        self.doc_ids: list[int | None] = []
-        self.texts: list[np.ndarray] = []
-        self.characters = self.word_bytes = 0
+        self._clear()
 
-    def __missing__(self, word: str) -> int:
-        self.word_bytes += len(word.encode())
-        return self.setdefault(word, len(self))
+    def _clear(self) -> None:
+        self.doc_ids: list[int | None] = []
+        self.lengths: list[int] = []
+        self.words: list[pa.DictionaryArray] = []
+        self.bytes = self.word_bytes = 0
 
-    def add(self, doc_id: int | None, words: list[str], characters: int) -> None:
-        self.doc_ids.append(doc_id)
-        self.texts.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
-        self.characters += characters
+    def add(self, doc_ids: list[int | None], words: pa.Array, lengths: np.ndarray) -> None:
+        self.doc_ids += doc_ids
+        self.lengths += lengths.tolist()
+        self.words.append(words.dictionary_encode())
+        self.bytes += words.total_values_length
+        self.word_bytes += self.words[-1].dictionary.total_values_length
 
     def is_full(self) -> bool:
-        return (
-            self.characters >= BLOCK_CHARACTERS
-            or len(self.doc_ids) >= BLOCK_DOCUMENTS
-            or self.word_bytes >= BLOCK_WORD_BYTES
-        )
-
-    def as_row(self, ranks: Ranks) -> pa.RecordBatch:
-        words = [word.encode() for word in self]
-        long_words = [_merged_by_heap(word, ranks) if len(word) > LONGEST_FOLDED_WORD else None for word in words]
+        return self.bytes >= BLOCK_BYTES or len(self.doc_ids) >= BLOCK_DOCUMENTS or self.word_bytes >= BLOCK_WORD_BYTES
+
+    def drain(self, ranks: Ranks) -> pa.RecordBatch:
+        """The row of the documents added so far, which the block then forgets."""
+        coded = pa.chunked_array(self.words).combine_chunks()
         columns = {
-            "words": pa.array(words, pa.binary()),
-            "long_words": pa.array(long_words, pa.list_(pa.int32())),
+            "words": _starting_ids(coded.dictionary, ranks),
             "doc_ids": pa.array(self.doc_ids, pa.int64()),
-            "texts": list_array(self.texts, np.int32),
+            "texts": _grouped(coded.indices, self.lengths),
         }
-        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
+        self._clear()
+        return pa.record_batch({name: _grouped(items, [len(items)]) for name, items in columns.items()})
+
+
+def _grouped(items: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum(np.append(0, lengths), dtype=np.int32), items)
+
+
+def _starting_ids(words: pa.Array, ranks: Ranks) -> pa.ListArray:
+    """Each word as the ids of its bytes. One that is a token itself, or too long to fold, has its final ids."""
+    lengths = pc.binary_length(words).to_numpy()
+    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    by_byte = _grouped(id_of_byte[np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())], lengths)
+    tokens = _grouped(pa.array(ranks.values(), pa.int32()), np.ones(len(ranks), np.int32))
+    long_words = np.flatnonzero(lengths > LONGEST_FOLDED_WORD)
+    merged = pa.array([_merged_by_heap(word, ranks) for word in words.take(long_words).to_pylist()], by_byte.type)
+
+    token_number = pc.index_in(words, pa.array(list(ranks), words.type)).fill_null(-1).to_numpy()
+    choice = np.where(token_number < 0, np.arange(len(words)), len(words) + token_number)
+    choice[long_words] = len(words) + len(tokens) + np.arange(len(long_words))
+    return pa.concat_arrays([by_byte, tokens, merged]).take(choice)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -135,56 +164,71 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _rank_maps(ranks: Ranks) -> Column:
-    entries: list[list[dict]] = [[] for _ in range(_MAPS)]
-    for piece, rank in ranks.items():
-        entries[zlib.crc32(piece) % _MAPS].append({"k": base64.b64encode(piece).decode(), "v": rank})
-    return F.transform(_literal(entries, "array<array<struct<k: binary, v: int>>>"), lambda few: F.map_from_entries(few))
+def _rank_maps(ranks: Ranks) -> tuple[Column, int]:
+    """The rank of every pair of ids that makes a token, as an array of maps, and the mask for its index.
+
+    Spark searches a map from its first entry, so the pairs are spread over many tiny ones. A pair's map and its
+    left id, which is the key, determine its right id.
+    """
+    mask = (1 << max(ranks.values()).bit_length()) - 1
+    entries: list[list[int]] = [[] for _ in range(mask + 1)]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                entries[(left << 7 ^ left ^ right) & mask].append(rank << _FIELD_BITS | left)
+
+    def as_map(few: Column) -> Column:
+        merged = F.transform(few, lambda entry: F.shiftright(entry, _FIELD_BITS))
+        return F.map_from_arrays(F.transform(few, _own_id), merged)
+
+    return F.transform(_literal(entries, "array<array<long>>"), as_map), mask
+
+
+def _own_id(piece: Column) -> Column:
+    return piece.bitwiseAND(_FIELD)
+
+
+def _folded(word: Column, maps: Column, mask: int) -> Column:
+    """The token ids of one word: those of its bytes, merged pair by pair in the order of the ranks."""
 
+    def ranked(place: Column, left: Column, right: Column) -> Column:
+        rank = maps[F.shiftleft(left, 7).bitwiseXOR(left).bitwiseXOR(right).bitwiseAND(mask)][left]
+        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), 2 * _FIELD_BITS).bitwiseOR(place).bitwiseOR(left)
 
-def _folded(word: Column, maps: Column) -> Column:
-    """The token ids of one word: its bytes, merged pair by pair in the order of the ranks."""
+    def first_piece(own: Column, index: Column) -> Column:
+        place = F.shiftleft(index, _FIELD_BITS)
+        return let(own.cast("long"), lambda left: ranked(place, left, F.get(word, index + 1)))
 
-    def rank_of(piece: Column) -> Column:
-        return maps[F.crc32(piece).bitwiseAND(_MAPS - 1)][piece]
+    def merged(pieces: Column, best: Column, after: Column, before: Column) -> Column:
+        """Join ``best`` with the piece at index ``after``, and rank it and the piece ``before`` it anew."""
+        token = F.shiftright(best, 2 * _FIELD_BITS)
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start, end - start))
+        def renewed(piece: Column) -> Column:
+            place = piece.bitwiseAND(_FIELD << _FIELD_BITS)
+            joined = F.when(piece == best, ranked(place, token, _own_id(F.get(pieces, after + 1))))
+            return joined.when(piece == before, ranked(place, _own_id(piece), token)).otherwise(piece)
 
-    def piece(start: Column, rank: Column) -> Column:
-        return F.coalesce(F.shiftleft(rank, _PLACE_BITS), F.lit(_UNMERGEABLE)).bitwiseOR(start)
+        return F.transform(F.array_remove(pieces, pieces[after]), renewed)
 
-    def place(pieces: Column, index: Column) -> Column:
-        return F.get(pieces, index).bitwiseAND((1 << _PLACE_BITS) - 1)
+    def merge(pieces: Column, best: Column) -> Column:
+        def with_neighbours(after: Column) -> Column:
+            return let(F.get(pieces, after - 2), lambda before: merged(pieces, best, after, before))
 
-    def merge_at(pieces: Column, second: Column) -> Column:
-        """Drop the piece at index ``second`` into the one before it, and rank the two pairs that change."""
-        before, start, end, after = (place(pieces, second + shift) for shift in (-2, -1, 1, 2))
-        left = piece(before, F.when(second > 2, rank_between(before, end)))
-        changed = F.array(left, piece(start, rank_between(start, after)))
-        return F.concat(F.slice(pieces, 1, second - 2), changed, F.slice(pieces, second + 2, LONGEST_FOLDED_WORD))
+        return F.when(best < _UNMERGEABLE, let(F.array_position(pieces, best).cast("int"), with_neighbours))
 
-    def merge_best(pieces: Column, _: Column) -> Column:
-        second = F.array_position(pieces, F.least(F.array_min(pieces), F.lit(_UNMERGEABLE - 1))).cast("int")
-        return let(second, lambda index: F.when(index > 0, merge_at(pieces, index)).otherwise(pieces))
+    def step(pieces: Column, _: Column) -> Column:
+        return let(F.array_min(pieces), lambda best: merge(pieces, best).otherwise(pieces))
 
     def token_ids(pieces: Column) -> Column:
-        inner = F.slice(pieces, 2, F.size(pieces) - 2)
-        return F.transform(inner, lambda _, index: rank_between(place(pieces, index + 1), place(pieces, index + 2)))
+        return F.transform(pieces, lambda piece: _own_id(piece).cast("int"))
 
-    # An empty piece at either end spares the merges from checking bounds.
-    size = F.octet_length(word)
-    starts = F.sequence(F.lit(1), size - 1)
-    pairs = F.transform(starts, lambda start: piece(start, rank_of(F.substring(word, start, 2))))
-    single_bytes = F.concat(F.lit([_UNMERGEABLE]), pairs, F.array(size + _UNMERGEABLE, size + (_UNMERGEABLE + 1)))
-    merged = F.aggregate(starts, single_bytes, merge_best, token_ids)
-    return F.when(rank_of(word).isNull(), merged).otherwise(F.array(rank_of(word)))
+    folded = F.aggregate(word, F.transform(word, first_piece), step, token_ids)
+    return F.when(F.size(word).between(2, LONGEST_FOLDED_WORD), folded).otherwise(word)
 
 
 def _merged_by_heap(word: bytes, ranks: Ranks) -> list[int]:
     """The same merges as the fold makes, in time ``n log n``."""
-    if word in ranks:
-        return [ranks[word]]
     following, preceding = list(range(1, len(word) + 2)), list(range(-1, len(word)))
     heap: list[tuple[int, int, int, int]] = []
 

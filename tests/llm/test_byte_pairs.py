@@ -3,13 +3,18 @@
 import hashlib
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from runaudit.llm import byte_pairs, queries
+from runaudit.llm import byte_pairs, hashing, queries
+from runaudit.llm.pretokenizer import SPLIT_PATTERN, Pretokenizer
 from tests.llm.texts import ODD_ROWS, jumbles, prose, unordered
 
+BYTES = {bytes([byte]): byte for byte in range(256)}
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -17,12 +22,22 @@ def ranks():
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+def test_words_are_the_matches_of_the_split_pattern():
+    pieces = [*"  \n\t\x00\x1c\x85\xa0\u2003'''strevmldS!é한😀٣½1", "'re", "'ll"]
+    texts = [text for _, text in jumbles(pieces, 20_000, 12)]
+    words, lengths = Pretokenizer().split(pa.array(texts))
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert lengths.tolist() == list(map(len, expected))
+    assert words.to_pylist() == [word.encode() for matches in expected for word in matches]
+
+
 def test_awkward_texts_encode_as_the_library_does_and_decode_to_themselves(docs_of, ranks, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(byte_pairs, "BLOCK_DOCUMENTS", 100)
     pieces = [*" \n\t\r\x00\x1c\x85\xa0 　'a!é한😀٣½", "'s", "'LL", "the", "ing", "aaa", "123", "<|endoftext|>"]
     limit = byte_pairs.LONGEST_FOLDED_WORD
     long_words = [unit * size for unit in "a= " for size in (limit - 1, limit, limit + 1, 5000)]
@@ -35,23 +50,29 @@ def test_awkward_texts_encode_as_the_library_does_and_decode_to_themselves(docs_
     assert unordered(found) == unordered((doc_id, encode(text), (text or "").encode()) for doc_id, text in rows)
 
 
-def test_equal_ranks_merge_leftmost_and_a_listed_word_is_one_token(docs_of):
-    ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
-    assert dict(byte_pairs.encode(docs_of([(1, "aaa"), (2, "xyz"), (3, "xyzz")]), ranks).collect()) == {
-        1: [256, ord("a")],
-        2: [257],
-        3: list(b"xyzz"),
-    }
+def test_equal_ranks_merge_leftmost(docs_of):
+    ranks = BYTES | {b"aa": 256, b"yz": 257, b"xyz": 258}
+    encoded = byte_pairs.encode(docs_of([(1, "aaa"), (2, "xyz"), (3, "xyzz")]), ranks)
+    assert dict(encoded.collect()) == {1: [256, ord("a")], 2: [258], 3: [258, ord("z")]}
+
+
+def test_another_vocabulary_encodes_as_the_library_does(docs_of):
+    other = byte_pairs.read_ranks("byte_bpe_multi_50k.tiktoken")
+    rows = jumbles(["안녕", "하세요", "привет", "größe", "日本語", "é", " ", "."], 200, 20)
+    encode = library_encoder(other)
+    assert dict(byte_pairs.encode(docs_of(rows), other).collect()) == {doc_id: encode(text) for doc_id, text in rows}
 
 
 def test_unknown_ids_decode_to_nothing(spark):
     lists = spark.createDataFrame([([0, None, 7, -1, 1],), (None,)], "ids array<int>")
-    assert lists.select(byte_pairs.decode(F.col("ids"), {b"\xc3": 0, b"\xa9": 1})).collect() == [(b"\xc3\xa9",), (None,)]
+    decoded = lists.select(byte_pairs.decode(F.col("ids"), {b"\xc3": 0, b"\xa9": 1}))
+    assert decoded.collect() == [(b"\xc3\xa9",), (None,)]
 
 
-def test_a_vocabulary_without_all_bytes_is_refused(docs_of):
-    with pytest.raises(ValueError, match="every byte"):
-        byte_pairs.encode(docs_of([]), {b"a": 0})
+@pytest.mark.parametrize(("vocabulary", "reason"), [({b"a": 0}, "every byte"), (BYTES | {b"xyz": 256}, "own bytes")])
+def test_a_vocabulary_that_no_merging_yields_is_refused(docs_of, vocabulary, reason):
+    with pytest.raises(ValueError, match=reason):
+        byte_pairs.encode(docs_of([]), vocabulary)
 
 
 def test_query_reports_digests_of_ids_and_bytes(spark, sample_dir, sample_rows, ranks):
