@@ -27,7 +27,7 @@ def corpus(docs: DataFrame, **more: Column) -> DataFrame:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would evaluate it anew for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def stored(rows: DataFrame) -> DataFrame:
