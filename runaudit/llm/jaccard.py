@@ -6,6 +6,7 @@ a pair can reach the threshold are computed:
 1. Documents with the same set become one row.
 2. Columns are ordered from rare to common. Two linked rows must meet within a leading part of each, whose
    length follows from the row's size (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
+   That part is first taken too long, by estimated counts, and then cut down by the exact lengths of its columns.
 3. Over the short leading columns, overlap counts are accumulated pair by pair, and pairs that the rest of their
    rows could not lift to the threshold are discarded. The rows of a crowded column form a block instead.
 4. Surviving pairs join blocks too, and each block's whole rows are multiplied in tiles of bounded size.
@@ -31,13 +32,15 @@ from runaudit.llm.counters import count_cells
 from runaudit.llm.frames import DOCUMENT, attach, broadcast_if_small, corpus, stored, unused_name
 from runaudit.llm.hashing import list_array, slices
 from runaudit.llm.incidence import local_roots, overlap_counts, shingle_sets
-from runaudit.operators.relational import lookup, with_flag
+from runaudit.operators.relational import lookup, union_all, with_flag
 from runaudit.session import Stage, staging
 
 # Shingles are ranked by 2 ** 22 shared counters. Any fixed order gives the same links; a good one saves work.
 SKETCH_BITS = 22
 # Leading columns beyond the necessary ones, so that one or two chance meetings never keep a pair alive.
 SPARE_COLUMNS = 2
+# One in so many of a row's other columns is taken along at first, so that it can shed as many that prove common.
+RESERVE_EVERY = 9
 # A column with more rows than this is crowded, and its pairs are never listed.
 LONGEST_SHORT_COLUMN = 12
 
@@ -63,7 +66,7 @@ class Similarity:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
     def trailing(self, size: int) -> int:
-        """How many of a set's commonest shingles are left out of its leading part: too few to make a link."""
+        """How many of a set's shingles are left out of its leading part in the end: too few to make a link."""
         return max((self.percent * size + 99) // 100 - 1 - SPARE_COLUMNS, 0)
 
 
@@ -141,8 +144,8 @@ class _Matrix:
         self.members = stage(members.select(*DOCUMENT, "n_shingles", "row", "node"))
 
         copies = broadcast_if_small(stage(self.members.where("row <> node").select("row")))
-        entries = stage(_shared_entries(profiles.join(copies, "row", "left_anti").withColumnRenamed("row", "node")))
-        self.blocks = stage(_blocks(entries, similarity))
+        rows = profiles.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
+        self.blocks = stage(_blocks(stage(_shared_entries(rows, similarity)), similarity))
 
         carriers = self.members.where("row = node").join(self.blocks, "node", "left_semi").select(*DOCUMENT, "node")
         texts = attach(corpus(docs), stage(carriers), "inner")
@@ -213,8 +216,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for rows in slices(batches):
             sets, leading, n_rare = shingle_sets(rows["text"], similarity.words), [], []
             for shingles in sets:
-                frequencies = counts[cells(shingles)]
-                rarest = np.argsort(frequencies, kind="stable")[: len(shingles) - similarity.trailing(len(shingles))]
+                frequencies, rest = counts[cells(shingles)], similarity.trailing(len(shingles))
+                rarest = np.argsort(frequencies, kind="stable")[: len(shingles) - rest + rest // RESERVE_EVERY]
                 leading.append(shingles[rarest].view(np.int64))
                 n_rare.append(np.count_nonzero(frequencies[rarest] <= rare_limit))
             columns = {
@@ -229,22 +232,23 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(profile, schema)
 
 
-def _shared_entries(rows: DataFrame) -> DataFrame:
-    """The leading entries whose column may have a second row, marked if that column is ``crowded``.
+def _shared_entries(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The final leading entries whose column may have a second row, marked if that column is ``crowded``.
 
-    Only columns whose counter bounds their length are gathered to be counted. The others are taken as crowded.
+    Only columns whose counter bounds their length are gathered to be counted; the others rank as the longest.
+    Each row then sheds its longest columns. A row that shares few, however large the corpus, is left with none.
     """
-    entries = rows.select(
-        "node",
-        "n_rare",
-        F.col("n_shingles").alias("size"),
-        (F.col("n_shingles") - F.size("leading")).alias("rest"),
-        F.posexplode("leading").alias("place", "shingle"),
-    )
-    rare = entries.where("place < n_rare").drop("n_rare")
-    counted = rare.withColumn("rows", F.count("*").over(Window.partitionBy("shingle"))).where("rows > 1")
-    common = entries.where("place >= n_rare").drop("n_rare").withColumn("crowded", F.lit(True))
-    return counted.withColumn("crowded", F.col("rows") > LONGEST_SHORT_COLUMN).drop("rows").union(common)
+    entry = F.posexplode("leading").alias("place", "shingle")
+    entries = rows.select("node", "n_rare", F.col("n_shingles").alias("size"), entry)
+    rare = entries.where("place < n_rare").withColumn("rows", F.count("*").over(Window.partitionBy("shingle")))
+    shared = union_all([rare.where("rows > 1"), entries.where("place >= n_rare")])
+
+    rest = F.greatest(F.ceil(F.col("size") * similarity.percent / 100) - 1 - SPARE_COLUMNS, F.lit(0))
+    longest_first = Window.partitionBy("node").orderBy(F.desc_nulls_first("rows"), F.desc("place"))
+    ranked = shared.withColumns({"rest": rest, "longest": F.row_number().over(longest_first)})
+    crowded = F.coalesce(F.col("rows") > LONGEST_SHORT_COLUMN, F.lit(True)).alias("crowded")
+    kept = ranked.where(F.col("longest") * RESERVE_EVERY > F.col("rest"))
+    return kept.select("node", "size", "rest", "place", "shingle", crowded)
 
 
 def _blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
