@@ -58,7 +58,7 @@ STREAMS = {
 _JOBS = (analyzer, asking, ingestion, lifetime_value, publishing, registration, table_audit)
 STORED_TABLES = {
     member.name: member
-    for module in (tables, *_JOBS, alerts, feed, totals)
+    for module in (tables, *_JOBS, alerts, console, feed, totals)
     for member in vars(module).values()
     if isinstance(member, tables.Table)
 }
@@ -192,6 +192,14 @@ def show(options: Namespace) -> None:
     _deliver(_store(options).read(STORED_TABLES[options.table]), options)
 
 
+def superseded(options: Namespace) -> None:
+    """List the folders of outdated table copies, which may be expired while no job runs or is to be resumed."""
+    store = _store(options)
+    for table in STORED_TABLES.values():
+        for folder in store.superseded(table):
+            print(folder)
+
+
 def jobs(options: Namespace) -> None:
     """Show each watched job's watcher state, queue and reports."""
     _deliver(job_overview(_store(options)), options)
@@ -283,6 +291,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--follow", action="store_true", help="keep running, with a batch every two minutes")
     streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     add(show, stored, output).add_argument("table", choices=sorted(STORED_TABLES))
+    add(superseded, stored)
     add(jobs, stored, output)
     add(report, stored).add_argument("run_ids", type=int, nargs="+")
     add(audit_tables, stored, output).add_argument("targets", type=_target, nargs="+", help="each table as JSON")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from runaudit.functions.clock import utc_date
 from runaudit.functions.columns import named, present
 from runaudit.functions.text import fingerprint
-from runaudit.operators.runs import one_per_run, scenario_of
+from runaudit.operators.relational import lookup, top_per_key
+from runaudit.operators.runs import is_finished, scenario_of
 from runaudit.session import concurrently, hadoop_path, staging
 from runaudit.sources.exports import read_code_folder, read_run_exports
 from runaudit.sources.store import Store
@@ -24,13 +25,20 @@ def _arrivals(store: Store) -> str:
 def ingest_runs(store: Store, export_folder: str) -> None:
     """Store the runs not seen before and set broken lines aside. Loading a file twice adds nothing.
 
-    New runs are put on the run feed before they are stored. A crash can so repeat one there, but not lose it.
+    A run that is known only as unfinished is replaced by a later record. New records are put on the run feed
+    before they are stored, so a crash can repeat one there but not lose it.
     """
 
-    def load(runs: DataFrame) -> None:
-        unseen = stage(store.missing(JOB_RUNS, runs.withColumn(END_DATE, utc_date(F.timestamp_millis("end_ms")))))
+    def load(records: DataFrame) -> None:
+        end_date = F.when(is_finished(), utc_date(F.timestamp_millis("end_ms")))
+        latest = top_per_key(records, ["run_id"], [F.desc("listed_at")]).withColumn(END_DATE, end_date)
+        # A record without an end doesn't tell in which partition a later one of its run would lie.
+        anywhere = store.matching(JOB_RUNS, latest.where(F.isnull(END_DATE)).drop(END_DATE))
+        known = store.matching(JOB_RUNS, latest).union(anywhere)
+        known = known.select("run_id", *named(final=is_finished(), known_at="listed_at"))
+        unseen = stage(lookup(latest, known, "run_id", "left_anti", F.expr("final OR known_at >= listed_at")))
         unseen.write.parquet(_arrivals(store), "append")
-        store.append(JOB_RUNS, unseen)
+        store.upsert(JOB_RUNS, unseen)
 
     with staging(store.spark) as stage:
         parsed = stage(read_run_exports(store.spark, export_folder))
@@ -38,7 +46,7 @@ def ingest_runs(store: Store, export_folder: str) -> None:
         concurrently(
             store.spark,
             lambda: store.insert_missing(BROKEN_LINES, broken.withColumn("line_hash", fingerprint("broken_line"))),
-            lambda: load(one_per_run(parsed.where(F.isnotnull("run")).select("run.*"))),
+            lambda: load(parsed.where(F.isnotnull("run")).select("run.*")),
         )
 
 

@@ -128,8 +128,12 @@ class Store:
         return added
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of partitions that have a newer copy. They may be expired while no job is to be resumed."""
-        return sorted({path for _, path in self._all_copies(table, None)} - set(self._copies(table).values()))
+        """The folders that hold only outdated copies. They may be expired while no job runs or is to be resumed."""
+        current = set(self._copies(table).values())
+        needed = {path.rpartition("/")[0] for path in current}
+        outdated = [path for _, path in self._all_copies(table, None) if path not in current]
+        whole = [batch.path for batch in self._batches(table)[:-1] if batch.path not in needed]
+        return whole + [path for path in outdated if path.rpartition("/")[0] in needed]
 
     def _near(self, table: Table, keys: DataFrame) -> DataFrame:
         """A part of the table that holds all rows of the ``keys``."""
@@ -179,7 +183,7 @@ class Store:
 
     def _batches(self, table: Table, own: bool = False) -> list[_Batch]:
         """The finished writes of other steps, or else of this one, oldest first."""
-        names = [path.split("/")[-2] for path in self._list(f"{self.root}/{table.name}/*/_SUCCESS")]
+        names = [name for name, _ in self._list(f"{self.root}/{table.name}/*/_SUCCESS")]
         batches = [_Batch(int(name[:8]), name.split(".")[1], f"{self.root}/{table.name}/{name}") for name in names]
         return sorted(batch for batch in batches if own == (bool(self.step) and batch.step == self.step))
 
@@ -193,13 +197,14 @@ class Store:
     def _all_copies(self, table: Table, parts: Collection[str] | None) -> list[tuple[str, str]]:
         finished = {batch.path for batch in self._batches(table)}
         wanted = "*" if parts is None else "{" + ",".join(parts) + "}"
-        found = sorted(path.split("/")[-2:] for path in self._list(f"{self.root}/{table.name}/*/part={wanted}"))
+        found = sorted(self._list(f"{self.root}/{table.name}/*/part={wanted}"))
         folders = ((f"{self.root}/{table.name}/{batch}", part) for batch, part in found)
         return [(part.removeprefix("part="), f"{batch}/{part}") for batch, part in folders if batch in finished]
 
-    def _list(self, pattern: str) -> list[str]:
-        file_system, paths = hadoop_path(self.spark, pattern)
-        return [status.getPath().toString() for status in file_system.globStatus(paths) or []]
+    def _list(self, pattern: str) -> list[list[str]]:
+        """The last two names of each matching path."""
+        file_system, glob = hadoop_path(self.spark, pattern)
+        return [found.getPath().toString().split("/")[-2:] for found in file_system.globStatus(glob) or []]
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         layout = replace(table, ddl=f"{table.ddl}, _part string, _added boolean")

@@ -57,6 +57,7 @@ def test_queries_and_lookups_read_what_a_cycle_stored(spark, lake_of, tmp_path,
     hits = command("query", "search_jobs", "--set", 'terms=["ledg"]')
     assert "Ledger" in hits and "Job number" not in hits
     assert "WARN" in command("audit-tables", target) and "newest_run_id" in command("jobs")
+    assert "analysis_requests/00000001" in command("superseded")
     with pytest.raises(SystemExit, match="takes limit, not colour"):
         command("query", "latest_reports", "--set", "colour=1")
 

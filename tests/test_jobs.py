@@ -106,6 +106,14 @@ def test_ingestion_sets_broken_lines_aside_and_loads_each_run_once(store, tmp_pa
     assert b.rows(store.read(ingestion.BROKEN_LINES), "broken_line") == sorted(broken)
 
 
+def test_a_run_ingested_while_running_is_replaced_once_it_has_finished(store, tmp_path):
+    running = b.run(1, result=None, life_cycle_state="RUNNING", end_ms=0, listed_at=b.at(hours=-1))
+    for number, record in enumerate([running, b.run(1), running]):
+        (tmp_path / f"{number}.json").write_text(json.dumps(record, default=str))
+        ingestion.ingest_runs(store, str(tmp_path / f"{number}.json"))
+    assert b.rows(store.read(tables.JOB_RUNS), "life_cycle_state") == ["TERMINATED"]
+
+
 def test_files_loaded_from_a_folder_decode_to_their_text(store, tmp_path):
     texts = {"/policies/current.yml": b.POLICY, "/teams/a b/사본 100%.sql": b.GOOD_CODE * 5}
     texts |= {"/_helpers.py": "a", "/_lib/b.py": "b", "/teams/__init__.py": "", "/.hidden": "c", "/plain.gz": "d"}
