@@ -58,7 +58,8 @@ def downstream(origins: DataFrame, jobs: DataFrame) -> DataFrame:
     found = [checkpointed(origins.select("origin", F.explode("writes").alias("table"), F.lit(1).alias("hops")))]
     while not found[-1].isEmpty():
         reached = _followed(found[-1], flows).select("origin", *named(table="target", hops=F.col("hops") + 1))
-        found.append(checkpointed(reached.distinct().join(union_all(found), ["origin", "table"], "left_anti")))
+        nearest = union_all([*found, reached]).groupBy("origin", "table").agg(F.min("hops").alias("hops"))
+        found.append(checkpointed(nearest.where(F.col("hops") > len(found))))
     readers = _followed(union_all(found), _in_groups(reading.select("table", F.col("job_id").alias("target"))))
     return readers.groupBy("origin", F.col("target").alias("job_id")).agg(F.min("hops").alias("hops"))
 
