@@ -1,8 +1,8 @@
 """Group the messages of failed runs and the findings of failed reviews into recurring causes.
 
 Messages are first reduced to templates by masking what varies. The headings under which people have filed their
-failure notes then name the cause behind a template; where no note has been filed yet, a small glossary does.
-Templates that match neither are grouped by their own form.
+failure notes then name the cause behind a template. A small glossary adds hints for wordings that few notes or
+none have. Templates that match neither are grouped by their own form.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runaudit.functions.columns import first_case, let, named, record
 from runaudit.functions.text import trimmed
 from runaudit.operators import headings
-from runaudit.operators.relational import lookup, top_per_key, union_all
+from runaudit.operators.relational import computed_once, lookup, top_per_key, union_all
 from runaudit.operators.reviews import latest_calls, with_sections
 from runaudit.session import checkpointed
 
@@ -110,6 +110,14 @@ def _filed(notes: DataFrame) -> DataFrame:
     return described.where((F.col("heading") != "") & (F.col("template") != ""))
 
 
+def _hints(templates: DataFrame, filed: DataFrame) -> DataFrame:
+    """The glossary's cause for each template, under the heading that most notes with that cause's cues have."""
+    uses = filed.groupBy(_from_glossary().alias("cue"), "heading").count().groupBy("cue")
+    usual = F.when(2 * F.max("count") > F.sum("count"), F.max_by("heading", "count")).alias("heading")
+    cued = computed_once(templates, cue=_from_glossary()).where(F.isnotnull("cue"))
+    return lookup(cued, uses.agg(usual), "cue").withColumn("heading", F.coalesce("heading", "cue"))
+
+
 def with_heading(notes: DataFrame, examples: DataFrame) -> DataFrame:
     """Add to each note the ``heading`` that the filed ones among the ``examples`` suggest, if any."""
     described = checkpointed(described_notes(notes))
@@ -121,10 +129,8 @@ def with_cause(messages: DataFrame, notes: DataFrame) -> DataFrame:
     """Add each message's ``wording``, ``language`` and ``cause``. An empty message is ``unexplained``."""
     described = checkpointed(messages.withColumn("template", template("message")))
     templates, filed = checkpointed(described.select("origin", "template").distinct()), _filed(notes)
-    if filed.isEmpty():
-        known = templates.withColumn("heading", _from_glossary())
-    else:
-        known = templates.join(headings.predict(templates, filed), ["origin", "template"], "left")
+    predicted = headings.predict(templates, filed, _hints(templates, filed))
+    known = templates.join(predicted, ["origin", "template"], "left")
     general = F.coalesce("family", "template")
     meanings = known.join(_families(templates.select("template").distinct()), "template", "left").select(
         "origin",

@@ -16,16 +16,18 @@ from runaudit.session import checkpointed
 
 # A heading is given only if its votes amount to this share of a message's runs of characters.
 MIN_SUPPORT = 0.08
+HINT_SUPPORT = 0.25
 
 
 def _grams() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.format_string(" %s ", "template"), F.lit("(?s)(?=(.{4})).")))
 
 
-def predict(templates: DataFrame, filed: DataFrame) -> DataFrame:
+def predict(templates: DataFrame, filed: DataFrame, hints: DataFrame | None = None) -> DataFrame:
     """The ``heading`` of those distinct (``origin``, ``template``) rows that resemble the ``filed`` ones.
 
-    A heading is given only to messages of the origin under which most of its examples came.
+    A heading is given only to messages of the origin under which most of its examples came. ``hints`` name a
+    heading for some templates; they decide unless the examples speak clearly for another.
     """
     filed = checkpointed(filed.select("origin", "template", "heading"))
     total = filed.agg(F.count("*")).scalar()
@@ -43,5 +45,8 @@ def predict(templates: DataFrame, filed: DataFrame) -> DataFrame:
     grams = grams.select("origin", "hash", "grams", F.explode(_grams()).alias("gram"))
     support = F.sum((F.col("lift") ** 2 / F.col("grams")).cast("decimal(18, 15)")).alias("support")
     tally = lookup(grams, votes, ["origin", "gram"], "inner").groupBy("origin", "hash", "heading").agg(support)
+    if hints is not None:
+        hinted = hints.select("origin", F.xxhash64("template"), "heading", F.lit(HINT_SUPPORT))
+        tally = tally.union(hinted).groupBy("origin", "hash", "heading").agg(F.sum("support").alias("support"))
     best = top_per_key(tally.where(F.col("support") >= MIN_SUPPORT), ["origin", "hash"], [F.desc("support"), "heading"])
     return hashed.join(best, ["origin", "hash"]).drop("hash", "support")

@@ -80,6 +80,11 @@ def test_causes_that_no_glossary_knows_are_learnt_from_filed_notes(spark, lake_o
     assert dict(b.rows(runs.label_failure_causes(spark, lake), "message", "cause")) == expected
 
 
+def test_the_wordings_of_one_finding_are_one_cause_under_its_filed_heading(spark, sample_dir):
+    findings = runs.group_failure_causes(spark, sample_dir).where("failed_reviews > 0 AND cause <> 'unexplained'")
+    assert b.rows(findings, "cause", "languages") == [("refund_sign", "en,ko")]
+
+
 def test_held_out_notes_get_the_heading_that_people_chose(spark, sample_dir):
     notes = Lake(spark, str(Path(sample_dir).with_name("sf0.1"))).failure_notes
     held_out = notes.where("note_id % 5 = 0 AND filed_under IS NOT NULL AND trim(message) <> ''")
