@@ -30,6 +30,7 @@ BLOCK_BYTES, BLOCK_DOCUMENTS, BLOCK_WORD_BYTES = 32 << 20, 200_000, 12 << 20
 # The fold takes time by the square of a word's length, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 500
 _DECODED_AT_ONCE = 256
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # While a word is merged, each piece is one integer of three fields: the rank of its merge with the next piece,
 # its place in the word, and its own id. The least integer is then the best merge, and the leftmost of equals.
@@ -50,12 +51,15 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """One row for each input row: ``doc_id`` and ``token_ids``, which are none for a null or empty text.
 
-    Each match of ``pretokenizer.SPLIT_PATTERN`` is encoded by itself. There are no special tokens.
+    Each match of ``pretokenizer.SPLIT_PATTERN`` is encoded by itself. There are no special tokens. Unless the
+    session sets a size for Arrow batches, this lowers it, as token ids take several times the room of their text.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
         raise ValueError(f"A vocabulary needs a token for every byte, and ranks below {_NO_RANK}")
     if any(_merged_by_heap(token, ranks) != [rank] for token, rank in ranks.items() if token):
         raise ValueError("Every token of a vocabulary must result from merging its own bytes")
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_SIZE)
 
     def documents(table: Column) -> Column:
         def document(doc_id: Column, words: Column) -> Column:
@@ -130,11 +134,17 @@ class _Block:
 
     def drain(self, ranks: Ranks) -> pa.RecordBatch:
         """The row of the documents added so far, which the block then forgets."""
-        coded = pa.chunked_array(self.words).combine_chunks()
+        distinct = pa.concat_arrays([part.dictionary for part in self.words]).dictionary_encode()
+        numbers, done, seen = np.empty(sum(self.lengths), np.int32), 0, 0
+        # The parts are renumbered and let go one by one, so that the block is never in memory twice.
+        while self.words:
+            part = _tidied(self.words.pop(0))
+            numbers[done : done + len(part)] = distinct.indices[seen:].take(part.indices)
+            done, seen = done + len(part), seen + len(part.dictionary)
         columns = {
-            "words": _starting_ids(coded.dictionary, ranks),
+            "words": _starting_ids(distinct.dictionary, ranks),
             "doc_ids": pa.array(self.doc_ids, pa.int64()),
-            "texts": _grouped(coded.indices, self.lengths),
+            "texts": _grouped(numbers, self.lengths),
         }
         self._clear()
         return pa.record_batch({name: _grouped(items, [len(items)]) for name, items in columns.items()})
@@ -145,18 +155,17 @@ def _grouped(items: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListArr
 
 
 def _starting_ids(words: pa.Array, ranks: Ranks) -> pa.ListArray:
-    """Each word as the ids of its bytes. One that is a token itself, or too long to fold, has its final ids."""
+    """Each word as the ids of its bytes. One that is too long to fold has its final ids instead."""
     lengths = pc.binary_length(words).to_numpy()
-    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    by_byte = _grouped(id_of_byte[np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())], lengths)
-    tokens = _grouped(pa.array(ranks.values(), pa.int32()), np.ones(len(ranks), np.int32))
+    id_of_byte = pa.array([ranks[bytes([byte])] for byte in range(256)], pa.int32())
+    by_byte = _grouped(id_of_byte.take(np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())), lengths)
     long_words = np.flatnonzero(lengths > LONGEST_FOLDED_WORD)
+    if not len(long_words):
+        return by_byte
     merged = pa.array([_merged_by_heap(word, ranks) for word in words.take(long_words).to_pylist()], by_byte.type)
-
-    token_number = pc.index_in(words, pa.array(list(ranks), words.type)).fill_null(-1).to_numpy()
-    choice = np.where(token_number < 0, np.arange(len(words)), len(words) + token_number)
-    choice[long_words] = len(words) + len(tokens) + np.arange(len(long_words))
-    return pa.concat_arrays([by_byte, tokens, merged]).take(choice)
+    choice = np.arange(len(words))
+    choice[long_words] = len(words) + np.arange(len(long_words))
+    return pa.concat_arrays([by_byte, merged]).take(choice)
 
 
 def _literal(value: list, data_type: str) -> Column:

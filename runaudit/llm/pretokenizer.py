@@ -45,8 +45,7 @@ class Pretokenizer:
         kinds = self._kinds(data)
         starts = _word_starts(data, kinds)
         if self._spanned is not None:
-            wide = data.astype(np.int32)
-            spanned = self._spanned[wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]]
+            spanned = self._spanned[data[:-2], data[1:-1], data[2:]]
             starts[2:-1] |= (spanned[:-1] & _SECOND_CUT | spanned[1:] & _FIRST_CUT) == 0
         edges = np.flatnonzero(starts)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, data))])
@@ -70,7 +69,7 @@ def _spanned_cuts(tokens: Collection[bytes]) -> np.ndarray:
     spanned.reshape(-1, 256)[[int.from_bytes(token) for token in tokens if len(token) == 2]] = _FIRST_CUT
     triples = {token[first : first + 3] for token in tokens for first in range(len(token) - 2)}
     spanned[list(map(int.from_bytes, triples))] = _FIRST_CUT | _SECOND_CUT
-    return spanned
+    return spanned.reshape(256, 256, 256)
 
 
 def _word_starts(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:

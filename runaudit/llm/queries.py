@@ -46,15 +46,14 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     return toxicity.train(read(spark, folder, "documents"), read(spark, folder, "labels").where(~held_out()))
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
+def with_token_digests(encoded: DataFrame, ranks: byte_pairs.Ranks) -> DataFrame:
     """``doc_id``, ``token_ids``, their number, their digest as 32-bit little-endian, and that of their decoding."""
 
     @F.arrow_udf("string")
     def ids_digest(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
-    ranks = byte_pairs.read_ranks(VOCABULARY)
-    return byte_pairs.encode(docs, ranks).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
@@ -94,7 +93,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes they decode to."""
-    return tokenized(read(spark, folder, "documents")).drop("token_ids")
+    ranks = byte_pairs.read_ranks(VOCABULARY)
+    return with_token_digests(byte_pairs.encode(read(spark, folder, "documents"), ranks), ranks).drop("token_ids")
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
