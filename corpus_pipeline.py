@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.llm import decontamination, frames, jaccard, line_index, queries, toxicity
+from runaudit.llm import byte_pairs, decontamination, frames, jaccard, line_index, queries, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of what they decode to. A null or empty text has no tokens."""
-    return queries.tokenized(docs)
+    """Each row's token ids, with digests of them and of what they decode to. A null or empty text has no tokens.
+
+    The ids are stored before they are decoded, so that no task needs the memory for both steps.
+    """
+    ranks = byte_pairs.read_ranks(queries.VOCABULARY)
+    return queries.with_token_digests(frames.stored(byte_pairs.encode(docs, ranks)), ranks)
 
 
 STAGES = [
