@@ -26,7 +26,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class GramRatios(NamedTuple):
-    """The log-count ratio of each hash bucket of n-grams; zero for those that say nothing about the label."""
+    """The log-count ratio of each hash bucket of n-grams; zero for those that are no sign of toxicity."""
 
     ratios: np.ndarray
 
@@ -60,21 +60,25 @@ def train(
     labels: DataFrame,
     smoothing: float = 5.0,
     min_evidence: float = 10.0,
+    min_ratio: float = 1.0,
     penalty: float = 1.0,
     bounds: SampleBounds = SampleBounds(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
     The ratios are counted over all labelled documents; only the weights come from a sample within ``bounds``.
-    See ``log_count_ratios`` for ``smoothing`` and ``min_evidence``. Labels that are null, out of range or
-    without a document are ignored, and an id labelled both ways is toxic. A model that saw no toxic text
-    scores everything 0.
+    See ``log_count_ratios`` for ``smoothing`` and ``min_evidence``. Only n-grams with a ratio above ``min_ratio``
+    become features: harmless wording is no excuse for an insult, and the features stay few as the labels grow.
+
+    Labels that are null, out of range or without a document are ignored, and an id labelled both ways is toxic.
+    A model that saw no toxic text scores everything 0.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("label"))
     marks = marks.dropna().where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     with staging(docs.sparkSession) as stage:
         counts = count_cells(linear.labelled_texts(docs, marks, stage), _cells_by_label, 2 * BUCKETS)
-        grams = GramRatios(log_count_ratios(*counts.reshape(2, BUCKETS), smoothing, min_evidence))
+        ratios = log_count_ratios(*counts.reshape(2, BUCKETS), smoothing, min_evidence)
+        grams = GramRatios(np.where(ratios > min_ratio, ratios, 0))
         features, grades = linear.sample_examples(docs, marks, grams.features, bounds, stage)
     if 1 not in grades:
         return ToxicityModel(grams, LinearModel(np.zeros(BUCKETS), np.array([np.inf])))
