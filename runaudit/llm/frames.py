@@ -56,13 +56,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, notes: DataFrame, how: str = "left", sparse: bool = True) -> DataFrame:
     """Join stored ``notes``, at most one row per document, to the rows of ``docs``.
 
-    While the notes are few, the texts stay where they are. Columns of ``docs`` give way to those of the notes.
+    Notes that are ``sparse`` are broadcast while they are small, so that the texts stay where they are. Columns of
+    ``docs`` give way to those of the notes.
     """
     their_id, their_version = (unused_name(docs, f"noted_{name}") for name in DOCUMENT)
     added = [name for name in notes.columns if name not in DOCUMENT]
-    keyed = broadcast_if_small(notes).withColumnsRenamed({"doc_id": their_id, "version": their_version})
+    sized = broadcast_if_small(notes) if sparse else notes.hint("merge")
+    keyed = sized.withColumnsRenamed({"doc_id": their_id, "version": their_version})
     same = F.col("doc_id").cast("long").eqNullSafe(F.col(their_id)) & (F.xxhash64(text()) == F.col(their_version))
     return docs.drop(*added).join(keyed, same, how).drop(their_id, their_version)

@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
         return pa.array([_without(text.as_py(), cut.as_py() or []) for text, cut in zip(texts, spans)], result)
 
     cut = unused_name(docs, "cut")
-    rows = attach(docs, cuts).withColumn(cut, cut_out.asNondeterministic()(frames.text(), "removed"))
+    marked = attach(docs, cuts, sparse=False)
+    rows = marked.withColumn(cut, cut_out.asNondeterministic()(frames.text(), "removed"))
     kept = F.when(F.col("text").isNotNull(), F.col(cut)["text"])
     return rows.withColumns({"text": kept, "removed": F.col(cut)["removed"]}).drop(cut)
 
