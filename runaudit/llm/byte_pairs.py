@@ -51,6 +51,9 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """One row for each input row: ``doc_id`` and ``token_ids``, which are none for a null or empty text.
 
+    Texts of any length are encoded whole, and of equal merges the leftmost comes first. Null ids and repeated
+    rows are encoded like any others, further columns are ignored, and an empty table gives no rows.
+
     Each match of ``pretokenizer.SPLIT_PATTERN`` is encoded by itself. There are no special tokens. Unless the
     session sets a size for Arrow batches, this lowers it, as token ids take several times the room of their text.
     """

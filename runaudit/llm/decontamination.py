@@ -47,6 +47,9 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     that has fewer. Only A-Z are lower-cased. The new columns are ``spans`` (stretches of hit words, counted in
     words from 0, end exclusive), their total length ``n_hit``, and the distinct ``item_ids`` as sorted strings.
     Texts without words match nothing. An item without an id hits words but is not listed.
+
+    A null text has no words, and a long one is searched whole. Null ids and repeated rows get a result like any
+    others, and a repeated item id is listed once. Columns of the new names are replaced. Either table may be empty.
     """
     empty = {"spans": F.array().cast(SPANS), "n_hit": F.lit(0), "item_ids": F.array().cast("array<string>")}
     found = attach(docs, _overlaps(docs, benchmark, window))

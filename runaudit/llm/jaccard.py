@@ -81,12 +81,17 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     That id is null only where the whole component has no other. Two texts under one id are not linked by it.
+    Texts are read whole, a pair exactly at the threshold links, and a null or empty text is its own component.
+    Repeated rows each get their result, further columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each component, that with the smallest id, and all rows without words."""
+    """One unchanged row of each component, that with the smallest id, and all rows without words.
+
+    A null id comes last, texts under one id are ranked by their hash, and of repeated rows one stays.
+    """
     rows = _grouped(docs, similarity).where("n_shingles > 0")
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
     verdicts = rows.groupBy(*DOCUMENT, "root", stays.alias("stays")).count()

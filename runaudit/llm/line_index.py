@@ -167,7 +167,8 @@ def remove_boilerplate(docs: DataFrame, min_documents: int = 10, batches: int =
     """Index a whole corpus and then clean it, so that a boilerplate line goes from every document that has it.
 
     The corpus is indexed in ``batches``, which bounds the size of each shuffle and does not affect the result.
-    See ``LineIndex.clean`` for the columns.
+    See ``LineIndex.clean`` for the new columns, which replace any of their names. Texts are read whole. Rows that
+    are equal in id, even a null one, and text count as one document, and each is returned. An empty table stays empty.
     """
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_folder(spark, "line-index"), min_documents)

@@ -7,7 +7,7 @@ the nearest vector is the one with the largest inner product.
 
 Tables have the columns ``vec_id`` and ``embedding``; others are ignored. A row takes no part if its id is null,
 or its vector is null, zero, of another length than most, or holds a null or non-finite value. An id with several
-vectors keeps the smallest.
+vectors keeps the smallest, so repeated rows count once. Without usable vectors or queries the result is empty.
 """
 
 from __future__ import annotations

@@ -55,7 +55,8 @@ def find(docs: DataFrame) -> DataFrame:
     """Add ``spans``: each item's kind, start and end in code points, end exclusive.
 
     Spans are ordered by start and then by kind. Those of one kind never overlap, those of different kinds may.
-    Each row is handled by itself, and a null or empty text has no spans.
+    Each row is read whole and by itself, so null ids and repeated rows don't matter, and an empty table stays
+    empty. A null or empty text has no spans. An existing ``spans`` column is replaced, and all others are kept.
     """
 
     @F.arrow_udf(SPANS)

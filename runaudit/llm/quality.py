@@ -71,6 +71,8 @@ def grade(docs: DataFrame, model: LinearModel, min_grade: int = 1, min_probabili
     """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and whether to ``keep`` the text.
 
     A text is kept if that probability is ``min_probability`` or more. A null text is graded as an empty one.
+    Each row is read whole and by itself, so null ids and repeated rows don't matter, and an empty table stays
+    empty. Existing columns of the three names are replaced, and all others are kept.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must lie between 1 and {len(model.thresholds)}")

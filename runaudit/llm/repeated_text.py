@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     Units are compared word by word, ignoring case, spacing and Unicode compatibility forms. The earliest one is
     that with the lowest ``rank``, a number or time such as a crawl date, then id, then offset; nulls come last.
     Spans are (start, end) in code points, end exclusive, in order and apart. A null text stays null. Rows that
-    are equal in id and text are one document, so they are all cut alike and not against each other.
+    are equal in id and text are one document, so they are all cut alike and not against each other. Texts are read
+    whole, an existing ``removed`` column is replaced, and an empty table stays empty.
     """
     with staging(docs.sparkSession) as stage:
         found = stage(_units(docs, units, F.lit(0) if rank is None else rank))

@@ -82,7 +82,8 @@ class Ledger:
 
         The other columns say where a version lies, such as a path and a revision, and may be null or repeated.
         Spans are (kind, start, end) in code points, end exclusive, ordered by start and then as the rules are.
-        A null or empty text has none. The ledger holds positions only, never a secret.
+        A null or empty text has none, a long one is scanned whole, and an empty table gives no rows. An existing
+        ``spans`` column is replaced. The ledger holds positions only, never a secret.
         """
         blob = unused_name(versions, "blob")
         address = F.unhex(F.sha2(text(), 256))

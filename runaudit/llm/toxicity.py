@@ -105,7 +105,10 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, smoothing: float, min
 
 
 def probability(model: ToxicityModel) -> Column:
-    """The probability that the ``text`` column is toxic. A null or empty text gets that of no evidence."""
+    """The probability that the ``text`` column is toxic. A null or empty text gets that of no evidence.
+
+    Each text is read whole and by itself, so ids, repeated rows, other columns and the size of the table don't matter.
+    """
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -34,7 +34,7 @@ def write_folder(spark, folder, docs, labels=(), items=()):
 
 
 def test_each_stage_removes_its_fault_and_nothing_else(spark, docs_of, tmp_path):
-    clean = [(number, prose(number, 60)) for number in range(200)]
+    clean = [(number, prose(number, 60)) for number in range(200)] + [(400, prose(400, 40_000))]
     with_footers = [(number, text + "\nAll rights reserved" * (number < 10)) for number, text in clean]
     toxic = [(number, f"{prose(number, 60)} zworblax") for number in range(200, 240)]
     only_footer, near_copy = (300, " all rights RESERVED\n"), (301, prose(0, 60) + " more")
