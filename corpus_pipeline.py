@@ -1,7 +1,9 @@
 """Turn raw documents into training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns they were given. ``runaudit.llm`` says how nulls, repeated rows and empty tables are treated.
+last return the columns they were given, whatever their names, and pass on nulls in them. Every stage reads texts
+whole, takes a null text as empty, treats a null id like any other, and turns an empty table into an empty one.
+Repeated rows share their fate, except that only one of them survives the removal of near duplicates.
 """
 
 from __future__ import annotations
