@@ -29,7 +29,6 @@ from runaudit.llm.pretokenizer import Pretokenizer
 BLOCK_BYTES, BLOCK_DOCUMENTS, BLOCK_WORD_BYTES = 32 << 20, 200_000, 12 << 20
 # The fold takes time by the square of a word's length, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 500
-_DECODED_AT_ONCE = 256
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # While a word is merged, each piece is one integer of three fields: the rank of its merge with the next piece,
@@ -55,7 +54,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     rows are encoded like any others, further columns are ignored, and an empty table gives no rows.
 
     Each match of ``pretokenizer.SPLIT_PATTERN`` is encoded by itself. There are no special tokens. Unless the
-    session sets a size for Arrow batches, this lowers it, as token ids take several times the room of their text.
+    session sets a size for Arrow batches, this lowers it, so that a task holds little besides its block.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
         raise ValueError(f"A vocabulary needs a token for every byte, and ranks below {_NO_RANK}")
@@ -78,21 +77,19 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
     """The bytes that the ids stand for; null for a null list. Ids that are null or unknown stand for nothing."""
-    nothing = max(ranks.values()) + 1
-    by_id = {rank: piece for piece, rank in ranks.items()}
-    pieces = pa.array([by_id.get(token, b"") for token in range(nothing + 1)], pa.binary())
+    return _concatenated(token_ids, {rank: piece for piece, rank in ranks.items()})
 
-    def concatenated(lists: pa.ListArray) -> pa.Array:
-        known = np.minimum(lists.flatten().fill_null(nothing).to_numpy().view(np.uint32), nothing)
-        joined = pc.binary_join(_grouped(pieces.take(known), lists.value_lengths().fill_null(0)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        parts = (lists[first : first + _DECODED_AT_ONCE] for first in range(0, len(lists), _DECODED_AT_ONCE))
-        return _tidied(pa.concat_arrays([pieces[:0], *map(concatenated, parts)]))
+def packed(token_ids: Column, ranks: Ranks) -> Column:
+    """The ids as little-endian 32-bit integers, as a training loader reads them. Odd ids fare as in ``decode``."""
+    return _concatenated(token_ids, {rank: rank.to_bytes(4, "little") for rank in ranks.values()})
 
-    return decoded(token_ids.cast("array<int>"))
+
+def _concatenated(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
+    """Each id's piece, one after another. Only strings can be joined in linear time; the casts keep every byte."""
+    by_id = [base64.b64encode(pieces.get(token, b"")).decode() for token in range(max(pieces) + 1)]
+    table = _literal(by_id, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(token_ids, lambda token: F.get(table, token.cast("int"))), "").cast("binary")
 
 
 def _tidied(result: _Result) -> _Result:

@@ -6,10 +6,8 @@ results are lower-case hex SHA-256, which lets two runs be compared without movi
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +46,10 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def with_token_digests(encoded: DataFrame, ranks: byte_pairs.Ranks) -> DataFrame:
     """``doc_id``, ``token_ids``, their number, their digest as 32-bit little-endian, and that of their decoding."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2(byte_pairs.packed(F.col("token_ids"), ranks), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
         "token_ids",
     )

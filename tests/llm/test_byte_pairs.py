@@ -69,6 +69,16 @@ def test_unknown_ids_decode_to_nothing(spark):
     assert decoded.collect() == [(b"\xc3\xa9",), (None,)]
 
 
+def test_every_token_decodes_and_packs_without_python_even_if_it_is_no_utf8(spark, ranks, capsys):
+    ids = F.array("id", "id")
+    found = spark.range(len(ranks)).select("id", byte_pairs.decode(ids, ranks).alias("bytes"))
+    found = found.withColumn("packed", byte_pairs.packed(ids, ranks))
+    expected = [(rank, piece * 2, struct.pack("<2I", rank, rank)) for piece, rank in ranks.items()]
+    assert unordered(found.collect()) == unordered(expected)
+    found.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("vocabulary", "reason"), [({b"a": 0}, "every byte"), (BYTES | {b"xyz": 256}, "own bytes")])
 def test_a_vocabulary_that_no_merging_yields_is_refused(docs_of, vocabulary, reason):
     with pytest.raises(ValueError, match=reason):
