@@ -1,7 +1,8 @@
 """Score toxicity with a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature says whether an n-gram
-occurs anywhere in the text, so a few insults weigh as much in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature says how far an n-gram's
+count exceeds that of a clean text of the same length. A few insults thus weigh as much in a long text as in a short
+one, while wording that clean texts also use counts only where it piles up.
 """
 
 from __future__ import annotations
@@ -22,19 +23,23 @@ from runaudit.session import staging
 GRAM_SIZES = (4, 5, 6)
 HASH_BITS = 21
 BUCKETS = 1 << HASH_BITS
+# A text may use an n-gram so many times as often as clean texts do on average. Chance alone gets it that far.
+CLEAN_HEADROOM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class GramRatios(NamedTuple):
-    """The log-count ratio of each hash bucket of n-grams; zero for those that are no sign of toxicity."""
+    """Each n-gram bucket's log-count ratio, zero if it is no sign of toxicity, and its rate in clean text."""
 
     ratios: np.ndarray
+    clean_rates: np.ndarray
 
     def features(self, text: str) -> Features:
-        """The telling n-grams of a text, each valued at its ratio."""
+        """The telling n-grams of a text, each valued at its ratio times the logarithm of its excess."""
         buckets = gram_buckets(text)
-        telling = distinct(buckets[self.ratios[buckets] != 0])
-        return telling, self.ratios[telling]
+        telling, counts = np.unique(buckets[self.ratios[buckets] != 0], return_counts=True)
+        excess = (1 + counts) / (1 + CLEAN_HEADROOM * self.clean_rates[telling] * len(buckets))
+        return telling, self.ratios[telling] * np.log2(np.maximum(excess, 1))
 
 
 class ToxicityModel(NamedTuple):
@@ -77,8 +82,10 @@ def train(
     marks = marks.dropna().where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     with staging(docs.sparkSession) as stage:
         counts = count_cells(linear.labelled_texts(docs, marks, stage), _cells_by_label, 2 * BUCKETS)
-        ratios = log_count_ratios(*counts.reshape(2, BUCKETS), smoothing, min_evidence)
-        grams = GramRatios(np.where(ratios > min_ratio, ratios, 0))
+        clean, toxic = counts.reshape(2, BUCKETS)
+        ratios = log_count_ratios(clean, toxic, smoothing, min_evidence)
+        clean_rates = (clean / max(clean.sum(), 1)).astype(np.float32)
+        grams = GramRatios(np.where(ratios > min_ratio, ratios, 0), clean_rates)
         features, grades = linear.sample_examples(docs, marks, grams.features, bounds, stage)
     if 1 not in grades:
         return ToxicityModel(grams, LinearModel(np.zeros(BUCKETS), np.array([np.inf])))

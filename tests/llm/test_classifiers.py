@@ -55,6 +55,18 @@ def test_one_rude_word_at_the_end_of_a_long_text_is_noticed(spark, docs_of):
     assert {doc_id for doc_id, score in scores if score >= 0.5} == {*range(0, 400, 8), 504}
 
 
+def test_a_word_that_clean_texts_also_use_counts_only_where_it_piles_up(spark, docs_of):
+    def text(number):
+        uses = 6 if number % 8 == 0 else int(number % 8 == 1)
+        return " ".join(prose(f"{number} {part}", 7) + " zworblax" * (part < uses) for part in range(7))
+
+    long_and_clean = " ".join(text(number) for number in range(1000, 1200) if number % 8)
+    docs = docs_of([*((number, text(number)) for number in range(600)), (601, long_and_clean)])
+    labels = spark.range(480).selectExpr("id doc_id", "int(id % 8 = 0) toxic")
+    scores = docs.select("doc_id", toxicity.probability(toxicity.train(docs, labels))).collect()
+    assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(0, 600, 8))
+
+
 def test_models_without_labels_reject_nothing(spark, docs_of):
     docs, labels = docs_of(ODD_ROWS), spark.createDataFrame([], "doc_id long, toxic int, grade int")
     assert docs.select(toxicity.probability(toxicity.train(docs, labels))).distinct().collect() == [(0.0,)]
