@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import first_case, named, record
 from runaudit.functions.text import lines, trimmed, without_first
-from runaudit.operators.relational import computed_once, lookup, top_per_key
+from runaudit.operators.relational import computed_once, lookup, never_broadcast, top_per_key
 from runaudit.operators.reviews import is_breach
 
 # What a patch needs to be believed, and how many lines of a rejected one are logged.
@@ -62,7 +62,8 @@ def verify(calls: DataFrame, runs: DataFrame, texts: DataFrame) -> DataFrame:
     # One trial per named file. Most calls name none, and those never meet the files.
     trials = patches.where("worth_trying").withColumn("source_path", F.explode(F.array_distinct("named_paths")))
     accepted = text.isNotNull() & F.forall("removed", lambda line: text.contains(line))
-    tried = lookup(trials, texts, "source_path").withColumn("accepted", accepted).drop("source_path", "source_text")
+    tried = lookup(trials, never_broadcast(texts), "source_path")
+    tried = tried.withColumn("accepted", accepted).drop("source_path", "source_text")
     untried = patches.where(~F.col("worth_trying")).withColumn("accepted", F.lit(False))
     return top_per_key(tried, ["source_run_id", "call_id"], [F.desc("accepted")]).unionByName(untried).withColumns(
         {
@@ -118,7 +119,7 @@ def apply(calls: DataFrame, texts: DataFrame) -> DataFrame:
     line_end = F.lit("\n")
     framed = F.concat(line_end, F.array_join(lines("source_text"), "\n"), line_end)
     text, wanted, found_at = F.col("text"), F.concat(line_end, "old"), F.col("found_at")
-    searched = lookup(_hunks(calls), texts, "source_path").withColumn("text", framed)
+    searched = lookup(_hunks(calls), never_broadcast(texts), "source_path").withColumn("text", framed)
     outcome = first_case(
         unsupported=(F.col("hunks") != 1) | (F.col("old") == ""),
         no_file=text.isNull(),

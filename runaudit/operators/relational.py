@@ -34,6 +34,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have ``table`` joined by a shuffle. Spark goes by compressed size, which says little about decoded text."""
+    return table.hint("merge")
+
+
 def with_flag(rows: DataFrame, members: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add a flag for whether a row's key is among the distinct keys of ``members``."""
     marked = members.select(on).withColumn(name, F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runaudit.functions.clock import millis_between
 from runaudit.functions.columns import holds, named, record
 from runaudit.functions.text import base64_text, clipped, fingerprint, is_base64
-from runaudit.operators.relational import lookup
+from runaudit.operators.relational import lookup, never_broadcast
 
 # The width of the reason in a note about a failed capture.
 MAX_REASON_CHARS = 300
@@ -42,7 +42,7 @@ def _captured(holders: DataFrame, keys: list[str], files: DataFrame, max_chars:
     )
     tasks = holders.select(*keys, F.posexplode("sources")).select(*keys, "pos", "col.*")
     note = F.format_string("Unable to capture %s: %s", "source_path", F.coalesce("reason", F.lit("not found")))
-    return lookup(tasks, exported, "source_path").select(
+    return lookup(tasks, never_broadcast(exported), "source_path").select(
         *keys,
         *named(
             position=F.col("pos") + 1,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runaudit.functions.columns import let, named
 from runaudit.functions.numbers import probability
-from runaudit.operators.relational import lookup
+from runaudit.operators.relational import lookup, never_broadcast
 from runaudit.operators.reviews import latest_calls, with_sections
 from runaudit.operators.runs import source_tasks
 from runaudit.operators.snapshots import distinct_paths
@@ -49,7 +49,7 @@ def _file_phrases(texts: DataFrame) -> DataFrame:
 def _examples(labels: DataFrame, catalog: DataFrame, texts: DataFrame) -> DataFrame:
     """The labelled jobs that have readable code, each with the ``phrases`` of all its files."""
     paths = catalog.join(labels, "job_id").withColumn("sources", source_tasks("tasks"))
-    files = _file_phrases(texts).hint("merge")
+    files = never_broadcast(_file_phrases(texts))
     used = lookup(paths.select("job_id", "flagged", distinct_paths()), files, "source_path", "inner")
     phrases = F.array_distinct(F.flatten(F.collect_list("phrases")))
     return used.groupBy("job_id", "flagged").agg(phrases.alias("phrases"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runaudit.operators import ordered, quality
 from runaudit.operators.relational import lookup
-from runaudit.plans import reports, runs
+from runaudit.plans import reports, reviews, runs
 from runaudit.plans.catalog import queries
 from runaudit.session import shared_folder, staging
 
@@ -123,6 +123,12 @@ def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, settings)
     assert re.search(r"WindowGroupLimit .* Partial", recent)
 
 
+@pytest.mark.parametrize("query", [reviews.build_review_prompts, reviews.verify_diffs, reviews.apply_suggested_diffs])
+def test_decoded_file_texts_are_never_broadcast(spark, sample_dir, query):
+    joins = re.findall(r"(\w+Join) \[coalesce\(source_path", plan_of(query(spark, sample_dir)))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_only_the_audited_runs_are_read_from_a_table_partitioned_by_run(spark, tmp_path):
     written = spark.range(40).withColumn("source_run_id", F.col("id") % 4)
     written.write.partitionBy("source_run_id").parquet(f"{tmp_path}/t")
