@@ -2,35 +2,77 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import time
+from collections import deque
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import utc_date
 from runaudit.operators import questions, reviews, snapshots
-from runaudit.operators.models import REPLY_DDL, Model
+from runaudit.operators.models import REPLY_DDL, Model, Pace
 from runaudit.operators.policies import Policy
-from runaudit.session import Stage, checkpointed, staging
+from runaudit.session import checkpointed, staging
 from runaudit.sources import tables
 from runaudit.sources.store import Store
 from runaudit.sources.tables import BY_REQUEST, BY_RUN, DAY, END_DATE, Table
 
 REVIEW_REPLIES = Table("review_replies", f"source_run_id bigint, call_id bigint, {REPLY_DDL}", BY_RUN, END_DATE)
 QUESTION_REPLIES = Table("question_replies", f"request_id bigint, call_id bigint, {REPLY_DDL}", BY_REQUEST, DAY)
+# Replies wait in these, a partition per portion, until they are merged into their table all at once.
+PENDING_REVIEWS, PENDING_ANSWERS = (
+    Table(f"{table.name}_pending", f"{table.ddl}, {table.partition} date, portion int", table.key, "portion")
+    for table in (REVIEW_REPLIES, QUESTION_REPLIES)
+)
+_PENDING = {REVIEW_REPLIES: PENDING_REVIEWS, QUESTION_REPLIES: PENDING_ANSWERS}
 
 
-def _portions(calls: DataFrame, size: int | None, stage: Stage) -> Iterator[DataFrame]:
-    """The calls in portions of about ``size``. Their ids are hashes, so equal ranges hold equal shares."""
-    if size is None:
-        yield calls
+def _store_in_portions(store: Store, table: Table, calls: DataFrame, model: Model, max_tokens: int) -> None:
+    """Make the calls and store each portion's replies. No portion reads or writes the rows of another.
+
+    The prompts are staged without a shuffle, in files of which a portion takes one or several.
+    """
+    (key,) = table.key
+    pace = model.calls_per_write if isinstance(model.calls_per_write, Pace) else Pace(model.calls_per_write, 0)
+    file_name = F.col("_metadata.file_name")
+    with staging(store.spark) as stage:
+        waiting = stage(calls, maxRecordsPerFile=pace.calls)
+        files, size, number = deque(sorted(waiting.groupBy(file_name).count().collect())), pace.calls, 0
+        while files:
+            started = time.monotonic()
+            replies = model.respond(waiting.where(file_name.isin(_take_files(files, size))), key, max_tokens)
+            # Most passes have a single portion, so the first goes straight to the table.
+            if number == 0:
+                stored = store.upsert(table, replies)
+            else:
+                day = F.col(table.partition) if table.partition in replies.columns else F.lit(None).cast("date")
+                marked = replies.withColumns({table.partition: day, "portion": F.lit(number)})
+                stored = store.append(_PENDING[table], marked)
+            if files and pace.seconds:
+                size = pace.next_portion(stored.where(F.isnull("error")).count(), time.monotonic() - started)
+            number += 1
+    if number > 1:
+        _merge_pending(store, table)
+
+
+def _take_files(files: deque[tuple[str, int]], size: int) -> list[str]:
+    """Remove and name the first file, and as many more as keep their rows within ``size``."""
+    names = []
+    while files and (not names or files[0][1] <= size):
+        name, rows = files.popleft()
+        names.append(name)
+        size -= rows
+    return names
+
+
+def _merge_pending(store: Store, table: Table) -> None:
+    """Move the waiting replies to their table. After a crash in between, doing so again changes nothing."""
+    pending = _PENDING[table]
+    if not store.exists(pending) or (replies := store.read(pending)).isEmpty():
         return
-    waiting = stage(calls.repartition("call_id").sortWithinPartitions("call_id"))
-    portions = math.ceil(waiting.count() / size)
-    for number in range(portions):
-        first, end = ((edge << 64) // portions - (1 << 63) for edge in (number, number + 1))
-        yield waiting.where(F.col("call_id").between(first, end - 1))
+    is_dated = not replies.where(F.isnotnull(table.partition)).isEmpty()
+    store.upsert(table, replies if is_dated else replies.drop(table.partition))
+    store.overwrite(pending, pending.empty(store.spark))
 
 
 def ask(
@@ -43,11 +85,13 @@ def ask(
     the calls of one portion.
     """
     (key,) = table.key
+    _merge_pending(store, table)
     calls = prompts.withColumn("call_id", F.xxhash64(key, F.lit(model.name), "prompt"))
     unseen = calls.join(store.matching(table, subjects), [key, "call_id"], "left_anti")
-    with staging(store.spark) as stage:
-        for portion in _portions(unseen, model.calls_per_write, stage):
-            store.upsert(table, model.respond(portion, key, max_tokens))
+    if model.calls_per_write is None:
+        store.upsert(table, model.respond(unseen, key, max_tokens))
+    else:
+        _store_in_portions(store, table, unseen, model, max_tokens)
     return store.matching(table, subjects)
 
 

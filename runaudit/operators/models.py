@@ -22,12 +22,27 @@ REPLY_DDL = """endpoint string, reply string, error string, latency_ms bigint, i
 Completion = Callable[[str, int], str | None | tuple[str | None, int | None, int | None]]
 
 
+@dataclass(frozen=True)
+class Pace:
+    """Store replies after so many ``calls``, or after as many as are answered in ``seconds`` if those are more.
+
+    A write takes a fixed time, in which a quick model would answer many times as many prompts as it stores.
+    """
+
+    calls: int = 2_000
+    seconds: float = 30
+
+    def next_portion(self, answered: int, elapsed: float) -> int:
+        """How many calls to make next, after a portion in which ``answered`` succeeded in ``elapsed`` seconds."""
+        return max(self.calls, int(answered * self.seconds / elapsed))
+
+
 class Model(Protocol):
     """Anything that can answer a table of prompts."""
 
     name: str
-    # After about how many calls the replies are stored, or None if calls cost nothing to repeat.
-    calls_per_write: int | None
+    # After how many calls at most, or at what pace, the replies are stored. None if calls cost nothing to repeat.
+    calls_per_write: int | Pace | None
 
     def respond(self, prompts: DataFrame, key: str, max_tokens: int) -> DataFrame:
         """One row per ``key``, with the column ``prompt`` replaced by the columns of ``REPLY_DDL``."""
@@ -44,7 +59,7 @@ class LiveModel:
     complete: Completion
     name: str
     concurrency: int = 4
-    calls_per_write: int = 2_000
+    calls_per_write: int | Pace = Pace()
 
     def respond(self, prompts: DataFrame, key: str, max_tokens: int) -> DataFrame:
         schema = StructType([*prompts.drop("prompt").schema, *StructType.fromDDL(REPLY_DDL)])
@@ -54,7 +69,7 @@ class LiveModel:
             return None if text is None else text.encode(errors="replace").decode()
 
         def count(tokens: int | None) -> int | None:
-            return pa.scalar(tokens, pa.int64()).as_py()
+            return None if tokens is None else pa.scalar(tokens, pa.int64()).as_py()
 
         def call(prompt: str) -> dict:
             outcome = {"endpoint": name, "invoked_at": datetime.now(timezone.utc)}

@@ -8,7 +8,7 @@ import urllib.request
 import pytest
 
 from runaudit.jobs import asking
-from runaudit.operators.models import LiveModel
+from runaudit.operators.models import LiveModel, Pace
 from runaudit.sources.endpoints import chat_endpoint
 from runaudit.sources.store import Store
 from tests import builders as b
@@ -75,6 +75,37 @@ def test_a_crash_repeats_no_call_of_a_stored_portion(store, tmp_path, monkeypatc
     assert sorted(call[0] for call in calls_in(tmp_path / "calls")) == texts
 
 
+def test_stored_replies_are_not_written_anew_with_every_portion(store):
+    model = LiveModel(lambda prompt, _: prompt, "echo", calls_per_write=3)
+    assert b.rows(ask(store, model, *["hello"] * 24), "source_run_id") == list(range(24))
+    written = store.spark.read.option("recursiveFileLookup", True).schema("source_run_id bigint").parquet(store.root)
+    assert written.count() <= 2 * 24
+
+
+def test_replies_that_wait_to_be_merged_survive_a_crash(store, tmp_path, monkeypatch):
+    model, texts = logging_model(tmp_path / "calls", calls_per_write=3), list("abcdefgh")
+    append = Store.append
+
+    def crash_afterwards(*arguments):
+        append(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="simulated"):
+        patched.setattr(Store, "append", crash_afterwards)
+        ask(store, model, *texts)
+    assert 0 < store.read(asking.PENDING_REVIEWS).count() <= 3
+    assert ask(store, model, *texts).count() == len(texts)
+    assert sorted(call[0] for call in calls_in(tmp_path / "calls")) == texts
+    assert store.read(asking.PENDING_REVIEWS).isEmpty()
+
+
+def test_portions_grow_only_while_the_model_answers_quickly():
+    pace = Pace(calls=2_000, seconds=30)
+    assert pace.next_portion(answered=2_000, elapsed=2) == 30_000
+    assert pace.next_portion(answered=2_000, elapsed=500) == 2_000
+    assert pace.next_portion(answered=0, elapsed=1) == 2_000
+
+
 def test_calls_in_flight_stay_within_the_bound(store, tmp_path):
     ask(store, logging_model(tmp_path / "calls", concurrency=2), *["hello"] * 24)
     spans = [call[2:] for call in calls_in(tmp_path / "calls")]
