@@ -172,7 +172,7 @@ class Store:
         for part in parts:
             file_system, folder = hadoop_path(self.spark, f"{path}/part={part}")
             file_system.mkdirs(folder)
-        arranged = (rows.hint("rebalance", "_part") if table.partition else rows).withColumn("part", F.col("_part"))
+        arranged = _dealt_out(table, rows).withColumn("part", F.col("_part"))
         writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy("part").parquet(path, "append")
         return _Batch(number, self.step, path)
@@ -246,6 +246,17 @@ def _placed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*declared, part.alias("_part"), F.lit(True).alias("_added"))
 
 
+def _dealt_out(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows as the writing tasks get them, each of which sorts its share in memory.
+
+    One shard may get all rows of a write. Spark would split it only by compressed size, which says little about
+    the memory of such a sort, so shards are spread by key. A small write still ends up in one task.
+    """
+    if not table.partition:
+        return rows
+    return rows.hint("rebalance", "_part", *(table.key if table.shards else ()))
+
+
 def _parts(rows: DataFrame) -> set[str]:
     """The partitions of the rows, which are as few as days or shards."""
     return {row._part for row in rows.select("_part").distinct().collect()}

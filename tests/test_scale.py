@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runaudit.jobs.table_audit import TABLE_METRICS, audit_tables
 from runaudit.operators import ordered, quality
 from runaudit.operators.relational import lookup
+from runaudit.operators.targets import Target
 from runaudit.plans import reports, reviews, runs
 from runaudit.plans.catalog import queries
+from runaudit.plans.common import AS_OF
 from runaudit.session import shared_folder, staging
 
 ALL_PAIRS_OR_UDF = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
@@ -114,6 +117,16 @@ def test_a_large_run_is_spread_out_when_its_customers_are_counted(spark, skewed)
     assert largest_task_share(selected.groupBy("source_run_id", "id").count()) < 0.15
 
 
+def test_the_metrics_of_one_table_are_written_by_many_tasks_and_replaced_whole(spark, store_of, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    spark.range(2_000).selectExpr("id", "id AS run", "1.0D AS amount").write.parquet(f"{tmp_path}/sales")
+    store, target = store_of(), Target(f"{tmp_path}/sales", ("id",), "amount", run="run")
+    for _ in range(2):
+        audit_tables(store, [target], AS_OF)
+        by_file = [rows for _, rows in store.read(TABLE_METRICS).groupBy(F.input_file_name()).count().collect()]
+        assert sum(by_file) == 3 * 2_000 and max(by_file) < 0.15 * sum(by_file)
+
+
 def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": 2_000})
     listing = plan_of(reports.latest_reports(spark, sample_dir))
