@@ -49,8 +49,8 @@ def with_token_digests(encoded: DataFrame, ranks: byte_pairs.Ranks) -> DataFrame
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.packed(F.col("token_ids"), ranks), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2(byte_pairs.packed(F.col("token_ids"), ranks, encoded.sparkSession), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("token_ids"), ranks, encoded.sparkSession), 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from runaudit.llm import queries
+from runaudit.llm import byte_pairs, queries
 from runaudit.llm.frames import stored
 from tests.llm.texts import ODD_ROWS, prose, unordered
 
@@ -61,6 +61,15 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, docs_of, tmp_path)
     assert unordered(tokens) == unordered(digests)
 
 
+def test_the_vocabulary_is_not_spelled_out_in_the_plans_that_a_session_keeps(spark):
+    ranks = byte_pairs.read_ranks(queries.VOCABULARY)
+    docs = spark.newSession().createDataFrame([(1, "Grüße, world")], "doc_id long, text string")
+    for _ in range(2):
+        tokens = queries.with_token_digests(byte_pairs.encode(docs, ranks), ranks)
+        assert len(tokens._jdf.queryExecution().executedPlan().toString()) < 50_000
+        assert tokens.first().decoded_sha256 == hashlib.sha256("Grüße, world".encode()).hexdigest()
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, docs_of, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("empty"), docs_of([]))
