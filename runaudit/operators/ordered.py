Shuffle the slices of rollup_task_timeline once, by run

Symptom: rollup_task_timeline wrote and read 132 MB of shuffle for 18 MB of input.
Evidence: Nearly every row moved five times: to drop repeats (24 MB), for the sweep (36 MB, with copies of its sort columns), to group by task (29 MB), to find run starts (17 MB) and to join them (24 MB).
Fix: Sweep by run instead of by task, and take repeats, task totals and the run's start from that one sorted pass. Large runs are still cut into parts, and only their totals move again. For this with_preceding can name its slices, shuffles no copies of columns and picks its cut points without sorting the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 247 s, shuffle 1.42 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 871 -> 550 s, shuffle 8.66 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 1 GB of input CPU 327 -> 264 s, shuffle 1.34 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -59,38 +59,39 @@ def latest(value: Column | str) -> Fold:
 
 
 def _cut_points(rows: DataFrame, keys: list[str], place: Column, count: int) -> DataFrame:
-    """At most ``count`` places in all, as a sorted list per key: one row from each class of hash values.
+    """At most ``count`` places in all, as a sorted list per key: those of the rows with the smallest hashes.
 
     The hash covers the whole row, so this pass needs the same columns as the others and shares any
     shuffle beneath them.
     """
-    draw = F.xxhash64(*rows.columns)
-    classes = rows.groupBy(F.pmod(draw, F.lit(count)))
-    sample = classes.agg(F.min(F.struct(draw, *keys, place.alias("_place"))).alias("row")).select("row.*")
+    drawn = rows.select(F.xxhash64(*rows.columns).alias("_draw"), *keys, place.alias("_place"))
+    sample = drawn.orderBy(*drawn.columns).limit(count)
     return sample.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
 
 
 class _Slices:
-    """The rows of each key, cut into consecutive slices of similar size."""
+    """The rows of each key, cut into consecutive slices of similar size. ``_slice`` is null in an uncut key."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
-        self.order = [f"_order_{place}" for place in range(len(order))]
+        fields = [f"_order_{place}" for place in range(len(order))]
+        # Sorting by a column itself keeps its copy out of the shuffle.
+        self.order = [by if isinstance(by, str) else field for by, field in zip(order, fields)]
         self.keys = list(keys) or ["_everything"]
         self.partition = [*self.keys, "_slice"]
-        rows = rows.withColumns(dict(zip(self.order, map(as_column, order))))
+        rows = rows.withColumns(dict(zip(fields, map(as_column, order))))
         if not keys:
             # Always 0. A literal would be folded away and turn the joins below into nested loops.
             rows = rows.withColumn("_everything", F.pmod(F.hash(self.order[0]), F.lit(1)))
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count, place = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS), F.struct(*self.order)
+        count, place = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS), F.struct(*fields)
         cuts = F.broadcast(_cut_points(rows, self.keys, place, count))
 
         # A binary search for the number of cuts at or before each row, unrolled to stay in generated code.
         # Each further mention of the previous step would multiply the optimizer's work at every step.
-        located = lookup(rows, cuts, self.keys).withColumn("_slice", F.lit(0))
+        located = lookup(rows, cuts, self.keys).withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
         for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
-            passed = f"get(_cuts, _slice + {stride - 1}) <= struct({', '.join(self.order)})"
+            passed = f"get(_cuts, _slice + {stride - 1}) <= struct({', '.join(fields)})"
             located = located.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
         self.rows = located.drop("_cuts")
         self.of_cut_keys = located.where(F.col("_cuts").isNotNull()).withColumn("_place", place).drop("_cuts")
@@ -105,18 +106,27 @@ class _Slices:
         return lookup(rows, F.broadcast(carried), self.partition)
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
-    """Add one column per fold that sums up all strictly earlier rows of the same key."""
-    slices = _Slices(rows.withColumns({f"_{name}": fold.value for name, fold in folds.items()}), keys, order)
-    per_slice, far, near, merged = [], [], [], []
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Order, slice_column: str | None = None, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold that sums up all strictly earlier rows of the same key.
+
+    If ``slice_column`` is named, it numbers the slices of the keys that were cut, at most ``MAX_CUTS`` of them, and
+    is null for all other keys. Grouping the result by the keys and that column takes no further shuffle.
+    """
+    slices = _Slices(rows, keys, order)
+    per_slice, far, near, added = [], [], [], []
     for name, fold in folds.items():
-        value = F.col(f"_{name}")
-        per_slice.append(fold.per_slice(value).alias(f"_{name}"))
-        far.append(fold.over_window(value).over(slices.earlier_slices()).alias(f"_far_{name}"))
-        near.append(fold.over_window(value).over(slices.earlier_rows()).alias(f"_near_{name}"))
-        merged.append(fold.merge(F.col(f"_far_{name}"), F.col(f"_near_{name}")).alias(name))
+        per_slice.append(fold.per_slice(fold.value).alias(f"_{name}"))
+        far.append(fold.over_window(F.col(f"_{name}")).over(slices.earlier_slices()).alias(f"_far_{name}"))
+        near.append(fold.over_window(fold.value).over(slices.earlier_rows()).alias(f"_near_{name}"))
+        added.append(fold.merge(F.col(f"_far_{name}"), F.col(f"_near_{name}")).alias(name))
+    if slice_column:
+        added.append(F.col("_slice").alias(slice_column))
     carried = slices.of_cut_keys.groupBy(*slices.partition).agg(*per_slice).select(*slices.partition, *far)
-    return slices.carry_into(slices.rows.select("*", *near), carried).select(*rows.columns, *merged)
+    # Left to the window, the shuffle and the sort would come after the folds' values are computed, and carry them.
+    arranged = slices.rows.repartition(*slices.partition).sortWithinPartitions(*slices.partition, *slices.order)
+    return slices.carry_into(arranged.select("*", *near), carried).select(*rows.columns, *added)
 
 
 def with_recent(

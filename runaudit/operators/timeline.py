@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions.clock import micros_between, millis_between, whole_millis
@@ -38,28 +38,64 @@ def rollup_runs(timeline: DataFrame) -> DataFrame:
     )
 
 
-def rollup_tasks(timeline: DataFrame) -> DataFrame:
-    """One row per task of a run: when it started, its attempts, and how long it was really busy.
+def _task_totals(timeline: DataFrame) -> DataFrame:
+    """Each task's totals and its run's start, per ``part`` of a run that was cut up. A whole run has a null part.
 
-    Taken by start, a slice adds to the busy time only what lies beyond the latest end before it, so
-    overlapping attempts count once and pauses not at all.
+    Taken by task and start, a slice adds to the busy time only what lies beyond the latest end before it, so
+    overlapping attempts count once and pauses not at all. A repeated slice comes right after its original.
     """
-    slices = checkpointed(timeline.where(F.col("task_key").isNotNull()).distinct())
-    order = ["period_start", "period_end", "result_state"]
-    swept = with_preceding(slices, TASK_KEY, order, covered_until=maximum("period_end"))
-    uncovered = micros_between(F.greatest("period_start", "covered_until"), "period_end")
-    tasks = swept.groupBy(*TASK_KEY).agg(
+    # The id tells repeats apart, so that even the copies of a single slice can be spread over several parts.
+    numbered = timeline.where(F.col("task_key").isNotNull()).withColumn("row_id", F.monotonically_increasing_id())
+    order = ["task_key", "period_start", "period_end", "result_state"]
+    folds = {"previous": maximum(F.struct(*order)), "furthest": maximum(F.struct("task_key", "period_end"))}
+    swept = with_preceding(checkpointed(numbered), RUN_KEY, [*order, "row_id"], slice_column="part", **folds)
+
+    covered_until = F.when(F.col("furthest.task_key") == F.col("task_key"), F.col("furthest.period_end"))
+    uncovered = micros_between(F.greatest("period_start", covered_until), "period_end")
+    repeated = F.struct(*order).eqNullSafe(F.col("previous"))
+    totals = swept.groupBy(*RUN_KEY, "part", "task_key").agg(
         *_span(),
         *named(
-            busy_ms=whole_millis(F.sum(F.greatest(uncovered, F.lit(0)))),
-            attempts=F.count("result_state"),
-            result_state=_last_result()["result_state"],
+            busy_micros=F.sum(F.greatest(uncovered, F.lit(0))),
+            attempts=F.count_if(F.isnotnull("result_state") & ~repeated),
+            last=_last_result(),
         ),
     )
-    run_starts = slices.groupBy(*RUN_KEY).agg(F.min("period_start").alias("run_start"))
-    offset = millis_between("run_start", "start_time").alias("offset_ms")
-    return lookup(tasks, run_starts, RUN_KEY).select(
-        *TASK_KEY, "start_time", "end_time", offset, "busy_ms", "attempts", "result_state"
+    return totals.withColumn("run_start", F.min("start_time").over(Window.partitionBy(*RUN_KEY, "part")))
+
+
+def _merge_parts(totals: DataFrame) -> DataFrame:
+    """Add up the parts of the runs that were cut up. The number of such runs is bounded at any size."""
+    tasks = totals.groupBy(*TASK_KEY).agg(
+        *named(
+            start_time=F.min("start_time"),
+            end_time=F.max("end_time"),
+            busy_micros=F.sum("busy_micros"),
+            attempts=F.sum("attempts"),
+            last=F.max("last"),
+        )
+    )
+    run_starts = totals.groupBy(*RUN_KEY).agg(F.min("run_start").alias("run_start"))
+    return lookup(tasks, F.broadcast(run_starts), RUN_KEY)
+
+
+def rollup_tasks(timeline: DataFrame) -> DataFrame:
+    """One row per task of a run: when it started, its attempts, and how long it was really busy.
+
+    The slices are shuffled once, by run. Only runs that were cut up on the way, as large ones are, move again.
+    """
+    totals, is_whole = checkpointed(_task_totals(timeline)), F.isnull("part")
+    tasks = totals.where(is_whole).drop("part").unionByName(_merge_parts(totals.where(~is_whole)))
+    return tasks.select(
+        *TASK_KEY,
+        "start_time",
+        "end_time",
+        *named(
+            offset_ms=millis_between("run_start", "start_time"),
+            busy_ms=whole_millis(F.col("busy_micros")),
+            attempts="attempts",
+            result_state="last.result_state",
+        ),
     )
 
 

@@ -45,6 +45,16 @@ def test_folds_over_preceding_rows(table, entries):
     ]
 
 
+def test_slices_are_numbered_in_order_in_cut_keys_and_null_in_the_others(table):
+    numbered = ordered.with_preceding(table, ["key"], ["time", "id"], "part", top=ordered.maximum("value"))
+    parts = defaultdict(list)
+    for key, _, _, part in b.rows(numbered, "key", "time", "id", "part"):
+        parts[key].append(part)
+    cut = [numbers for numbers in parts.values() if set(numbers) != {None}]
+    assert len(set(parts["hot"])) > 1 and len(cut) < len(parts)
+    assert all(numbers == sorted(numbers) for numbers in cut)
+
+
 @pytest.mark.parametrize("count", [1, 20, 90])
 def test_recent_values_reach_across_several_slices(table, entries, count):
     result = ordered.with_recent(table, ["key"], ["time", "id"], F.col("value"), count, "recent")

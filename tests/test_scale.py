@@ -1,6 +1,7 @@
 """Plans that hold on a cluster: no all-pairs join, no whole table or hot key in one task, pruned scans."""
 
 import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.jobs.table_audit import TABLE_METRICS, audit_tables
-from runaudit.operators import ordered, quality
+from runaudit.operators import ordered, quality, timeline
 from runaudit.operators.relational import lookup
 from runaudit.operators.targets import Target
 from runaudit.plans import reports, reviews, runs
 from runaudit.plans.catalog import queries
 from runaudit.plans.common import AS_OF
-from runaudit.session import shared_folder, staging
+from runaudit.session import checkpointed, shared_folder, staging
 
 ALL_PAIRS_OR_UDF = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 UNPARTITIONED_WINDOW = r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition"
@@ -117,6 +118,69 @@ def test_a_large_run_is_spread_out_when_its_customers_are_counted(spark, skewed)
     assert largest_task_share(selected.groupBy("source_run_id", "id").count()) < 0.15
 
 
+def shuffles_in(node) -> Iterator[SimpleNamespace]:
+    """The columns, rows and uncompressed bytes of each shuffle in a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from shuffles_in(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from shuffles_in(node.plan())
+    elif node.nodeName() == "Exchange":
+        rows, size = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+        yield SimpleNamespace(columns=list(node.schema().fieldNames()), rows=rows, bytes=size)
+    for place in range(node.children().size()):
+        yield from shuffles_in(node.children().apply(place))
+
+
+@pytest.fixture
+def shuffles_of(spark, monkeypatch) -> Callable[[DataFrame], list[SimpleNamespace]]:
+    """Compute a result and list its shuffles, with those of all checkpoints that the test has made before."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        seen.extend(shuffles_in(rows._jdf.queryExecution().executedPlan()))
+        return stored
+
+    def compute(rows: DataFrame) -> list[SimpleNamespace]:
+        checkpointed(rows)
+        return seen
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return compute
+
+
+def slices_of(skewed: DataFrame, task: str, second: str) -> DataFrame:
+    """A timeline in which one run holds half of the slices, and every other run a few."""
+    return skewed.selectExpr(
+        "IF(key = 0, -1, id DIV 10) AS run_id",
+        "1L AS job_id",
+        f"string({task}) AS task_key",
+        f"timestamp_seconds({second}) AS period_start",
+        f"timestamp_seconds({second} + 3) AS period_end",
+        "'FAILED' AS result_state",
+    )
+
+
+def test_the_task_rollup_shuffles_each_slice_once(skewed, shuffles_of):
+    shuffles = shuffles_of(timeline.rollup_tasks(slices_of(skewed, "id % 3", "id")))
+    assert 1 <= sum(shuffle.rows for shuffle in shuffles) / skewed.count() < 1.05
+
+
+@pytest.mark.parametrize("task, second", [("id", "id"), ("0", "id"), ("0", "0")])
+def test_the_task_rollup_splits_a_hot_run_task_or_slice(skewed, monkeypatch, task, second):
+    shares = []
+
+    def sweep(*arguments, **folds) -> DataFrame:
+        swept = ordered.with_preceding(*arguments, **folds)
+        shares.append(largest_task_share(swept.select("run_id")))
+        return swept
+
+    monkeypatch.setattr(timeline, "with_preceding", sweep)
+    assert largest_task_share(timeline.rollup_tasks(slices_of(skewed, task, second)).select("offset_ms")) < 0.15
+    assert max(shares) < 0.15
+
+
 def test_the_metrics_of_one_table_are_written_by_many_tasks_and_replaced_whole(spark, store_of, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
     spark.range(2_000).selectExpr("id", "id AS run", "1.0D AS amount").write.parquet(f"{tmp_path}/sales")
