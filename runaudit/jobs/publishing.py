@@ -38,5 +38,7 @@ def quarantine(store: Store) -> DataFrame:
 def publish_trusted(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Publish and return each job's latest customer values from among the runs that passed every check."""
     outputs = store.read(CUSTOMER_LTV)
-    measured = with_measurements(successful_runs(store.read(JOB_RUNS)), store.read(CUSTOMER_EVENTS), outputs)
+    measured = with_measurements(
+        successful_runs(store.read(JOB_RUNS)), store.read(CUSTOMER_EVENTS), outputs, rescan=True
+    )
     return store.overwrite(TRUSTED_LTV, trusted_values(measured, outputs, thresholds))

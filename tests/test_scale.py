@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from runaudit.jobs.table_audit import TABLE_METRICS, audit_tables
 from runaudit.operators import ordered, quality, timeline
-from runaudit.operators.relational import lookup
+from runaudit.operators.relational import lookup, split_largest_keys
 from runaudit.operators.targets import Target
-from runaudit.plans import reports, reviews, runs
+from runaudit.plans import customers, reports, reviews, runs
 from runaudit.plans.catalog import queries
 from runaudit.plans.common import AS_OF
 from runaudit.session import checkpointed, shared_folder, staging
+from runaudit.sources.store import Store
+from tests import builders as b
 
 ALL_PAIRS_OR_UDF = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 UNPARTITIONED_WINDOW = r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition"
@@ -181,6 +183,28 @@ def test_the_task_rollup_splits_a_hot_run_task_or_slice(skewed, monkeypatch, tas
     assert max(shares) < 0.15
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_no_key_is_hot_once_the_largest_are_split_off(skewed, key):
+    large, small = split_largest_keys(skewed.selectExpr(f"{key} AS key"), "key")
+    assert large.count() + small.count() == skewed.count() and large.intersect(small).isEmpty()
+    assert largest_task_share(small.repartition("key")) < 0.15
+
+
+def test_a_customer_that_fills_a_large_run_is_counted_before_the_shuffle(skewed, shuffles_of):
+    outputs = skewed.selectExpr("key AS source_run_id", "key AS customer_id", "1D AS ltv", "NULL AS as_of_date")
+    shuffles = shuffles_of(quality.profile(outputs, rescan=True))
+    assert max(shuffle.rows for shuffle in shuffles) < 0.5 * skewed.count()
+
+
+def test_publishing_does_not_scatter_the_counts_of_small_runs(spark, lake_of, skewed, shuffles_of, monkeypatch):
+    ids = range(2_000)
+    outputs = [b.output(run, customer) for run in ids for customer in range(10)]
+    lake = lake_of(job_runs=[b.run(run) for run in ids], customer_ltv=outputs)
+    monkeypatch.setattr(Store, "overwrite", lambda store, table, rows: rows)
+    shuffles = shuffles_of(customers.publish_trusted_ltv(spark, lake))
+    assert max(shuffle.rows for shuffle in shuffles if "customer_id" not in shuffle.columns) == len(ids)
+
+
 def test_the_metrics_of_one_table_are_written_by_many_tasks_and_replaced_whole(spark, store_of, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
     spark.range(2_000).selectExpr("id", "id AS run", "1.0D AS amount").write.parquet(f"{tmp_path}/sales")
