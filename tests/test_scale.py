@@ -196,12 +196,13 @@ def test_a_customer_that_fills_a_large_run_is_counted_before_the_shuffle(skewed,
     assert max(shuffle.rows for shuffle in shuffles) < 0.5 * skewed.count()
 
 
-def test_publishing_does_not_scatter_the_counts_of_small_runs(spark, lake_of, skewed, shuffles_of, monkeypatch):
+@pytest.mark.parametrize("query", [customers.publish_trusted_ltv, reviews.build_review_prompts])
+def test_the_counts_of_small_runs_are_not_scattered(spark, lake_of, skewed, shuffles_of, monkeypatch, query):
     ids = range(2_000)
     outputs = [b.output(run, customer) for run in ids for customer in range(10)]
     lake = lake_of(job_runs=[b.run(run) for run in ids], customer_ltv=outputs)
     monkeypatch.setattr(Store, "overwrite", lambda store, table, rows: rows)
-    shuffles = shuffles_of(customers.publish_trusted_ltv(spark, lake))
+    shuffles = shuffles_of(query(spark, lake))
     assert max(shuffle.rows for shuffle in shuffles if "customer_id" not in shuffle.columns) == len(ids)
 
 
