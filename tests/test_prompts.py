@@ -45,6 +45,33 @@ def test_a_review_prompt_has_rules_code_and_measurements_but_no_data_rows(spark,
     }
 
 
+def test_each_review_prompt_gets_its_own_sources_among_similar_lists_nulls_and_repeats(spark, lake_of):
+    one, two, unnamed = b.task("/a.sql", "one"), b.task("/b.sql", "two"), b.task("/a.sql", None)
+    lists = [[one, two], [two, one], [one, None, two], [one, one], [unnamed], [b.task("")], [None], None]
+    lake = lake_of(
+        job_runs=[*(b.run(run, tasks=tasks) for run, tasks in enumerate(lists)), b.run(None, job_id=None)] * 2,
+        job_catalog=[b.job(1, tasks=[two])],
+        workspace_files=[b.file("/a.sql", "a"), b.file("/b.sql", "bb")],
+        analysis_requests=[b.request(0), b.request(0), b.request(1, report_locale=None)],
+    )
+    prompts = b.rows(reviews.build_review_prompts(spark, lake), "source_run_id", "output_language", "prompt")
+
+    def shown(prompt: str) -> str:
+        return " ".join(f"{task['task_key']}={task['source']}" for task in json.loads(prompt)["task_sources"])
+
+    assert [(run, language, shown(prompt)) for run, language, prompt in prompts] == [
+        (None, "ko", ""),
+        *[(0, "en", "one=a two=bb")] * 2,
+        (1, "ko", "two=bb one=a"),
+        (2, "ko", "one=a two=bb"),
+        (3, "ko", "one=a one=a"),
+        (4, "ko", "unknown=a"),
+        (5, "ko", ""),
+        (6, "ko", "two=bb"),
+        (7, "ko", "two=bb"),
+    ]
+
+
 def test_a_review_prompt_is_built_without_a_readable_policy(spark, lake_of):
     lake = lake_of(job_runs=[b.run(1)], workspace_files=[b.file("/policies/current.yml", b.POLICY, error="403")])
     assert b.rows(reviews.build_review_prompts(spark, lake.folder), "policy_hash", "instruction_count") == [(None, 0)]

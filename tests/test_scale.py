@@ -206,6 +206,22 @@ def test_the_counts_of_small_runs_are_not_scattered(spark, lake_of, skewed, shuf
     assert max(shuffle.rows for shuffle in shuffles if "customer_id" not in shuffle.columns) == len(ids)
 
 
+@pytest.fixture
+def prompt_shuffles(spark, lake_of, skewed, shuffles_of) -> list[SimpleNamespace]:
+    """The shuffles behind the review prompts of a hundred runs of one job, when nothing counts as small."""
+    tasks = [b.task("/a.sql")]
+    lake = lake_of(
+        job_runs=[b.run(run, tasks=tasks) for run in range(100)],
+        job_catalog=[b.job(1, tasks=tasks)],
+        workspace_files=[b.file("/a.sql", b.GOOD_CODE)],
+    )
+    return shuffles_of(reviews.build_review_prompts(spark, lake))
+
+
+def test_review_prompts_resolve_the_sources_of_a_run_once(prompt_shuffles):
+    assert [shuffle.rows for shuffle in prompt_shuffles if "own_sources" in shuffle.columns] == [100]
+
+
 def test_the_metrics_of_one_table_are_written_by_many_tasks_and_replaced_whole(spark, store_of, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
     spark.range(2_000).selectExpr("id", "id AS run", "1.0D AS amount").write.parquet(f"{tmp_path}/sales")
