@@ -121,14 +121,14 @@ def test_a_large_run_is_spread_out_when_its_customers_are_counted(spark, skewed)
 
 
 def shuffles_in(node) -> Iterator[SimpleNamespace]:
-    """The columns, rows and uncompressed bytes of each shuffle in a plan that has run."""
+    """The column types and the number of rows of each shuffle in a plan that has run."""
     if node.nodeName() == "AdaptiveSparkPlan":
         yield from shuffles_in(node.executedPlan())
     elif node.nodeName().endswith("QueryStage"):
         yield from shuffles_in(node.plan())
     elif node.nodeName() == "Exchange":
-        rows, size = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
-        yield SimpleNamespace(columns=list(node.schema().fieldNames()), rows=rows, bytes=size)
+        columns = {field.name(): field.dataType().simpleString() for field in node.schema().fields()}
+        yield SimpleNamespace(columns=columns, rows=node.metrics().apply("shuffleRecordsWritten").value())
     for place in range(node.children().size()):
         yield from shuffles_in(node.children().apply(place))
 
@@ -222,6 +222,11 @@ def test_review_prompts_resolve_the_sources_of_a_run_once(prompt_shuffles):
     assert [shuffle.rows for shuffle in prompt_shuffles if "own_sources" in shuffle.columns] == [100]
 
 
+def test_review_prompts_shuffle_short_list_ids_and_none_beside_its_list(prompt_shuffles):
+    keyed = [shuffle.columns for shuffle in prompt_shuffles if "list_id" in shuffle.columns]
+    assert keyed and all(columns["list_id"] == "binary" and "sources" not in columns for columns in keyed)
+
+
 def test_the_metrics_of_one_table_are_written_by_many_tasks_and_replaced_whole(spark, store_of, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
     spark.range(2_000).selectExpr("id", "id AS run", "1.0D AS amount").write.parquet(f"{tmp_path}/sales")
